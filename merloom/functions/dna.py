@@ -45,5 +45,14 @@ def unpack(code: Column, k: int) -> Column:
         width = min(3, k - start)
         spellings = ",".join(map("".join, product(BASES, repeat=width)))
         index = low_bits(F.shiftright(code, 2 * (k - start - width)), 2 * width)
-        parts.append(F.split(F.lit(spellings), ",")[index.cast("int")])
+        parts.append(F.get(F.split(F.lit(spellings), ","), index.cast("int")))
     return F.concat(*parts)
+
+
+def canonical_codes(k: int) -> list[int]:
+    """All packed k-mers that are no greater than their reverse complement, ascending."""
+    return [
+        code
+        for code, digits in enumerate(product(range(4), repeat=k))
+        if digits <= tuple(3 - digit for digit in reversed(digits))
+    ]

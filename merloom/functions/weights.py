@@ -1,11 +1,8 @@
-"""The TF-IDF formulas."""
+"""The formulas that weigh and rank k-mers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scores that differ only beyond this many decimals tie, whatever order their terms were added in.
-SCORE_DECIMALS = 6
-
 
 def idf(n_docs: Column, count_shared: Column, *, smooth: bool = False) -> Column:
     """Inverse document frequency: 0 for a k-mer in every document, or 1 when smoothed."""
@@ -14,6 +11,18 @@ def idf(n_docs: Column, count_shared: Column, *, smooth: bool = False) -> Column
     return F.ln(n_docs / count_shared)
 
 
+def to_decimals(score: Column, decimals: int) -> Column:
+    """A sort key under which scores tie that differ only by floating-point noise."""
+    return F.rint(score * 10.0**decimals)
+
+
 def ranking_score() -> Column:
-    """Orders the k-mers of one document as TF-IDF does, on a scale that suits fixed decimals."""
-    return F.round(F.col("kmer_count") * F.col("idf"), SCORE_DECIMALS)
+    """Orders the k-mers of one document as TF-IDF does: count times IDF, to six decimals."""
+    return to_decimals(F.col("kmer_count") * F.col("idf"), 6)
+
+
+def chi_square(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """Pearson's statistic for the table with rows (a, b) and (c, d); null if a margin is 0."""
+    difference = (a * d - b * c).cast("double")
+    margins = (a + b).cast("double") * (c + d) * (a + c) * (b + d)
+    return F.try_divide((a + b + c + d) * difference * difference, margins)

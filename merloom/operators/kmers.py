@@ -82,6 +82,12 @@ def dna_kmers(segments: DataFrame, k: Lengths, *, canonical: bool = True) -> Dat
     )
 
 
+def documents_with_dna(segments: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """The ``keys`` for which ``dna_kmers`` would give any row, found without generating one."""
+    found = F.bool_or(F.col("text").rlike(f"[{dna.BASES}]{{{k}}}")).alias("found")
+    return segments.groupBy(*keys).agg(found).where("found").drop("found")
+
+
 def spell(rows: DataFrame, k: int, column: str = "kmers") -> DataFrame:
     """Turn a column of packed k-mers into text."""
     return rows.withColumn(column, dna.unpack(F.col(column), k))

@@ -14,6 +14,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from merloom.functions import arrays
+from merloom.functions.bits import single_bit
 from merloom.scratch import stage
 
 # A block holds 2**12 positions and a block of blocks 2**16 summaries. What is left of a group
@@ -44,8 +46,30 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     partition = F.shiftright(name, 33).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start_of = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
-    return placed.withColumn(name, start_of[partition] + F.col(name) % 2**33)
+    return placed.withColumn(name, arrays.bigints(starts)[partition] + F.col(name) % 2**33)
+
+
+def consecutive_runs(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """The maximal runs of consecutive positions in each group, as ``start`` and ``length``.
+
+    Positions are gathered into 64-bit masks before the shuffle. Each mask gives the places where a
+    run opens or closes in it; a close and an open at the same place, between two masks, cancel.
+    """
+    mask, bit = F.col("mask"), F.col("bit")
+    masks = rows.groupBy(*keys, F.shiftright(position, 6).alias("word")).agg(
+        F.bit_or(single_bit(F.pmod(position, F.lit(64)))).alias("mask")
+    )
+    here = F.when(bit < 64, F.getbit(mask, bit)).otherwise(0)
+    before = F.when(bit > 0, F.getbit(mask, bit - 1)).otherwise(0)
+    edges = (
+        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(64))))
+        .where(here != before)
+        .groupBy(*keys, (F.col("word") * 64 + bit).alias("start"))
+        .agg(F.sum(here - before).alias("change"))
+        .where(F.col("change") != 0)
+    )
+    opened = with_next(edges, keys, "start", stop=F.col("start")).where(F.col("change") > 0)
+    return opened.select(*keys, "start", (F.col("stop") - F.col("start")).alias("length"))
 
 
 def top_per_group(

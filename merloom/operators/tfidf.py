@@ -59,7 +59,7 @@ def with_tf_idf(tf: DataFrame, keys: Sequence[str], *, smooth: bool = False) ->
     Every row counts towards ``count_shared``, so repeated rows can make ``idf`` negative.
     """
     n_docs = tf.select(*keys).distinct().count()
-    return weigh(with_group_values(tf, ["kmers"], count_shared=F.count("*")), n_docs, smooth=smooth)
+    return weigh(_with_count_shared(tf), n_docs, smooth=smooth)
 
 
 def tf_idf(counts: DataFrame, keys: Sequence[str], *, smooth: bool = False) -> DataFrame:
@@ -69,10 +69,17 @@ def tf_idf(counts: DataFrame, keys: Sequence[str], *, smooth: bool = False) -> D
     """
     counts = stage(counts)
     totals = group_lookup(counts, keys, kmers_doc=F.sum("kmer_count"))
-    holders = group_lookup(counts, ["kmers"], count_shared=F.count("*"))
-    scored = weigh(_with_share(totals.attach(holders.attach(counts))), totals.n_rows, smooth=smooth)
+    tf = _with_share(totals.attach(_with_count_shared(counts)))
+    scored = weigh(tf, totals.n_rows, smooth=smooth)
     return scored.select(*counts.columns, "kmers_doc", "tf", *IDF_COLUMNS, "tf_idf")
 
 
 def _with_share(counts: DataFrame) -> DataFrame:
     return counts.withColumn("tf", F.col("kmer_count") / F.col("kmers_doc"))
+
+
+def _with_count_shared(rows: DataFrame) -> DataFrame:
+    """Most long k-mers have a single holder, so only the others are looked up."""
+    holders = F.col("count_shared")
+    shared = Lookup(document_frequencies(rows).where(holders > 1), ["kmers"], load=holders)
+    return shared.attach(rows, "left").fillna({"count_shared": 1})

@@ -61,10 +61,14 @@ def distinct_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.select("read_id", "sample_id", "bases").distinct()
 
 
+def read_segments(reads: DataFrame, k: int) -> DataFrame:
+    """Segments of the lower-cased ``bases`` of ``reads``, with all their other columns."""
+    return sequence_segments(reads, reads.drop("bases").columns, F.lower("bases"), k)
+
+
 def read_kmers(reads: DataFrame, k: int) -> DataFrame:
     """Every pure DNA k-mer occurrence in ``reads``, packed and strand-neutral."""
-    keys = [name for name in reads.columns if name != "bases"]
-    return dna_kmers(sequence_segments(reads, keys, F.lower("bases"), k), k)
+    return dna_kmers(read_segments(reads, k), k)
 
 
 def sample_kmers(spark: SparkSession, data_dir: str, k: int) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
 
@@ -15,6 +17,27 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_datasets(rows: DataFrame, root: str, key: str, *, keep_others: bool) -> None:
+    """Write the folder ``<root>/dataset=<value>`` for each value of ``key``, replacing it whole.
+
+    The files hold every column, ``key`` included, so each folder can be read alone. Small datasets
+    get one file each, and a large one is written by several tasks.
+    """
+    (
+        rows.hint("rebalance", key)
+        .withColumn("dataset", F.col(key))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .partitionBy("dataset")
+        .parquet(root)
+    )
+
+
+def read_datasets(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read the Parquet files anywhere under ``path``, taking nothing from the folder names."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def report(rows: DataFrame, output_dir: str, name: str, level: int = logging.WARNING) -> DataFrame:
     """Save all ``rows`` as ``<output_dir>/_reports/<name>`` and log the first few, if any.
 
