@@ -65,6 +65,6 @@ def pieces(text: Column, step: int, overlap: int = 0) -> Column:
     )
 
 
-def join_in_order(position: str, part: str) -> Column:
+def join_in_order(position: str, part: str, separator: str = "") -> Column:
     """Aggregate: the ``part`` texts of a group, joined in the order of ``position``."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, part)))[part], "")
+    return F.array_join(F.sort_array(F.collect_list(F.struct(position, part)))[part], separator)

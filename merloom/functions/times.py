@@ -16,3 +16,8 @@ def utc_month(moment: Column) -> Column:
     """The date of the first day of the UTC month of ``moment``."""
     day = F.floor(F.unix_seconds(moment) / _DAY_SECONDS).cast("int")
     return F.trunc(F.date_from_unix_date(day), "month")
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """The hours that pass from ``start`` to ``end``, which no change of the clocks affects."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / (_HOUR_SECONDS * 1_000_000)

@@ -82,31 +82,40 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 
 
 def block_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner many-to-many join that cuts the matches of a crowded key into blocks of bounded size.
+    """Inner many-to-many join that shares the matches of a crowded key among many tasks."""
+    left, right, block = into_blocks(left, right, on, BLOCK_ROWS)
+    return left.join(shuffled(right), block).drop("_left", "_right")
 
-    Both sides are read twice, so stage them first if they are costly.
+
+def into_blocks(
+    left: DataFrame, right: DataFrame, on: Sequence[str], size: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Partition two sides into blocks of about ``size`` rows each, and name the block's columns.
+
+    Any two rows with equal ``on`` meet in exactly one block. Both sides are read twice, so stage
+    them first if they are costly.
     """
     sides = left.select(*on, F.lit(True).alias("is_left")).unionByName(
         right.select(*on, F.lit(False).alias("is_left"))
     )
-    blocks = sides.groupBy(*on).agg(
-        F.ceil(F.count_if(F.col("is_left")) / BLOCK_ROWS).alias("_lefts"),
-        F.ceil(F.count_if(~F.col("is_left")) / BLOCK_ROWS).alias("_rights"),
+    splits = sides.groupBy(*on).agg(
+        F.ceil(F.count_if(F.col("is_left")) / size).alias("_lefts"),
+        F.ceil(F.count_if(~F.col("is_left")) / size).alias("_rights"),
     )
-    crowded = Lookup(blocks.where(F.col("_lefts") * F.col("_rights") > 1), on)
-    cell = [*on, "_left", "_right"]
+    crowded = Lookup(splits.where(F.greatest("_lefts", "_rights") > 1), on)
+    block = [*on, "_left", "_right"]
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
             crowded.attach(side, "left")
+            .where(~F.col(f"{other}s").eqNullSafe(0))
             .withColumn(own, _one_of(side, f"{own}s"))
             .withColumn(other, _each_of(f"{other}s"))
             .drop("_lefts", "_rights")
-            .repartition(task_count(side.sparkSession), *cell)
+            .repartition(task_count(side.sparkSession), *block)
         )
 
-    matches = place(left, "_left", "_right").join(shuffled(place(right, "_right", "_left")), cell)
-    return matches.drop("_left", "_right")
+    return place(left, "_left", "_right"), place(right, "_right", "_left"), block
 
 
 def _one_of(rows: DataFrame, count: str) -> Column:

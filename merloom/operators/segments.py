@@ -42,7 +42,7 @@ def line_segments(lines: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     check_k(k)
     line = F.col("line_text")
     followed = with_next(lines, keys, "line_no", following=text.head(line, k - 1))
-    return _cut(followed, [*keys, F.shiftright("line_no", _NEIGHBOUR_BITS)], k).drop("line_no")
+    return _cut(followed, [*keys, neighbourhood("line_no")], k).drop("line_no")
 
 
 def file_segments(files: DataFrame, keys: Sequence[str], content: str, k: int) -> DataFrame:
@@ -62,7 +62,7 @@ def file_segments(files: DataFrame, keys: Sequence[str], content: str, k: int) -
         .select(*keys, F.posexplode(followed).alias("line_no", "line"))
         .select(*keys, "line_no", "line.*")
     )
-    return _cut(lines, [*keys, F.shiftright("line_no", _NEIGHBOUR_BITS)], k).drop("line_no")
+    return _cut(lines, [*keys, neighbourhood("line_no")], k).drop("line_no")
 
 
 def sequence_segments(rows: DataFrame, keys: Sequence[str], sequence: Column, k: int) -> DataFrame:
@@ -123,7 +123,12 @@ def kmers_in_segment(k: Column | int) -> Column:
     return F.greatest(starts, F.lit(0))
 
 
-def _cut(lines: DataFrame, neighbourhood: Sequence[Column | str], k: int) -> DataFrame:
+def neighbourhood(position: str) -> Column:
+    """Equal for the nearby lines or segments of a document that one task should get together."""
+    return F.shiftright(position, _NEIGHBOUR_BITS)
+
+
+def _cut(lines: DataFrame, spread_by: Sequence[Column | str], k: int) -> DataFrame:
     """Cut each ``line_text``, continued by the text ``following`` it, into segments."""
     continued = F.concat_ws("", "line_text", "following")
     offset = F.col("piece_no") * SEGMENT_STEP
@@ -133,11 +138,7 @@ def _cut(lines: DataFrame, neighbourhood: Sequence[Column | str], k: int) -> Dat
             "*", F.posexplode(text.pieces(continued, SEGMENT_STEP, k - 1)).alias("piece_no", "text")
         )
         .drop("line_text", "following")
-        .repartition(
-            task_count(lines.sparkSession),
-            *neighbourhood,
-            F.shiftright("piece_no", _NEIGHBOUR_BITS),
-        )
+        .repartition(task_count(lines.sparkSession), *spread_by, neighbourhood("piece_no"))
         .withColumns({"offset": offset.cast("bigint"), "remaining": F.col("remaining") - offset})
         .drop("piece_no")
     )

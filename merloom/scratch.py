@@ -43,9 +43,9 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, write them to a scratch table and return a scan of that table."""
-    spark = rows.sparkSession
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to a scratch table now, and return a scan of it in their session or ``spark``."""
+    spark = spark or rows.sparkSession
     path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

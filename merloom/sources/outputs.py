@@ -11,6 +11,11 @@ logger = logging.getLogger(__name__)
 _LOGGED_ROWS = 5
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows; the limit lets the optimiser see that and drop it from plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the Parquet folder ``path`` with ``rows`` and return them as read back."""
     rows.write.mode("overwrite").parquet(path)
