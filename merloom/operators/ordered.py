@@ -8,6 +8,7 @@ Positions are integers that are unique within a group and may have gaps. Rows wi
 position belong to no group and are dropped.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from merloom.functions import arrays
 from merloom.functions.bits import single_bit
 from merloom.scratch import stage
+from merloom.session import task_count
 
-# A block holds 2**12 positions and a block of blocks 2**16 summaries. What is left of a group
-# after that is one row per 2**28 positions.
-BLOCK_BITS = (12, 16)
+# A block holds 2**12 positions, and a block on the next level 2**12 summaries.
+BLOCK_BITS = 12
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], position: str, **values: Column) -> DataFrame:
@@ -28,14 +29,14 @@ def with_next(rows: DataFrame, keys: Sequence[str], position: str, **values: Col
 
     The new columns are null in the last row of a group.
     """
-    return _with_next(rows, list(keys), position, values, BLOCK_BITS)
+    return _with_next(rows, list(keys), position, values, _levels(rows))
 
 
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], position: str, **amounts: Column
 ) -> DataFrame:
     """Add the sum of each of ``amounts`` over the group's rows up to and including this one."""
-    return _with_running_totals(rows, list(keys), position, amounts, BLOCK_BITS)
+    return _with_running_totals(rows, list(keys), position, amounts, _levels(rows))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -85,17 +86,17 @@ def top_per_group(
 
 
 def _with_next(
-    rows: DataFrame, keys: list[str], position: str, values: dict[str, Column], bits: Sequence[int]
+    rows: DataFrame, keys: list[str], position: str, values: dict[str, Column], levels: int
 ) -> DataFrame:
-    blocked, block_keys = _into_blocks(rows, keys, position, bits)
+    blocked, block_keys = _into_blocks(rows, keys, position, levels)
     window = Window.partitionBy(*block_keys).orderBy(position)
     local = blocked.withColumns({name: F.lead(value).over(window) for name, value in values.items()})
-    if not bits:
+    if not levels:
         return local
     firsts = blocked.groupBy(*block_keys).agg(
         *(F.min_by(value, position).alias(name) for name, value in values.items())
     )
-    following = _with_next(firsts, keys, block_keys[-1], {n: F.col(n) for n in values}, bits[1:])
+    following = _with_next(firsts, keys, block_keys[-1], {n: F.col(n) for n in values}, levels - 1)
     carry = following.select(*block_keys, F.struct(*values).alias("_carry"))
     return (
         local.join(carry, block_keys, "left")
@@ -105,21 +106,21 @@ def _with_next(
 
 
 def _with_running_totals(
-    rows: DataFrame, keys: list[str], position: str, amounts: dict[str, Column], bits: Sequence[int]
+    rows: DataFrame, keys: list[str], position: str, amounts: dict[str, Column], levels: int
 ) -> DataFrame:
-    blocked, block_keys = _into_blocks(rows, keys, position, bits)
+    blocked, block_keys = _into_blocks(rows, keys, position, levels)
     window = (
         Window.partitionBy(*block_keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     )
     local = blocked.withColumns({name: F.sum(value).over(window) for name, value in amounts.items()})
-    if not bits:
+    if not levels:
         return local
     sums = blocked.groupBy(*block_keys).agg(
         F.struct(*(F.sum(value).alias(name) for name, value in amounts.items())).alias("_sum")
     )
     own = {name: F.col("_sum")[name] for name in amounts}
     before = F.struct(*((F.col(name) - own[name]).alias(name) for name in amounts))
-    carry = _with_running_totals(sums, keys, block_keys[-1], own, bits[1:]).select(
+    carry = _with_running_totals(sums, keys, block_keys[-1], own, levels - 1).select(
         *block_keys, before.alias("_carry")
     )
     return (
@@ -130,14 +131,19 @@ def _with_running_totals(
 
 
 def _into_blocks(
-    rows: DataFrame, keys: list[str], position: str, bits: Sequence[int]
+    rows: DataFrame, keys: list[str], position: str, levels: int
 ) -> tuple[DataFrame, list[str]]:
     """Partition ``rows`` by block, even if they already lie partitioned by their group."""
-    if not bits:
+    if not levels:
         return rows, keys
-    block_keys = [*keys, f"_block{len(bits)}"]
-    blocked = rows.withColumn(block_keys[-1], F.shiftright(position, bits[0]))
-    # Stated before the shuffle, so that the window and the summary can share that shuffle.
-    for key in block_keys:
-        blocked = blocked.where(F.col(key).isNotNull())
-    return blocked.repartition(*block_keys), block_keys
+    # With nulls ruled out here, the optimiser adds no filter to just one of the two readers of this
+    # shuffle, which would make it run twice.
+    complete = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*keys, position]))
+    block_keys = [*keys, f"_block{levels}"]
+    block = F.coalesce(F.shiftright(position, BLOCK_BITS), F.lit(0))
+    return complete.withColumn(block_keys[-1], block).repartition(*block_keys), block_keys
+
+
+def _levels(rows: DataFrame) -> int:
+    """Enough levels to shrink even a group of all rows to a sixteenth of one task's share."""
+    return math.ceil(math.log2(16 * task_count(rows.sparkSession)) / BLOCK_BITS)
