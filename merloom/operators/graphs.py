@@ -3,15 +3,20 @@
 Every pass is staged, so plans stay short and a lost executor costs at most one pass.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merloom.operators.joins import Lookup
 from merloom.scratch import stage
 
+BLOCK_EDGES = 1_000_000
+
 
 class Components:
     """The connected components of a graph, each named by its smallest node."""
@@ -23,21 +28,28 @@ class Components:
     def connect(self, edges: DataFrame) -> None:
         """Add the undirected edges ``(a, b)``.
 
-        In each pass, every component hooks onto its smallest neighbour and the hooks are followed
-        to their ends. Any two passes at least halve the components that still have an edge.
+        In each pass, every block of edges is first reduced to stars. Every component then hooks
+        onto its smallest neighbour, and the hooks are followed to their ends.
         """
-        while not (edges := self._between_components(edges)).isEmpty():
-            merges = _follow_to_roots(edges.groupBy("b").agg(F.min("a")))
-            if self._merges is not None:
-                earlier = _rename(self._merges.table.toDF("node", "root"), "root", merges)
-                merges = Lookup(merges.table.union(earlier), ["_old"])
-            self._merges = merges
+        while n_edges := (edges := self._between_components(edges)).count():
+            n_blocks = math.ceil(n_edges / BLOCK_EDGES)
+            stars = _stars(edges, n_blocks)
+            if n_blocks == 1:
+                self._merge(Lookup(stars.toDF("_old", "_new"), ["_old"]))
+                return
+            self._merge(_follow_to_roots(stars.groupBy("node").agg(F.min("centre"))))
 
     def label(self, rows: DataFrame, node: str, name: str) -> DataFrame:
         """Set the column ``name`` to the component of ``node``. A node without edges is alone."""
         rows = rows.withColumn(name, F.col(node))
         return rows if self._merges is None else _rename(rows, name, self._merges)
 
+    def _merge(self, merges: Lookup) -> None:
+        if self._merges is not None:
+            earlier = _rename(self._merges.table.toDF("node", "root"), "root", merges)
+            merges = Lookup(merges.table.union(earlier), ["_old"])
+        self._merges = merges
+
     def _between_components(self, edges: DataFrame) -> DataFrame:
         ends = self.label(self.label(edges.select("a", "b"), "a", "a"), "b", "b")
         crossing = ends.where(F.col("a") != F.col("b"))
@@ -56,7 +68,8 @@ def rank_chains(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     on_ring = F.col("previous").isNotNull().alias("on_ring")
     start = F.struct(on_ring, F.col("node").alias("first"), F.lit(0).cast("bigint").alias("place"))
-    state = stage(nodes.select(*keys, "node", F.col("previous").alias("behind"), start.alias("start")))
+    behind = F.col("previous").alias("behind")
+    state = stage(nodes.select(*keys, "node", behind, start.alias("start")))
     stretch = 1
     while not state.where(F.col("behind").isNotNull()).isEmpty():
         further = state.toDF(*keys, "behind", "far_behind", "far_start")
@@ -94,6 +107,22 @@ def ancestors(tree: DataFrame, node: str, parent: str) -> DataFrame:
         parts, reach = [known, beyond.withColumn("steps", F.col("steps") + reach)], 2 * reach
 
 
+def _stars(edges: DataFrame, n_blocks: int) -> DataFrame:
+    """Link each ``node`` to the smallest other, its ``centre``, that one block connects it with."""
+
+    def contract(block: pd.DataFrame) -> pd.DataFrame:
+        nodes, ends = np.unique(block[["a", "b"]].to_numpy(), return_inverse=True)
+        centre = np.arange(len(nodes))
+        while np.ptp(centre[ends], axis=1).any():
+            np.minimum.at(centre, centre[ends].max(axis=1), centre[ends].min(axis=1))
+            while (centre != centre[centre]).any():
+                centre = centre[centre]
+        return pd.DataFrame({"node": nodes, "centre": nodes[centre]})[nodes != nodes[centre]]
+
+    blocks = edges.withColumn("block", F.pmod(F.xxhash64("a", "b"), F.lit(n_blocks)))
+    return blocks.groupBy("block").applyInPandas(contract, "node bigint, centre bigint")
+
+
 def _follow_to_roots(hooks: DataFrame) -> Lookup:
     """Turn the (node, parent) rows of a forest into a lookup from each node to its root."""
     while True:

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Spark estimates an exploded table to be as small as the text it came from, and would broadcast
-billions of k-mers. Joins over k-mer tables therefore go through this module, which broadcasts
-only what it has measured.
+Spark estimates a table of k-mers to be as small as the text it came from, and would broadcast
+billions of them. Joins over k-mer tables therefore go through this module, which broadcasts only
+what it has measured.
 """
 
 import math
@@ -10,13 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from merloom.scratch import stage
-from merloom.session import task_count
-
-BROADCAST_SETTING = "spark.merloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+from merloom.session import broadcast_bytes, task_count
 
 # Rows from each side of one key that meet in one task of a many-to-many join.
 BLOCK_ROWS = 512
@@ -34,35 +31,50 @@ class Lookup:
     shuffle otherwise. ``load`` tells, for a table with one row per key, about how many rows will
     match each key; the shuffle then deals the rows of every heavy key out to several tasks.
     Without it, heavy keys are left to Spark's adaptive skew join.
+
+    Measuring also gives ``n_rows``, and in ``sums`` the total of each of the columns ``summed``.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], load: Column | None = None):
+    def __init__(
+        self,
+        table: DataFrame,
+        on: Sequence[str],
+        load: Column | None = None,
+        summed: Sequence[str] = (),
+    ):
         self._on = list(on)
         self._staged = stage(table.withColumn("_load", F.lit(0) if load is None else load))
         self.table = self._staged.drop("_load")
-        row_bytes = _bytes(F.struct(*self.table.columns), self.table.schema)
-        measures = self._staged.agg(F.count("*"), F.sum(row_bytes), F.sum("_load"), F.max("_load"))
-        self.n_rows, size, total_load, self._max_load = (value or 0 for value in measures.first())
-        spark = table.sparkSession
-        self.is_small = size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._fair_load = math.ceil(total_load / task_count(spark))
-
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table onto ``rows``; ``how`` is inner, left, left_semi or left_anti."""
+        row_bytes = " + ".join(["8L", *map(_bytes_in_memory, self.table.schema)])
+        sums = (f"sum({each})" for each in [row_bytes, "_load", *summed])
+        measures = self._staged.selectExpr("count(*)", "max(_load)", *sums).first()
+        self.n_rows, self._max_load, size, total_load, *totals = (each or 0 for each in measures)
+        self.sums = dict(zip(summed, totals, strict=True))
+        self.is_small = size <= broadcast_bytes(table.sparkSession)
+        self._fair_load = math.ceil(total_load / task_count(table.sparkSession))
+
+    def attach(
+        self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Join the table onto ``rows``; ``how`` is inner, left, left_semi or left_anti.
+
+        ``on`` names another key of the table to use in place of its own.
+        """
+        on = list(on or self._on)
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self._on, how)
+            return rows.join(F.broadcast(self.table), on, how)
         if self._max_load <= self._fair_load:
-            return rows.join(shuffled(self.table), self._on, how)
-        return self._attach_salted(rows, how)
+            return rows.join(shuffled(self.table), on, how)
+        return self._attach_salted(rows, how, on)
 
-    def _attach_salted(self, rows: DataFrame, how: str) -> DataFrame:
+    def _attach_salted(self, rows: DataFrame, how: str, on: list[str]) -> DataFrame:
         salts = F.greatest(F.ceil(F.col("_load") / self._fair_load), F.lit(1))
         table = self._staged.withColumn("_salts", salts).drop("_load")
         # Fewer keys than there are tasks can each exceed a task's fair share of the rows.
-        heavy = F.broadcast(table.where(F.col("_salts") > 1).select(*self._on, "_salts"))
-        dealt = rows.join(heavy, self._on, "left").withColumn("_salt", _one_of(rows, "_salts"))
-        copies = table.withColumn("_salt", _each_of("_salts")).drop("_salts")
-        return dealt.join(shuffled(copies), [*self._on, "_salt"], how).drop("_salt", "_salts")
+        heavy = F.broadcast(table.where(F.col("_salts") > 1).select(*on, "_salts"))
+        dealt = rows.join(heavy, on, "left").withColumn("_salt", one_of(rows, "_salts"))
+        copies = table.withColumn("_salt", each_of("_salts")).drop("_salts")
+        return dealt.join(shuffled(copies), [*on, "_salt"], how).drop("_salt", "_salts")
 
 
 def group_lookup(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> Lookup:
@@ -103,37 +115,36 @@ def into_blocks(
         F.ceil(F.count_if(~F.col("is_left")) / size).alias("_rights"),
     )
     crowded = Lookup(splits.where(F.greatest("_lefts", "_rights") > 1), on)
-    block = [*on, "_left", "_right"]
+    block = [*on, "_left", "_right"] if crowded.n_rows else list(on)
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            crowded.attach(side, "left")
-            .where(~F.col(f"{other}s").eqNullSafe(0))
-            .withColumn(own, _one_of(side, f"{own}s"))
-            .withColumn(other, _each_of(f"{other}s"))
-            .drop("_lefts", "_rights")
-            .repartition(task_count(side.sparkSession), *block)
-        )
+        if crowded.n_rows:
+            side = (
+                crowded.attach(side, "left")
+                .where(~F.col(f"{other}s").eqNullSafe(0))
+                .withColumn(own, one_of(side, f"{own}s"))
+                .withColumn(other, each_of(f"{other}s"))
+                .drop("_lefts", "_rights")
+            )
+        return side.repartition(task_count(side.sparkSession), *block)
 
     return place(left, "_left", "_right"), place(right, "_right", "_left"), block
 
 
-def _one_of(rows: DataFrame, count: str) -> Column:
+def one_of(rows: DataFrame, count: str) -> Column:
     """A number below ``count`` chosen by the row's content, so a retried task chooses the same."""
     return F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col(count)), F.lit(0))
 
 
-def _each_of(count: str) -> Column:
+def each_of(count: str) -> Column:
     """One row for every number below ``count``, which is 1 where null."""
     return F.explode(F.sequence(F.lit(0), F.coalesce(F.col(count), F.lit(1)) - 1))
 
 
-def _bytes(value: Column, data_type: DataType) -> Column:
-    """The bytes that a scalar, a text, an array of numbers or a struct of them takes in memory."""
-    if isinstance(data_type, StructType):
-        return sum((_bytes(value[field.name], field.dataType) for field in data_type), F.lit(8))
-    if isinstance(data_type, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + 16
-    if isinstance(data_type, ArrayType):
-        return F.coalesce(F.array_size(value), F.lit(0)).cast("bigint") * 8 + 24
-    return F.lit(8)
+def _bytes_in_memory(field: StructField) -> str:
+    """SQL for the size of a scalar, a text or an array of numbers."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"16L + coalesce(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, ArrayType):
+        return f"24L + 8L * coalesce(array_size(`{field.name}`), 0)"
+    return "8L"

@@ -1,96 +1,84 @@
-"""Generate k-mer occurrences from segments, and count them.
+"""One row per k-mer occurrence, for work that needs positions or does not group by k-mer.
 
-The generators explode start positions, not arrays of k-mers, which keeps them and the partial
-aggregation after them in one stage of generated code.
+To count k-mers or their holders, use ``merloom.operators.index``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from merloom.functions import dna
-from merloom.functions.bits import low_bits, shift_left, shift_right
-from merloom.functions.dna import WORD_BASES
 from merloom.functions.text import RECORD_SEPARATOR
+from merloom.kernels import windows
 from merloom.operators.lines import check_k
 from merloom.operators.segments import SEGMENT_COLUMNS, kmers_in_segment
+from merloom.session import batch_bytes
 
 Lengths = int | Sequence[int]
 
 
-def longest(k: Lengths) -> int:
-    """Check one k-mer length or several, and return the greatest, to cut segments for."""
+def check_lengths(k: Lengths) -> list[int]:
+    """Check one k-mer length or several, and return them in ascending order."""
     lengths = list(k) if isinstance(k, Sequence) else [k]
     if not lengths:
         raise ValueError("the range of k-mer lengths is empty")
     for length in lengths:
         check_k(length)
-    return max(lengths)
+    return sorted(set(lengths))
 
 
-def text_kmers(segments: DataFrame, k: Lengths) -> DataFrame:
-    """One row per occurrence of a k-mer of any characters.
+def check_packable(k: int) -> None:
+    """Reject a length at which k-mers of DNA do not fit a bigint."""
+    if k > dna.WORD_BASES:
+        raise ValueError(f"packed k-mers hold at most {dna.WORD_BASES} bases, got k={k}")
 
-    Returns the keys, ``kmers``, ``start_pos`` (from 1) and ``is_bridge`` (it ends in the next
-    line). For several lengths there is a column ``k`` as well.
+
+def text_kmers(segments: DataFrame, k: int) -> DataFrame:
+    """The k-mers of any characters: the segments' keys, ``kmers`` and ``start_pos``, from 1.
+
+    Start positions are exploded, not arrays of k-mers, which keeps the work in generated code.
     """
-    segments, size = _with_lengths(segments, k)
-    keys, text, index = _keys(segments), F.col("text"), F.col("index")
+    keys, text, index = segments.drop(*SEGMENT_COLUMNS).columns, F.col("text"), F.col("index")
     # Bytes can be sliced in constant time, code points only by walking from the start.
     as_bytes = F.when(F.length(text) == F.octet_length(text), text.cast("binary"))
-    window = F.coalesce(
-        F.substring("bytes", index, size).cast("string"), F.substring(text, index, size)
-    )
+    window = F.coalesce(F.substring("bytes", index, k).cast("string"), F.substring(text, index, k))
     return (
-        segments.withColumns({"bytes": as_bytes, "starts": kmers_in_segment(size)})
-        .withColumn("index", _each(F.lit(1), F.col("starts")))
-        .select(
-            *keys,
-            window.alias("kmers"),
-            (F.col("offset") + index).alias("start_pos"),
-            (index + size - 1 > F.col("remaining")).alias("is_bridge"),
-        )
+        segments.withColumns({"bytes": as_bytes, "starts": kmers_in_segment(k)})
+        .where(F.col("starts") > 0)
+        .withColumn("index", F.explode(F.sequence(F.lit(1), "starts")))
+        .select(*keys, window.alias("kmers"), (F.col("offset") + index).alias("start_pos"))
     )
 
 
-def dna_kmers(segments: DataFrame, k: Lengths, *, canonical: bool = True) -> DataFrame:
-    """One row per occurrence of a k-mer of only a, c, g and t, packed into a bigint.
+def dna_kmers(segments: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """The k-mers of only a, c, g and t: ``keys``, ``kmers`` and ``start_pos``, from 1.
 
-    With ``canonical``, a k-mer and its reverse complement are both given as the smaller of the two.
-    Returns the keys, ``kmers`` and ``start_pos``, and ``k`` for several lengths. ``spell`` turns
-    the k-mers back into text.
-
-    Text is converted once per word of 31 bases. The k-mers that start in a word are then shifted
-    out of it and the next word.
+    A k-mer and its reverse complement are both given as the smaller of the two, packed.
     """
-    if longest(k) > WORD_BASES:
-        raise ValueError(f"packed k-mers hold at most {WORD_BASES} bases, got k={k!r}")
-    words, size = _with_lengths(_packed_words(segments), k)
-    keys = [*_keys(segments), *(["k"] if isinstance(k, Sequence) else [])]
-    last = F.least(F.lit(WORD_BASES), F.col("bases_left") - size + 1, F.col("starts_left")) - 1
-    shift, rest = 2 * F.col("index"), 2 * (WORD_BASES - F.col("index"))
-    forward = shift_left(F.col("word"), shift).bitwiseOR(shift_right(F.col("next_word"), rest))
-    code = low_bits(shift_right(forward, 2 * (WORD_BASES - size)), 2 * size)
-    if canonical:
-        backward = shift_right(F.col("mirror"), shift).bitwiseOR(
-            shift_left(F.col("next_mirror"), rest)
-        )
-        code = F.least(code, low_bits(F.bitwise_not(backward), 2 * size))
-    return words.withColumn("index", _each(F.lit(0), last)).select(
-        *keys, code.alias("kmers"), (F.col("offset") + F.col("index") + 1).alias("start_pos")
-    )
+    check_packable(k)
+    keys = list(keys)
+    size = max(1, batch_bytes(segments.sparkSession) // (8 * (len(keys) + 2)))
 
+    def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in windows.chunks(batches, size):
+            found = windows.Windows(chunk, k)
+            rows, index = found.row[found.is_packable], found.index[found.is_packable]
+            columns = {key: chunk[key].take(rows) for key in keys}
+            columns["kmers"] = found.packed(canonical=True)
+            columns["start_pos"] = chunk["offset"].to_numpy()[rows] + index + 1
+            yield pa.record_batch(columns)
 
-def documents_with_dna(segments: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """The ``keys`` for which ``dna_kmers`` would give any row, found without generating one."""
-    found = F.bool_or(F.col("text").rlike(f"[{dna.BASES}]{{{k}}}")).alias("found")
-    return segments.groupBy(*keys).agg(found).where("found").drop("found")
+    schema = StructType([segments.schema[key] for key in keys])
+    schema = schema.add("kmers", "long").add("start_pos", "long")
+    return segments.select(*keys, *SEGMENT_COLUMNS).mapInArrow(generate, schema)
 
 
-def spell(rows: DataFrame, k: int, column: str = "kmers") -> DataFrame:
-    """Turn a column of packed k-mers into text."""
-    return rows.withColumn(column, dna.unpack(F.col(column), k))
+def spell(rows: DataFrame, k: int) -> DataFrame:
+    """Turn the packed ``kmers`` into text."""
+    return rows.withColumn("kmers", dna.unpack(F.col("kmers"), k))
 
 
 def without_separator(rows: DataFrame) -> DataFrame:
@@ -99,63 +87,5 @@ def without_separator(rows: DataFrame) -> DataFrame:
 
 
 def count_kmers(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count the occurrences of each k-mer in each document as ``kmer_count``."""
+    """Count the rows of each k-mer in each document as ``kmer_count``."""
     return occurrences.groupBy(*keys, "kmers").agg(F.count("*").alias("kmer_count"))
-
-
-def private_kmers(
-    occurrences: DataFrame, document: str, kmer: Sequence[str] = ("kmers",)
-) -> DataFrame:
-    """The k-mers that only one document holds, each once, with that document."""
-    holders = occurrences.groupBy(*kmer).agg(
-        F.min(document).alias(document), F.max(document).alias("_last")
-    )
-    return holders.where(F.col(document) == F.col("_last")).drop("_last")
-
-
-def _packed_words(segments: DataFrame) -> DataFrame:
-    """One row per word of each run of pure bases: it and the next word, forwards and mirrored.
-
-    ``bases_left`` counts from the start of the word to the end of the run, ``starts_left`` to the
-    last position at which the segment's k-mers may start.
-    """
-    keys, run_no, at = _keys(segments), F.col("run_no"), F.col("at")
-    before_run = F.length(F.array_join(F.slice("runs", 1, run_no), "")) + run_no
-    runs = (
-        segments.withColumns({"runs": F.split("text", dna.NOT_A_BASE), "starts": kmers_in_segment(1)})
-        .select("*", F.posexplode_outer("runs").alias("run_no", "run"))
-        .where(F.col("run") != "")
-        .withColumns({"digits": dna.to_digits(F.col("run")), "before_run": before_run})
-    )
-    length = F.octet_length("digits")
-    word, next_word = (
-        F.rpad(F.substring("digits", at + skip + 1, F.lit(WORD_BASES)), WORD_BASES, "0")
-        for skip in (0, WORD_BASES)
-    )
-    return runs.withColumn("at", _each(F.lit(0), length - 1, WORD_BASES)).select(
-        *keys,
-        (F.col("offset") + F.col("before_run") + at).alias("offset"),
-        (F.col("starts") - F.col("before_run") - at).alias("starts_left"),
-        (length - at).alias("bases_left"),
-        dna.pack(word).alias("word"),
-        dna.pack(next_word).alias("next_word"),
-        dna.pack(F.reverse(word)).alias("mirror"),
-        dna.pack(F.reverse(next_word)).alias("next_mirror"),
-    )
-
-
-def _with_lengths(rows: DataFrame, k: Lengths) -> tuple[DataFrame, Column]:
-    """Repeat the rows for each of several lengths. Return them with the length as a column."""
-    longest(k)
-    if not isinstance(k, Sequence):
-        return rows, F.lit(k)
-    return rows.withColumn("k", F.explode(F.lit(sorted(set(k))))), F.col("k")
-
-
-def _keys(segments: DataFrame) -> list[str]:
-    return [name for name in segments.columns if name not in SEGMENT_COLUMNS]
-
-
-def _each(first: Column, last: Column, step: int = 1) -> Column:
-    """One row per number from ``first`` to ``last``, and none if ``last`` is the smaller."""
-    return F.explode(F.when(last >= first, F.sequence(first, last, F.lit(step))))

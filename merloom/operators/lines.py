@@ -77,6 +77,14 @@ def adjacent_pairs(lines: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     )
 
 
+def bridges(lines: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """The line table of the texts that hold the k-mers across the break after each clean line."""
+    line = F.col("line_text")
+    ends = lines.withColumn("tail", text.tail(line, k - 1))
+    followed = with_next(ends, keys, "line_no", head=text.head(line, k - 1)).dropna(subset="head")
+    return followed.select(*keys, "line_no", F.concat("tail", "head").alias("line_text"))
+
+
 def kmer_totals(lines: DataFrame, documents: DataFrame, k: int) -> DataFrame:
     """Count the clean lines and the k-mer occurrences of ``documents`` from line lengths alone.
 

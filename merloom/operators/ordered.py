@@ -2,7 +2,7 @@
 
 A window over a whole document would send a large genome through one task. Here a window covers
 one block of consecutive positions. What a block needs from its neighbours is worked out on one
-summary row per block, in the same way one level up, and joined back.
+row per block, in the same way one level up.
 
 Positions are integers that are unique within a group and may have gaps. Rows with a null key or
 position belong to no group and are dropped.
@@ -17,19 +17,22 @@ from pyspark.sql import functions as F
 
 from merloom.functions import arrays
 from merloom.functions.bits import single_bit
+from merloom.operators.joins import Lookup
 from merloom.scratch import stage
 from merloom.session import task_count
 
 # A block holds 2**12 positions, and a block on the next level 2**12 summaries.
 BLOCK_BITS = 12
 
+_SAMPLE_ONE_IN = 32
+
 
 def with_next(rows: DataFrame, keys: Sequence[str], position: str, **values: Column) -> DataFrame:
     """Add each of ``values``, which are never null, as it is in the next row of the group.
 
     The new columns are null in the last row of a group.
     """
-    return _with_next(rows, list(keys), position, values, _levels(rows))
+    return _with_next(rows.withColumns(values), list(keys), position, list(values), _levels(rows))
 
 
 def with_running_totals(
@@ -85,24 +88,40 @@ def top_per_group(
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)
 
 
+def top_of_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
+) -> DataFrame:
+    """As ``top_per_group`` for an ascending ``order``, but sorting only a small part of the rows.
+
+    The best rows of a sample set a bar for each group, which the best of all must clear as well.
+    ``rows`` is read twice.
+    """
+    names = [f"_key{index}" for index in range(len(order))]
+    rows = rows.withColumns(dict(zip(names, order, strict=True)))
+    sample = rows.where(F.pmod(F.xxhash64(*names), F.lit(_SAMPLE_ONE_IN)) == 0)
+    last = top_per_group(sample, keys, names, limit).where(F.col("rank_no") == limit)
+    bars = Lookup(last.select(*keys, *(F.col(name).alias(f"{name}_bar") for name in names)), keys)
+    bar = F.struct(*(F.col(f"{name}_bar").alias(name) for name in names))
+    contenders = bars.attach(rows, "left").where(bar[names[0]].isNull() | (F.struct(*names) <= bar))
+    return top_per_group(contenders.select(*rows.columns), keys, names, limit).drop(*names)
+
+
 def _with_next(
-    rows: DataFrame, keys: list[str], position: str, values: dict[str, Column], levels: int
+    rows: DataFrame, keys: list[str], position: str, names: list[str], levels: int
 ) -> DataFrame:
+    """Replace the named columns by their values in the next row."""
     blocked, block_keys = _into_blocks(rows, keys, position, levels)
     window = Window.partitionBy(*block_keys).orderBy(position)
-    local = blocked.withColumns({name: F.lead(value).over(window) for name, value in values.items()})
+    shifted = {name: F.lead(name).over(window) for name in names}
     if not levels:
-        return local
-    firsts = blocked.groupBy(*block_keys).agg(
-        *(F.min_by(value, position).alias(name) for name, value in values.items())
-    )
-    following = _with_next(firsts, keys, block_keys[-1], {n: F.col(n) for n in values}, levels - 1)
-    carry = following.select(*block_keys, F.struct(*values).alias("_carry"))
-    return (
-        local.join(carry, block_keys, "left")
-        .withColumns({name: F.coalesce(name, f"_carry.{name}") for name in values})
-        .drop("_carry", block_keys[-1])
-    )
+        return blocked.withColumns(shifted)
+    # The last row of a block moves up a level, where it stands for the first row of its block.
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    local = blocked.withColumns({**shifted, "_first": F.first(F.struct(*names)).over(so_far)})
+    is_last = F.col(names[0]).isNull()
+    lasts = local.where(is_last).withColumns({name: F.col("_first")[name] for name in names})
+    across = _with_next(lasts.drop("_first"), keys, block_keys[-1], names, levels - 1)
+    return local.where(~is_last).select(*rows.columns).union(across.select(*rows.columns))
 
 
 def _with_running_totals(
@@ -112,7 +131,7 @@ def _with_running_totals(
     window = (
         Window.partitionBy(*block_keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     )
-    local = blocked.withColumns({name: F.sum(value).over(window) for name, value in amounts.items()})
+    local = blocked.withColumns({name: F.sum(each).over(window) for name, each in amounts.items()})
     if not levels:
         return local
     sums = blocked.groupBy(*block_keys).agg(

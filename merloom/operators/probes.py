@@ -23,7 +23,8 @@ class ProbePanel:
             "probe_id", strands.alias("strand", "pattern")
         )
         length = F.length("pattern")
-        self._seed, self.longest = (n or 1 for n in patterns.agg(F.min(length), F.max(length)).first())
+        extremes = patterns.agg(F.min(length), F.max(length)).first()
+        self._seed, self.longest = (extreme or 1 for extreme in extremes)
         seeded = patterns.withColumn("kmers", text.head(F.col("pattern"), self._seed))
         self._patterns = Lookup(seeded, ["kmers"])
 

@@ -6,11 +6,11 @@ generated row by row, and neither a large document nor a long line is left to a
 A segment table has the caller's key columns and:
 
 ``text``
-    up to ``SEGMENT_STEP`` characters at which k-mers start, and the k - 1 that follow them;
+    the characters at which k-mers start, and the k - 1 that follow them;
+``starts``
+    the number of characters at which k-mers start, about ``SEGMENT_STEP`` at most;
 ``offset``
-    the number of characters before the segment in its line or sequence;
-``remaining``
-    the number of characters from the start of the segment to the end of that line or sequence.
+    the number of characters before the segment in its line or sequence.
 
 Segments cut for one k also serve every smaller k.
 """
@@ -20,34 +20,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merloom.functions import text
+from merloom.functions import dna, text
 from merloom.operators.lines import check_k
 from merloom.operators.ordered import with_next, with_running_totals
 from merloom.session import task_count
 
-SEGMENT_COLUMNS = ("text", "offset", "remaining")
-SEGMENT_STEP = 256
+SEGMENT_COLUMNS = ("text", "starts", "offset")
+SEGMENT_STEP = 2048
 
-# Up to 2**9 neighbouring lines or segments of a document go to the same task, which lets it add
-# up their counts before the shuffle.
-_NEIGHBOUR_BITS = 9
+# Text of a document that lies within 2**16 characters, or 2**10 lines, goes to the same task,
+# which lets it add up their counts before the shuffle.
+_REGION_CHAR_BITS = 16
+_REGION_LINE_BITS = 10
 
 
 def line_segments(lines: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Segments for the k-mers inside clean lines or across exactly one line break.
 
     A k-mer that would need three lines, because the middle one is very short, is not covered.
-    Columns other than ``line_no`` and ``line_text`` are carried along.
     """
-    check_k(k)
-    line = F.col("line_text")
-    followed = with_next(lines, keys, "line_no", following=text.head(line, k - 1))
-    return _cut(followed, [*keys, neighbourhood("line_no")], k).drop("line_no")
+    pieces = _cut(lines.withColumn("head", text.head(F.col("line_text"), k - 1)), k)
+    # Only the last pieces of the lines are each other's neighbours; the rest are merely spread out.
+    followed = with_next(pieces, [*keys, "pieces_left"], "line_no", following=F.col("head"))
+    return _continued(followed).select(*keys, *SEGMENT_COLUMNS)
 
 
 def file_segments(files: DataFrame, keys: Sequence[str], content: str, k: int) -> DataFrame:
     """As ``line_segments`` with headers dropped, for rows that each hold a whole small file."""
-    check_k(k)
     kept = F.transform(
         F.filter(text.file_lines(F.col(content)), text.is_sequence), lambda line: F.lower(line)
     )
@@ -62,26 +61,27 @@ def file_segments(files: DataFrame, keys: Sequence[str], content: str, k: int) -
         .select(*keys, F.posexplode(followed).alias("line_no", "line"))
         .select(*keys, "line_no", "line.*")
     )
-    return _cut(lines, [*keys, neighbourhood("line_no")], k).drop("line_no")
+    segments = _spread(_continued(_cut(lines, k)), *keys, neighbourhood("line_no"))
+    return segments.select(*keys, *SEGMENT_COLUMNS)
 
 
 def sequence_segments(rows: DataFrame, keys: Sequence[str], sequence: Column, k: int) -> DataFrame:
     """Segments for rows that each hold one unbroken ``sequence``, such as a read or a protein.
 
-    ``keys`` should identify the row, as they decide which task it goes to.
+    ``keys`` should identify the row or a few rows, as they decide which task it goes to.
     """
-    check_k(k)
-    return _cut(rows.select(*keys, sequence.alias("line_text"), F.lit("").alias("following")), keys, k)
+    pieces = _cut(rows.select(*keys, sequence.alias("line_text")), k)
+    return _spread(pieces.select(*keys, *SEGMENT_COLUMNS), *keys)
 
 
 def unwrapped_segments(lines: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Segments for all k-mers of each document's joined lines, however many lines they span.
 
-    ``offset`` counts from the start of the document, and ``remaining`` stops at the segment's end.
+    ``offset`` counts from the start of the document.
     """
     check_k(k)
     segments = tiles(lines, keys, SEGMENT_STEP, overlap=k - 1)
-    return segments.withColumn("remaining", F.length("text"))
+    return segments.withColumn("starts", F.least(F.length("text"), F.lit(SEGMENT_STEP)))
 
 
 def tiles(lines: DataFrame, keys: Sequence[str], width: int, overlap: int = 0) -> DataFrame:
@@ -103,7 +103,7 @@ def tiles(lines: DataFrame, keys: Sequence[str], width: int, overlap: int = 0) -
         )
         .select(
             *keys,
-            F.floor(offset / (width << _NEIGHBOUR_BITS)).alias("region"),
+            F.shiftright(offset, _REGION_CHAR_BITS).alias("region"),
             "offset",
             "start",
             F.substr(wanted, (F.greatest(offset - start, F.lit(0)) + 1).cast("int")).alias("part"),
@@ -119,26 +119,47 @@ def tiles(lines: DataFrame, keys: Sequence[str], width: int, overlap: int = 0) -
 
 def kmers_in_segment(k: Column | int) -> Column:
     """The number of k-mer occurrences that start in a segment."""
-    starts = F.least(F.length("text") - k + 1, F.col("remaining"), F.lit(SEGMENT_STEP))
-    return F.greatest(starts, F.lit(0))
+    return F.greatest(F.least(F.length("text") - (k - 1), F.col("starts")), F.lit(0))
 
 
-def neighbourhood(position: str) -> Column:
-    """Equal for the nearby lines or segments of a document that one task should get together."""
-    return F.shiftright(position, _NEIGHBOUR_BITS)
+def dna_kmers_in_segment(k: int) -> Column:
+    """The number of those that hold only a, c, g and t."""
+    runs = F.split(F.left("text", F.col("starts") + (k - 1)), dna.NOT_A_BASE)
+    zero = F.lit(0)
+    return F.aggregate(runs, zero, lambda n, run: n + F.greatest(F.length(run) - (k - 1), zero))
 
 
-def _cut(lines: DataFrame, spread_by: Sequence[Column | str], k: int) -> DataFrame:
-    """Cut each ``line_text``, continued by the text ``following`` it, into segments."""
-    continued = F.concat_ws("", "line_text", "following")
-    offset = F.col("piece_no") * SEGMENT_STEP
+def neighbourhood(line_no: str) -> Column:
+    """Equal for the nearby lines of a document that one task should get together."""
+    return F.shiftright(line_no, _REGION_LINE_BITS)
+
+
+def _cut(lines: DataFrame, k: int) -> DataFrame:
+    """Replace each ``line_text`` by its segments. The last, with no ``pieces_left``, ends with it."""
+    check_k(k)
+    piece_no, last_no = F.col("piece_no"), F.col("last_no")
+    pieces = text.pieces(F.col("line_text"), SEGMENT_STEP, k - 1)
     return (
-        lines.withColumn("remaining", F.length("line_text"))
-        .select(
-            "*", F.posexplode(text.pieces(continued, SEGMENT_STEP, k - 1)).alias("piece_no", "text")
+        lines.withColumn("last_no", F.expr(f"greatest(length(line_text) - {k}, 0) DIV {SEGMENT_STEP}"))
+        .select("*", F.posexplode(pieces).alias("piece_no", "text"))
+        .where(piece_no <= last_no)
+        .withColumns(
+            {
+                "starts": F.when(piece_no < last_no, SEGMENT_STEP).otherwise(F.length("text")),
+                "offset": piece_no.cast("bigint") * SEGMENT_STEP,
+                "pieces_left": last_no - piece_no,
+            }
         )
-        .drop("line_text", "following")
-        .repartition(task_count(lines.sparkSession), *spread_by, neighbourhood("piece_no"))
-        .withColumns({"offset": offset.cast("bigint"), "remaining": F.col("remaining") - offset})
-        .drop("piece_no")
+        .drop("line_text", "piece_no", "last_no")
     )
+
+
+def _continued(pieces: DataFrame) -> DataFrame:
+    """Let the last piece of each line run on into the text ``following`` the line."""
+    following = F.when(F.col("pieces_left") == 0, F.col("following"))
+    return pieces.withColumn("text", F.concat_ws("", "text", following))
+
+
+def _spread(segments: DataFrame, *by: Column | str) -> DataFrame:
+    region = F.shiftright("offset", _REGION_CHAR_BITS)
+    return segments.repartition(task_count(segments.sparkSession), *by, region)

@@ -11,6 +11,11 @@ from merloom.functions.bits import low_bits, single_bit
 from merloom.operators.joins import Lookup
 from merloom.operators.similarity import Copies, pairs_sharing
 from merloom.scratch import stage
+from merloom.session import OBJECTS_PER_TASK, default_setting
+
+# 2**14 HyperLogLog registers give a standard error of 0.8%, and 128 MiB hold this many sketches.
+_REGISTER_BITS = 14
+_SKETCHES_PER_TASK = 8192
 
 
 class BloomFilter:
@@ -64,6 +69,16 @@ def frequent_kmers(occurrences: DataFrame, share: float) -> DataFrame:
     )
 
 
+def distinct_sketches(occurrences: DataFrame, document: str) -> DataFrame:
+    """Give each document its ``kmers_doc`` and a HyperLogLog ``sketch`` of its distinct k-mers."""
+    hashes = occurrences.select(document, F.xxhash64("kmers").alias("hash"))
+    sketches = hashes.groupBy(document).agg(
+        F.count("*").alias("kmers_doc"), F.hll_sketch_agg("hash", _REGISTER_BITS).alias("sketch")
+    )
+    with default_setting(occurrences.sparkSession, OBJECTS_PER_TASK, _SKETCHES_PER_TASK):
+        return stage(sketches)
+
+
 def minhash_signatures(occurrences: DataFrame, document: str, size: int) -> DataFrame:
     """Give each document a ``signature``: the least k-mer hash in each of ``size`` bins, or null.
 
@@ -84,8 +99,8 @@ def similar_signatures(signatures: DataFrame, band_size: int, threshold: float)
     Only documents that agree on a whole band of ``band_size`` bins are compared, and equal
     signatures only once.
     """
-    digests = (F.xxhash64(F.lit(seed), "signature").alias(f"digest{seed}") for seed in (1, 2))
-    copies = Copies(signatures.select("doc", *digests))
+    halves = (F.xxhash64(F.lit(seed), "signature") for seed in (1, 2))
+    copies = Copies(signatures.select("doc", F.concat_ws(":", *halves).alias("digest")))
     originals = signatures.join(copies.originals(), "doc", "left_semi")
     starts = F.sequence(F.lit(1), F.size("signature"), F.lit(band_size))
     bands = stage(
@@ -100,9 +115,12 @@ def similar_signatures(signatures: DataFrame, band_size: int, threshold: float)
         .join(signatures.select("doc", "signature").toDF("a", "of_a"), "a")
         .join(signatures.select("doc", "signature").toDF("b", "of_b"), "b")
     )
-    agreement = F.array_compact(
-        F.zip_with("of_a", "of_b", lambda x, y: F.when(F.coalesce(x, y).isNotNull(), x.eqNullSafe(y)))
-    )
+    agreement = F.array_compact(F.zip_with("of_a", "of_b", _bins_agree))
     estimate = F.size(F.array_remove(agreement, False)) / F.size(agreement)
     estimated = compared.select("a", "b", estimate.alias("estimate"))
     return copies.expand(estimated.where(F.col("estimate") >= threshold))
+
+
+def _bins_agree(one: Column, other: Column) -> Column:
+    """Null for a bin that is empty in both signatures."""
+    return F.when(F.coalesce(one, other).isNotNull(), one.eqNullSafe(other))

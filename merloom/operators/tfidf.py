@@ -1,4 +1,4 @@
-"""Term frequency, document frequency and TF-IDF over tables of k-mer counts.
+"""Term frequency, document frequency and TF-IDF, from a k-mer index or from stored rows.
 
 ``keys`` are the columns that identify a document. K-mers may be text or packed.
 """
@@ -9,48 +9,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merloom.functions import weights
-from merloom.operators.joins import Lookup, group_lookup, with_group_values
-from merloom.operators.kmers import count_kmers, text_kmers
-from merloom.operators.segments import kmers_in_segment
-from merloom.scratch import stage
+from merloom.operators.index import KmerIndex
+from merloom.operators.joins import Lookup, with_group_values
 
 TF_COLUMNS = ("kmers", "kmer_count", "kmers_doc", "tf")
 IDF_COLUMNS = ("count_shared", "n_docs", "idf")
 
 
-def document_totals(segments: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """``kmers_doc`` of each document that has a k-mer, found without generating any."""
-    totals = segments.groupBy(*keys).agg(F.sum(kmers_in_segment(k)).alias("kmers_doc"))
-    return totals.where(F.col("kmers_doc") > 0)
+def term_frequencies(index: KmerIndex) -> DataFrame:
+    """The keys and ``TF_COLUMNS``: each k-mer's share of its document's occurrences."""
+    return _with_share(index.entries("kmer_count", "kmers_doc"))
 
 
-def term_frequencies(segments: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Count the text k-mers of each document, and return the keys and ``TF_COLUMNS``."""
-    totals = Lookup(document_totals(segments, keys, k), keys, load=F.col("kmers_doc"))
-    counts = count_kmers(text_kmers(segments, k), keys)
-    return _with_share(totals.attach(counts)).select(*keys, *TF_COLUMNS)
+def idf_table(index: KmerIndex, *, smooth: bool = False) -> DataFrame:
+    """``kmers`` and ``IDF_COLUMNS``, once for each k-mer of the corpus."""
+    return with_idf(index.vocabulary("count_shared"), index.n_docs, smooth=smooth)
+
+
+def tf_idf(index: KmerIndex, *columns: str, smooth: bool = False) -> DataFrame:
+    """The keys, ``TF_COLUMNS``, ``IDF_COLUMNS``, ``tf_idf`` and further ``columns`` of the index."""
+    entries = index.entries("kmer_count", "kmers_doc", "count_shared", *columns)
+    scores = _weigh(_with_share(entries), index.n_docs, smooth)
+    return scores.select(*index.keys, *TF_COLUMNS, *IDF_COLUMNS, "tf_idf", *columns)
 
 
 def with_tf(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``kmers_doc`` and ``tf`` to stored or staged counts."""
+    """Add ``kmers_doc`` and ``tf`` to stored counts."""
     return _with_share(with_group_values(counts, keys, kmers_doc=F.sum("kmer_count")))
 
 
+def corpus_size(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of documents that have a stored row."""
+    return rows.select(*keys).distinct().count()
+
+
 def document_frequencies(rows: DataFrame) -> DataFrame:
-    """``count_shared`` of each k-mer, given one row per document and k-mer."""
+    """``count_shared`` of each k-mer, given one stored row per document and k-mer."""
     return rows.groupBy("kmers").agg(F.count("*").alias("count_shared"))
 
 
 def with_idf(frequencies: DataFrame, n_docs: int, *, smooth: bool = False) -> DataFrame:
     """Add ``n_docs`` and ``idf`` to rows that have ``count_shared``."""
-    corpus_size = F.lit(n_docs).cast("bigint")
-    idf = weights.idf(corpus_size, F.col("count_shared"), smooth=smooth)
-    return frequencies.withColumns({"n_docs": corpus_size, "idf": idf})
-
-
-def weigh(rows: DataFrame, n_docs: int, *, smooth: bool = False) -> DataFrame:
-    """Add ``n_docs``, ``idf`` and ``tf_idf`` to rows that have ``tf`` and ``count_shared``."""
-    return with_idf(rows, n_docs, smooth=smooth).withColumn("tf_idf", F.col("tf") * F.col("idf"))
+    size = F.lit(n_docs).cast("bigint")
+    idf = weights.idf(size, F.col("count_shared"), smooth=smooth)
+    return frequencies.withColumns({"n_docs": size, "idf": idf})
 
 
 def with_tf_idf(tf: DataFrame, keys: Sequence[str], *, smooth: bool = False) -> DataFrame:
@@ -58,28 +60,16 @@ def with_tf_idf(tf: DataFrame, keys: Sequence[str], *, smooth: bool = False) ->
 
     Every row counts towards ``count_shared``, so repeated rows can make ``idf`` negative.
     """
-    n_docs = tf.select(*keys).distinct().count()
-    return weigh(_with_count_shared(tf), n_docs, smooth=smooth)
-
-
-def tf_idf(counts: DataFrame, keys: Sequence[str], *, smooth: bool = False) -> DataFrame:
-    """Add ``kmers_doc``, ``tf``, ``IDF_COLUMNS`` and ``tf_idf`` to the counts of a whole corpus.
-
-    The counts are computed once; totals and document frequencies are joined back onto them.
-    """
-    counts = stage(counts)
-    totals = group_lookup(counts, keys, kmers_doc=F.sum("kmer_count"))
-    tf = _with_share(totals.attach(_with_count_shared(counts)))
-    scored = weigh(tf, totals.n_rows, smooth=smooth)
-    return scored.select(*counts.columns, "kmers_doc", "tf", *IDF_COLUMNS, "tf_idf")
+    holders = F.col("count_shared")
+    # Most long k-mers have a single holder, so only the others are looked up.
+    shared = Lookup(document_frequencies(tf).where(holders > 1), ["kmers"], load=holders)
+    counted = shared.attach(tf, "left").fillna({"count_shared": 1})
+    return _weigh(counted, corpus_size(tf, keys), smooth)
 
 
 def _with_share(counts: DataFrame) -> DataFrame:
     return counts.withColumn("tf", F.col("kmer_count") / F.col("kmers_doc"))
 
 
-def _with_count_shared(rows: DataFrame) -> DataFrame:
-    """Most long k-mers have a single holder, so only the others are looked up."""
-    holders = F.col("count_shared")
-    shared = Lookup(document_frequencies(rows).where(holders > 1), ["kmers"], load=holders)
-    return shared.attach(rows, "left").fillna({"count_shared": 1})
+def _weigh(rows: DataFrame, n_docs: int, smooth: bool) -> DataFrame:
+    return with_idf(rows, n_docs, smooth=smooth).withColumn("tf_idf", F.col("tf") * F.col("idf"))

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom.functions.bits import low_bits
+from merloom.operators.index import KmerIndex, KmerKind
 from merloom.operators.joins import group_lookup
-from merloom.operators.kmers import count_kmers, dna_kmers, spell
+from merloom.operators.kmers import spell
 from merloom.operators.lines import HeaderMode, clean_lines
 from merloom.operators.probes import ProbePanel
 from merloom.operators.segments import sequence_segments, tiles, unwrapped_segments
-from merloom.operators.tfidf import with_tf
-from merloom.plans.corpus import FILE, genome_lines, genome_segments
+from merloom.operators.tfidf import term_frequencies
+from merloom.plans.corpus import FILE, genome_index, genome_lines
 from merloom.scratch import stage
 from merloom.sources.tables import read_table
 
@@ -29,15 +30,15 @@ def window_composition_scan(
         .where(F.length("text") == width)
         .withColumn("window_start", F.col("offset") + 1)
     )
-    segments = sequence_segments(windows, window, F.col("text"), k)
-    counts = stage(count_kmers(dna_kmers(segments, k, canonical=False), window))
-    pooled = group_lookup(counts, [*FILE, "kmers"], pooled=F.sum("kmer_count"))
-    files = group_lookup(counts, FILE, file_total=F.sum("kmer_count"))
+    index = KmerIndex(sequence_segments(windows, window, F.col("text"), k), window, k, KmerKind.DNA)
+    tf = term_frequencies(index)
+    pooled = group_lookup(tf, [*FILE, "kmers"], pooled=F.sum("kmer_count"))
+    files = group_lookup(index.documents, FILE, file_total=F.sum("kmers_doc"))
     # Both profiles add up to 1, so half their absolute difference is the excess of one of them,
     # and the k-mers that a window lacks need no rows.
     excess = F.greatest(F.col("tf") - F.col("pooled") / F.col("file_total"), F.lit(0.0))
     return (
-        files.attach(pooled.attach(with_tf(counts, window)))
+        files.attach(pooled.attach(tf))
         .where(F.col("kmers_doc") < F.col("file_total"))
         .groupBy(*window)
         .agg(F.max("kmers_doc").alias("n_kmers"), F.sum(excess).alias("distance"))
@@ -51,8 +52,7 @@ def kmer_overrepresentation(spark: SparkSession, data_dir: str, *, k: int = 4) -
     ``expected`` is the count of the k-mer without its last base, times that without its first,
     over that without both. A ``ratio`` far from 1 marks a favoured or an avoided word.
     """
-    occurrences = dna_kmers(genome_segments(spark, data_dir, k), [k - 2, k - 1, k], canonical=False)
-    counts = stage(count_kmers(occurrences, [*FILE, "k"]))
+    counts = stage(genome_index(spark, data_dir, [k - 2, k - 1, k], KmerKind.DNA).counts())
     code = F.col("kmers")
 
     def with_count(rows: DataFrame, name: str, length: int, part: Column) -> DataFrame:

@@ -1,15 +1,16 @@
-"""The input tables as segments and k-mers: the common first steps of the table jobs."""
+"""The input tables as segments and k-mer indexes: the common first steps of the table jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merloom.operators.kmers import count_kmers, dna_kmers, text_kmers, without_separator
+from merloom.operators.index import KmerIndex, KmerKind
+from merloom.operators.kmers import Lengths, check_lengths, text_kmers, without_separator
 from merloom.operators.lines import clean_lines
 from merloom.operators.segments import line_segments, sequence_segments
-from merloom.operators.tfidf import tf_idf
 from merloom.sources.tables import read_table
 
 FILE = ("file_id",)
+SAMPLE = ("sample_id",)
 
 
 def genome_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,25 +35,19 @@ def genome_segments(
     return line_segments(labelled, [*FILE, label], k)
 
 
-def genome_text_kmers(
-    spark: SparkSession, data_dir: str, k: int, label: str | None = None
-) -> DataFrame:
-    """Every k-mer occurrence in the genome files, whatever its characters."""
-    return text_kmers(genome_segments(spark, data_dir, k, label), k)
+def genome_index(
+    spark: SparkSession, data_dir: str, k: Lengths, kind: KmerKind = KmerKind.TEXT
+) -> KmerIndex:
+    """The index in which each genome file is a document."""
+    return KmerIndex(genome_segments(spark, data_dir, check_lengths(k)[-1]), FILE, k, kind)
 
 
-def genome_dna_kmers(
-    spark: SparkSession, data_dir: str, k: int, label: str | None = None
-) -> DataFrame:
-    """Every pure DNA k-mer occurrence in the genome files, packed and strand-neutral."""
-    return dna_kmers(genome_segments(spark, data_dir, k, label), k)
-
-
-def genome_dna_tfidf(
-    spark: SparkSession, data_dir: str, k: int, *, smooth: bool = False
-) -> DataFrame:
-    """TF-IDF of the packed, strand-neutral k-mers of each genome file."""
-    return tf_idf(count_kmers(genome_dna_kmers(spark, data_dir, k), FILE), FILE, smooth=smooth)
+def holder_index(
+    spark: SparkSession, data_dir: str, k: int, label: str, kind: KmerKind = KmerKind.CANONICAL
+) -> KmerIndex:
+    """The index in which the files with one ``label`` are a document, and its members."""
+    segments = genome_segments(spark, data_dir, k, label)
+    return KmerIndex(segments, [label], k, kind, member=F.col("file_id"))
 
 
 def distinct_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +61,17 @@ def read_segments(reads: DataFrame, k: int) -> DataFrame:
     return sequence_segments(reads, reads.drop("bases").columns, F.lower("bases"), k)
 
 
-def read_kmers(reads: DataFrame, k: int) -> DataFrame:
-    """Every pure DNA k-mer occurrence in ``reads``, packed and strand-neutral."""
-    return dna_kmers(read_segments(reads, k), k)
+def sample_segments(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+    """``read_segments`` of the reads that belong to a sample."""
+    return read_segments(distinct_reads(spark, data_dir).where(F.col("sample_id").isNotNull()), k)
 
 
-def sample_kmers(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    """``read_kmers`` of the reads that belong to a sample."""
-    return read_kmers(distinct_reads(spark, data_dir).where(F.col("sample_id").isNotNull()), k)
+def sample_index(spark: SparkSession, data_dir: str, k: int) -> KmerIndex:
+    """The index of strand-neutral k-mers in which the reads of one sample are a document."""
+    return KmerIndex(sample_segments(spark, data_dir, k), SAMPLE, k, KmerKind.CANONICAL)
 
 
 def protein_kmers(proteins: DataFrame, k: int) -> DataFrame:
-    """Every occurrence of ``k`` residues without a stop, with ``protein_id`` and ``family_name``."""
+    """Each occurrence of ``k`` residues without a stop, with ``protein_id`` and ``family_name``."""
     segments = sequence_segments(proteins, ["protein_id", "family_name"], F.lower("residues"), k)
     return without_separator(text_kmers(segments, k))

@@ -3,30 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merloom.operators.kmers import count_kmers, longest, text_kmers, without_separator
-from merloom.operators.lines import HeaderMode, clean_lines, with_record_no
-from merloom.operators.segments import line_segments, unwrapped_segments
-from merloom.plans.corpus import FILE, genome_segments, genome_text_kmers
+from merloom.operators.index import KmerIndex
+from merloom.operators.kmers import without_separator
+from merloom.operators.lines import HeaderMode, bridges, clean_lines, with_record_no
+from merloom.operators.segments import (
+    line_segments,
+    neighbourhood,
+    sequence_segments,
+    unwrapped_segments,
+)
+from merloom.plans.corpus import FILE, genome_index, genome_lines, genome_segments
 from merloom.sources.tables import read_table
 
 
 def genome_record_counts(spark: SparkSession, data_dir: str, *, k: int = 6) -> DataFrame:
     """Count each file's k-mers across line breaks, but never across a header or a ``*``."""
     lines = clean_lines(read_table(spark, data_dir, "genome_lines"), HeaderMode.SEPARATE)
-    return count_kmers(without_separator(text_kmers(line_segments(lines, FILE, k), k)), FILE)
+    return without_separator(KmerIndex(line_segments(lines, FILE, k), FILE, k).counts())
 
 
 def kmer_counts_by_origin(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Split each file's k-mer counts into those inside a line and those across a line break."""
-    is_bridge = F.col("is_bridge")
-    return (
-        genome_text_kmers(spark, data_dir, k)
-        .groupBy(*FILE, "kmers")
-        .agg(
-            F.count_if(~is_bridge).alias("simple_count"),
-            F.count_if(is_bridge).alias("bridge_count"),
-        )
-        .withColumn("kmer_count", F.col("simple_count") + F.col("bridge_count"))
+    lines = genome_lines(spark, data_dir)
+    across = bridges(lines, FILE, k).withColumn("is_bridge", F.lit(1))
+    texts = lines.unionByName(across, allowMissingColumns=True)
+    nearby = texts.withColumn("region", neighbourhood("line_no"))
+    segments = sequence_segments(nearby, [*FILE, "region", "is_bridge"], F.col("line_text"), k)
+    index = KmerIndex(segments, FILE, k, member=F.col("is_bridge"))
+    return index.entries("kmer_count", "member_count").select(
+        *FILE,
+        "kmers",
+        (F.col("kmer_count") - F.col("member_count")).alias("simple_count"),
+        F.col("member_count").alias("bridge_count"),
+        "kmer_count",
     )
 
 
@@ -34,9 +43,7 @@ def kmer_count_range(
     spark: SparkSession, data_dir: str, *, min_k: int = 1, max_k: int = 5
 ) -> DataFrame:
     """Count for every k from ``min_k`` to ``max_k`` in one pass, each as a run of its own would."""
-    lengths = range(min_k, max_k + 1)
-    segments = genome_segments(spark, data_dir, longest(lengths))
-    return count_kmers(text_kmers(segments, lengths), [*FILE, "k"])
+    return genome_index(spark, data_dir, range(min_k, max_k + 1)).counts()
 
 
 def line_wrap_differences(spark: SparkSession, data_dir: str, *, k: int = 21) -> DataFrame:
@@ -45,14 +52,16 @@ def line_wrap_differences(spark: SparkSession, data_dir: str, *, k: int = 21) ->
     Line-wise counting misses k-mers that span three lines and invents some across headers.
     """
     records = clean_lines(with_record_no(read_table(spark, data_dir, "genome_lines"), FILE))
-    by_record = text_kmers(unwrapped_segments(records, [*FILE, "record_no"], k), k)
-    by_line = genome_text_kmers(spark, data_dir, k)
+    by_record = unwrapped_segments(records, [*FILE, "record_no"], k).withColumn("whole", F.lit(1))
+    both = genome_segments(spark, data_dir, k).unionByName(by_record, allowMissingColumns=True)
     return (
-        by_line.unionByName(by_record, allowMissingColumns=True)
-        .groupBy(*FILE, "kmers")
-        .agg(
-            F.count_if(F.col("record_no").isNull()).alias("line_count"),
-            F.count("record_no").alias("record_count"),
+        KmerIndex(both, FILE, k, member=F.col("whole"))
+        .entries("kmer_count", "member_count")
+        .select(
+            *FILE,
+            "kmers",
+            (F.col("kmer_count") - F.col("member_count")).alias("line_count"),
+            F.col("member_count").alias("record_count"),
         )
         .where(F.col("line_count") != F.col("record_count"))
     )

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from merloom import scratch
 from merloom.functions.names import FASTA_EXTENSIONS
-from merloom.operators.kmers import count_kmers, text_kmers, without_separator
+from merloom.operators.index import KmerIndex
+from merloom.operators.kmers import without_separator
 from merloom.operators.lines import HeaderMode, check_k, clean_lines, kmer_totals, renumber_lines
 from merloom.operators.segments import line_segments
 from merloom.operators.tfidf import term_frequencies
 from merloom.plans.saved import score_saved_tf
-from merloom.sources.datasets import write_tf
+from merloom.sources.datasets import replace_tf
 from merloom.sources.fasta import FastaFolder
 from merloom.sources.outputs import report, save_table
 
@@ -41,9 +42,10 @@ def count_fasta_kmers(
     folder = FastaFolder(spark, path, extensions, manifest)
     lines = clean_lines(folder.lines(), HeaderMode.SEPARATE)
     if report_dir:
-        report(kmer_totals(lines, folder.documents(), k), report_dir, "document_sizes", logging.INFO)
-    occurrences = text_kmers(line_segments(lines, _DOCUMENT, k), k)
-    return count_kmers(without_separator(occurrences), _DOCUMENT)
+        lines = scratch.stage(lines)
+        sizes = kmer_totals(lines, folder.documents(), k)
+        report(sizes, report_dir, "document_sizes", logging.INFO)
+    return without_separator(KmerIndex(line_segments(lines, _DOCUMENT, k), _DOCUMENT, k).counts())
 
 
 def save_fasta_tf(
@@ -59,15 +61,17 @@ def save_fasta_tf(
     """Save each document's term frequencies as its own dataset under ``tf_dir``.
 
     Headers are dropped, so k-mers run across records. The datasets of other documents stay, which
-    lets several runs build one corpus; a document without k-mers writes nothing. Files that share
-    a document id are listed in the report ``shared_ids``.
+    lets several runs build one corpus. Files that share a document id are listed in the report
+    ``shared_ids``.
     """
     check_k(k)
     with scratch.scope(spark):
         folder = FastaFolder(spark, path, extensions, manifest)
         report(folder.name_clashes(), tf_dir, "shared_ids")
         segments = line_segments(clean_lines(folder.lines(), bases_only=bases_only), _DOCUMENT, k)
-        write_tf(term_frequencies(segments, _DOCUMENT, k), tf_dir)
+        index = KmerIndex(segments, _DOCUMENT, k)
+        without_kmers = folder.documents().join(index.documents, "id_file", "left_anti")
+        replace_tf(term_frequencies(index), tf_dir, without_kmers)
 
 
 def score_fasta(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom import scratch
+from merloom.operators.index import KmerIndex
 from merloom.operators.joins import Lookup
 from merloom.operators.lines import check_k, clean_lines
 from merloom.operators.segments import file_segments, line_segments
-from merloom.operators.tfidf import document_frequencies, term_frequencies, with_idf
+from merloom.operators.tfidf import corpus_size, document_frequencies, term_frequencies, with_idf
 from merloom.operators.versions import UPLOAD_ORDER, document_uploads, latest
 from merloom.plans.corpus import FILE
 from merloom.sources.store import FedStore, Store, Write, net
@@ -68,7 +69,7 @@ class UploadTfStore(FedStore):
         keys = ["id_file", "upload_id"]
         write("versions", uploads)
         segments = file_segments(uploads, keys, "file_text", self.k)
-        return write("tf", term_frequencies(segments, keys, self.k))
+        return write("tf", term_frequencies(KmerIndex(segments, keys, self.k)))
 
     def _condensed(self) -> dict[str, DataFrame]:
         return {"versions": self.versions(), "tf": self.tf()}
@@ -150,8 +151,7 @@ class TfidfEditions(Store):
                 .union(document_frequencies(added))
                 .union(dropped.select("kmers", -F.col("count_shared")))
             )
-            n_docs = tf.select(*FILE).distinct().count()
-            idf = write("idf", with_idf(net(changes, "count_shared"), n_docs))
+            idf = write("idf", with_idf(net(changes, "count_shared"), corpus_size(tf, FILE)))
 
             both = idf.join(old_idf.select("kmers", F.col("idf").alias("old_idf")), "kmers", "left")
             weighted = Lookup(both, ["kmers"], load=F.col("count_shared")).attach(tf)
@@ -184,4 +184,4 @@ def tfidf_refresh(
 
 
 def _genome_tf(raw_lines: DataFrame, k: int) -> DataFrame:
-    return term_frequencies(line_segments(clean_lines(raw_lines), FILE, k), FILE, k)
+    return term_frequencies(KmerIndex(line_segments(clean_lines(raw_lines), FILE, k), FILE, k))

@@ -13,17 +13,26 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes, Probabilis
 from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, IndexToString, Normalizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merloom import scratch
 from merloom.functions import dna, text
 from merloom.operators.joins import Lookup, group_lookup
-from merloom.operators.kmers import count_kmers, spell
+from merloom.operators.kmers import count_kmers, dna_kmers, spell
 from merloom.operators.ordered import number_rows, top_per_group
-from merloom.operators.vectors import ml_vector, sparse_rows
-from merloom.plans.corpus import file_labels, genome_dna_kmers, protein_kmers, sample_kmers
+from merloom.operators.vectors import count_vectors, ml_vector, sparse_rows
+from merloom.plans.corpus import (
+    FILE,
+    SAMPLE,
+    distinct_reads,
+    file_labels,
+    genome_segments,
+    protein_kmers,
+    sample_index,
+    sample_segments,
+)
 from merloom.plans.reads import COHORTS, contrast_cohorts
 from merloom.session import task_count
 from merloom.sources.outputs import empty_table, report, save_table
@@ -44,8 +53,9 @@ def taxon_classifier(
 ) -> DataFrame:
     """Predict each genome's taxon from its k-mer TF-IDF, by logistic regression."""
     output_dir = scratch.output_folder(spark, output_dir, "taxon_classifier")
+    vectors = count_vectors(genome_segments(spark, data_dir, k), FILE, k)
     examples = _examples(
-        _count_vectors(genome_dna_kmers(spark, data_dir, k), "file_id", 4**k),
+        vectors.select(*FILE, array_to_vector(F.col("vector")).alias("counts")),
         file_labels(spark, data_dir, "taxon_id"),
         F.col("taxon_id"),
     )
@@ -76,7 +86,7 @@ def protein_family_classifier(
     bucket = F.pmod(F.xxhash64("kmers"), F.lit(_PEPTIDE_BUCKETS))
     hashed = protein_kmers(proteins, k).withColumn("kmers", bucket)
     examples = _examples(
-        _count_vectors(hashed, "protein_id", _PEPTIDE_BUCKETS),
+        _sparse_counts(count_kmers(hashed, ["protein_id"]), "protein_id", _PEPTIDE_BUCKETS),
         proteins.select("protein_id", "family_name"),
         F.col("family_name"),
     )
@@ -103,23 +113,26 @@ def sample_cohort_classifier(
     output_dir = scratch.output_folder(spark, output_dir, "sample_cohort_classifier")
     cohorts = read_table(spark, data_dir, "read_samples").select("sample_id", "cohort")
     label = F.when(F.col("cohort").isin(*COHORTS), F.col("cohort"))
-    held = scratch.stage(sample_kmers(spark, data_dir, k).select("sample_id", "kmers").distinct())
     if retrain:
-        training = held.join(cohorts.where(_split("sample_id", label) == "train"), "sample_id")
-        save_table(_telling_kmers(training, k, n_features), f"{output_dir}/features")
+        training = cohorts.where(_split("sample_id", label) == "train")
+        contrast = contrast_cohorts(distinct_reads(spark, data_dir), training, k)
+        best = contrast.orderBy(F.desc_nulls_last("chi_square"), "kmers").limit(n_features)
+        save_table(spell(number_rows(best, ["kmers"], "feature_no"), k), f"{output_dir}/features")
     features = spark.read.parquet(f"{output_dir}/features").select(
         dna.pack(dna.to_digits(F.col("kmers"))).alias("kmers"), "feature_no"
     )
-    found = Lookup(features, ["kmers"]).attach(held, "left")
-    presence = F.col("feature_no").isNotNull().cast("double")
-    vectors = sparse_rows(found, ["sample_id"], "feature_no", presence)
-    examples = _examples(vectors.select("sample_id", ml_vector(n_features).alias("counts")), cohorts, label)
+    occurrences = dna_kmers(sample_segments(spark, data_dir, k), SAMPLE, k)
+    found = Lookup(features, ["kmers"]).attach(occurrences, "left")
+    present = found.select(*SAMPLE, F.col("feature_no").alias("kmers")).distinct()
+    counts = present.withColumn("kmer_count", F.col("kmers").isNotNull().cast("int"))
+    examples = _examples(_sparse_counts(counts, "sample_id", n_features), cohorts, label)
 
     if retrain and _training_rows(examples).select("label").distinct().count() < len(COHORTS):
         scored = examples.withColumn("case_score", F.lit(0.5))
     else:
         model = _model(examples, LogisticRegression(regParam=1.0, maxIter=20), output_dir, retrain)
-        probability = vector_to_array(F.col("probability"))[model.stages[-1].getLabels().index("case")]
+        case_no = model.stages[-1].getLabels().index("case")
+        probability = vector_to_array(F.col("probability"))[case_no]
         # The last digits depend on the order in which tasks report their gradients.
         scored = model.transform(examples).withColumn("case_score", F.round(probability, 6))
     _report_area_under_roc(scored, output_dir)
@@ -142,33 +155,36 @@ def sample_kmer_topics(
     probability for every k-mer that occurs.
     """
     output_dir = scratch.output_folder(spark, output_dir, "sample_kmer_topics")
-    occurrences = sample_kmers(spark, data_dir, k)
-    samples = scratch.stage(_count_vectors(occurrences, "sample_id", 4**k))
+    index = sample_index(spark, data_dir, k)
+    samples = scratch.stage(_sparse_counts(index.counts(), "sample_id", 4**k))
     if samples.isEmpty():
         return empty_table(spark, "sample_id bigint, topic_no int, share double, top_kmers string")
-    lda = LDA(
-        featuresCol="counts", k=n_topics, seed=seed, maxIter=12, subsamplingRate=1.0, learningOffset=1.0
-    )
-    model = lda.fit(samples.repartition(task_count(spark), "sample_id").sortWithinPartitions("sample_id"))
+    lda = LDA(k=n_topics, seed=seed, maxIter=12, subsamplingRate=1.0, learningOffset=1.0)
+    # The fit draws its random numbers by partition and row, so both are fixed.
+    in_order = samples.repartition(task_count(spark), *SAMPLE).sortWithinPartitions(*SAMPLE)
+    model = lda.setFeaturesCol("counts").fit(in_order)
     model.write().overwrite().save(f"{output_dir}/model")
 
-    terms = model.describeTopics(4**k).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-    seen = Lookup(occurrences.select("kmers").distinct(), ["kmers"])
+    entries = F.inline(F.arrays_zip("termIndices", "termWeights"))
+    terms = model.describeTopics(4**k).select("topic", entries)
+    seen = Lookup(index.vocabulary(), ["kmers"])
     weighted = spell(seen.attach(terms.toDF("topic_no", "kmers", "weight"), "left_semi"), k)
     probability = F.col("weight") / F.sum("weight").over(Window.partitionBy("topic_no"))
     topics = save_table(
         weighted.select("topic_no", "kmers", probability.alias("probability")), f"{output_dir}/topics"
     )
-    likeliest = top_per_group(topics, ["topic_no"], [F.desc("probability"), "kmers"], _TOPIC_LABEL_KMERS)
-    labels = group_lookup(likeliest, ["topic_no"], top_kmers=text.join_in_order("rank_no", "kmers", " "))
+    order = [F.desc("probability"), "kmers"]
+    likeliest = top_per_group(topics, ["topic_no"], order, _TOPIC_LABEL_KMERS)
+    top_kmers = text.join_in_order("rank_no", "kmers", " ")
+    labels = group_lookup(likeliest, ["topic_no"], top_kmers=top_kmers)
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
     mixtures = model.transform(samples).select("sample_id", shares)
     return labels.attach(mixtures).select(*mixtures.columns, "top_kmers")
 
 
-def _count_vectors(occurrences: DataFrame, key: str, size: int) -> DataFrame:
+def _sparse_counts(counts: DataFrame, key: str, size: int) -> DataFrame:
     """The vector ``counts`` of each ``key``, for k-mers that are numbers below ``size``."""
-    vectors = sparse_rows(count_kmers(occurrences, [key]), [key], "kmers", F.col("kmer_count"))
+    vectors = sparse_rows(counts, [key], "kmers", F.col("kmer_count"))
     return vectors.select(key, ml_vector(size).alias("counts"))
 
 
@@ -196,7 +212,8 @@ def _model(
     if not retrain:
         return PipelineModel.load(path)
     training = _training_rows(examples)
-    numbering = StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc").fit(training)
+    indexer = StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc")
+    numbering = indexer.fit(training)
     stages = [
         IDF(inputCol="counts", outputCol="tf_idf"),
         Normalizer(inputCol="tf_idf", outputCol="features"),
@@ -225,13 +242,6 @@ def _classify(
     return predicted
 
 
-def _telling_kmers(held: DataFrame, k: int, limit: int) -> DataFrame:
-    """The k-mers that differ most between the cohorts, numbered from 0 as ``feature_no``."""
-    contrast = contrast_cohorts(held, held.select("sample_id", "cohort").distinct())
-    best = contrast.orderBy(F.desc_nulls_last("chi_square"), "kmers").limit(limit)
-    return spell(number_rows(best, ["kmers"], "feature_no"), k)
-
-
 def _report_area_under_roc(scored: DataFrame, output_dir: str) -> None:
     """The area is null unless the test rows have both cohorts."""
     is_case = (F.col("label") == "case").cast("double").alias("label")
@@ -239,5 +249,7 @@ def _report_area_under_roc(scored: DataFrame, output_dir: str) -> None:
     area = None
     if test.select("label").distinct().count() == len(COHORTS):
         area = BinaryClassificationEvaluator(rawPredictionCol="case_score").evaluate(test)
-    result = test.agg(F.count("*").alias("test_rows"), F.lit(area).cast("double").alias("area_under_roc"))
+    result = test.agg(
+        F.count("*").alias("test_rows"), F.lit(area).cast("double").alias("area_under_roc")
+    )
     report(result, output_dir, "evaluation", logging.INFO)

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom.functions.weights import ranking_score
+from merloom.operators.index import KmerIndex
 from merloom.operators.joins import Lookup, group_lookup
 from merloom.operators.kmers import count_kmers
 from merloom.operators.ordered import top_per_group
-from merloom.operators.tfidf import tf_idf
+from merloom.operators.segments import sequence_segments
+from merloom.operators.tfidf import tf_idf, with_tf, with_tf_idf
 from merloom.plans.corpus import protein_kmers
 from merloom.scratch import stage
 from merloom.session import task_count
@@ -33,13 +35,13 @@ def protein_family_top_kmers(
     spark: SparkSession, data_dir: str, *, k: int = 4, limit: int = 50
 ) -> DataFrame:
     """List the peptides that best mark each family, taking a family's proteins as one document."""
-    counts = (
-        protein_kmers(_family_members(spark, data_dir), k)
-        .groupBy(*_FAMILY, "kmers")
-        .agg(F.count("*").alias("kmer_count"), F.count_distinct("protein_id").alias("n_proteins"))
-    )
-    best = top_per_group(tf_idf(counts, _FAMILY), _FAMILY, [ranking_score().desc(), "kmers"], limit)
-    return best.select(*_FAMILY, "rank_no", "kmers", "kmer_count", "n_proteins", "tf_idf")
+    between_stops = F.explode(F.split(F.lower("residues"), f"[{_STOP}]"))
+    stretches = _family_members(spark, data_dir).withColumn("stretch", between_stops)
+    segments = sequence_segments(stretches, [*_FAMILY, *_PROTEIN], F.col("stretch"), k)
+    scores = tf_idf(KmerIndex(segments, _FAMILY, k, member=F.col("protein_id")), "n_members")
+    best = top_per_group(scores, _FAMILY, [ranking_score().desc(), "kmers"], limit)
+    n_proteins = F.col("n_members").alias("n_proteins")
+    return best.select(*_FAMILY, "rank_no", "kmers", "kmer_count", n_proteins, "tf_idf")
 
 
 def hashed_protein_tfidf(
@@ -48,7 +50,8 @@ def hashed_protein_tfidf(
     """TF-IDF features of fixed width: k-mers are hashed to buckets, so no vocabulary is needed."""
     bucket = F.pmod(F.xxhash64("kmers"), F.lit(n_buckets)).cast("int")
     occurrences = protein_kmers(read_table(spark, data_dir, "protein_records"), k)
-    return tf_idf(count_kmers(occurrences.withColumn("kmers", bucket), _PROTEIN), _PROTEIN).select(
+    counts = stage(count_kmers(occurrences.withColumn("kmers", bucket), _PROTEIN))
+    return with_tf_idf(with_tf(counts, _PROTEIN), _PROTEIN).select(
         *_PROTEIN,
         F.col("kmers").alias("bucket_no"),
         F.col("kmer_count").alias("bucket_count"),
@@ -76,7 +79,8 @@ def conserved_peptides(
     needed = F.greatest(F.lit(min_proteins), F.ceil(F.count("*") * min_percent / 100))
     families = group_lookup(members, _FAMILY, family_size=F.count("*"), needed=needed)
     kmers = protein_kmers(members, min_length)
-    support = kmers.groupBy(*_FAMILY, "kmers").agg(F.count_distinct("protein_id").alias("n_proteins"))
+    n_proteins = F.count_distinct("protein_id").alias("n_proteins")
+    support = kmers.groupBy(*_FAMILY, "kmers").agg(n_proteins)
     seeds = Lookup(families.attach(support).where(_is_conserved("n_proteins")), [*_FAMILY, "kmers"])
     starts = seeds.attach(kmers, "left_semi")
 
@@ -126,15 +130,16 @@ def _stretches(proteins: DataFrame, starts: DataFrame, length: int) -> DataFrame
 
 
 def _peptides(stretches: DataFrame, shortest: int) -> DataFrame:
-    """The prefixes of each stretch from ``shortest`` to under twice that, with the residue ``after``."""
+    """Each stretch's starts from ``shortest`` to under twice that, with the residue ``after``."""
     length, peptide = F.col("length"), F.col("peptide")
+    key = F.when(length <= _DIGEST_LENGTH, peptide).otherwise(F.sha2(peptide, 256))
     return (
         stretches.repartition(task_count(stretches.sparkSession), *_PROTEIN, "start_pos")
         .withColumn("length", F.explode(F.sequence(F.lit(shortest), F.lit(2 * shortest - 1))))
         .where(length <= F.length("stretch"))
         .withColumn("peptide", F.left("stretch", length))
         .withColumn("after", F.substring("stretch", length + 1, F.lit(1)))
-        .withColumn("key", F.when(length <= _DIGEST_LENGTH, peptide).otherwise(F.sha2(peptide, 256)))
+        .withColumn("key", key)
         .drop("stretch")
     )
 
@@ -148,7 +153,7 @@ def _support_in_context(peptides: DataFrame) -> DataFrame:
     contexts = F.create_map(
         F.lit("alone"), F.lit("."), F.lit("left"), F.col("before"), F.lit("right"), F.col("after")
     )
-    keys, side = [*_FAMILY, "length", "key"], F.col("side")
+    keys, side, places = [*_FAMILY, "length", "key"], F.col("side"), F.col("places")
     return (
         peptides.select(*keys, *_PROTEIN, F.explode(contexts).alias("side", "residue"))
         .where(~F.col("residue").isin("", _STOP))
@@ -158,6 +163,6 @@ def _support_in_context(peptides: DataFrame) -> DataFrame:
         .agg(
             F.max("proteins").alias("n_proteins"),
             F.max(F.when(side != "alone", F.col("proteins")).otherwise(0)).alias("best_extension"),
-            F.max(F.when(side == "left", F.col("places"))).eqNullSafe(F.max("places")).alias("is_inner"),
+            F.max(F.when(side == "left", places)).eqNullSafe(F.max(places)).alias("is_inner"),
         )
     )

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from merloom import scratch
 from merloom.functions.weights import chi_square
-from merloom.operators.kmers import count_kmers, dna_kmers, documents_with_dna, spell
+from merloom.operators.index import KmerIndex, KmerKind
+from merloom.operators.kmers import dna_kmers, spell
 from merloom.operators.sketches import frequent_kmers
 from merloom.operators.tfidf import tf_idf
-from merloom.plans.corpus import distinct_reads, read_kmers, read_segments, sample_kmers
+from merloom.plans.corpus import SAMPLE, distinct_reads, read_segments, sample_index
 from merloom.sources.outputs import save_table
 from merloom.sources.tables import read_table
 
-SAMPLE = ("sample_id",)
 COHORTS = ("case", "control")
 
 
 def sample_tfidf(spark: SparkSession, data_dir: str, *, k: int = 8) -> DataFrame:
     """TF-IDF with the reads of each sample as one document. No k-mer spans two reads."""
-    return spell(tf_idf(count_kmers(sample_kmers(spark, data_dir, k), SAMPLE), SAMPLE), k)
+    return spell(tf_idf(sample_index(spark, data_dir, k)), k)
 
 
 def read_kmer_counts(
@@ -35,26 +35,29 @@ def read_kmer_counts(
 
     Those below ``min_count`` are left out, since a k-mer seen once is mostly a read error.
     """
-    counts = (
-        read_kmers(distinct_reads(spark, data_dir), k)
-        .groupBy("kmers")
-        .agg(F.count("*").alias("kmer_count"), F.count_distinct("sample_id").alias("n_samples"))
-        .where(F.col("kmer_count") >= min_count)
-    )
+    segments = read_segments(distinct_reads(spark, data_dir), k)
+    pooled = segments.withColumn("pool", F.lit(0).cast("bigint"))
     output_dir = scratch.output_folder(spark, output_dir, "read_kmer_counts")
-    return save_table(spell(counts, k), f"{output_dir}/kmer_counts")
+    with scratch.scope(spark):
+        counts = (
+            KmerIndex(pooled, ["pool"], k, KmerKind.CANONICAL, member=F.col("sample_id"))
+            .entries("kmer_count", "n_members")
+            .where(F.col("kmer_count") >= min_count)
+            .select("kmers", "kmer_count", F.col("n_members").alias("n_samples"))
+        )
+        return save_table(spell(counts, k), f"{output_dir}/kmer_counts")
 
 
 def sample_kmer_spectrum(spark: SparkSession, data_dir: str, *, k: int = 21) -> DataFrame:
     """The histogram of k-mer abundance in each sample, which shows coverage and error rate."""
     occurrences = F.col("multiplicity") * F.col("n_kmers")
+    share = occurrences / F.sum(occurrences).over(Window.partitionBy(*SAMPLE))
     return (
-        count_kmers(sample_kmers(spark, data_dir, k), SAMPLE)
+        sample_index(spark, data_dir, k)
+        .counts()
         .groupBy(*SAMPLE, F.col("kmer_count").alias("multiplicity"))
         .agg(F.count("*").alias("n_kmers"))
-        .withColumn(
-            "occurrence_share", occurrences / F.sum(occurrences).over(Window.partitionBy(*SAMPLE))
-        )
+        .withColumn("occurrence_share", share)
     )
 
 
@@ -62,35 +65,41 @@ def approx_frequent_kmers(
     spark: SparkSession, data_dir: str, *, k: int = 21, share: float = 0.0001
 ) -> DataFrame:
     """Find over-represented k-mers, such as adapters and repeats, without counting every k-mer."""
-    frequent = frequent_kmers(read_kmers(distinct_reads(spark, data_dir), k), share)
+    segments = scratch.stage(read_segments(distinct_reads(spark, data_dir), k))
+    frequent = frequent_kmers(dna_kmers(segments, [], k), share)
     return spell(frequent, k).withColumnRenamed("kmer_count", "count_estimate")
 
 
 def cohort_kmer_contrast(spark: SparkSession, data_dir: str, *, k: int = 21) -> DataFrame:
     """Score each k-mer held by two or more samples by how unevenly cases and controls hold it."""
-    samples = read_table(spark, data_dir, "read_samples").where(F.col("cohort").isin(*COHORTS))
-    keys = [*SAMPLE, "cohort"]
-    reads = distinct_reads(spark, data_dir).join(samples.select(*keys), "sample_id")
-    segments = read_segments(reads, k)
-    held = dna_kmers(segments, k).select(*keys, "kmers").distinct()
-    return spell(contrast_cohorts(held, documents_with_dna(segments, keys, k)), k)
+    samples = read_table(spark, data_dir, "read_samples")
+    return spell(contrast_cohorts(distinct_reads(spark, data_dir), samples, k), k)
 
 
-def contrast_cohorts(held: DataFrame, samples: DataFrame) -> DataFrame:
-    """The two-by-two table, chi-square and odds ratio of each k-mer in at least two samples.
+def contrast_cohorts(reads: DataFrame, samples: DataFrame, k: int) -> DataFrame:
+    """The two-by-two table, chi-square and odds ratio of each packed k-mer in at least two samples.
 
-    ``held`` has one row per sample and k-mer and ``samples`` one per sample, both with ``cohort``.
+    Only those ``samples`` count that have a k-mer and whose ``cohort`` is one of ``COHORTS``.
     """
-    sizes = Counter(dict(samples.groupBy("cohort").count().collect()))
-    cells = {}
-    for cohort in COHORTS:
-        cells[f"{cohort}_with"] = F.count_if(F.col("cohort") == cohort)
-        cells[f"{cohort}_without"] = sizes[cohort] - cells[f"{cohort}_with"]
-    a, b, c, d = map(F.col, cells)
+    is_case = (F.col("cohort") == "case").cast("bigint").alias("is_case")
+    labels = samples.where(F.col("cohort").isin(*COHORTS)).select(*SAMPLE, is_case)
+    segments = read_segments(reads.join(labels, "sample_id"), k)
+    index = KmerIndex(segments, ["is_case"], k, KmerKind.CANONICAL, member=F.col("sample_id"))
+    sizes = Counter(dict(index.documents.select("is_case", "doc_members").take(len(COHORTS))))
+
+    holders = F.col("total_members")
+    a = F.col("is_case") * F.col("n_members")
+    b, c, d = sizes[1] - a, holders - a, sizes[0] - holders + a
     return (
-        held.groupBy("kmers")
-        .agg(*(count.alias(name) for name, count in cells.items()))
-        .where(a + c >= 2)
-        .withColumn("chi_square", chi_square(a, b, c, d))
-        .withColumn("odds_ratio", (a + 0.5) * (d + 0.5) / ((b + 0.5) * (c + 0.5)))
+        index.entries("n_members", "total_members", "last_doc")
+        .where((F.col("is_case") == F.col("last_doc")) & (holders >= 2))
+        .select(
+            "kmers",
+            a.alias("case_with"),
+            b.alias("case_without"),
+            c.alias("control_with"),
+            d.alias("control_without"),
+            chi_square(a, b, c, d).alias("chi_square"),
+            ((a + 0.5) * (d + 0.5) / ((b + 0.5) * (c + 0.5))).alias("odds_ratio"),
+        )
     )

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from merloom import scratch
 from merloom.functions import weights
+from merloom.operators.index import KmerKind
 from merloom.operators.joins import with_group_values
-from merloom.operators.kmers import count_kmers
+from merloom.operators.kmers import dna_kmers
 from merloom.operators.similarity import SimilarityJoin, cosine, jaccard, sharing_classes
 from merloom.operators.sketches import minhash_signatures, similar_signatures
-from merloom.plans.corpus import FILE, genome_dna_kmers
+from merloom.plans.corpus import FILE, genome_index, genome_segments
 from merloom.sources.outputs import save_table
 from merloom.sources.tables import read_table
 
@@ -50,11 +51,11 @@ def genome_cosine_pairs(
     spark: SparkSession, data_dir: str, *, k: int = 21, threshold: float = 0.5
 ) -> DataFrame:
     """Find every pair of genomes whose TF-IDF vectors reach a cosine similarity."""
-    members = sharing_classes(count_kmers(_occurrences(spark, data_dir, k), ["doc"]))
-    n_docs = F.lit(members.select("doc").distinct().count())
+    measure = cosine(threshold)
+    index = genome_index(spark, data_dir, k, KmerKind.CANONICAL)
     # A cosine ignores the length of a vector, so counts serve as well as frequencies.
-    weight = F.col("kmer_count") * weights.idf(n_docs, F.col("holders"))
-    pairs = SimilarityJoin(members.withColumn("weight", weight), cosine(threshold)).pairs()
+    weight = F.col("kmer_count") * weights.idf(F.lit(index.n_docs), F.col("count_shared"))
+    pairs = SimilarityJoin(scratch.stage(sharing_classes(index)), weight, measure).pairs()
     return pairs.withColumnsRenamed(_PAIR_NAMES).select(
         *_PAIR_NAMES.values(), F.least("similarity", F.lit(1.0)).alias("cosine"), "shared_kmers"
     )
@@ -93,17 +94,14 @@ def approx_related_genomes(
     eight standard errors below that, and as far above 0.3.
     """
     output_dir = scratch.output_folder(spark, output_dir, "approx_related_genomes")
-    signatures = minhash_signatures(genome_dna_kmers(spark, data_dir, k), "file_id", _BANDS * _BAND_SIZE)
+    occurrences = dna_kmers(genome_segments(spark, data_dir, k), FILE, k)
+    signatures = minhash_signatures(occurrences, "file_id", _BANDS * _BAND_SIZE)
     saved = save_table(signatures, f"{output_dir}/signatures").withColumnRenamed("file_id", "doc")
     pairs = similar_signatures(saved, _BAND_SIZE, min_estimate)
     return pairs.withColumnsRenamed({**_PAIR_NAMES, "estimate": "jaccard_estimate"})
 
 
-def _occurrences(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    return genome_dna_kmers(spark, data_dir, k).select(F.col("file_id").alias("doc"), "kmers")
-
-
 def _jaccard_join(spark: SparkSession, data_dir: str, k: int, threshold: float) -> SimilarityJoin:
     measure = jaccard(threshold)
-    members = sharing_classes(_occurrences(spark, data_dir, k).distinct())
-    return SimilarityJoin(members.withColumn("weight", F.lit(1)), measure)
+    classes = sharing_classes(genome_index(spark, data_dir, k, KmerKind.CANONICAL))
+    return SimilarityJoin(scratch.stage(classes), F.lit(1), measure)

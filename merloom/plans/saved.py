@@ -9,11 +9,13 @@ from merloom import scratch
 from merloom.operators.joins import with_group_values
 from merloom.operators.tfidf import (
     TF_COLUMNS,
+    corpus_size,
     document_frequencies,
     with_idf,
     with_tf,
     with_tf_idf,
 )
+from merloom.session import task_count
 from merloom.sources.datasets import read_tf, write_tf, write_tfidf
 from merloom.sources.outputs import report, save_table
 from merloom.sources.tables import read_table
@@ -34,17 +36,18 @@ def score_saved_tf(
     Saved rows are taken as they are. A k-mer saved twice for one document counts twice and lowers
     the IDF, so such pairs are listed in the report ``repeated_kmers``.
     """
-    tf = read_tf(spark, tf_dir, suffixes)
-    copies = tf.groupBy("id_file", "kmers").agg(F.count("*").alias("n_rows"))
-    report(copies.where(F.col("n_rows") > 1), output_dir, "repeated_kmers")
     with scratch.scope(spark):
+        # The many small datasets are opened once; the passes below read a few large files.
+        tf = scratch.stage(read_tf(spark, tf_dir, suffixes).coalesce(task_count(spark)))
+        copies = tf.groupBy("id_file", "kmers").agg(F.count("*").alias("n_rows"))
+        report(copies.where(F.col("n_rows") > 1), output_dir, "repeated_kmers")
         return write_tfidf(with_tf_idf(tf, ["id_file"], smooth=smooth), output_dir)
 
 
 def saved_idf(spark: SparkSession, tf_dir: str, suffixes: Sequence[str] | None = None) -> DataFrame:
     """The IDF table of the sub-corpus whose folders under ``tf_dir`` end in one of ``suffixes``."""
     tf = read_tf(spark, tf_dir, suffixes)
-    return with_idf(document_frequencies(tf), tf.select("id_file").distinct().count())
+    return with_idf(document_frequencies(tf), corpus_size(tf, ["id_file"]))
 
 
 def saved_tf_audit(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
@@ -106,5 +109,5 @@ def saved_counts_to_set_tf(
         .agg(F.sum("kmer_count").alias("kmer_count"))
     )
     with scratch.scope(spark):
-        write_tf(with_tf(scratch.stage(pooled), ["id_file"]), f"{output_dir}/tf")
-    return read_tf(spark, f"{output_dir}/tf").select(F.col("id_file").alias("set_name"), *TF_COLUMNS)
+        saved = write_tf(with_tf(scratch.stage(pooled), ["id_file"]), f"{output_dir}/tf")
+    return saved.select(F.col("id_file").alias("set_name"), *TF_COLUMNS)

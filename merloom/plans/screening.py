@@ -1,14 +1,25 @@
 """Jobs that match sequencer reads against the genome collection, on either strand."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from merloom.operators.joins import Lookup, group_lookup, shuffled
-from merloom.operators.kmers import count_kmers, private_kmers
+from merloom.functions import weights
+from merloom.operators.index import KmerIndex, KmerKind
+from merloom.operators.joins import Lookup, shuffled
+from merloom.operators.kmers import dna_kmers
+from merloom.operators.segments import SEGMENT_COLUMNS
 from merloom.operators.sketches import BloomFilter
-from merloom.operators.tfidf import tf_idf
-from merloom.plans.corpus import FILE, distinct_reads, genome_dna_kmers, read_kmers, sample_kmers
+from merloom.plans.corpus import (
+    FILE,
+    SAMPLE,
+    distinct_reads,
+    genome_segments,
+    read_segments,
+    sample_segments,
+)
+from merloom.scratch import stage
 
+_READ = ("read_id",)
 _TIE_TOLERANCE = 1e-9
 
 
@@ -17,17 +28,23 @@ def read_taxon_assignment(spark: SparkSession, data_dir: str, *, k: int = 21) ->
 
     Ties go to the smallest id. A read without a positive score gets no taxon and the score 0.
     """
-    taxon = ["taxon_id"]
-    scores = tf_idf(count_kmers(genome_dna_kmers(spark, data_dir, k, "taxon_id"), taxon), taxon)
-    weights = Lookup(scores.where(F.col("tf_idf") > 0).select("kmers", *taxon, "tf_idf"), ["kmers"])
     reads = distinct_reads(spark, data_dir)
+    segments = read_segments(reads, k)
+    index = _index_with_reads(genome_segments(spark, data_dir, k, "taxon_id"), "taxon_id", segments, k)
+    idf = weights.idf(F.lit(index.n_members), F.col("total_members"))
+    telling = (
+        index.entries("kmer_count", "kmers_doc", "count_shared", "total_members")
+        .where(F.col("is_genome") & _is_in_reads() & (F.col("total_members") < index.n_members))
+        .select("kmers", "taxon_id", (F.col("kmer_count") / F.col("kmers_doc") * idf).alias("weight"))
+    )
     best = (
-        weights.attach(read_kmers(reads, k).select("read_id", "kmers").distinct())
-        .groupBy("read_id", *taxon)
-        .agg(F.sum("tf_idf").alias("score"))
-        .withColumn("top", F.max("score").over(Window.partitionBy("read_id")))
+        Lookup(telling, ["kmers"])
+        .attach(KmerIndex(segments, _READ, k, KmerKind.CANONICAL).entries())
+        .groupBy(*_READ, "taxon_id")
+        .agg(F.sum("weight").alias("score"))
+        .withColumn("top", F.max("score").over(Window.partitionBy(*_READ)))
         .where(F.col("score") >= F.col("top") * (1 - _TIE_TOLERANCE))
-        .groupBy("read_id")
+        .groupBy(*_READ)
         .agg(F.min("taxon_id").alias("taxon_id"), F.min_by("score", "taxon_id").alias("score"))
     )
     return reads.drop("bases").join(shuffled(best), "read_id", "left").fillna({"score": 0.0})
@@ -37,15 +54,24 @@ def sample_genome_screen(
     spark: SparkSession, data_dir: str, *, k: int = 21, min_kmers: int = 10
 ) -> DataFrame:
     """Detect the genomes in each sample, from the k-mers that only one genome holds."""
-    private = Lookup(private_kmers(genome_dna_kmers(spark, data_dir, k), "file_id"), ["kmers"])
+    segments = sample_segments(spark, data_dir, k)
+    index = _index_with_reads(genome_segments(spark, data_dir, k), "file_id", segments, k)
+    # The private k-mers that no read holds are only counted, in one row per file.
+    private = stage(
+        index.entries("count_shared", "total_members")
+        .where(F.col("is_genome") & (F.col("total_members") == 1))
+        .groupBy(*FILE, F.when(_is_in_reads(), F.col("kmers")).alias("kmers"))
+        .count()
+    )
+    sizes = private.groupBy(*FILE).agg(F.sum("count").alias("private_kmers"))
     found = (
-        private.attach(count_kmers(sample_kmers(spark, data_dir, k), ["sample_id"]))
-        .groupBy("sample_id", *FILE)
-        .agg(F.count("*").alias("kmers_found"), F.sum("kmer_count").alias("occurrences"))
+        Lookup(private.drop("count").dropna(), ["kmers"])
+        .attach(dna_kmers(segments, SAMPLE, k))
+        .groupBy(*SAMPLE, *FILE)
+        .agg(F.count_distinct("kmers").alias("kmers_found"), F.count("*").alias("occurrences"))
         .where(F.col("kmers_found") >= min_kmers)
     )
-    sizes = group_lookup(private.table, FILE, private_kmers=F.count("*"))
-    return sizes.attach(found).select(*found.columns, "private_kmers")
+    return found.join(shuffled(sizes), "file_id").select(*found.columns, "private_kmers")
 
 
 def approx_read_screen(
@@ -55,18 +81,35 @@ def approx_read_screen(
 
     The set is summarised in a Bloom filter, so ``hits_estimate`` may be too high, never too low.
     """
-    panel = genome_dna_kmers(spark, data_dir, k, "set_name").where(F.col("set_name") == set_name)
+    genomes = genome_segments(spark, data_dir, k, "set_name")
+    panel = stage(genomes.where(F.col("set_name") == set_name))
     reads = distinct_reads(spark, data_dir)
     tallies = (
-        BloomFilter(panel, capacity=panel.count())
-        .with_membership(read_kmers(reads, k), "is_hit")
-        .groupBy("read_id")
+        BloomFilter(dna_kmers(panel, [], k), capacity=panel.agg(F.sum("starts")).first()[0] or 0)
+        .with_membership(dna_kmers(read_segments(reads, k), _READ, k), "is_hit")
+        .groupBy(*_READ)
         .agg(F.count("*").alias("n_kmers"), F.count_if("is_hit").alias("hits_estimate"))
     )
     hits = F.col("hits_estimate")
     return (
-        reads.select("read_id")
+        reads.select(*_READ)
         .join(shuffled(tallies), "read_id", "left")
         .fillna(0)
         .withColumn("is_flagged", (hits > 0) & (2 * hits >= F.col("n_kmers")))
     )
+
+
+def _index_with_reads(genomes: DataFrame, key: str, reads: DataFrame, k: int) -> KmerIndex:
+    """Index genomes by ``key``, and all reads as one more document, the only one without a member.
+
+    So ``total_members`` counts a k-mer's holders among the genomes alone.
+    """
+    both = genomes.select(F.lit(True).alias("is_genome"), key, *SEGMENT_COLUMNS).union(
+        reads.select(F.lit(False), F.lit(0), *SEGMENT_COLUMNS)
+    )
+    member = F.when(F.col("is_genome"), 0)
+    return KmerIndex(both, ["is_genome", key], k, KmerKind.CANONICAL, member=member)
+
+
+def _is_in_reads() -> Column:
+    return F.col("count_shared") > F.col("total_members")

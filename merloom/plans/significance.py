@@ -1,20 +1,29 @@
 """A permutation test of the k-mer scores of genome sets."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merloom.functions import arrays, weights
-from merloom.operators.joins import Lookup, group_lookup
-from merloom.operators.kmers import count_kmers, spell
+from merloom.functions import dna
+from merloom.operators.joins import shuffled
+from merloom.operators.kmers import spell
 from merloom.operators.ordered import number_rows
-from merloom.operators.tfidf import with_tf
-from merloom.plans.corpus import FILE, genome_dna_kmers
+from merloom.operators.vectors import count_non_zeros, count_vectors, idf_vector, sum_counts
+from merloom.plans.corpus import FILE, file_labels, genome_segments
 from merloom.scratch import stage
-from merloom.session import task_count
+from merloom.session import OBJECTS_PER_TASK, default_setting, task_count
 
-# Scores that vary by less than this share of their mean are taken as constant.
+_SLOTS_PER_TASK = 2**23
+
+# Scores that differ by less than this share are taken as equal.
 _NOISE = 1e-9
 
+_RESULT = (
+    "set_name string, kmers bigint, tf_idf double, expected_tf_idf double, z_score double, "
+    "p_value double, adjusted_p_value double"
+)
+
 
 def set_tfidf_significance(
     spark: SparkSession, data_dir: str, *, k: int = 5, trials: int = 99, seed: int = 0
@@ -29,38 +38,34 @@ def set_tfidf_significance(
     ``adjusted_p_value`` corrects for testing all k-mers of the set: it is the share of deals in
     which any of them reaches that z-score (the single-step method of Westfall and Young).
     """
-    keys = [*FILE, "set_name"]
-    counts = stage(count_kmers(genome_dna_kmers(spark, data_dir, k, "set_name"), keys))
-    scores = _scores_by_trial(counts, deal_genomes(counts.select(*keys).distinct(), trials, seed))
-    every_trial = F.sequence(F.lit(0), F.lit(trials))
-    by_trial = arrays.fill_slots(F.col("trial"), F.col("tf_idf"), every_trial, F.lit(0.0))
-    mean, real = F.col("expected_tf_idf"), F.col("scores")[0]
-    variance = arrays.total(F.transform("scores", lambda s: (s - mean) * (s - mean))) / (trials + 1)
-    tests = stage(
-        scores.groupBy("set_name", "kmers")
-        .agg(by_trial.alias("scores"))
-        .withColumn("expected_tf_idf", arrays.total(F.col("scores")) / (trials + 1))
-        .withColumn("spread", F.greatest(F.sqrt(variance), _NOISE * mean))
-    )
+    genomes = stage(count_vectors(genome_segments(spark, data_dir, k, "set_name"), FILE, k))
+    members = file_labels(spark, data_dir, "set_name").join(genomes, "file_id", "left_semi")
+    deals = shuffled(deal_genomes(members, trials, seed))
+    dealt = genomes.repartition(task_count(spark), *FILE).join(deals, "file_id")
+    codes = dna.canonical_codes(k)
+    with default_setting(spark, OBJECTS_PER_TASK, _SLOTS_PER_TASK // len(codes)):
+        pooled = stage(dealt.groupBy("trial", "set_name").agg(sum_counts().alias("vector")))
+    corpora = pooled.groupBy("trial").agg(F.count("*"), count_non_zeros()).orderBy("trial")
+    idf = [idf_vector(n, np.array(held), smooth=True) for _, n, held in corpora.take(trials + 1)]
 
-    def standardised(score: Column) -> Column:
-        return (score - mean) / F.col("spread")
+    def test_set(pools: pd.DataFrame) -> pd.DataFrame:
+        counts = np.stack(pools.sort_values("trial")["vector"])
+        scores = counts / counts.sum(axis=1, keepdims=True) * idf
+        mean = scores.mean(axis=0)
+        z = (scores - mean) / np.maximum(scores.std(axis=0), _NOISE * mean.max())
+        tests = {
+            "set_name": pools["set_name"][0],
+            "kmers": codes,
+            "tf_idf": scores[0],
+            "expected_tf_idf": mean,
+            "z_score": z[0],
+            "p_value": (z >= z[0] - _NOISE).mean(axis=0),
+            "adjusted_p_value": (z.max(axis=1, keepdims=True) >= z[0] - _NOISE).mean(axis=0),
+        }
+        return pd.DataFrame(tests)[counts[0] > 0]
 
-    extremes = (
-        tests.select("*", F.posexplode("scores").alias("trial", "score"))
-        .groupBy("set_name", "trial")
-        .agg(F.max(standardised(F.col("score"))).alias("extreme"))
-    )
-    per_set = group_lookup(extremes, ["set_name"], extremes=F.collect_list("extreme"))
-    return spell(per_set.attach(tests.where(real > 0)), k).select(
-        "set_name",
-        "kmers",
-        real.alias("tf_idf"),
-        mean,
-        standardised(real).alias("z_score"),
-        _share_reaching("scores", real).alias("p_value"),
-        _share_reaching("extremes", standardised(real)).alias("adjusted_p_value"),
-    )
+    # A set has one row per trial, however many genomes it has.
+    return spell(pooled.groupBy("set_name").applyInPandas(test_set, _RESULT), k)
 
 
 def deal_genomes(members: DataFrame, trials: int, seed: int) -> DataFrame:
@@ -69,28 +74,7 @@ def deal_genomes(members: DataFrame, trials: int, seed: int) -> DataFrame:
     trial = F.col("trial")
     lot = F.when(trial == 0, F.col("seat")).otherwise(F.xxhash64(F.lit(seed), trial, *FILE))
     draws = seats.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials))))
-    order = number_rows(draws.select(trial, lot.alias("lot"), *FILE), ["trial", "lot", *FILE], "place")
-    seated = order.select(trial, *FILE, F.try_mod("place", F.lit(seats.count())).alias("seat"))
+    lots = draws.select(trial, lot.alias("lot"), *FILE)
+    seat = F.try_mod("place", F.lit(seats.count())).alias("seat")
+    seated = number_rows(lots, lots.columns, "place").select(trial, *FILE, seat)
     return seated.join(seats.drop(*FILE), "seat").drop("seat")
-
-
-def _scores_by_trial(counts: DataFrame, deals: DataFrame) -> DataFrame:
-    n_sets = F.lit(counts.select("set_name").distinct().count())
-    # A task gets the same k-mer of many files, so it can pool them before the shuffle.
-    spread = counts.drop("set_name").repartition(
-        task_count(counts.sparkSession), "kmers", F.shiftright("file_id", 16)
-    )
-    pooled = stage(
-        Lookup(deals, FILE)
-        .attach(spread)
-        .groupBy("trial", "set_name", "kmers")
-        .agg(F.sum("kmer_count").alias("kmer_count"))
-    )
-    holders = group_lookup(pooled, ["trial", "kmers"], count_shared=F.count("*"))
-    idf = weights.idf(n_sets, F.col("count_shared"), smooth=True)
-    tf = holders.attach(with_tf(pooled, ["trial", "set_name"]))
-    return tf.withColumn("tf_idf", F.col("tf") * idf)
-
-
-def _share_reaching(values: str, bar: Column) -> Column:
-    return F.size(F.filter(values, lambda value: value >= bar)) / F.size(values)

@@ -1,18 +1,21 @@
 """Jobs that pool genomes by taxon. K-mers are pure DNA of either strand."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom import scratch
 from merloom.functions import arrays, weights
 from merloom.operators.graphs import ancestors
+from merloom.operators.index import KmerIndex, KmerKind
 from merloom.operators.joins import Lookup, block_join, group_lookup
-from merloom.operators.kmers import count_kmers, dna_kmers, spell
+from merloom.operators.kmers import spell
 from merloom.operators.ordered import number_rows
 from merloom.operators.segments import line_segments
 from merloom.operators.tfidf import with_tf
 from merloom.operators.vectors import kmer_profiles
-from merloom.plans.corpus import FILE, file_labels, genome_dna_kmers, genome_lines
+from merloom.plans.corpus import FILE, file_labels, genome_lines, genome_segments
 from merloom.sources.outputs import save_table
 from merloom.sources.tables import read_table
 
@@ -29,10 +32,10 @@ def taxon_tree_tfidf(spark: SparkSession, data_dir: str, *, k: int = 7) -> DataF
     lineages = ancestors(taxa, "taxon_id", "parent_id").join(
         taxa.select(F.col("taxon_id").alias("ancestor"), siblings), "ancestor"
     )
-    own = count_kmers(genome_dna_kmers(spark, data_dir, k, "taxon_id"), _TAXON)
+    segments = genome_segments(spark, data_dir, k, "taxon_id")
     counts = scratch.stage(
         Lookup(lineages, _TAXON)
-        .attach(own)
+        .attach(KmerIndex(segments, _TAXON, k, KmerKind.CANONICAL).counts())
         .groupBy(F.col("ancestor").alias("taxon_id"), "siblings", "kmers")
         .agg(F.sum("kmer_count").alias("kmer_count"))
     )
@@ -57,17 +60,17 @@ def kmer_common_taxon(
     output_dir = scratch.output_folder(spark, output_dir, "kmer_common_taxon")
     with scratch.scope(spark):
         paths = number_rows(_paths_from_root(taxa), ["path"], "place")
-        files = file_labels(spark, data_dir, "taxon_id").join(paths, "taxon_id").select(*FILE, "place")
-        lines = Lookup(files, FILE).attach(genome_lines(spark, data_dir))
+        places = file_labels(spark, data_dir, "taxon_id").join(paths, "taxon_id")
+        lines = Lookup(places.select(*FILE, "place"), FILE).attach(genome_lines(spark, data_dir))
+        segments = line_segments(lines, [*FILE, "place"], k)
         spans = (
-            dna_kmers(line_segments(lines, files.columns, k), k)
-            .select(*files.columns, "kmers")
-            .distinct()
-            .groupBy("kmers")
-            .agg(F.count("*").alias("n_files"), F.min("place").alias("first"), F.max("place").alias("last"))
+            KmerIndex(segments, ["place"], k, KmerKind.CANONICAL, member=F.col("file_id"))
+            .vocabulary("total_members", "first_doc", "last_doc")
+            .toDF("kmers", "n_files", "first", "last")
         )
         for end in ("first", "last"):
-            spans = Lookup(paths.select("place", "path").toDF(end, f"{end}_path"), [end]).attach(spans)
+            ends = paths.select(F.col("place").alias(end), F.col("path").alias(f"{end}_path"))
+            spans = Lookup(ends, [end]).attach(spans)
         common = F.when(F.col("first") == F.col("last"), F.col("first_path")).otherwise(
             F.array_intersect("first_path", "last_path")
         )
@@ -83,13 +86,13 @@ def taxon_distance_matrix(spark: SparkSession, data_dir: str, *, k: int = 6) ->
     Gives cosine similarity, Euclidean distance and Jensen-Shannon divergence in bits. Genomes are
     pooled first, so the pairs grow with the taxa only; they are computed block by block.
     """
-    vectors = kmer_profiles(genome_dna_kmers(spark, data_dir, k, "taxon_id"), _TAXON, k)
+    vectors = kmer_profiles(genome_segments(spark, data_dir, k, "taxon_id"), _TAXON, k)
     profiles = scratch.stage(vectors.select(*_TAXON, "vector", F.lit(0).alias("matrix")))
     pairs = block_join(
         profiles.toDF("taxon_a", "a", "matrix"), profiles.toDF("taxon_b", "b", "matrix"), ["matrix"]
     ).where(F.col("taxon_a") < F.col("taxon_b"))
 
-    def summed(term) -> Column:
+    def summed(term: Callable[[Column, Column], Column]) -> Column:
         return arrays.total(F.zip_with("a", "b", term))
 
     def surprise(p: Column, q: Column) -> Column:
@@ -99,12 +102,13 @@ def taxon_distance_matrix(spark: SparkSession, data_dir: str, *, k: int = 6) ->
         return F.greatest(F.least(value, F.lit(1.0)), F.lit(0.0))
 
     norms = F.sqrt(summed(lambda p, _: p * p) * summed(lambda _, q: q * q))
+    divergence = summed(lambda p, q: surprise(p, q) + surprise(q, p)) / 2
     return pairs.select(
         "taxon_a",
         "taxon_b",
         within_unit(summed(lambda p, q: p * q) / norms).alias("cosine"),
         F.sqrt(summed(lambda p, q: (p - q) * (p - q))).alias("euclidean"),
-        within_unit(summed(lambda p, q: surprise(p, q) + surprise(q, p)) / 2).alias("js_divergence"),
+        within_unit(divergence).alias("js_divergence"),
     )
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from merloom import scratch
 from merloom.functions import names, text
+from merloom.operators.index import KmerIndex
 from merloom.operators.joins import shuffled
-from merloom.operators.kmers import text_kmers
 from merloom.operators.ordered import number_rows
 from merloom.operators.segments import file_segments
 from merloom.operators.versions import UPLOAD_ORDER, document_uploads
@@ -60,19 +60,19 @@ def upload_version_diff(spark: SparkSession, data_dir: str, *, k: int = 12) -> D
     uploads = document_uploads(read_table(spark, data_dir, "fasta_uploads"))
     order = ["id_file", *UPLOAD_ORDER]
     versions = number_rows(uploads.select(*order).distinct(), order, "place")
-    predecessors = versions.select(
-        "id_file", (F.col("place") + 1).alias("place"), F.col("upload_id").alias("previous_upload_id")
+    predecessors = versions.selectExpr(
+        "id_file", "place + 1 AS place", "upload_id AS previous_upload_id"
     )
     steps = versions.join(predecessors, ["id_file", "place"])
-    sides = steps.select(
-        "place", F.posexplode(F.array("previous_upload_id", "upload_id")).alias("is_new", "upload_id")
-    )
+    both_ids = F.posexplode(F.array("previous_upload_id", "upload_id"))
+    sides = steps.select("place", both_ids.alias("is_new", "upload_id"))
     texts = uploads.select("upload_id", "file_text").distinct().join(sides, "upload_id")
-    is_new, in_old, in_new = F.col("is_new") == 1, F.col("in_old"), F.col("in_new")
+    segments = file_segments(texts, ["place", "is_new"], "file_text", k)
+    in_new = F.col("member_count") > 0
+    in_old = F.col("member_count") < F.col("kmer_count")
     changes = (
-        text_kmers(file_segments(texts, ["place", "is_new"], "file_text", k), k)
-        .groupBy("place", "kmers")
-        .agg(F.bool_or(~is_new).alias("in_old"), F.bool_or(is_new).alias("in_new"))
+        KmerIndex(segments, ["place"], k, member=F.nullifzero("is_new"))
+        .entries("kmer_count", "member_count")
         .groupBy("place")
         .agg(
             F.count_if(in_old & in_new).alias("kept"),

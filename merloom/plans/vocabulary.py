@@ -6,73 +6,90 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merloom.functions import times, weights
-from merloom.operators.joins import group_lookup, shuffled
-from merloom.operators.kmers import dna_kmers, documents_with_dna, longest, text_kmers
-from merloom.operators.segments import kmers_in_segment, line_segments
-from merloom.plans.corpus import FILE, file_labels, genome_lines, genome_segments, genome_text_kmers
+from merloom.operators.index import KmerIndex, KmerKind
+from merloom.operators.joins import shuffled
+from merloom.operators.kmers import text_kmers
+from merloom.operators.segments import line_segments
+from merloom.operators.sketches import distinct_sketches
+from merloom.plans.corpus import (
+    FILE,
+    file_labels,
+    genome_index,
+    genome_lines,
+    genome_segments,
+    holder_index,
+)
+from merloom.scratch import stage
 from merloom.sources.tables import read_table
 
-# 2**14 HyperLogLog registers give a standard error of 0.8%.
-_REGISTER_BITS = 14
-
 
 def k_selection_sweep(
     spark: SparkSession, data_dir: str, *, lengths: Sequence[int] = (4, 8, 12, 16, 20)
 ) -> DataFrame:
     """Compare vocabulary size and sharing at several k, to choose one before a full run."""
-    segments = genome_segments(spark, data_dir, longest(lengths))
-    totals = (
-        segments.withColumn("k", F.explode(F.lit(sorted(set(lengths)))))
-        .groupBy("k", *FILE)
-        .agg(F.sum(kmers_in_segment(F.col("k"))).alias("kmers_doc"))
-        .groupBy("k")
+    holders = F.col("count_shared")
+    per_file = (
+        genome_index(spark, data_dir, lengths)
+        .entries("kmer_count", "count_shared", "first_doc")
+        .withColumn("is_first", F.col("file_id") == F.col("first_doc"))
+        .groupBy("k", *FILE, holders)
         .agg(
-            F.count_if(F.col("kmers_doc") > 0).alias("n_docs"),
-            F.sum("kmers_doc").alias("total_kmers"),
+            F.sum("kmer_count").alias("occurrences"),
+            F.count("*").alias("n_rows"),
+            F.count_if("is_first").alias("n_kmers"),
         )
     )
-    n_holders, n_kmers = F.col("n_holders"), F.col("n_kmers")
+    spectrum = stage(per_file)
+    corpora = spectrum.groupBy("k").agg(F.count_distinct("file_id").alias("n_docs"))
+    idf_sum = F.sum(F.col("n_kmers") * weights.idf(F.col("n_docs"), holders))
+    # There is one corpus per length.
     return (
-        _sharing_spectrum(text_kmers(segments, lengths), "k")
-        .join(shuffled(totals), "k")
-        .groupBy(*totals.columns)
+        spectrum.join(F.broadcast(corpora), "k")
+        .groupBy("k", "n_docs")
         .agg(
-            F.sum(n_kmers).alias("vocabulary"),
-            F.sum(n_kmers * n_holders).alias("tf_rows"),
-            F.sum(F.when(n_holders == 1, n_kmers).otherwise(0)).alias("private_kmers"),
-            (F.sum(n_kmers * weights.idf(F.col("n_docs"), n_holders)) / F.sum(n_kmers)).alias("mean_idf"),
+            F.sum("occurrences").alias("total_kmers"),
+            F.sum("n_kmers").alias("vocabulary"),
+            F.sum("n_rows").alias("tf_rows"),
+            F.sum(F.when(holders == 1, F.col("n_kmers")).otherwise(0)).alias("private_kmers"),
+            (idf_sum / F.sum("n_kmers")).alias("mean_idf"),
         )
     )
 
 
 def set_sharing_spectrum(spark: SparkSession, data_dir: str, *, k: int = 21) -> DataFrame:
     """Split each set's k-mers from private to core, by how many of its genomes hold them."""
-    segments = genome_segments(spark, data_dir, k, "set_name")
-    members = documents_with_dna(segments, [*FILE, "set_name"], k)
-    sizes = group_lookup(members, ["set_name"], set_files=F.count("*"))
-    return sizes.attach(_sharing_spectrum(dna_kmers(segments, k), "set_name"))
+    index = holder_index(spark, data_dir, k, "set_name")
+    sizes = index.documents.select("set_name", F.col("doc_members").alias("set_files"))
+    return (
+        index.entries("n_members")
+        .groupBy("set_name", F.col("n_members").alias("n_holders"))
+        .agg(F.count("*").alias("n_kmers"))
+        .join(shuffled(sizes), "set_name")
+    )
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str, *, k: int = 21) -> DataFrame:
     """Count the k-mers that each month's deposits add, to tell if the collection is saturating."""
-    month = "month_start"
-    files = read_table(spark, data_dir, "genome_files").select(
-        *FILE, times.utc_month(F.col("deposited_at")).alias(month)
-    )
+    first_day = F.unix_date(times.utc_month(F.col("deposited_at"))).cast("bigint")
+    files = read_table(spark, data_dir, "genome_files").select(*FILE, first_day.alias("month"))
     segments = line_segments(genome_lines(spark, data_dir).join(files, "file_id"), files.columns, k)
-    seen = dna_kmers(segments, k).select(month, "kmers").distinct()
-    first_seen = seen.groupBy("kmers").agg(F.min(month).alias(month))
-
-    def per_month(rows: DataFrame, name: str) -> DataFrame:
-        return shuffled(rows.groupBy(month).agg(F.count("*").alias(name)))
-
+    kmers = (
+        KmerIndex(segments, ["month"], k, KmerKind.CANONICAL)
+        .entries("first_doc")
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("distinct_kmers"),
+            F.count_if(F.col("month") == F.col("first_doc")).alias("new_kmers"),
+        )
+    )
+    months = files.groupBy("month").agg(F.count("*").alias("n_files"))
     # The window has one row per calendar month.
     return (
-        per_month(files, "n_files")
-        .join(per_month(seen, "distinct_kmers"), month, "left")
-        .join(per_month(first_seen, "new_kmers"), month, "left")
+        months.join(shuffled(kmers), "month", "left")
         .fillna(0)
-        .withColumn("vocabulary", F.sum("new_kmers").over(Window.orderBy(month)))
+        .withColumn("vocabulary", F.sum("new_kmers").over(Window.orderBy("month")))
+        .withColumn("month", F.date_from_unix_date(F.col("month").cast("int")))
+        .withColumnRenamed("month", "month_start")
     )
 
 
@@ -81,21 +98,15 @@ def approx_distinct_kmers(spark: SparkSession, data_dir: str, *, k: int = 31) ->
 
     No k-mer is shuffled: each file becomes a HyperLogLog sketch, and sketches are merged upwards.
     """
-    per_file = (
-        genome_text_kmers(spark, data_dir, k)
-        .select(*FILE, F.xxhash64("kmers").alias("hash"))
-        .groupBy(*FILE)
-        .agg(
-            F.count("*").alias("kmers_doc"),
-            F.hll_sketch_agg("hash", _REGISTER_BITS).alias("sketch"),
-        )
-    )
+    per_file = distinct_sketches(text_kmers(genome_segments(spark, data_dir, k), k), "file_id")
 
     def group(kind: str, name: Column) -> Column:
         return F.struct(F.lit(kind).alias("group_kind"), name.cast("string").alias("group_id"))
 
     groups = F.array(
-        group("file", F.col("file_id")), group("set", F.col("set_name")), group("corpus", F.lit("all"))
+        group("file", F.col("file_id")),
+        group("set", F.col("set_name")),
+        group("corpus", F.lit("all")),
     )
     return (
         per_file.join(file_labels(spark, data_dir, "set_name"), "file_id", "left")
@@ -107,13 +118,3 @@ def approx_distinct_kmers(spark: SparkSession, data_dir: str, *, k: int = 31) ->
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
     )
-
-
-def _sharing_spectrum(occurrences: DataFrame, group: str) -> DataFrame:
-    """``n_kmers``, the k-mers of each group that exactly ``n_holders`` files hold."""
-    return (
-        occurrences.groupBy(group, "kmers")
-        .agg(F.count_distinct("file_id").alias("n_holders"))
-        .groupBy(group, "n_holders")
-        .agg(F.count("*").alias("n_kmers"))
-    )

@@ -1,24 +1,29 @@
-"""The Spark session settings that suit k-mer work."""
+"""The Spark session settings that suit k-mer work, and the library's own settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BROADCAST_BYTES = "spark.merloom.broadcastBytes"
+BATCH_BYTES = "spark.merloom.batchBytes"
+
+# Spark's own settings for how many sketches or vectors a task builds at once before it falls back
+# to sorting its input, and for how many tasks list a large number of folders.
+OBJECTS_PER_TASK = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even if the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task builds sketches and vectors for many documents at once; the default sorts beyond 128.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # There is one saved dataset per document; list them in a few tasks, not one task each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The ids a stream has already seen outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression dominates the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,6 +41,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """Return the greatest measured size at which a table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """Return the size of the k-mers that a Python worker takes on at a time."""
+    return int(spark.conf.get(BATCH_BYTES, str(16 * 2**20)))
+
+
 def task_count(spark: SparkSession) -> int:
     """Return the number of tasks for a step whose output is far larger than its input.
 
@@ -43,3 +58,16 @@ def task_count(spark: SparkSession) -> int:
     """
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Give a setting ``value`` inside the block, unless the session has a value of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

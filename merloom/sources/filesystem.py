@@ -47,9 +47,9 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(resolved).getModificationTime()
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Tell whether any path matches the glob ``pattern``."""
-    file_system, resolved = resolve(spark, pattern)
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Tell whether any name in ``folder`` matches the glob ``pattern``."""
+    file_system, resolved = resolve(spark, f"{folder}/{pattern}")
     return bool(file_system.globStatus(resolved))
 
 

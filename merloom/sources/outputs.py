@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from merloom.session import LISTING_TASKS, default_setting
+
 logger = logging.getLogger(__name__)
 
 _LOGGED_ROWS = 5
@@ -40,7 +42,8 @@ def write_datasets(rows: DataFrame, root: str, key: str, *, keep_others: bool) -
 
 def read_datasets(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the Parquet files anywhere under ``path``, taking nothing from the folder names."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    with default_setting(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
 def report(rows: DataFrame, output_dir: str, name: str, level: int = logging.WARNING) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from merloom.functions import text
-from merloom.operators.kmers import count_kmers, text_kmers
+from merloom.operators.index import KmerIndex
 from merloom.operators.lines import check_k
 from merloom.operators.ordered import with_next, with_running_totals
 from merloom.operators.segments import neighbourhood, sequence_segments
@@ -57,7 +57,7 @@ class LineCountStore(FedStore):
         texts = lines.union(meeting.select(*FILE, "first_no", F.concat("tail", "next_head")))
         nearby = texts.dropna().withColumn("region", neighbourhood("first_no"))
         segments = sequence_segments(nearby, [*FILE, "region"], F.col("sequence"), self.k)
-        write("counts", count_kmers(text_kmers(segments, self.k), FILE))
+        write("counts", KmerIndex(segments, FILE, self.k).counts())
 
         retired = runs.where(F.col("sign") > 0).withColumn("sign", F.lit(-1))
         write("runs", net(_merge(runs).unionByName(retired).drop("missing"), "sign"))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from merloom.functions import times
+from merloom.operators.index import KmerIndex
 from merloom.operators.joins import Lookup
-from merloom.operators.kmers import count_kmers, spell
+from merloom.operators.kmers import count_kmers, dna_kmers, spell
 from merloom.operators.lines import check_k
 from merloom.operators.probes import ProbePanel
 from merloom.operators.tfidf import with_tf
-from merloom.plans.corpus import read_kmers, read_segments
+from merloom.plans.corpus import SAMPLE, read_segments
 from merloom.scratch import stage
 from merloom.sources.outputs import save_table
 from merloom.sources.store import FedStore, Write, net
@@ -33,15 +34,16 @@ class SampleProfileStore(FedStore):
 
     def _apply(self, batch: DataFrame, write: Write) -> None:
         reads = batch.where(F.col("sample_id").isNotNull()).select("read_id", "sample_id", "bases")
-        write("counts", spell(count_kmers(read_kmers(reads, self.k), ["sample_id"]), self.k))
+        occurrences = dna_kmers(read_segments(reads, self.k), SAMPLE, self.k)
+        write("counts", spell(count_kmers(occurrences, SAMPLE), self.k))
 
     def _condensed(self) -> dict[str, DataFrame]:
         return {"counts": net(self.rows("counts"), "kmer_count")}
 
 
-def save_known_kmers(occurrences: DataFrame, known_dir: str) -> None:
-    """Save the distinct packed k-mers of the known genomes, for a ``NovelKmerStore``."""
-    save_table(occurrences.select("kmers").distinct(), known_dir)
+def save_known_kmers(genomes: KmerIndex, known_dir: str) -> None:
+    """Save the distinct k-mers of a strand-neutral index, for a ``NovelKmerStore``."""
+    save_table(genomes.vocabulary(), known_dir)
 
 
 class NovelKmerStore(FedStore):
@@ -62,7 +64,8 @@ class NovelKmerStore(FedStore):
         return _tally(self.rows("reported"), F.max("n_reads"))
 
     def _apply(self, batch: DataFrame, write: Write) -> None:
-        held = read_kmers(batch.select("read_id", "received_at", "bases"), self.k)
+        keys = ["read_id", "received_at"]
+        held = dna_kmers(read_segments(batch.select(*keys, "bases"), self.k), keys, self.k)
         seen = held.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("received_at")))
         # The batch is the lookup, so that the far larger stored tables are scanned, not shuffled.
         arrived = Lookup(_tally(seen, F.count_distinct("read_id")), ["kmers"])
