@@ -1,24 +1,14 @@
-"""Bit operations on bigints whose shift distance may itself be a column."""
+"""Bit operations on bigints."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def shift_left(value: Column, distance: Column | int) -> Column:
-    """``value`` shifted towards its high bits."""
-    return F.call_function("shiftleft", value, F.lit(distance).cast("int"))
-
-
-def shift_right(value: Column, distance: Column | int) -> Column:
-    """``value`` shifted towards its low bits, filled with zeros."""
-    return F.call_function("shiftrightunsigned", value, F.lit(distance).cast("int"))
-
-
-def single_bit(position: Column | int) -> Column:
+def single_bit(position: Column) -> Column:
     """The bigint in which only bit ``position``, from 0 to 63, is set."""
-    return shift_left(F.lit(1).cast("bigint"), position)
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
 
 
-def low_bits(value: Column, count: Column | int) -> Column:
-    """The lowest ``count`` bits of ``value``; ``count`` is at most 62."""
-    return value.bitwiseAND(single_bit(count) - 1)
+def low_bits(value: Column, count: int) -> Column:
+    """The lowest ``count`` bits of ``value``."""
+    return value.bitwiseAND(2**count - 1)

@@ -28,14 +28,9 @@ def reverse_complement(text: Column) -> Column:
     return F.reverse(F.translate(text, BASES, BASES[::-1]))
 
 
-def to_digits(text: Column) -> Column:
-    """Pure DNA spelt with the digits 0 to 3."""
-    return F.translate(text, BASES, "0123")
-
-
-def pack(digits: Column) -> Column:
-    """The bigint that up to ``WORD_BASES`` digits from ``to_digits`` spell."""
-    return F.conv(digits, 4, 10).cast("bigint")
+def pack(kmer: Column) -> Column:
+    """The packed form of up to ``WORD_BASES`` pure bases."""
+    return F.conv(F.translate(kmer, BASES, "0123"), 4, 10).cast("bigint")
 
 
 def unpack(code: Column, k: int) -> Column:

@@ -135,12 +135,13 @@ def neighbourhood(line_no: str) -> Column:
 
 
 def _cut(lines: DataFrame, k: int) -> DataFrame:
-    """Replace each ``line_text`` by its segments. The last, with no ``pieces_left``, ends with it."""
+    """Replace each ``line_text`` by its segments, of which the last has no ``pieces_left``."""
     check_k(k)
     piece_no, last_no = F.col("piece_no"), F.col("last_no")
     pieces = text.pieces(F.col("line_text"), SEGMENT_STEP, k - 1)
+    last_start = F.greatest(F.length("line_text") - k, F.lit(0))
     return (
-        lines.withColumn("last_no", F.expr(f"greatest(length(line_text) - {k}, 0) DIV {SEGMENT_STEP}"))
+        lines.withColumn("last_no", F.floor(last_start / SEGMENT_STEP))
         .select("*", F.posexplode(pieces).alias("piece_no", "text"))
         .where(piece_no <= last_no)
         .withColumns(

@@ -27,7 +27,7 @@ def idf_table(index: KmerIndex, *, smooth: bool = False) -> DataFrame:
 
 
 def tf_idf(index: KmerIndex, *columns: str, smooth: bool = False) -> DataFrame:
-    """The keys, ``TF_COLUMNS``, ``IDF_COLUMNS``, ``tf_idf`` and further ``columns`` of the index."""
+    """The keys, ``TF_COLUMNS``, ``IDF_COLUMNS``, ``tf_idf`` and other ``columns`` of the index."""
     entries = index.entries("kmer_count", "kmers_doc", "count_shared", *columns)
     scores = _weigh(_with_share(entries), index.n_docs, smooth)
     return scores.select(*index.keys, *TF_COLUMNS, *IDF_COLUMNS, "tf_idf", *columns)

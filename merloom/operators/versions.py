@@ -14,7 +14,7 @@ UPLOAD_ORDER = ("modified_at", "upload_id")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the last row of each key by ``order``. Each task discards its losers before shuffling."""
+    """Keep the last row of each key by ``order``. Each task drops its losers before shuffling."""
     others = [name for name in rows.columns if name not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
     return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*rows.columns)

@@ -140,7 +140,8 @@ UPLOAD_VERSIONS = f"""(SELECT DISTINCT *, split_part(file_path, '.', 1) AS id_fi
     FROM fasta_uploads WHERE file_text IS NOT NULL AND {IS_SEQUENCE_FILE})"""
 
 CURRENT_UPLOADS = f"""(SELECT * FROM {UPLOAD_VERSIONS}
-    QUALIFY row_number() OVER (PARTITION BY id_file ORDER BY modified_at DESC, upload_id DESC) = 1)"""
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY id_file ORDER BY modified_at DESC, upload_id DESC))"""
 
 USABLE_PROBES = f"""(SELECT probe_id, lower(bases) AS forward,
         {reverse_complement("lower(bases)")} AS backward

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from merloom import scratch
 from merloom.operators.index import KmerIndex
 from merloom.operators.joins import Lookup
-from merloom.operators.lines import check_k, clean_lines
+from merloom.operators.lines import clean_lines
 from merloom.operators.segments import file_segments, line_segments
 from merloom.operators.tfidf import corpus_size, document_frequencies, term_frequencies, with_idf
 from merloom.operators.versions import UPLOAD_ORDER, document_uploads, latest
 from merloom.plans.corpus import FILE
-from merloom.sources.store import FedStore, Store, Write, net
+from merloom.sources.store import FedStore, KmerStore, Write, net
 from merloom.sources.tables import read_table
 
 _GENOME_TF = "file_id bigint, kmers string, kmer_count bigint, kmers_doc bigint, tf double"
 _IDF = "count_shared bigint, n_docs bigint, idf double"
 
 
-class UploadTfStore(FedStore):
+class UploadTfStore(KmerStore, FedStore):
     """The term frequencies of the newest uploaded version of each document.
 
     Batches of uploads may come in any order and more than once. A batch counts and writes only the
@@ -35,32 +35,26 @@ class UploadTfStore(FedStore):
         ),
     }
 
-    def __init__(self, spark: SparkSession, root: str, k: int):
-        check_k(k)
-        super().__init__(spark, root, k=k)
-        self.k = k
-
     def versions(self) -> DataFrame:
         """The current version of each document, even one without k-mers."""
         return latest(self.rows("versions"), ["id_file"], UPLOAD_ORDER)
 
     def tf(self) -> DataFrame:
         """The term frequencies of the current versions."""
-        return self._tf_of(self.versions())
-
-    def _tf_of(self, versions: DataFrame) -> DataFrame:
+        superseded = self.rows("versions").join(self.versions(), "upload_id", "left_anti")
         rows = self.rows("tf")
-        return rows.join(versions, "upload_id", "left_semi").select(*rows.columns)
+        current = Lookup(superseded.select("upload_id"), ["upload_id"]).attach(rows, "left_anti")
+        return current.select(*rows.columns)
 
     def _apply(self, batch: DataFrame, write: Write) -> None:
-        offers, stored = document_uploads(batch), self.rows("versions")
-        contenders = stored.withColumn("is_stored", F.lit(True)).union(
-            offers.select(*stored.columns, F.lit(False))
+        stored = self.rows("versions")
+        offers = document_uploads(batch).select(*stored.columns, "file_text")
+        # A stored version has no text here, and wins against a repeat of itself.
+        contenders = offers.unionByName(stored, allowMissingColumns=True).withColumn(
+            "is_stored", F.col("file_text").isNull()
         )
         winners = latest(contenders, ["id_file"], [*UPLOAD_ORDER, "is_stored"])
-        newer = scratch.stage(
-            offers.join(winners.where(~F.col("is_stored")), "upload_id", "left_semi").distinct()
-        )
+        newer = scratch.stage(winners.where(~F.col("is_stored")))
         if not newer.isEmpty():
             self._replace(newer, write)
 
@@ -75,16 +69,11 @@ class UploadTfStore(FedStore):
         return {"versions": self.versions(), "tf": self.tf()}
 
 
-class ResumableTfStore(Store):
+class ResumableTfStore(KmerStore):
     """The term frequencies of many genome files, saved so that a stopped run can be finished."""
 
     TABLES = {"files": "file_id bigint, saved_in_run int", "tf": _GENOME_TF}
 
-    def __init__(self, spark: SparkSession, root: str, k: int):
-        check_k(k)
-        super().__init__(spark, root, k=k)
-        self.k = k
-
     def run(self, lines: DataFrame, steps: int = 1) -> int:
         """Count and save the files of a raw line table that are not complete. Return their number.
 
@@ -117,7 +106,7 @@ class ResumableTfStore(Store):
         return self.rows("files").join(stored, "file_id", "left").fillna(0, ["n_rows", "kmers_doc"])
 
 
-class TfidfEditions(Store):
+class TfidfEditions(KmerStore):
     """A published TF-IDF table. Each edition stays readable until the next one is complete."""
 
     TABLES = {
@@ -127,11 +116,6 @@ class TfidfEditions(Store):
         "tf_idf": f"{_GENOME_TF}, {_IDF}, tf_idf double, old_idf double",
     }
 
-    def __init__(self, spark: SparkSession, root: str, k: int):
-        check_k(k)
-        super().__init__(spark, root, k=k)
-        self.k = k
-
     def publish(self, lines: DataFrame, files: DataFrame) -> DataFrame:
         """Publish and return the edition that holds exactly ``files``.
 

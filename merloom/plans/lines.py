@@ -26,9 +26,9 @@ def genome_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     line = F.col("line_text")
     lines = read_table(spark, data_dir, "genome_lines").where(line != "")
-    cleaned = lines.select(
-        *FILE, "line_no", text.normalise(line).alias("clean_text"), text.is_header(line).alias("header")
-    )
+    cleaned = lines.withColumns(
+        {"clean_text": text.normalise(line), "header": text.is_header(line)}
+    ).drop("line_text")
     numbered = with_running_totals(
         cleaned, FILE, "line_no", sep_no=F.lit(1), drop_no=(~F.col("header")).cast("int")
     )
@@ -47,7 +47,9 @@ def document_sizes(spark: SparkSession, data_dir: str, *, k: int = 21) -> DataFr
     K-mers with a separator are included, and a file with nothing to count gets zeros.
     """
     raw = read_table(spark, data_dir, "genome_lines")
-    by_mode = (clean_lines(raw, mode).withColumn("header_mode", F.lit(mode.value)) for mode in HeaderMode)
+    by_mode = (
+        clean_lines(raw, mode).withColumn("header_mode", F.lit(mode.value)) for mode in HeaderMode
+    )
     modes = F.explode(F.lit([mode.value for mode in HeaderMode]))
     documents = raw.select(*FILE).distinct().withColumn("header_mode", modes)
     return kmer_totals(reduce(DataFrame.unionByName, by_mode), documents, k)

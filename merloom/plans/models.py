@@ -119,7 +119,7 @@ def sample_cohort_classifier(
         best = contrast.orderBy(F.desc_nulls_last("chi_square"), "kmers").limit(n_features)
         save_table(spell(number_rows(best, ["kmers"], "feature_no"), k), f"{output_dir}/features")
     features = spark.read.parquet(f"{output_dir}/features").select(
-        dna.pack(dna.to_digits(F.col("kmers"))).alias("kmers"), "feature_no"
+        dna.pack(F.col("kmers")).alias("kmers"), "feature_no"
     )
     occurrences = dna_kmers(sample_segments(spark, data_dir, k), SAMPLE, k)
     found = Lookup(features, ["kmers"]).attach(occurrences, "left")
@@ -170,9 +170,8 @@ def sample_kmer_topics(
     seen = Lookup(index.vocabulary(), ["kmers"])
     weighted = spell(seen.attach(terms.toDF("topic_no", "kmers", "weight"), "left_semi"), k)
     probability = F.col("weight") / F.sum("weight").over(Window.partitionBy("topic_no"))
-    topics = save_table(
-        weighted.select("topic_no", "kmers", probability.alias("probability")), f"{output_dir}/topics"
-    )
+    topics = weighted.select("topic_no", "kmers", probability.alias("probability"))
+    topics = save_table(topics, f"{output_dir}/topics")
     order = [F.desc("probability"), "kmers"]
     likeliest = top_per_group(topics, ["topic_no"], order, _TOPIC_LABEL_KMERS)
     top_kmers = text.join_in_order("rank_no", "kmers", " ")
@@ -194,7 +193,7 @@ def _split(key: str, label: Column) -> Column:
 
 
 def _examples(vectors: DataFrame, labels: DataFrame, label: Column) -> DataFrame:
-    """Join ``labels`` to ``vectors`` on their first column, and add ``label`` and ``data_split``."""
+    """Join ``labels`` to ``vectors`` on their first column; add ``label`` and ``data_split``."""
     key = vectors.columns[0]
     added = {"label": label.cast("string"), "data_split": _split(key, label)}
     return scratch.stage(vectors.join(labels, key, "left").withColumns(added))

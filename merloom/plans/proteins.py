@@ -145,7 +145,7 @@ def _peptides(stretches: DataFrame, shortest: int) -> DataFrame:
 
 
 def _support_in_context(peptides: DataFrame) -> DataFrame:
-    """Count the proteins that hold each peptide, and those that hold its best one-residue extension.
+    """Count the proteins that hold each peptide, and those that hold its best extension by one.
 
     ``is_inner`` marks a peptide that always follows the same residue. Whatever grows from it can
     be extended to the left as well, so it is never maximal.

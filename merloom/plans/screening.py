@@ -30,12 +30,14 @@ def read_taxon_assignment(spark: SparkSession, data_dir: str, *, k: int = 21) ->
     """
     reads = distinct_reads(spark, data_dir)
     segments = read_segments(reads, k)
-    index = _index_with_reads(genome_segments(spark, data_dir, k, "taxon_id"), "taxon_id", segments, k)
+    genomes = genome_segments(spark, data_dir, k, "taxon_id")
+    index = _index_with_reads(genomes, "taxon_id", segments, k)
+    tf = F.col("kmer_count") / F.col("kmers_doc")
     idf = weights.idf(F.lit(index.n_members), F.col("total_members"))
     telling = (
         index.entries("kmer_count", "kmers_doc", "count_shared", "total_members")
         .where(F.col("is_genome") & _is_in_reads() & (F.col("total_members") < index.n_members))
-        .select("kmers", "taxon_id", (F.col("kmer_count") / F.col("kmers_doc") * idf).alias("weight"))
+        .select("kmers", "taxon_id", (tf * idf).alias("weight"))
     )
     best = (
         Lookup(telling, ["kmers"])

@@ -27,7 +27,8 @@ WITH versions AS (
     SELECT upload_id, id_file, modified_at, coalesce(held, []) AS held
     FROM {sql.UPLOAD_VERSIONS}
     LEFT JOIN (SELECT upload_id, list(DISTINCT kmers) AS held
-        FROM {sql.upload_kmers(sql.UPLOAD_VERSIONS, "upload_id", 12)} GROUP BY ALL) USING (upload_id))
+        FROM {sql.upload_kmers(sql.UPLOAD_VERSIONS, "upload_id", 12)} GROUP BY ALL)
+        USING (upload_id))
 SELECT upload_id, id_file, previous_upload_id, len(list_intersect(held, held_before)) AS kept,
     len(held) - kept AS gained, len(held_before) - kept AS lost
 FROM (SELECT *, lag(upload_id) OVER history AS previous_upload_id,

@@ -44,7 +44,7 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to a scratch table now, and return a scan of it in their session or ``spark``."""
+    """Write ``rows`` to a scratch table now. Return a scan of it, in their session or ``spark``."""
     spark = spark or rows.sparkSession
     path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)

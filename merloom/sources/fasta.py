@@ -3,16 +3,21 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom.functions import names
+from merloom.functions.bits import low_bits
 from merloom.functions.names import FASTA_EXTENSIONS
 from merloom.operators.joins import Lookup
 from merloom.operators.versions import mark_current
 from merloom.scratch import stage
 from merloom.sources import filesystem
 
+# A line's number is that of its piece of the file, then the bits in which a task counts its rows.
+_ROW_BITS = 33
+_LAST_PIECE = 2**29
+
 
 class FastaFolder:
     """The sequence files directly inside the folder ``path``, or the one file that it names.
@@ -42,7 +47,7 @@ class FastaFolder:
         else:
             order = ["modified_at", "upload_id", "file_path"]
             dated = listed.drop("modified_at").join(manifest.select(*order), "file_path", "left")
-        dated = dated.withColumn("id_file", names.document_id(F.col("file_path")))
+        dated = stage(dated.withColumn("id_file", names.document_id(F.col("file_path"))))
         self.files = mark_current(dated, "id_file", order).select(
             "file_path", "id_file", "size_bytes", "n_same_id", "is_current"
         )
@@ -61,20 +66,16 @@ class FastaFolder:
         Files are UTF-8 with any style of line end; a byte order mark is skipped. A large file is
         read in pieces by several tasks. ``line_no`` keeps their order but has gaps between pieces.
         """
-        scanned = self._scan(
-            "text",
-            F.col("value").alias("line_text"),
-            F.col("_metadata.file_block_start").alias("piece_start"),
-            F.monotonically_increasing_id().alias("scan_order"),
-        )
-        in_piece = Window.partitionBy("file_path", "piece_start").orderBy("scan_order")
-        # A piece of n bytes yields at most n + 1 lines, so the numbers of two pieces never meet.
-        numbered = scanned.withColumn(
-            "line_no", 2 * F.col("piece_start") + F.row_number().over(in_piece)
-        )
+        start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+        # All pieces of a file but the last are equally long.
+        is_last = start + length >= F.col("_metadata.file_size")
+        piece_no = F.when(is_last, _LAST_PIECE).otherwise(F.floor(start / length))
+        row_in_task = low_bits(F.monotonically_increasing_id(), _ROW_BITS)
+        line_no = F.shiftleft(piece_no, _ROW_BITS) + row_in_task
+        scanned = self._scan("text", line_no.alias("line_no"), F.col("value").alias("line_text"))
         current = self.files.where("is_current").select("file_path", "id_file", "size_bytes")
         documents = Lookup(current, ["file_path"], load=F.col("size_bytes"))
-        return documents.attach(numbered).select("id_file", "line_no", "line_text")
+        return documents.attach(scanned).select("id_file", "line_no", "line_text")
 
     def _load(self, file_format: str) -> DataFrame:
         # Recursive lookup stops Spark from taking a subfolder such as "run=1" for a partition.
@@ -104,7 +105,7 @@ class FastaFolder:
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         )
-        return stage(every_file.join(not_empty, "file_path", "left").fillna({"size_bytes": 0}))
+        return every_file.join(not_empty, "file_path", "left").fillna({"size_bytes": 0})
 
     def _with_times_of_empty_files(self, listed: DataFrame) -> DataFrame:
         """Ask the file system for the times a scan misses: an emptied file is a version too."""

@@ -5,7 +5,9 @@ marker ``<root>/_commits/<commit>``. Only marked folders are read, so a change s
 at once or not at all. Nothing is overwritten or deleted. A store has one writer at a time.
 """
 
+import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import ClassVar, NamedTuple
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from merloom import scratch
+from merloom.operators.lines import check_k
 from merloom.sources import filesystem
 from merloom.sources.outputs import empty_table
 
@@ -74,14 +77,15 @@ class Store:
 
         The rows are added to the tables, or with ``replace`` become their whole content.
         """
-        if not label.replace("-", "").isalnum() and label:
+        if not re.fullmatch("[A-Za-z0-9-]*", label):
             raise ValueError(f"a label holds only letters, digits and hyphens, got {label!r}")
         kind = "full" if replace else "add"
         commit = Commit(f"{len(self.commits()):010d}", kind, label, uuid.uuid4().hex)
         written = set()
 
         def write(table: str, rows: DataFrame) -> DataFrame:
-            schema, folder = StructType.fromDDL(self.TABLES[table]), f"{self.root}/{table}/{commit.name}"
+            schema = StructType.fromDDL(self.TABLES[table])
+            folder = f"{self.root}/{table}/{commit.name}"
             rows.to(schema).write.parquet(folder)
             written.add(table)
             return self.spark.read.schema(schema).parquet(folder)
@@ -111,18 +115,28 @@ class Store:
         return set(filesystem.child_names(self.spark, f"{self.root}/_settings"))
 
 
-class FedStore(Store):
+class KmerStore(Store):
+    """A store whose tables hold k-mers of the one length ``k``."""
+
+    def __init__(self, spark: SparkSession, root: str, k: int, **settings: int):
+        check_k(k)
+        super().__init__(spark, root, k=k, **settings)
+        self.k = k
+
+
+class FedStore(Store, ABC):
     """A store that takes in batches of input rows, from a scheduled job or from a stream."""
 
     def update(self, batch: DataFrame, label: str = "") -> None:
-        """Apply one batch as one change, unless a change with this ``label`` is committed already."""
+        """Apply one batch as one change, unless one with this ``label`` is committed already."""
         if label and any(commit.label == label for commit in self.commits()):
             return
         with self.change(label) as write:
             self._apply(batch, write)
 
+    @abstractmethod
     def _apply(self, batch: DataFrame, write: Write) -> None:
-        raise NotImplementedError
+        """Write what ``batch`` adds to each table."""
 
 
 def net(changes: DataFrame, amount: str) -> DataFrame:

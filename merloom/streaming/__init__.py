@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each keeps a store current, exactly once across stops and restarts.
 
 Open the store, pass it a stream from ``merloom.sources.tables.stream_table`` with the ``follow_*``
-function beside it, and read the store at any time.
+function beside it or else ``runner.follow``, and read the store at any time.
 """

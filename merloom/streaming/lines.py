@@ -1,21 +1,18 @@
 """Count k-mers while the lines of genome files arrive, each once but in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from merloom.functions import text
 from merloom.operators.index import KmerIndex
-from merloom.operators.lines import check_k
 from merloom.operators.ordered import with_next, with_running_totals
 from merloom.operators.segments import neighbourhood, sequence_segments
 from merloom.plans.corpus import FILE
 from merloom.scratch import stage
-from merloom.sources.store import FedStore, Write, net
-from merloom.streaming.runner import follow
+from merloom.sources.store import FedStore, KmerStore, Write, net
 
 
-class LineCountStore(FedStore):
+class LineCountStore(KmerStore, FedStore):
     """Running k-mer counts per file, across line breaks too.
 
     Two sequence lines become neighbours once every line number between them has arrived. The store
@@ -26,14 +23,11 @@ class LineCountStore(FedStore):
 
     TABLES = {
         "counts": "file_id bigint, kmers string, kmer_count bigint",
-        "runs": "file_id bigint, first_no bigint, last_no bigint, head string, tail string, sign bigint",
+        "runs": (
+            "file_id bigint, first_no bigint, last_no bigint, head string, tail string, sign bigint"
+        ),
     }
 
-    def __init__(self, spark: SparkSession, root: str, k: int):
-        check_k(k)
-        super().__init__(spark, root, k=k)
-        self.k = k
-
     def counts(self) -> DataFrame:
         """The counts so far."""
         return net(self.rows("counts"), "kmer_count")
@@ -49,7 +43,8 @@ class LineCountStore(FedStore):
             text.tail(F.col("sequence"), self.k - 1).alias("tail"),
             F.lit(0).alias("sign"),
         )
-        stored = net(self.rows("runs"), "sign").join(batch.select(*FILE).distinct(), "file_id", "left_semi")
+        touched = self.rows("runs").join(batch.select(*FILE).distinct(), "file_id", "left_semi")
+        stored = net(touched, "sign")
         runs = stage(_with_missing_lines(arrived.unionByName(stored)))
 
         with_sequence = runs.where(F.col("head").isNotNull())
@@ -66,11 +61,6 @@ class LineCountStore(FedStore):
         return {"counts": self.counts(), "runs": net(self.rows("runs"), "sign")}
 
 
-def follow_lines(lines: DataFrame, store: LineCountStore, interval: str | None = None) -> StreamingQuery:
-    """Keep the k-mer counts of all lines that have arrived."""
-    return follow(lines, store, interval)
-
-
 def _with_missing_lines(runs: DataFrame) -> DataFrame:
     """Add how many line numbers are ``missing`` before each run. Runs touch where it is equal."""
     size = F.col("last_no") - F.col("first_no") + 1

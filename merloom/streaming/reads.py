@@ -8,26 +8,20 @@ from merloom.functions import times
 from merloom.operators.index import KmerIndex
 from merloom.operators.joins import Lookup
 from merloom.operators.kmers import count_kmers, dna_kmers, spell
-from merloom.operators.lines import check_k
 from merloom.operators.probes import ProbePanel
 from merloom.operators.tfidf import with_tf
 from merloom.plans.corpus import SAMPLE, read_segments
 from merloom.scratch import stage
 from merloom.sources.outputs import save_table
-from merloom.sources.store import FedStore, Write, net
+from merloom.sources.store import FedStore, KmerStore, Write, net
 from merloom.streaming.runner import follow
 
 
-class SampleProfileStore(FedStore):
+class SampleProfileStore(KmerStore, FedStore):
     """The strand-neutral k-mer counts of each sample. A batch adds only its own counts."""
 
     TABLES = {"counts": "sample_id bigint, kmers string, kmer_count bigint"}
 
-    def __init__(self, spark: SparkSession, root: str, k: int):
-        check_k(k)
-        super().__init__(spark, root, k=k)
-        self.k = k
-
     def profiles(self) -> DataFrame:
         """The term frequencies of each sample so far."""
         return with_tf(stage(net(self.rows("counts"), "kmer_count")), ["sample_id"])
@@ -46,16 +40,14 @@ def save_known_kmers(genomes: KmerIndex, known_dir: str) -> None:
     save_table(genomes.vocabulary(), known_dir)
 
 
-class NovelKmerStore(FedStore):
+class NovelKmerStore(KmerStore, FedStore):
     """The k-mers that ``min_reads`` reads hold and that are not among those in ``known_dir``."""
 
     _SIGHTINGS = "n_reads bigint, first_seen timestamp, last_seen timestamp"
     TABLES = {"sightings": f"kmers bigint, {_SIGHTINGS}", "reported": f"kmers string, {_SIGHTINGS}"}
 
     def __init__(self, spark: SparkSession, root: str, k: int, known_dir: str, min_reads: int = 3):
-        check_k(k)
-        super().__init__(spark, root, k=k, min_reads=min_reads)
-        self.k = k
+        super().__init__(spark, root, k, min_reads=min_reads)
         self._min_reads = min_reads
         self._known = spark.read.schema("kmers bigint").parquet(known_dir)
 
@@ -102,7 +94,9 @@ class ProbeWatchStore(FedStore):
         ),
     }
 
-    def __init__(self, spark: SparkSession, root: str, probes: DataFrame, max_delay_hours: int = 24):
+    def __init__(
+        self, spark: SparkSession, root: str, probes: DataFrame, max_delay_hours: int = 24
+    ):
         super().__init__(spark, root, max_delay_hours=max_delay_hours)
         self._panel = ProbePanel(probes)
         self._max_delay_hours = max_delay_hours

@@ -21,7 +21,9 @@ def follow(stream: DataFrame, store: FedStore, interval: str | None = None) -> S
         with scratch.scope(store.spark):
             # Staging runs the stream's stateful steps exactly once, and lets the rest of the work
             # leave the stream's own session, which has adaptive execution switched off.
-            store.update(scratch.stage(batch, store.spark), label=f"stream-{batch_id}")
+            staged = scratch.stage(batch, store.spark)
+            if not staged.isEmpty():
+                store.update(staged, label=f"stream-{batch_id}")
         if len(store.live_commits()) > COMPACT_AFTER_COMMITS:
             store.compact()
 

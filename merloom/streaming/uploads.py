@@ -1,4 +1,7 @@
-"""Follow FASTA uploads as they arrive. None is dropped for being late."""
+"""Follow FASTA uploads as they arrive. None is dropped for being late.
+
+``UploadTfStore`` and ``UploadIdfStore`` ignore repeats themselves, so ``follow`` feeds them as is.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from merloom.operators.joins import Lookup, shuffled
 from merloom.operators.kmers import text_kmers
-from merloom.operators.lines import check_k
 from merloom.operators.segments import file_segments
-from merloom.operators.tfidf import document_frequencies, with_idf
+from merloom.operators.tfidf import corpus_size, document_frequencies, with_idf
 from merloom.plans.incremental import UploadTfStore
 from merloom.sources.outputs import save_table
-from merloom.sources.store import FedStore, Write, net
+from merloom.sources.store import FedStore, KmerStore, Write, net
 from merloom.streaming.runner import follow
 
 
@@ -33,11 +35,14 @@ class UploadIdfStore(UploadTfStore):
         return with_idf(net(self.rows("frequencies"), "count_shared"), n_docs)
 
     def _replace(self, uploads: DataFrame, write: Write) -> DataFrame:
-        replaced = self._tf_of(self.versions().join(uploads, "id_file", "left_semi"))
+        outdated = self.versions().join(uploads, "id_file", "left_semi").select("upload_id")
+        removed = Lookup(outdated, ["upload_id"]).attach(self.rows("tf"), "left_semi")
         added = super()._replace(uploads, write)
-        signed = added.withColumn("sign", F.lit(1)).union(replaced.withColumn("sign", F.lit(-1)))
-        write("frequencies", net(signed.select("kmers", "sign"), "sign").toDF("kmers", "count_shared"))
-        write("corpus", signed.select("upload_id", "sign").distinct().agg(F.sum("sign").alias("n_docs")))
+        signed = added.selectExpr("upload_id", "kmers", "1 AS count_shared").union(
+            removed.selectExpr("upload_id", "kmers", "-1")
+        )
+        write("frequencies", net(signed.drop("upload_id"), "count_shared"))
+        write("corpus", signed.drop("kmers").distinct().agg(F.sum("count_shared").alias("n_docs")))
         return added
 
     def _condensed(self) -> dict[str, DataFrame]:
@@ -48,21 +53,14 @@ class UploadIdfStore(UploadTfStore):
         }
 
 
-def follow_versions(
-    uploads: DataFrame, store: UploadTfStore, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the term frequencies, or the IDF too, of the newest version of each document."""
-    return follow(uploads, store, interval)
-
-
 def freeze_idf(tf: DataFrame, k: int, model_dir: str) -> DataFrame:
     """Save the IDF of the k-mers of length ``k`` in saved term frequencies, ignoring repeats."""
     held = tf.where(F.length("kmers") == k).select("id_file", "kmers").distinct()
-    n_docs = held.select("id_file").distinct().count()
+    n_docs = corpus_size(held, ["id_file"])
     return save_table(with_idf(document_frequencies(held), n_docs), model_dir)
 
 
-class UploadScoreStore(FedStore):
+class UploadScoreStore(KmerStore, FedStore):
     """How unusual each upload is against the model that ``freeze_idf`` saved in ``model_dir``.
 
     ``score`` is its summed TF-IDF; ``unknown_count`` its occurrences of k-mers the model lacks.
@@ -71,9 +69,7 @@ class UploadScoreStore(FedStore):
     TABLES = {"scores": "upload_id bigint, kmers_doc bigint, unknown_count bigint, score double"}
 
     def __init__(self, spark: SparkSession, root: str, k: int, model_dir: str):
-        check_k(k)
-        super().__init__(spark, root, k=k)
-        self.k = k
+        super().__init__(spark, root, k)
         self._model = Lookup(spark.read.parquet(model_dir).select("kmers", "idf"), ["kmers"])
 
     def scores(self) -> DataFrame:

@@ -1,5 +1,8 @@
 """Compare Spark results with DuckDB's, by schema and by value, in any row order."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,13 @@ def rows(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def plan(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as output:
+        frame.explain()
+    return output.getvalue()
+
+
 def _assert_same_column(name: str, actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> None:
     if pa.types.is_list(actual.type):
         _assert_same_column(name, pc.list_value_length(actual), pc.list_value_length(expected))
