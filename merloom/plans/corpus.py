@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom.operators.index import KmerIndex, KmerKind
-from merloom.operators.kmers import Lengths, check_lengths, text_kmers, without_separator
+from merloom.operators.kmers import Lengths, check_lengths
 from merloom.operators.lines import clean_lines
 from merloom.operators.segments import line_segments, sequence_segments
 from merloom.sources.tables import read_table
 
 FILE = ("file_id",)
 SAMPLE = ("sample_id",)
+PROTEIN = ("protein_id",)
+STOP = "*"
 
 
 def genome_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,8 @@ def sample_index(spark: SparkSession, data_dir: str, k: int) -> KmerIndex:
     return KmerIndex(sample_segments(spark, data_dir, k), SAMPLE, k, KmerKind.CANONICAL)
 
 
-def protein_kmers(proteins: DataFrame, k: int) -> DataFrame:
-    """Each occurrence of ``k`` residues without a stop, with ``protein_id`` and ``family_name``."""
-    segments = sequence_segments(proteins, ["protein_id", "family_name"], F.lower("residues"), k)
-    return without_separator(text_kmers(segments, k))
+def peptide_segments(proteins: DataFrame, k: int) -> DataFrame:
+    """Segments of the lower-cased residues between stops, with protein and ``family_name``."""
+    between_stops = F.explode(F.split(F.lower("residues"), f"[{STOP}]"))
+    stretches = proteins.withColumn("stretch", between_stops)
+    return sequence_segments(stretches, [*PROTEIN, "family_name"], F.col("stretch"), k)

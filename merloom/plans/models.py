@@ -1,7 +1,7 @@
-"""Jobs that learn from k-mer features with Spark ML.
+"""Jobs that learn from k-mer features.
 
 The classifiers hold out the labelled rows whose id is divisible by 5 as ``test``, and fit feature
-selection, IDF and model on the rest. They save the fitted pipeline as ``model`` and their test
+selection, IDF and model on the rest. They save what was fitted as ``model`` and their test
 result as the report ``evaluation``. With ``retrain=False`` they apply the model that an earlier
 run saved in ``output_dir``.
 """
@@ -9,7 +9,7 @@ run saved in ``output_dir``.
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes, ProbabilisticClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, IndexToString, Normalizer, StringIndexer
@@ -18,18 +18,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merloom import scratch
-from merloom.functions import dna, text
-from merloom.operators.joins import Lookup, group_lookup
-from merloom.operators.kmers import count_kmers, dna_kmers, spell
+from merloom.functions import dna, text, weights
+from merloom.operators.centroids import fit_centroids, nearest_centroid
+from merloom.operators.index import KmerIndex
+from merloom.operators.joins import Lookup, group_lookup, shuffled
+from merloom.operators.kmers import dna_kmers, spell
 from merloom.operators.ordered import number_rows, top_per_group
 from merloom.operators.vectors import count_vectors, ml_vector, sparse_rows
 from merloom.plans.corpus import (
     FILE,
+    PROTEIN,
     SAMPLE,
     distinct_reads,
     file_labels,
     genome_segments,
-    protein_kmers,
+    peptide_segments,
     sample_index,
     sample_segments,
 )
@@ -39,7 +42,6 @@ from merloom.sources.outputs import empty_table, report, save_table
 from merloom.sources.tables import read_table
 
 _TEST_EVERY = 5
-_PEPTIDE_BUCKETS = 2**16
 _TOPIC_LABEL_KMERS = 10
 
 
@@ -59,12 +61,17 @@ def taxon_classifier(
         file_labels(spark, data_dir, "taxon_id"),
         F.col("taxon_id"),
     )
-    classifier = LogisticRegression(family="multinomial", regParam=0.5, maxIter=20)
-    predicted = _classify(examples, classifier, output_dir, retrain)
+    if retrain and _training_rows(examples).isEmpty():
+        predicted = examples.withColumn("predicted", F.lit(None).cast("string"))
+    else:
+        classifier = LogisticRegression(family="multinomial", regParam=0.5, maxIter=20)
+        predicted = _model(examples, classifier, output_dir, retrain).transform(examples)
+    predicted = scratch.stage(predicted.select(*FILE, "data_split", "label", "predicted"))
+    _report_accuracy(predicted, output_dir)
     return predicted.select(
-        "file_id",
+        *FILE,
         "data_split",
-        F.col("taxon_id").alias("label_taxon"),
+        F.col("label").cast("bigint").alias("label_taxon"),
         F.col("predicted").cast("bigint").alias("predicted_taxon"),
     )
 
@@ -77,23 +84,24 @@ def protein_family_classifier(
     output_dir: str | None = None,
     retrain: bool = True,
 ) -> DataFrame:
-    """Predict each protein's family from the TF-IDF of its hashed peptides.
-
-    Complement naive Bayes trains in one pass and copes with families of very uneven size.
-    """
+    """Give each protein the family whose mean peptide TF-IDF vector is nearest to its own."""
     output_dir = scratch.output_folder(spark, output_dir, "protein_family_classifier")
     proteins = read_table(spark, data_dir, "protein_records")
-    bucket = F.pmod(F.xxhash64("kmers"), F.lit(_PEPTIDE_BUCKETS))
-    hashed = protein_kmers(proteins, k).withColumn("kmers", bucket)
-    examples = _examples(
-        _sparse_counts(count_kmers(hashed, ["protein_id"]), "protein_id", _PEPTIDE_BUCKETS),
-        proteins.select("protein_id", "family_name"),
-        F.col("family_name"),
-    )
-    predicted = _classify(examples, NaiveBayes(modelType="complement"), output_dir, retrain)
-    return predicted.select(
-        "protein_id", "data_split", "family_name", F.col("predicted").alias("predicted_family")
-    )
+    family = F.col("family_name")
+    split = _split("protein_id", family).alias("data_split")
+    labels = proteins.select(*PROTEIN, split, family.alias("label"))
+    # Only training proteins have a member, so members give the document frequency among them.
+    index = KmerIndex(peptide_segments(proteins, k), PROTEIN, k, member=F.when(split == "train", 0))
+    if retrain:
+        idf = weights.idf(F.lit(index.n_members), F.col("total_members"), smooth=True)
+        entries = index.entries("kmer_count", "total_members").withColumn("idf", idf)
+        training = Lookup(_training_rows(labels), PROTEIN).attach(entries)
+        save_table(fit_centroids(training, "protein_id"), f"{output_dir}/model")
+    model = spark.read.parquet(f"{output_dir}/model")
+    nearest = nearest_centroid(index.counts(), "protein_id", model)
+    predicted = scratch.stage(labels.join(shuffled(nearest), "protein_id"))
+    _report_accuracy(predicted, output_dir)
+    return predicted.withColumnsRenamed({"label": "family_name", "predicted": "predicted_family"})
 
 
 def sample_cohort_classifier(
@@ -204,7 +212,7 @@ def _training_rows(examples: DataFrame) -> DataFrame:
 
 
 def _model(
-    examples: DataFrame, classifier: ProbabilisticClassifier, output_dir: str, retrain: bool
+    examples: DataFrame, classifier: LogisticRegression, output_dir: str, retrain: bool
 ) -> PipelineModel:
     """Fit and save, or load, the pipeline from the vector ``counts`` to the label ``predicted``."""
     path = f"{output_dir}/model"
@@ -224,21 +232,12 @@ def _model(
     return model
 
 
-def _classify(
-    examples: DataFrame, classifier: ProbabilisticClassifier, output_dir: str, retrain: bool
-) -> DataFrame:
-    """Add ``predicted``, which is null if nothing can be learnt, and report the test accuracy."""
-    if retrain and _training_rows(examples).isEmpty():
-        predicted = examples.withColumn("predicted", F.lit(None).cast("string"))
-    else:
-        predicted = _model(examples, classifier, output_dir, retrain).transform(examples)
-    predicted = scratch.stage(predicted.select(*examples.drop("counts").columns, "predicted"))
+def _report_accuracy(predicted: DataFrame, output_dir: str) -> None:
     is_right = F.col("predicted") == F.col("label")
     accuracy = predicted.where(F.col("data_split") == "test").agg(
         F.count("*").alias("test_rows"), F.avg(is_right.cast("double")).alias("accuracy")
     )
     report(accuracy, output_dir, "evaluation", logging.INFO)
-    return predicted
 
 
 def _report_area_under_roc(scored: DataFrame, output_dir: str) -> None:

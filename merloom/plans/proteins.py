@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from merloom.functions.weights import ranking_score
 from merloom.operators.index import KmerIndex
 from merloom.operators.joins import Lookup, group_lookup
-from merloom.operators.kmers import count_kmers
+from merloom.operators.kmers import count_kmers, text_kmers, without_separator
 from merloom.operators.ordered import top_per_group
 from merloom.operators.segments import sequence_segments
 from merloom.operators.tfidf import tf_idf, with_tf, with_tf_idf
-from merloom.plans.corpus import protein_kmers
+from merloom.plans.corpus import PROTEIN, STOP, peptide_segments
 from merloom.scratch import stage
 from merloom.session import task_count
 from merloom.sources.tables import read_table
 
-_PROTEIN = ("protein_id",)
 _FAMILY = ("family_name",)
-_STOP = "*"
 
 # Peptides longer than their SHA-256 digest are shuffled as that digest.
 _DIGEST_LENGTH = 64
@@ -27,17 +25,15 @@ _DIGEST_LENGTH = 64
 
 def protein_kmer_positions(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """List every k-mer occurrence with its position from 1, as the seeds for peptide lookups."""
-    occurrences = protein_kmers(read_table(spark, data_dir, "protein_records"), k)
-    return occurrences.select(*_PROTEIN, "start_pos", "kmers")
+    occurrences = _occurrences(read_table(spark, data_dir, "protein_records"), k)
+    return occurrences.select(*PROTEIN, "start_pos", "kmers")
 
 
 def protein_family_top_kmers(
     spark: SparkSession, data_dir: str, *, k: int = 4, limit: int = 50
 ) -> DataFrame:
     """List the peptides that best mark each family, taking a family's proteins as one document."""
-    between_stops = F.explode(F.split(F.lower("residues"), f"[{_STOP}]"))
-    stretches = _family_members(spark, data_dir).withColumn("stretch", between_stops)
-    segments = sequence_segments(stretches, [*_FAMILY, *_PROTEIN], F.col("stretch"), k)
+    segments = peptide_segments(_family_members(spark, data_dir), k)
     scores = tf_idf(KmerIndex(segments, _FAMILY, k, member=F.col("protein_id")), "n_members")
     best = top_per_group(scores, _FAMILY, [ranking_score().desc(), "kmers"], limit)
     n_proteins = F.col("n_members").alias("n_proteins")
@@ -49,10 +45,10 @@ def hashed_protein_tfidf(
 ) -> DataFrame:
     """TF-IDF features of fixed width: k-mers are hashed to buckets, so no vocabulary is needed."""
     bucket = F.pmod(F.xxhash64("kmers"), F.lit(n_buckets)).cast("int")
-    occurrences = protein_kmers(read_table(spark, data_dir, "protein_records"), k)
-    counts = stage(count_kmers(occurrences.withColumn("kmers", bucket), _PROTEIN))
-    return with_tf_idf(with_tf(counts, _PROTEIN), _PROTEIN).select(
-        *_PROTEIN,
+    occurrences = _occurrences(read_table(spark, data_dir, "protein_records"), k)
+    counts = stage(count_kmers(occurrences.withColumn("kmers", bucket), PROTEIN))
+    return with_tf_idf(with_tf(counts, PROTEIN), PROTEIN).select(
+        *PROTEIN,
         F.col("kmers").alias("bucket_no"),
         F.col("kmer_count").alias("bucket_count"),
         "kmers_doc",
@@ -78,7 +74,7 @@ def conserved_peptides(
     members = _family_members(spark, data_dir)
     needed = F.greatest(F.lit(min_proteins), F.ceil(F.count("*") * min_percent / 100))
     families = group_lookup(members, _FAMILY, family_size=F.count("*"), needed=needed)
-    kmers = protein_kmers(members, min_length)
+    kmers = _occurrences(members, min_length)
     n_proteins = F.count_distinct("protein_id").alias("n_proteins")
     support = kmers.groupBy(*_FAMILY, "kmers").agg(n_proteins)
     seeds = Lookup(families.attach(support).where(_is_conserved("n_proteins")), [*_FAMILY, "kmers"])
@@ -101,6 +97,12 @@ def conserved_peptides(
     return maximal.select(*_FAMILY, "peptide", "n_proteins", "family_size").distinct()
 
 
+def _occurrences(proteins: DataFrame, k: int) -> DataFrame:
+    """Each occurrence of ``k`` residues without a stop, with its position in the whole protein."""
+    segments = sequence_segments(proteins, [*PROTEIN, *_FAMILY], F.lower("residues"), k)
+    return without_separator(text_kmers(segments, k))
+
+
 def _family_members(spark: SparkSession, data_dir: str) -> DataFrame:
     proteins = read_table(spark, data_dir, "protein_records")
     return proteins.where(F.col("family_name").isNotNull() & (F.col("residues") != ""))
@@ -112,19 +114,19 @@ def _is_conserved(n_proteins: str) -> Column:
 
 def _stretches(proteins: DataFrame, starts: DataFrame, length: int) -> DataFrame:
     """At each ``start_pos``, the residue ``before`` it and up to ``length`` more, up to a stop."""
-    wanted = starts.groupBy(*_PROTEIN).agg(F.collect_list("start_pos").alias("starts"))
-    padded = F.concat(F.lit(_STOP), F.lower("residues")).alias("padded")
+    wanted = starts.groupBy(*PROTEIN).agg(F.collect_list("start_pos").alias("starts"))
+    padded = F.concat(F.lit(STOP), F.lower("residues")).alias("padded")
     return (
         proteins.join(wanted.hint("merge"), "protein_id")
-        .select(*_FAMILY, *_PROTEIN, padded, "starts")
+        .select(*_FAMILY, *PROTEIN, padded, "starts")
         .withColumn("start_pos", F.explode("starts"))
         .withColumn("cut", F.substring("padded", F.col("start_pos").cast("int"), F.lit(length + 1)))
         .select(
             *_FAMILY,
-            *_PROTEIN,
+            *PROTEIN,
             "start_pos",
             F.substring("cut", 1, 1).alias("before"),
-            F.substring_index(F.substring("cut", 2, length), _STOP, 1).alias("stretch"),
+            F.substring_index(F.substring("cut", 2, length), STOP, 1).alias("stretch"),
         )
     )
 
@@ -134,7 +136,7 @@ def _peptides(stretches: DataFrame, shortest: int) -> DataFrame:
     length, peptide = F.col("length"), F.col("peptide")
     key = F.when(length <= _DIGEST_LENGTH, peptide).otherwise(F.sha2(peptide, 256))
     return (
-        stretches.repartition(task_count(stretches.sparkSession), *_PROTEIN, "start_pos")
+        stretches.repartition(task_count(stretches.sparkSession), *PROTEIN, "start_pos")
         .withColumn("length", F.explode(F.sequence(F.lit(shortest), F.lit(2 * shortest - 1))))
         .where(length <= F.length("stretch"))
         .withColumn("peptide", F.left("stretch", length))
@@ -155,8 +157,8 @@ def _support_in_context(peptides: DataFrame) -> DataFrame:
     )
     keys, side, places = [*_FAMILY, "length", "key"], F.col("side"), F.col("places")
     return (
-        peptides.select(*keys, *_PROTEIN, F.explode(contexts).alias("side", "residue"))
-        .where(~F.col("residue").isin("", _STOP))
+        peptides.select(*keys, *PROTEIN, F.explode(contexts).alias("side", "residue"))
+        .where(~F.col("residue").isin("", STOP))
         .groupBy(*keys, "side", "residue")
         .agg(F.count_distinct("protein_id").alias("proteins"), F.count("*").alias("places"))
         .groupBy(*keys)
