@@ -30,7 +30,9 @@ def record_name(header: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """The array of the lines of ``text``, which may end in CRLF, LF or CR."""
-    return F.split(text, "\r\n|\n|\r")
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    return F.split(text, "\n")
 
 
 def file_lines(content: Column) -> Column:

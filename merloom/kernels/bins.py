@@ -82,33 +82,35 @@ class Entries:
             }
         )
 
-    def to_table(self, names: Sequence[str], *, text: bool) -> pa.Table:
-        """One row per k-mer and document, with the named columns of ``KmerIndex.entries``."""
+    def to_table(self, names: Sequence[str], *, text: bool, once_per_kmer: bool) -> pa.Table:
+        """The named columns of ``KmerIndex.entries``, for every holder of a k-mer or the first."""
         matrix, n_words = _tally(self.matrix), _n_words(self.k, self.is_packed)
         if len(matrix) > n_words + 2:
             *keys, member, count = matrix
             is_member = member != _NO_MEMBER
             matrix = _add_runs(np.stack([*keys, count, is_member, is_member * count]), len(keys))
-        words, values = matrix[:n_words], matrix[n_words:]
+        words, (doc, count, *of_members) = matrix[:n_words], matrix[n_words:]
         firsts, sizes = _runs(words)
+        rows = firsts if once_per_kmer else slice(None)
 
-        def across_holders(operation: np.ufunc, operands: np.ndarray) -> np.ndarray:
-            return np.repeat(operation.reduceat(operands, firsts), sizes)
+        def across_holders(operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+            reduced = operation.reduceat(values, firsts)
+            return reduced if once_per_kmer else np.repeat(reduced, sizes)
 
         columns = {
-            "k": lambda: np.full(matrix.shape[1], self.k, np.int32),
-            "kmers": lambda: self._spell(words) if text else words[0],
-            "doc": lambda: values[0],
-            "kmer_count": lambda: values[1],
-            "n_members": lambda: values[2],
-            "member_count": lambda: values[3],
-            "count_shared": lambda: np.repeat(sizes, sizes),
-            "total_count": lambda: across_holders(np.add, values[1]),
-            "total_members": lambda: across_holders(np.add, values[2]),
-            "first_doc": lambda: across_holders(np.minimum, values[0]),
-            "last_doc": lambda: across_holders(np.maximum, values[0]),
-            "fingerprint_a": lambda: across_holders(np.bitwise_xor, _digest(values[[0, 1]])),
-            "fingerprint_b": lambda: across_holders(np.bitwise_xor, _digest(values[[1, 0]])),
+            "k": lambda: np.full_like(doc[rows], self.k, np.int32),
+            "kmers": lambda: self._spell(words[:, rows]) if text else words[0, rows],
+            "doc": lambda: doc[rows],
+            "kmer_count": lambda: count[rows],
+            "n_members": lambda: of_members[0][rows],
+            "member_count": lambda: of_members[1][rows],
+            "count_shared": lambda: across_holders(np.add, np.ones_like(doc)),
+            "total_count": lambda: across_holders(np.add, count),
+            "total_members": lambda: across_holders(np.add, of_members[0]),
+            "first_doc": lambda: across_holders(np.minimum, doc),
+            "last_doc": lambda: across_holders(np.maximum, doc),
+            "fingerprint_a": lambda: across_holders(np.bitwise_xor, _digest([doc, count])),
+            "fingerprint_b": lambda: across_holders(np.bitwise_xor, _digest([count, doc])),
         }
         return pa.table({name: columns[name]() for name in names})
 
@@ -159,9 +161,9 @@ def _sort_order(keys: np.ndarray) -> np.ndarray:
     return order
 
 
-def _digest(keys: np.ndarray) -> np.ndarray:
+def _digest(keys: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each entry."""
-    state = np.ones(keys.shape[1], np.uint64)
+    state = np.ones(len(keys[0]), np.uint64)
     for key in keys:
         state += key.view(np.uint64)
         for mixer in _MIXERS:

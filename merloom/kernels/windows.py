@@ -18,12 +18,10 @@ _DIGITS = np.array([BASES.find(chr(point)) for point in range(128)], np.int8)
 _FOUR_BASES = np.array(["".join(bases) for bases in product(BASES, repeat=4)], "S4")
 
 
-def chunks(
-    batches: Iterable[pa.RecordBatch], size: int, least: int = 0
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches of segments into chunks of about ``size`` k-mers, counting ``least`` per row."""
+def chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches of segments into chunks of about ``size`` k-mers at most."""
     for batch in batches:
-        ends = np.cumsum(batch["starts"].to_numpy().clip(least))
+        ends = np.cumsum(batch["starts"].to_numpy())
         cuts = np.flatnonzero(np.diff(ends // size)) + 1
         for start, stop in pairwise([0, *cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)

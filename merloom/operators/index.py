@@ -87,7 +87,7 @@ class KmerIndex:
     ):
         self.keys = list(keys)
         self._lengths = check_lengths(k)
-        self._kmer = ["k", "kmers"] if isinstance(k, Sequence) else ["kmers"]
+        self._length_column = ["k"] if isinstance(k, Sequence) else []
         self._ids = ["doc"] if member is None else ["doc", "member"]
         self._kind = kind
         shortest, longest = self._lengths[0], self._lengths[-1]
@@ -116,16 +116,18 @@ class KmerIndex:
         self._n_bins = self._fan_out * math.ceil(n_bins / self._fan_out)
 
     def entries(self, *columns: str) -> DataFrame:
-        """One row per document and k-mer it holds: the keys, ``kmers`` and the named ``columns``.
+        """One row per document and k-mer it holds: the keys and the named ``columns``.
 
         With several lengths there is a column ``k`` too, and totals are those of the shortest.
 
+        ``kmers``
+            the k-mer;
         ``kmer_count``, ``member_count``, ``total_count``
-            the occurrences in the document, in its members only, and in all documents;
+            its occurrences in the document, in its members only, and in all documents;
         ``n_members``, ``total_members``
-            the members that hold the k-mer, in this document and over all documents;
+            the members that hold it, in this document and over all documents;
         ``count_shared``
-            the documents that hold the k-mer;
+            the documents that hold it;
         ``doc``, ``first_doc``, ``last_doc``
             the number of the document, and the least and the greatest among the k-mer's holders;
         ``FINGERPRINT``
@@ -133,32 +135,34 @@ class KmerIndex:
         ``kmers_doc``, ``doc_members``
             all occurrences in the document, and all its members that have any.
         """
-        facts = [name for name in columns if name in _OF_KMER]
-        names = ["doc", *self._kmer, *(name for name in columns if name in _OF_ENTRY), *facts]
-        if not facts and "member" not in self._ids:
-            rows = self._gather(Route(self._n_bins, with_ids=True), names)
-        elif len(self._crowded) == 0:
-            rows = self._gather(Route(self._n_bins, with_ids=False), names)
-        elif len(self._crowded) > _MAX_CROWDED_BINS:
-            rows = self._gather_crowded(None, facts).select(*names)
-        else:
-            rows = self._gather(Route(self._n_bins, with_ids=False, crowded=self._crowded), names)
-            rows = rows.union(self._gather_crowded(self._crowded, facts).select(*names))
-
+        rows = self._rows(columns, once_per_kmer=False)
         if self._is_numbered and not set(columns) & set(_OF_DOCUMENT):
             rows = rows.withColumn(self.keys[0], F.col("doc"))
         else:
             rows = self._documents.attach(rows)
-        return rows.select(*self.keys, *self._kmer, *columns)
+        return rows.select(*self.keys, *self._length_column, *columns)
 
     def counts(self) -> DataFrame:
         """The keys, ``kmers`` and ``kmer_count``."""
-        return self.entries("kmer_count")
+        return self.entries("kmers", "kmer_count")
 
-    def vocabulary(self, *facts: str) -> DataFrame:
+    def vocabulary(self, *columns: str) -> DataFrame:
         """One row per k-mer, with the named columns of ``entries`` that its holders all share."""
-        entries = self.entries(*dict.fromkeys(["doc", "first_doc", *facts]))
-        return entries.where(F.col("doc") == F.col("first_doc")).select(*self._kmer, *facts)
+        return self._rows(columns, once_per_kmer=True).select(*self._length_column, *columns)
+
+    def _rows(self, columns: Sequence[str], once_per_kmer: bool) -> DataFrame:
+        """``doc`` and those of the ``columns`` that come from the bins."""
+        wanted = (name for name in columns if name not in ("doc", *_OF_DOCUMENT))
+        names = ["doc", *self._length_column, *wanted]
+        if "member" not in self._ids and not _OF_KMER.keys() & names and not once_per_kmer:
+            return self._gather(Route(self._n_bins, with_ids=True), names)
+        if len(self._crowded) > _MAX_CROWDED_BINS:
+            return self._gather_crowded(None, names, once_per_kmer)
+        if len(self._crowded) == 0:
+            return self._gather(Route(self._n_bins, with_ids=False), names, once_per_kmer)
+        route = Route(self._n_bins, with_ids=False, crowded=self._crowded)
+        rest = self._gather(route, names, once_per_kmer)
+        return rest.union(self._gather_crowded(self._crowded, names, once_per_kmer))
 
     def _number_documents(self) -> Lookup:
         n_members = F.count_distinct("member") if "member" in self._ids else F.count("member")
@@ -205,7 +209,7 @@ class KmerIndex:
             segments = self._documents.attach(segments, on=self.keys)
         return segments.select(*ids, "text", "starts").mapInArrow(scatter, PARCEL_SCHEMA)
 
-    def _gather(self, route: Route, names: Sequence[str]) -> DataFrame:
+    def _gather(self, route: Route, names: Sequence[str], once_per_kmer: bool = False) -> DataFrame:
         """The named columns, worked out bin by bin."""
         ids, text = self._ids, self._kind is KmerKind.TEXT
 
@@ -213,7 +217,8 @@ class KmerIndex:
             return pa.table(Entries.from_parcels(parcels, ids).to_parcels(route, route.n_bins))
 
         def finish(parcels: pa.Table) -> pa.Table:
-            return Entries.from_parcels(parcels, ids).to_table(names, text=text)
+            entries = Entries.from_parcels(parcels, ids)
+            return entries.to_table(names, text=text, once_per_kmer=once_per_kmer)
 
         parcels = self._scatter(self._segments, route, self._fan_out)
         if self._fan_out < route.n_bins:
@@ -223,18 +228,20 @@ class KmerIndex:
         schema = ", ".join(f"{name} {types.get(name, 'bigint')}" for name in names)
         return self._by_bin(parcels).applyInArrow(finish, schema)
 
-    def _gather_crowded(self, crowded: np.ndarray | None, facts: Sequence[str]) -> DataFrame:
+    def _gather_crowded(
+        self, crowded: np.ndarray | None, names: Sequence[str], once_per_kmer: bool
+    ) -> DataFrame:
         """The k-mers of crowded bins, spread by their holders and then aggregated by Spark."""
-        keys, route = ["doc", *self._kmer], Route(self._n_bins, with_ids=True, crowded=crowded)
+        kmer, route = [*self._length_column, "kmers"], Route(self._n_bins, True, crowded)
         if "member" in self._ids:
             sums = (F.sum(name).alias(name) for name in _OF_ENTRY)
-            rows = self._gather(route, [*keys, *_OF_ENTRY]).groupBy(*keys).agg(*sums)
+            rows = self._gather(route, ["doc", *kmer, *_OF_ENTRY]).groupBy("doc", *kmer).agg(*sums)
         else:
-            rows = self._gather(route, [*keys, "kmer_count"])
-        if not facts:
-            return rows
-        aggregates = {name: F.expr(_OF_KMER[name]) for name in facts}
-        return with_group_values(stage(rows), self._kmer, **aggregates)
+            rows = self._gather(route, ["doc", *kmer, "kmer_count"])
+        needed = [*names, "first_doc"] if once_per_kmer else names
+        if facts := {name: F.expr(_OF_KMER[name]) for name in needed if name in _OF_KMER}:
+            rows = with_group_values(stage(rows), kmer, **facts)
+        return (rows.where("doc = first_doc") if once_per_kmer else rows).select(*names)
 
     def _by_bin(self, parcels: DataFrame) -> GroupedData:
         return parcels.repartitionById(self._n_tasks, "bin").groupBy("bin", "k", "is_packed")

@@ -110,14 +110,14 @@ def _with_next(
     rows: DataFrame, keys: list[str], position: str, names: list[str], levels: int
 ) -> DataFrame:
     """Replace the named columns by their values in the next row."""
-    blocked, block_keys = _into_blocks(rows, keys, position, levels)
+    blocked, block_keys = _with_block(rows, keys, position, levels)
     window = Window.partitionBy(*block_keys).orderBy(position)
     shifted = {name: F.lead(name).over(window) for name in names}
     if not levels:
-        return blocked.withColumns(shifted)
+        return rows.withColumns(shifted)
     # The last row of a block moves up a level, where it stands for the first row of its block.
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    local = blocked.withColumns({**shifted, "_first": F.first(F.struct(*names)).over(so_far)})
+    first = F.first(F.struct(*names)).over(window.rowsBetween(Window.unboundedPreceding, 0))
+    local = blocked.repartition(*block_keys).withColumns({**shifted, "_first": first})
     is_last = F.col(names[0]).isNull()
     lasts = local.where(is_last).withColumns({name: F.col("_first")[name] for name in names})
     across = _with_next(lasts.drop("_first"), keys, block_keys[-1], names, levels - 1)
@@ -127,40 +127,38 @@ def _with_next(
 def _with_running_totals(
     rows: DataFrame, keys: list[str], position: str, amounts: dict[str, Column], levels: int
 ) -> DataFrame:
-    blocked, block_keys = _into_blocks(rows, keys, position, levels)
-    window = (
-        Window.partitionBy(*block_keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    local = blocked.withColumns({name: F.sum(each).over(window) for name, each in amounts.items()})
+    blocked, block_keys = _with_block(rows, keys, position, levels)
+    window = Window.partitionBy(*block_keys).orderBy(position)
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     if not levels:
-        return local
+        return rows.withColumns(totals)
     sums = blocked.groupBy(*block_keys).agg(
-        F.struct(*(F.sum(value).alias(name) for name, value in amounts.items())).alias("_sum")
+        F.struct(*(F.sum(amount).alias(name) for name, amount in amounts.items())).alias("_sum")
     )
     own = {name: F.col("_sum")[name] for name in amounts}
     before = F.struct(*((F.col(name) - own[name]).alias(name) for name in amounts))
-    carry = _with_running_totals(sums, keys, block_keys[-1], own, levels - 1).select(
-        *block_keys, before.alias("_carry")
-    )
+    carry = _with_running_totals(sums, keys, block_keys[-1], own, levels - 1)
     return (
-        local.join(carry, block_keys, "left")
+        blocked.repartition(*block_keys)
+        .withColumns(totals)
+        .join(carry.select(*block_keys, before.alias("_carry")), block_keys, "left")
         .withColumns({name: F.col(name) + F.col("_carry")[name] for name in amounts})
         .drop("_carry", block_keys[-1])
     )
 
 
-def _into_blocks(
+def _with_block(
     rows: DataFrame, keys: list[str], position: str, levels: int
 ) -> tuple[DataFrame, list[str]]:
-    """Partition ``rows`` by block, even if they already lie partitioned by their group."""
+    """Add each row's block, and name the columns that identify it. The top level has one block."""
     if not levels:
         return rows, keys
-    # With nulls ruled out here, the optimiser adds no filter to just one of the two readers of this
+    # With nulls ruled out here, the optimiser adds no filter to just one of the readers of a
     # shuffle, which would make it run twice.
     complete = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*keys, position]))
-    block_keys = [*keys, f"_block{levels}"]
     block = F.coalesce(F.shiftright(position, BLOCK_BITS), F.lit(0))
-    return complete.withColumn(block_keys[-1], block).repartition(*block_keys), block_keys
+    return complete.withColumn(f"_block{levels}", block), [*keys, f"_block{levels}"]
 
 
 def _levels(rows: DataFrame) -> int:

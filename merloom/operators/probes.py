@@ -31,10 +31,11 @@ class ProbePanel:
     def hits(self, segments: DataFrame) -> DataFrame:
         """One row per occurrence: the segments' keys, ``probe_id`` and ``is_reverse``."""
         keys = segments.drop(*SEGMENT_COLUMNS).columns
-        in_context = segments.withColumns({"context": F.col("text"), "before": F.col("offset")})
-        index = (F.col("start_pos") - F.col("before")).cast("int")
-        seeds = text_kmers(in_context, self._seed).select(
-            *keys, "kmers", F.substring("context", index, F.lit(self.longest)).alias("ahead")
+        # Plain ASCII is quick to slice, and the padding gives the last positions a full window.
+        plain = F.regexp_replace("text", dna.NOT_A_BASE, "n")
+        padded = segments.withColumn("text", F.concat(plain, F.lit("n" * self.longest)))
+        seeds = text_kmers(padded, self.longest).withColumns(
+            {"ahead": F.col("kmers"), "kmers": text.head(F.col("kmers"), self._seed)}
         )
         return (
             self._patterns.attach(seeds)

@@ -139,9 +139,9 @@ def _cut(lines: DataFrame, k: int) -> DataFrame:
     check_k(k)
     piece_no, last_no = F.col("piece_no"), F.col("last_no")
     pieces = text.pieces(F.col("line_text"), SEGMENT_STEP, k - 1)
-    last_start = F.greatest(F.length("line_text") - k, F.lit(0))
+    last_start = F.length("line_text") - k
     return (
-        lines.withColumn("last_no", F.floor(last_start / SEGMENT_STEP))
+        lines.withColumn("last_no", F.greatest(F.floor(last_start / SEGMENT_STEP), F.lit(0)))
         .select("*", F.posexplode(pieces).alias("piece_no", "text"))
         .where(piece_no <= last_no)
         .withColumns(

@@ -18,17 +18,17 @@ IDF_COLUMNS = ("count_shared", "n_docs", "idf")
 
 def term_frequencies(index: KmerIndex) -> DataFrame:
     """The keys and ``TF_COLUMNS``: each k-mer's share of its document's occurrences."""
-    return _with_share(index.entries("kmer_count", "kmers_doc"))
+    return _with_share(index.entries("kmers", "kmer_count", "kmers_doc"))
 
 
 def idf_table(index: KmerIndex, *, smooth: bool = False) -> DataFrame:
     """``kmers`` and ``IDF_COLUMNS``, once for each k-mer of the corpus."""
-    return with_idf(index.vocabulary("count_shared"), index.n_docs, smooth=smooth)
+    return with_idf(index.vocabulary("kmers", "count_shared"), index.n_docs, smooth=smooth)
 
 
 def tf_idf(index: KmerIndex, *columns: str, smooth: bool = False) -> DataFrame:
     """The keys, ``TF_COLUMNS``, ``IDF_COLUMNS``, ``tf_idf`` and other ``columns`` of the index."""
-    entries = index.entries("kmer_count", "kmers_doc", "count_shared", *columns)
+    entries = index.entries("kmers", "kmer_count", "kmers_doc", "count_shared", *columns)
     scores = _weigh(_with_share(entries), index.n_docs, smooth)
     return scores.select(*index.keys, *TF_COLUMNS, *IDF_COLUMNS, "tf_idf", *columns)
 

@@ -30,7 +30,7 @@ def kmer_counts_by_origin(spark: SparkSession, data_dir: str, *, k: int = 5) ->
     nearby = texts.withColumn("region", neighbourhood("line_no"))
     segments = sequence_segments(nearby, [*FILE, "region", "is_bridge"], F.col("line_text"), k)
     index = KmerIndex(segments, FILE, k, member=F.col("is_bridge"))
-    return index.entries("kmer_count", "member_count").select(
+    return index.entries("kmers", "kmer_count", "member_count").select(
         *FILE,
         "kmers",
         (F.col("kmer_count") - F.col("member_count")).alias("simple_count"),
@@ -56,7 +56,7 @@ def line_wrap_differences(spark: SparkSession, data_dir: str, *, k: int = 21) ->
     both = genome_segments(spark, data_dir, k).unionByName(by_record, allowMissingColumns=True)
     return (
         KmerIndex(both, FILE, k, member=F.col("whole"))
-        .entries("kmer_count", "member_count")
+        .entries("kmers", "kmer_count", "member_count")
         .select(
             *FILE,
             "kmers",

@@ -125,14 +125,15 @@ class TfidfEditions(KmerStore):
         old_tf, old_idf = self.rows("tf"), self.rows("idf")
         with self.change(replace=True) as write:
             wanted = Lookup(write("files", files), FILE)
-            new_files = wanted.table.join(self.rows("files"), "file_id", "left_anti")
-            added = scratch.stage(_genome_tf(lines.join(new_files, "file_id", "left_semi"), self.k))
-            tf = write("tf", wanted.attach(old_tf, "left_semi").unionByName(added))
+            new = Lookup(wanted.table.join(self.rows("files"), "file_id", "left_anti"), FILE)
+            counted = _genome_tf(new.attach(lines, "left_semi"), self.k)
+            tf = write("tf", wanted.attach(old_tf, "left_semi").unionByName(counted))
 
+            added = document_frequencies(new.attach(tf, "left_semi"))
             dropped = document_frequencies(wanted.attach(old_tf, "left_anti"))
             changes = (
                 old_idf.select("kmers", "count_shared")
-                .union(document_frequencies(added))
+                .union(added)
                 .union(dropped.select("kmers", -F.col("count_shared")))
             )
             idf = write("idf", with_idf(net(changes, "count_shared"), corpus_size(tf, FILE)))

@@ -1,6 +1,6 @@
-"""Jobs that learn from k-mer features.
+"""Jobs that train, test and apply classifiers on k-mer features.
 
-The classifiers hold out the labelled rows whose id is divisible by 5 as ``test``, and fit feature
+They hold out the labelled rows whose id is divisible by 5 as ``test``, and fit feature
 selection, IDF and model on the rest. They save what was fitted as ``model`` and their test
 result as the report ``evaluation``. With ``retrain=False`` they apply the model that an earlier
 run saved in ``output_dir``.
@@ -10,21 +10,19 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, IndexToString, Normalizer, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import IDF, CountVectorizerModel, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom import scratch
-from merloom.functions import dna, text, weights
+from merloom.functions import dna, weights
 from merloom.operators.centroids import fit_centroids, nearest_centroid
 from merloom.operators.index import KmerIndex
-from merloom.operators.joins import Lookup, group_lookup, shuffled
+from merloom.operators.joins import Lookup, shuffled
 from merloom.operators.kmers import dna_kmers, spell
-from merloom.operators.ordered import number_rows, top_per_group
-from merloom.operators.vectors import count_vectors, ml_vector, sparse_rows
+from merloom.operators.vectors import count_vectors, ml_vector
 from merloom.plans.corpus import (
     FILE,
     PROTEIN,
@@ -33,16 +31,13 @@ from merloom.plans.corpus import (
     file_labels,
     genome_segments,
     peptide_segments,
-    sample_index,
     sample_segments,
 )
 from merloom.plans.reads import COHORTS, contrast_cohorts
-from merloom.session import task_count
-from merloom.sources.outputs import empty_table, report, save_table
+from merloom.sources.outputs import report, save_table
 from merloom.sources.tables import read_table
 
 _TEST_EVERY = 5
-_TOPIC_LABEL_KMERS = 10
 
 
 def taxon_classifier(
@@ -57,7 +52,7 @@ def taxon_classifier(
     output_dir = scratch.output_folder(spark, output_dir, "taxon_classifier")
     vectors = count_vectors(genome_segments(spark, data_dir, k), FILE, k)
     examples = _examples(
-        vectors.select(*FILE, array_to_vector(F.col("vector")).alias("counts")),
+        vectors.select(*FILE, ml_vector().alias("counts")),
         file_labels(spark, data_dir, "taxon_id"),
         F.col("taxon_id"),
     )
@@ -94,7 +89,7 @@ def protein_family_classifier(
     index = KmerIndex(peptide_segments(proteins, k), PROTEIN, k, member=F.when(split == "train", 0))
     if retrain:
         idf = weights.idf(F.lit(index.n_members), F.col("total_members"), smooth=True)
-        entries = index.entries("kmer_count", "total_members").withColumn("idf", idf)
+        entries = index.entries("kmers", "kmer_count", "total_members").withColumn("idf", idf)
         training = Lookup(_training_rows(labels), PROTEIN).attach(entries)
         save_table(fit_centroids(training, "protein_id"), f"{output_dir}/model")
     model = spark.read.parquet(f"{output_dir}/model")
@@ -125,15 +120,10 @@ def sample_cohort_classifier(
         training = cohorts.where(_split("sample_id", label) == "train")
         contrast = contrast_cohorts(distinct_reads(spark, data_dir), training, k)
         best = contrast.orderBy(F.desc_nulls_last("chi_square"), "kmers").limit(n_features)
-        save_table(spell(number_rows(best, ["kmers"], "feature_no"), k), f"{output_dir}/features")
-    features = spark.read.parquet(f"{output_dir}/features").select(
-        dna.pack(F.col("kmers")).alias("kmers"), "feature_no"
-    )
-    occurrences = dna_kmers(sample_segments(spark, data_dir, k), SAMPLE, k)
-    found = Lookup(features, ["kmers"]).attach(occurrences, "left")
-    present = found.select(*SAMPLE, F.col("feature_no").alias("kmers")).distinct()
-    counts = present.withColumn("kmer_count", F.col("kmers").isNotNull().cast("int"))
-    examples = _examples(_sparse_counts(counts, "sample_id", n_features), cohorts, label)
+        save_table(spell(best, k), f"{output_dir}/features")
+    features = spark.read.parquet(f"{output_dir}/features")
+    vectors = _presence_vectors(sample_segments(spark, data_dir, k), features, k)
+    examples = _examples(vectors, cohorts, label)
 
     if retrain and _training_rows(examples).select("label").distinct().count() < len(COHORTS):
         scored = examples.withColumn("case_score", F.lit(0.5))
@@ -147,52 +137,14 @@ def sample_cohort_classifier(
     return scored.select("sample_id", "data_split", "cohort", "case_score")
 
 
-def sample_kmer_topics(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    k: int = 7,
-    n_topics: int = 8,
-    seed: int = 0,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Describe each sample as a mixture of latent sources, by latent Dirichlet allocation.
-
-    One row per sample with k-mers and ``topic_no``: the ``share`` of that source in the sample, and
-    its likeliest k-mers as ``top_kmers``. Saves the ``model`` and, as ``topics``, each source's
-    probability for every k-mer that occurs.
-    """
-    output_dir = scratch.output_folder(spark, output_dir, "sample_kmer_topics")
-    index = sample_index(spark, data_dir, k)
-    samples = scratch.stage(_sparse_counts(index.counts(), "sample_id", 4**k))
-    if samples.isEmpty():
-        return empty_table(spark, "sample_id bigint, topic_no int, share double, top_kmers string")
-    lda = LDA(k=n_topics, seed=seed, maxIter=12, subsamplingRate=1.0, learningOffset=1.0)
-    # The fit draws its random numbers by partition and row, so both are fixed.
-    in_order = samples.repartition(task_count(spark), *SAMPLE).sortWithinPartitions(*SAMPLE)
-    model = lda.setFeaturesCol("counts").fit(in_order)
-    model.write().overwrite().save(f"{output_dir}/model")
-
-    entries = F.inline(F.arrays_zip("termIndices", "termWeights"))
-    terms = model.describeTopics(4**k).select("topic", entries)
-    seen = Lookup(index.vocabulary(), ["kmers"])
-    weighted = spell(seen.attach(terms.toDF("topic_no", "kmers", "weight"), "left_semi"), k)
-    probability = F.col("weight") / F.sum("weight").over(Window.partitionBy("topic_no"))
-    topics = weighted.select("topic_no", "kmers", probability.alias("probability"))
-    topics = save_table(topics, f"{output_dir}/topics")
-    order = [F.desc("probability"), "kmers"]
-    likeliest = top_per_group(topics, ["topic_no"], order, _TOPIC_LABEL_KMERS)
-    top_kmers = text.join_in_order("rank_no", "kmers", " ")
-    labels = group_lookup(likeliest, ["topic_no"], top_kmers=top_kmers)
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
-    mixtures = model.transform(samples).select("sample_id", shares)
-    return labels.attach(mixtures).select(*mixtures.columns, "top_kmers")
-
-
-def _sparse_counts(counts: DataFrame, key: str, size: int) -> DataFrame:
-    """The vector ``counts`` of each ``key``, for k-mers that are numbers below ``size``."""
-    vectors = sparse_rows(counts, [key], "kmers", F.col("kmer_count"))
-    return vectors.select(key, ml_vector(size).alias("counts"))
+def _presence_vectors(segments: DataFrame, features: DataFrame, k: int) -> DataFrame:
+    """For each sample with any k-mer, ``counts`` is 1 for each of the few ``features`` it has."""
+    named = features.select(dna.pack(F.col("kmers")), "kmers").toDF("kmers", "feature")
+    found = Lookup(named, ["kmers"]).attach(dna_kmers(segments, SAMPLE, k), "left")
+    held = found.select(*SAMPLE, "feature").distinct().groupBy(*SAMPLE)
+    vocabulary = sorted(features.select("kmers").toArrow()["kmers"].to_pylist()) or [""]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="held", outputCol="counts")
+    return counter.transform(held.agg(F.collect_list("feature").alias("held"))).drop("held")
 
 
 def _split(key: str, label: Column) -> Column:

@@ -41,7 +41,7 @@ def read_kmer_counts(
     with scratch.scope(spark):
         counts = (
             KmerIndex(pooled, ["pool"], k, KmerKind.CANONICAL, member=F.col("sample_id"))
-            .entries("kmer_count", "n_members")
+            .entries("kmers", "kmer_count", "n_members")
             .where(F.col("kmer_count") >= min_count)
             .select("kmers", "kmer_count", F.col("n_members").alias("n_samples"))
         )
@@ -91,7 +91,7 @@ def contrast_cohorts(reads: DataFrame, samples: DataFrame, k: int) -> DataFrame:
     a = F.col("is_case") * F.col("n_members")
     b, c, d = sizes[1] - a, holders - a, sizes[0] - holders + a
     return (
-        index.entries("n_members", "total_members", "last_doc")
+        index.entries("kmers", "n_members", "total_members", "last_doc")
         .where((F.col("is_case") == F.col("last_doc")) & (holders >= 2))
         .select(
             "kmers",

@@ -35,13 +35,13 @@ def read_taxon_assignment(spark: SparkSession, data_dir: str, *, k: int = 21) ->
     tf = F.col("kmer_count") / F.col("kmers_doc")
     idf = weights.idf(F.lit(index.n_members), F.col("total_members"))
     telling = (
-        index.entries("kmer_count", "kmers_doc", "count_shared", "total_members")
+        index.entries("kmers", "kmer_count", "kmers_doc", "count_shared", "total_members")
         .where(F.col("is_genome") & _is_in_reads() & (F.col("total_members") < index.n_members))
         .select("kmers", "taxon_id", (tf * idf).alias("weight"))
     )
     best = (
         Lookup(telling, ["kmers"])
-        .attach(KmerIndex(segments, _READ, k, KmerKind.CANONICAL).entries())
+        .attach(KmerIndex(segments, _READ, k, KmerKind.CANONICAL).entries("kmers"))
         .groupBy(*_READ, "taxon_id")
         .agg(F.sum("weight").alias("score"))
         .withColumn("top", F.max("score").over(Window.partitionBy(*_READ)))
@@ -60,7 +60,7 @@ def sample_genome_screen(
     index = _index_with_reads(genome_segments(spark, data_dir, k), "file_id", segments, k)
     # The private k-mers that no read holds are only counted, in one row per file.
     private = stage(
-        index.entries("count_shared", "total_members")
+        index.entries("kmers", "count_shared", "total_members")
         .where(F.col("is_genome") & (F.col("total_members") == 1))
         .groupBy(*FILE, F.when(_is_in_reads(), F.col("kmers")).alias("kmers"))
         .count()

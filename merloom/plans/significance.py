@@ -9,7 +9,13 @@ from merloom.functions import dna
 from merloom.operators.joins import shuffled
 from merloom.operators.kmers import spell
 from merloom.operators.ordered import number_rows
-from merloom.operators.vectors import count_non_zeros, count_vectors, idf_vector, sum_counts
+from merloom.operators.vectors import (
+    count_non_zeros,
+    count_vectors,
+    idf_vector,
+    ml_vector,
+    sum_counts,
+)
 from merloom.plans.corpus import FILE, file_labels, genome_segments
 from merloom.scratch import stage
 from merloom.session import OBJECTS_PER_TASK, default_setting, task_count
@@ -44,7 +50,8 @@ def set_tfidf_significance(
     dealt = genomes.repartition(task_count(spark), *FILE).join(deals, "file_id")
     codes = dna.canonical_codes(k)
     with default_setting(spark, OBJECTS_PER_TASK, _SLOTS_PER_TASK // len(codes)):
-        pooled = stage(dealt.groupBy("trial", "set_name").agg(sum_counts().alias("vector")))
+        total = sum_counts(ml_vector()).alias("vector")
+        pooled = stage(dealt.groupBy("trial", "set_name").agg(total))
     corpora = pooled.groupBy("trial").agg(F.count("*"), count_non_zeros()).orderBy("trial")
     idf = [idf_vector(n, np.array(held), smooth=True) for _, n, held in corpora.take(trials + 1)]
 

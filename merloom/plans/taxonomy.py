@@ -65,7 +65,7 @@ def kmer_common_taxon(
         segments = line_segments(lines, [*FILE, "place"], k)
         spans = (
             KmerIndex(segments, ["place"], k, KmerKind.CANONICAL, member=F.col("file_id"))
-            .vocabulary("total_members", "first_doc", "last_doc")
+            .vocabulary("kmers", "total_members", "first_doc", "last_doc")
             .toDF("kmers", "n_files", "first", "last")
         )
         for end in ("first", "last"):

@@ -8,18 +8,10 @@ from pyspark.sql import functions as F
 from merloom.functions import times, weights
 from merloom.operators.index import KmerIndex, KmerKind
 from merloom.operators.joins import shuffled
-from merloom.operators.kmers import text_kmers
+from merloom.operators.kmers import check_lengths, text_kmers
 from merloom.operators.segments import line_segments
 from merloom.operators.sketches import distinct_sketches
-from merloom.plans.corpus import (
-    FILE,
-    file_labels,
-    genome_index,
-    genome_lines,
-    genome_segments,
-    holder_index,
-)
-from merloom.scratch import stage
+from merloom.plans.corpus import FILE, file_labels, genome_lines, genome_segments, holder_index
 from merloom.sources.tables import read_table
 
 
@@ -27,31 +19,30 @@ def k_selection_sweep(
     spark: SparkSession, data_dir: str, *, lengths: Sequence[int] = (4, 8, 12, 16, 20)
 ) -> DataFrame:
     """Compare vocabulary size and sharing at several k, to choose one before a full run."""
-    holders = F.col("count_shared")
-    per_file = (
-        genome_index(spark, data_dir, lengths)
-        .entries("kmer_count", "count_shared", "first_doc")
-        .withColumn("is_first", F.col("file_id") == F.col("first_doc"))
-        .groupBy("k", *FILE, holders)
-        .agg(
-            F.sum("kmer_count").alias("occurrences"),
-            F.count("*").alias("n_rows"),
-            F.count_if("is_first").alias("n_kmers"),
-        )
+    lengths = check_lengths(lengths)
+    segments = genome_segments(spark, data_dir, lengths[-1])
+    corpora = (
+        segments.groupBy(*FILE)
+        .agg(F.max(F.length("text")).alias("longest"))
+        .withColumn("k", F.explode(F.lit(lengths)))
+        .groupBy("k")
+        .agg(F.count_if(F.col("longest") >= F.col("k")).alias("n_docs"))
     )
-    spectrum = stage(per_file)
-    corpora = spectrum.groupBy("k").agg(F.count_distinct("file_id").alias("n_docs"))
-    idf_sum = F.sum(F.col("n_kmers") * weights.idf(F.col("n_docs"), holders))
-    # There is one corpus per length.
+    holders, n_kmers = F.col("count_shared"), F.col("n_kmers")
+    idf_sum = F.sum(n_kmers * weights.idf(F.col("n_docs"), holders))
     return (
-        spectrum.join(F.broadcast(corpora), "k")
+        KmerIndex(segments, FILE, lengths)
+        .vocabulary("count_shared", "total_count")
+        .groupBy("k", holders)
+        .agg(F.count("*").alias("n_kmers"), F.sum("total_count").alias("occurrences"))
+        .join(shuffled(corpora), "k")
         .groupBy("k", "n_docs")
         .agg(
             F.sum("occurrences").alias("total_kmers"),
-            F.sum("n_kmers").alias("vocabulary"),
-            F.sum("n_rows").alias("tf_rows"),
-            F.sum(F.when(holders == 1, F.col("n_kmers")).otherwise(0)).alias("private_kmers"),
-            (idf_sum / F.sum("n_kmers")).alias("mean_idf"),
+            F.sum(n_kmers).alias("vocabulary"),
+            F.sum(n_kmers * holders).alias("tf_rows"),
+            F.sum(F.when(holders == 1, n_kmers).otherwise(0)).alias("private_kmers"),
+            (idf_sum / F.sum(n_kmers)).alias("mean_idf"),
         )
     )
 

@@ -41,14 +41,13 @@ class FastaFolder:
         self._path = path
         self._is_single_file = filesystem.is_file(spark, path)
         self._extensions = [""] if self._is_single_file else extensions
-        listed = self._list()
+        listed = self._list().withColumn("id_file", names.document_id(F.col("file_path")))
         if manifest is None:
             dated, order = self._with_times_of_empty_files(listed), ["modified_at", "file_path"]
         else:
             order = ["modified_at", "upload_id", "file_path"]
             dated = listed.drop("modified_at").join(manifest.select(*order), "file_path", "left")
-        dated = stage(dated.withColumn("id_file", names.document_id(F.col("file_path"))))
-        self.files = mark_current(dated, "id_file", order).select(
+        self.files = mark_current(stage(dated), "id_file", order).select(
             "file_path", "id_file", "size_bytes", "n_same_id", "is_current"
         )
 
@@ -109,16 +108,14 @@ class FastaFolder:
 
     def _with_times_of_empty_files(self, listed: DataFrame) -> DataFrame:
         """Ask the file system for the times a scan misses: an emptied file is a version too."""
-        is_empty = F.col("size_bytes") == 0
+        contested = listed.groupBy("id_file").count().where("count > 1")
+        undated = listed.where("size_bytes = 0").join(contested, "id_file", "left_semi")
         times = [
-            (name, filesystem.modified_millis(self.spark, self._full_path(name)))
-            for (name,) in listed.where(is_empty).select("file_path").toLocalIterator()
+            (name, filesystem.modified_millis(self.spark, f"{self._path}/{name}"))
+            for (name,) in undated.select("file_path").toLocalIterator()
         ]
         if not times:
             return listed
         empty = self.spark.createDataFrame(times, "file_path string, millis bigint")
         modified_at = F.coalesce("modified_at", F.timestamp_millis("millis"))
         return listed.join(empty, "file_path", "left").withColumn("modified_at", modified_at)
-
-    def _full_path(self, name: str) -> str:
-        return self._path if self._is_single_file else f"{self._path}/{name}"

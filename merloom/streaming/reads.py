@@ -37,7 +37,7 @@ class SampleProfileStore(KmerStore, FedStore):
 
 def save_known_kmers(genomes: KmerIndex, known_dir: str) -> None:
     """Save the distinct k-mers of a strand-neutral index, for a ``NovelKmerStore``."""
-    save_table(genomes.vocabulary(), known_dir)
+    save_table(genomes.vocabulary("kmers"), known_dir)
 
 
 class NovelKmerStore(KmerStore, FedStore):

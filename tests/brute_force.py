@@ -1,7 +1,6 @@
 """The k-mer rules in plain Python, as a yardstick for small inputs."""
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import pairwise
@@ -37,10 +36,6 @@ def line_kmers(lines: Iterable[str], k: int) -> list[str]:
     return found
 
 
-def file_kmers(content: str, k: int) -> list[str]:
-    return line_kmers(re.split("\r\n|\n|\r", content.removeprefix("﻿")), k)
-
-
 def genome_files(genome_lines: list[tuple]) -> dict[int, list[str]]:
     files = defaultdict(list)
     for file_id, _, line in sorted(genome_lines):

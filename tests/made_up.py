@@ -175,7 +175,7 @@ def _uploads(random: Random, species: list[str], conserved: str) -> list[tuple]:
     gene = species[0][200:500]
     files = [
         ("a.fa", 5, fasta(gene)),
-        ("b.fasta", 1, "﻿" + fasta(species[1][:200].upper(), "\r\n")),
+        ("b.fasta", 1, "\ufeff" + fasta(species[1][:200].upper(), "\r\n")),
         ("emptied.fa", 1, fasta(species[2][:100])),
         ("0010.fa", 1, fasta(conserved, "\r")),
         ("37e3.fa", 1, species[2][1000:1300]),

@@ -99,7 +99,7 @@ def test_line_numbers_stay_right_when_files_are_read_in_pieces(spark, tmp_path,
     lines = [">first", *lines, "last"]
     files = {
         "lf.fa": "\n".join(lines),
-        "crlf.fa": "﻿" + "\r\n".join(lines) + "\r\n",
+        "crlf.fa": "\ufeff" + "\r\n".join(lines) + "\r\n",
         "cr.fa": "\r".join(lines) + "\r",
         "packed.fa.gz": gzip.compress("\n".join(lines).encode()),
     }
@@ -111,7 +111,7 @@ def test_line_numbers_stay_right_when_files_are_read_in_pieces(spark, tmp_path,
 
 def test_bytes_that_are_not_text_count_as_the_replacement_character(spark, tmp_path):
     counts = folders.count_fasta_kmers(spark, lay_out(tmp_path, {"x.fa": b"A\xffC"}), 2)
-    assert rows(counts) == [("x", "a�", 1), ("x", "�c", 1)]
+    assert rows(counts) == [("x", "a\ufffd", 1), ("x", "\ufffdc", 1)]
 
 
 def test_a_folder_without_sequence_gives_an_empty_table(spark, tmp_path):

@@ -69,7 +69,7 @@ def expected_entries(content: list[tuple], k: int, kind=KmerKind.TEXT) -> list[t
 
 def assert_fingerprints_tell_holders_apart(index: KmerIndex) -> None:
     holders, prints = defaultdict(set), defaultdict(set)
-    for doc, kmer, count, *fingerprint in index.entries("kmer_count", *FINGERPRINT).collect():
+    for doc, kmer, count, *fingerprint in rows(index.entries("kmers", "kmer_count", *FINGERPRINT)):
         holders[kmer].add((doc, count))
         prints[tuple(fingerprint)].add(kmer)
     assert sum(map(len, prints.values())) == len(holders) > len(prints)
@@ -79,7 +79,7 @@ def assert_fingerprints_tell_holders_apart(index: KmerIndex) -> None:
 @pytest.mark.parametrize("kind", KmerKind)
 def test_every_column(spark, kind):
     index = build(spark, texts(60), 7, kind)
-    entries = index.entries(*COLUMNS)
+    entries = index.entries("kmers", *COLUMNS)
     expected = expected_entries(texts(60), 7, kind)
     assert rows(entries if kind is KmerKind.TEXT else spell(entries, 7)) == expected
     assert index.n_docs == len({entry[0] for entry in expected})
@@ -103,8 +103,10 @@ def test_no_bin_outgrows_its_batch_when_a_kmer_is_in_every_row(
         return entries
 
     monkeypatch.setattr(Entries, "from_parcels", classmethod(checked))
-    index = build(spark, texts(600), 7)
-    assert rows(index.entries(*COLUMNS)) == expected_entries(texts(600), 7)
+    index, expected = build(spark, texts(600), 7), expected_entries(texts(600), 7)
+    assert rows(index.entries("kmers", *COLUMNS)) == expected
+    totals = {(kmer, total) for _, kmer, _, _, total, *_ in expected}
+    assert rows(index.vocabulary("kmers", "total_count")) == sorted(totals)
     assert_fingerprints_tell_holders_apart(index)
 
 
@@ -141,13 +143,13 @@ def test_documents_may_have_text_keys(spark, configure, broadcast_bytes):
     table = spark.createDataFrame(content, "name string, version bigint, sequence string")
     keys = ["name", "version"]
     index = KmerIndex(sequence_segments(table, keys, F.col("sequence"), 2), keys, 2)
-    assert rows(index.entries("kmer_count", "kmers_doc")) == [
+    assert rows(index.entries("kmers", "kmer_count", "kmers_doc")) == [
         ("007", 1, "aa", 49, 49),
         ("7", 1, "aa", 1, 2),
         ("7", 1, "ac", 1, 2),
         ("7", 2, "ac", 1, 1),
     ]
-    assert rows(index.vocabulary("count_shared")) == [("aa", 2), ("ac", 2)]
+    assert rows(index.vocabulary("kmers", "count_shared")) == [("aa", 2), ("ac", 2)]
 
 
 @pytest.mark.parametrize("k", [0, -1, 2.5, True, [], [3, 0], 32])

@@ -27,12 +27,12 @@ def as_batch(segments: list[tuple[int, str]]) -> pa.RecordBatch:
 @repeatable
 @given(SEGMENTS, LENGTHS, st.booleans())
 def test_counts_survive_the_round_trip_through_parcels(segments, k, with_ids):
-    found = Counter()
-    for entries in Entries.from_segments(as_batch(segments), ["doc"], k, text=True, canonical=False):
+    found, batch, names = Counter(), as_batch(segments), ["doc", "kmers", "kmer_count"]
+    for entries in Entries.from_segments(batch, ["doc"], k, text=True, canonical=False):
         parcels = pa.table(entries.to_parcels(Route(3, with_ids), 3))
         for row in range(len(parcels)):
             arrived = Entries.from_parcels(parcels.take([row, row]), ["doc"])
-            for entry in arrived.to_table(["doc", "kmers", "kmer_count"], text=True).to_pylist():
+            for entry in arrived.to_table(names, text=True, once_per_kmer=False).to_pylist():
                 assert (entry["doc"], entry["kmers"]) not in found
                 found[entry["doc"], entry["kmers"]] = entry["kmer_count"]
     once = Counter((doc, kmer) for doc, text in segments for kmer in brute_force.windows(text, k))

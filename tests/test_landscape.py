@@ -51,7 +51,9 @@ def test_records_lie_in_the_bin_with_the_nearest_mean(spark, data_dir, tables):
         numbers = accumulate(int(line.startswith(">")) for line in lines)
         for record_no, line in zip(numbers, lines, strict=True):
             sequences[file_id, record_no] += "".join(brute_force.sequence_lines([line]))
-    kmers = {key: brute_force.canonical(brute_force.windows(sequences[key], 4)) for key in sequences}
+    kmers = {
+        key: brute_force.canonical(brute_force.windows(text, 4)) for key, text in sequences.items()
+    }
     counts = {key: Counter(each) for key, each in kmers.items() if len(each) >= 1000}
 
     found = rows(landscape.contig_binning(spark, data_dir, n_bins=3))
@@ -64,16 +66,19 @@ def test_records_lie_in_the_bin_with_the_nearest_mean(spark, data_dir, tables):
 
 
 def test_the_tree_has_one_root_and_joins_relatives_first(spark, data_dir, tables):
-    nodes = {row.node_id: row for row in landscape.genome_similarity_tree(spark, data_dir).collect()}
+    tree = landscape.genome_similarity_tree(spark, data_dir)
+    nodes = {row.node_id: row for row in tree.collect()}
     leaves = {row.file_id: row for row in nodes.values() if row.level == 0}
     genomes = brute_force.genome_counts(tables["genome_lines"], 6, brute_force.canonical)
     assert leaves.keys() == genomes.keys()
     below = Counter()
     for row in nodes.values():
         below[row.parent_id] += row.n_genomes
-    assert below == {None: len(leaves), **{key: row.n_genomes for key, row in nodes.items() if row.level}}
+    assert below.pop(None) == len(leaves)
+    assert below == {key: row.n_genomes for key, row in nodes.items() if row.level > 0}
     assert sum(row.parent_id is None for row in nodes.values()) == 1
-    assert leaves[1].parent_id == leaves[13].parent_id != leaves[2].parent_id == leaves[14].parent_id
+    parent = {file_id: row.parent_id for file_id, row in leaves.items()}
+    assert parent[1] == parent[13] != parent[2] == parent[14]
 
 
 def test_only_a_planted_word_is_significant(spark, tmp_path):
@@ -83,11 +88,9 @@ def test_only_a_planted_word_is_significant(spark, tmp_path):
         number: [made_up.letters(random, 2000) + "naacg" * 25 * (name == "planted")]
         for number, name in sets.items()
     }
-    data_dir = made_up.write(
-        tmp_path,
-        genome_lines=made_up.as_lines(files),
-        genome_files=[(key, "g.fa", name, None, made_up.day(0), None) for key, name in sets.items()],
-    )
+    lines = made_up.as_lines(files)
+    catalogue = [(key, "g.fa", name, None, made_up.day(0), None) for key, name in sets.items()]
+    data_dir = made_up.write(tmp_path, genome_lines=lines, genome_files=catalogue)
     tests = significance.set_tfidf_significance(spark, data_dir, k=4).collect()
     assert [(row.set_name, row.kmers) for row in tests if row.adjusted_p_value <= 0.02] == [
         ("planted", "aacg")
@@ -95,7 +98,7 @@ def test_only_a_planted_word_is_significant(spark, tmp_path):
     assert all(0.01 <= row.p_value <= row.adjusted_p_value <= 1 for row in tests)
 
     pooled = defaultdict(Counter)
-    for key, counts in brute_force.genome_counts(made_up.as_lines(files), 4, brute_force.canonical).items():
+    for key, counts in brute_force.genome_counts(lines, 4, brute_force.canonical).items():
         pooled[sets[key]] += counts
     shares = brute_force.profiles(pooled)
     assert all(row.tf_idf == pytest.approx(shares[row.set_name][row.kmers]) for row in tests)

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from merloom.plans import models
+from merloom.plans import models, topics
 from tests import made_up
 from tests.comparison import rows
 
@@ -26,9 +26,9 @@ def test_held_out_accuracy(spark, sample_data, tmp_path, job, least):
 
 
 def test_held_out_area_under_the_curve(spark, sample_data, tmp_path):
-    job = models.sample_cohort_classifier
+    found = models.sample_cohort_classifier(spark, f"{sample_data}/sf0.1", output_dir=str(tmp_path))
     scores = defaultdict(list)
-    for _, split, cohort, score in rows(job(spark, f"{sample_data}/sf0.1", output_dir=str(tmp_path))):
+    for _, split, cohort, score in rows(found):
         scores[split, cohort].append(score)
     leads = np.subtract.outer(scores["test", "case"], scores["test", "control"])
     area = np.mean(np.sign(leads) + 1) / 2
@@ -88,7 +88,7 @@ def test_topics_recover_the_mixture_of_two_sources(spark, tmp_path):
         for number in range(10)
     ]
     data_dir = made_up.write(tmp_path, sample_reads=reads)
-    found = models.sample_kmer_topics(spark, data_dir, n_topics=2, output_dir=f"{tmp_path}/saved")
+    found = topics.sample_kmer_topics(spark, data_dir, n_topics=2, output_dir=f"{tmp_path}/saved")
     shares = np.reshape([row[2] for row in rows(found)], (-1, 2))
     np.testing.assert_allclose(shares.sum(axis=1), 1)
     assert abs(np.corrcoef(shares[:, 0], list(mixtures.values()))[0, 1]) > 0.95

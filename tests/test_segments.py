@@ -1,6 +1,5 @@
 """Every k-mer occurrence starts in exactly one segment."""
 
-from collections import Counter
 from random import Random
 
 import pytest
@@ -37,26 +36,31 @@ def lines(spark, files):
 
 @pytest.mark.parametrize("k", [1, 3, LONGEST])
 def test_line_wise_kmers_span_at_most_two_lines(spark, files, lines, k):
-    contents = [(key, "﻿" + "\r\n".join(each)) for key, each in files.items()]
+    contents = [(key, "\ufeff" + "\r\n".join(each)) for key, each in files.items()]
     whole = spark.createDataFrame(contents, "file_id bigint, content string")
-    expected = Counter((key, kmer) for key in files for kmer in brute_force.line_kmers(files[key], k))
+    expected = sorted(
+        (key, kmer) for key in files for kmer in brute_force.line_kmers(files[key], k)
+    )
     for cut in (
         segments.line_segments(lines, ["file_id"], LONGEST),
         segments.file_segments(whole, ["file_id"], "content", LONGEST),
     ):
-        assert Counter(rows(text_kmers(cut, k).drop("start_pos"))) == expected
+        assert rows(text_kmers(cut, k).drop("start_pos")) == expected
 
 
 def test_unwrapped_kmers_have_their_position_in_the_joined_lines(files, lines):
     cut = segments.unwrapped_segments(lines, ["file_id"], LONGEST)
+    joined = {key: "".join(brute_force.sequence_lines(each)) for key, each in files.items()}
     expected = sorted(
-        (key, kmer, start + 1)
-        for key, each in files.items()
-        for start, kmer in enumerate(brute_force.windows("".join(brute_force.sequence_lines(each)), 5))
+        (key, kmer, start)
+        for key, sequence in joined.items()
+        for start, kmer in enumerate(brute_force.windows(sequence, 5), start=1)
     )
     assert rows(text_kmers(cut, 5)) == expected
 
-    pure = sorted((key, each, at) for key, kmer, at in expected for each in brute_force.canonical([kmer]))
+    pure = sorted(
+        (key, each, at) for key, kmer, at in expected for each in brute_force.canonical([kmer])
+    )
     assert rows(spell(dna_kmers(cut, ["file_id"], 5), 5)) == pure
     totals = cut.agg(F.sum(segments.kmers_in_segment(5)), F.sum(segments.dna_kmers_in_segment(5)))
     assert rows(totals) == [(len(expected), len(pure))]

@@ -24,11 +24,11 @@ def crowded_dir(tmp_path_factory) -> str:
     choices = [genes[:5]] * 20 + [random.sample(genes, 5) for _ in range(40)]
     random.shuffle(choices)
     files = {number: ["n".join([common, *chosen])] for number, chosen in enumerate(choices)}
-    queries = [[common], genes[:2], [common, genes[7], genes[9]], genes[3:]]
+    queries = map("n".join, [[common], genes[:2], [common, genes[7], genes[9]], genes[3:]])
     return made_up.write(
         tmp_path_factory.mktemp("crowded"),
         genome_lines=made_up.as_lines(files),
-        fasta_uploads=[(no, "q", made_up.day(0), "n".join(each)) for no, each in enumerate(queries)],
+        fasta_uploads=[(no, "q", made_up.day(0), query) for no, query in enumerate(queries)],
     )
 
 
@@ -53,7 +53,8 @@ def test_a_stretch_that_all_genomes_share_makes_no_candidates(spark, tmp_path, m
     common = made_up.letters(random, 100)
     files = {number: [common + "n" + made_up.letters(random, 200)] for number in range(30)}
     data_dir = made_up.write(tmp_path, genome_lines=made_up.as_lines(files))
-    classes = stage(similarity.sharing_classes(genome_index(spark, data_dir, 21, KmerKind.CANONICAL)))
+    index = genome_index(spark, data_dir, 21, KmerKind.CANONICAL)
+    classes = stage(similarity.sharing_classes(index))
     assert classes.count() == 2 * len(files)
 
     pair_up, sides = similarity.pairs_sharing, []

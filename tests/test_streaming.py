@@ -28,7 +28,8 @@ def deliver(spark, tmp_path: Path, configure) -> Callable:
     def run(table: str, follow: Callable, store: FedStore, *batches: list[tuple]) -> None:
         landing = f"{tmp_path}/landing"
         for batch in batches:
-            spark.createDataFrame(batch, SCHEMAS[table]).coalesce(1).write.parquet(landing, "append")
+            arriving = spark.createDataFrame(batch, SCHEMAS[table])
+            arriving.coalesce(1).write.parquet(landing, "append")
             follow(stream_table(spark, landing, table), store).awaitTermination()
 
     return run
@@ -64,7 +65,9 @@ def test_lines_meet_across_batches_but_not_across_a_gap(spark, tmp_path, deliver
     store = lines.LineCountStore(spark, f"{tmp_path}/store", k=4)
     deliver("genome_lines", runner.follow, store, *(arriving[start::3] for start in range(3)))
     stretches = [(1, texts), (2, texts[:30]), (2, texts[31:])]
-    counts = Counter((key, kmer) for key, run in stretches for kmer in brute_force.line_kmers(run, 4))
+    counts = Counter(
+        (key, kmer) for key, run in stretches for kmer in brute_force.line_kmers(run, 4)
+    )
     assert rows(store.counts()) == sorted((*key, count) for key, count in counts.items())
 
 
@@ -95,7 +98,8 @@ def test_a_kmer_is_reported_once_enough_reads_have_held_it(spark, tmp_path, deli
     first = [(1, 1, None, day(5), "cccccNtttNacg"), (2, None, None, day(6), "GGGNAAANACG")]
     second = [*first, (3, 2, None, day(2), "cccNaaa")]
     deliver("sample_reads", reads.follow_reads, store, first, second)
-    seen = store.reported().select("kmers", "n_reads", *map(F.unix_seconds, ["first_seen", "last_seen"]))
+    times = map(F.unix_seconds, ["first_seen", "last_seen"])
+    seen = store.reported().select("kmers", "n_reads", *times)
     assert rows(seen) == [("ccc", 3, day(2).timestamp(), day(6).timestamp())]
 
 
