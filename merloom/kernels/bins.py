@@ -72,7 +72,7 @@ class Entries:
         bins = _digest(matrix[: -1 if route.with_ids else n_words]) % fan_out
         order = _sort_order(bins[np.newaxis])
         firsts, sizes = _runs(bins[order][np.newaxis])
-        content = matrix.take(order, axis=1).T.tobytes()
+        content = np.column_stack([row[order] for row in matrix]).data
         return pa.record_batch(
             {
                 "k": np.full(len(firsts), self.k, np.int32),
@@ -146,13 +146,18 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sort_order(keys: np.ndarray) -> np.ndarray:
-    """The order of ``np.lexsort(keys[::-1])``, from plain sorts, which are many times faster."""
+    """The order of ``np.lexsort(keys[::-1])``, from plain sorts, which are many times faster.
+
+    Each key is tagged with its place in the low bits; one too wide for that is ranked first.
+    """
     order = places = np.arange(keys.shape[1])
     bits = len(places).bit_length()
     for key in keys[::-1]:
-        if np.bitwise_or.reduce(key) >> (63 - bits):
-            key = np.unique(key, return_inverse=True)[1]
         tagged = key[order]
+        if (tagged[:-1] <= tagged[1:]).all():
+            continue
+        if np.bitwise_or.reduce(tagged) >> (63 - bits):
+            tagged = np.unique(tagged, return_inverse=True)[1]
         tagged <<= bits
         tagged |= places
         tagged.sort()

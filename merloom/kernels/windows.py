@@ -4,7 +4,7 @@ Pure DNA is packed into one word at two bits per base. Any other text takes a wo
 code points. Either way, two k-mers are equal exactly when their words are.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Buffer, Iterable, Iterator
 from itertools import pairwise, product
 
 import numpy as np
@@ -86,7 +86,7 @@ def spell_others(words: np.ndarray, k: int) -> pa.Array:
     return split_bytes(joined.encode(), utf8_lengths, pa.string())
 
 
-def split_bytes(content: bytes, lengths: np.ndarray, value_type: pa.DataType) -> pa.Array:
+def split_bytes(content: Buffer, lengths: np.ndarray, value_type: pa.DataType) -> pa.Array:
     """``content`` cut into consecutive values of the given ``lengths``, without a copy."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]

@@ -6,14 +6,14 @@ what it has measured.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from merloom.scratch import stage
-from merloom.session import broadcast_bytes, task_count
+from merloom.session import broadcast_bytes, shuffle_partitions, task_count
 
 # Rows from each side of one key that meet in one task of a many-to-many join.
 BLOCK_ROWS = 512
@@ -27,10 +27,11 @@ def shuffled(rows: DataFrame) -> DataFrame:
 class Lookup:
     """A keyed table, computed and measured once, to be joined onto much larger tables.
 
-    It is broadcast if it measures no more than ``spark.merloom.broadcastBytes``, and joined by
-    shuffle otherwise. ``load`` tells, for a table with one row per key, about how many rows will
-    match each key; the shuffle then deals the rows of every heavy key out to several tasks.
-    Without it, heavy keys are left to Spark's adaptive skew join.
+    It is broadcast if it measures no more than ``spark.merloom.broadcastBytes``. Otherwise it is
+    shuffled, and then hashed if each task's share is that small, or else sorted. ``load`` tells,
+    for a table with one row per key, about how many rows will match each key; the shuffle then
+    deals the rows of every heavy key out to several tasks. Without it, heavy keys are left to
+    Spark's adaptive skew join.
 
     Measuring also gives ``n_rows``, and in ``sums`` the total of each of the columns ``summed``.
     """
@@ -45,12 +46,14 @@ class Lookup:
         self._on = list(on)
         self._staged = stage(table.withColumn("_load", F.lit(0) if load is None else load))
         self.table = self._staged.drop("_load")
-        row_bytes = " + ".join(["8L", *map(_bytes_in_memory, self.table.schema)])
-        sums = (f"sum({each})" for each in [row_bytes, "_load", *summed])
+        fields = self.table.schema
+        sizes = [_row_bytes(fields), _row_bytes(fields[name] for name in on)]
+        sums = (f"sum({each})" for each in [*sizes, "_load", *summed])
         measures = self._staged.selectExpr("count(*)", "max(_load)", *sums).first()
-        self.n_rows, self._max_load, size, total_load, *totals = (each or 0 for each in measures)
+        self.n_rows, self._max_load, self._size, self._key_size, total_load, *totals = (
+            each or 0 for each in measures
+        )
         self.sums = dict(zip(summed, totals, strict=True))
-        self.is_small = size <= broadcast_bytes(table.sparkSession)
         self._fair_load = math.ceil(total_load / task_count(table.sparkSession))
 
     def attach(
@@ -60,21 +63,22 @@ class Lookup:
 
         ``on`` names another key of the table to use in place of its own.
         """
-        on = list(on or self._on)
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), on, how)
+        spark, keys = rows.sparkSession, list(on or self._on)
+        size = self._key_size if how in ("left_semi", "left_anti") and not on else self._size
+        if size <= broadcast_bytes(spark):
+            return rows.join(F.broadcast(self.table), keys, how)
+        fits_tasks = size <= broadcast_bytes(spark) * shuffle_partitions(spark)
+        strategy = "shuffle_hash" if fits_tasks else "merge"
         if self._max_load <= self._fair_load:
-            return rows.join(shuffled(self.table), on, how)
-        return self._attach_salted(rows, how, on)
+            return rows.join(self.table.hint(strategy), keys, how)
 
-    def _attach_salted(self, rows: DataFrame, how: str, on: list[str]) -> DataFrame:
         salts = F.greatest(F.ceil(F.col("_load") / self._fair_load), F.lit(1))
         table = self._staged.withColumn("_salts", salts).drop("_load")
         # Fewer keys than there are tasks can each exceed a task's fair share of the rows.
-        heavy = F.broadcast(table.where(F.col("_salts") > 1).select(*on, "_salts"))
-        dealt = rows.join(heavy, on, "left").withColumn("_salt", one_of(rows, "_salts"))
+        heavy = F.broadcast(table.where(F.col("_salts") > 1).select(*keys, "_salts"))
+        dealt = rows.join(heavy, keys, "left").withColumn("_salt", one_of(rows, "_salts"))
         copies = table.withColumn("_salt", each_of("_salts")).drop("_salts")
-        return dealt.join(shuffled(copies), [*on, "_salt"], how).drop("_salt", "_salts")
+        return dealt.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
 def group_lookup(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> Lookup:
@@ -141,10 +145,14 @@ def each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.coalesce(F.col(count), F.lit(1)) - 1))
 
 
-def _bytes_in_memory(field: StructField) -> str:
-    """SQL for the size of a scalar, a text or an array of numbers."""
-    if isinstance(field.dataType, StringType | BinaryType):
-        return f"16L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"24L + 8L * coalesce(array_size(`{field.name}`), 0)"
-    return "8L"
+def _row_bytes(fields: Iterable[StructField]) -> str:
+    """SQL for the size in memory of a row of scalars, texts and arrays of numbers."""
+    terms = ["8L"]
+    for field in fields:
+        if isinstance(field.dataType, StringType | BinaryType):
+            terms.append(f"16 + coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            terms.append(f"24 + 8L * coalesce(array_size(`{field.name}`), 0)")
+        else:
+            terms.append("8")
+    return " + ".join(terms)

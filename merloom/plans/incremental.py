@@ -160,7 +160,7 @@ def tfidf_refresh(
     lines = read_table(spark, data_dir, "genome_lines")
     files = read_table(spark, data_dir, "genome_files")
     never_withdrawn = F.col("withdrawn_at").isNull()
-    if not editions.commits():
+    if not editions.live_commits():
         was_current = (F.col("deposited_at") < first_edition_at) & (
             never_withdrawn | (F.col("withdrawn_at") >= first_edition_at)
         )

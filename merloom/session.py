@@ -51,13 +51,17 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(16 * 2**20)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that a join or an aggregation starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """Return the number of tasks for a step whose output is far larger than its input.
 
     Adaptive execution sizes tasks by the bytes they read, so it would give such a step too few.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

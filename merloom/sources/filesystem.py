@@ -4,7 +4,7 @@ They go through the session's Hadoop file systems, so they accept every path tha
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -16,12 +16,15 @@ def resolve(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(hadoop_path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names in a small folder; a missing folder has none."""
-    file_system, path = resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def names_from_last(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """Yield the names in a folder that match a glob, descending; a missing folder has none."""
+    file_system, path = resolve(spark, f"{folder}/{pattern}")
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(path) or []))
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Tell whether any name in ``folder`` matches the glob ``pattern``."""
+    return any(names_from_last(spark, folder, pattern))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -47,12 +50,6 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(resolved).getModificationTime()
 
 
-def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Tell whether any name in ``folder`` matches the glob ``pattern``."""
-    file_system, resolved = resolve(spark, f"{folder}/{pattern}")
-    return bool(file_system.globStatus(resolved))
-
-
 def suffix_glob(suffixes: Iterable[str]) -> str:
     """Return the glob for names that end in one of ``suffixes``, each taken literally."""
     escaped = [re.sub(r"([\\*?\[\]{},])", r"\\\1", suffix) for suffix in suffixes]

@@ -53,16 +53,14 @@ class Store:
         if not self._recorded_settings() <= set(self._settings):
             raise ValueError(f"{root} was built with {sorted(self._recorded_settings())}")
 
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        names = filesystem.child_names(self.spark, f"{self.root}/_commits")
-        return [Commit(*name.split(".")) for name in names]
-
     def live_commits(self) -> list[Commit]:
-        """The commits that are still read. The table folders of the others may be removed."""
-        commits = self.commits()
-        full = [index for index, commit in enumerate(commits) if commit.kind == "full"]
-        return commits[max(full, default=0) :]
+        """The commits that are still read, oldest first. The folders of others may be removed."""
+        commits = []
+        for name in filesystem.names_from_last(self.spark, f"{self.root}/_commits"):
+            commits.append(Commit(*name.split(".")))
+            if commits[-1].kind == "full":
+                break
+        return commits[::-1]
 
     def rows(self, table: str) -> DataFrame:
         """All committed rows of a table."""
@@ -80,7 +78,8 @@ class Store:
         if not re.fullmatch("[A-Za-z0-9-]*", label):
             raise ValueError(f"a label holds only letters, digits and hyphens, got {label!r}")
         kind = "full" if replace else "add"
-        commit = Commit(f"{len(self.commits()):010d}", kind, label, uuid.uuid4().hex)
+        number = max((int(earlier.number) + 1 for earlier in self.live_commits()), default=0)
+        commit = Commit(f"{number:010d}", kind, label, uuid.uuid4().hex)
         written = set()
 
         def write(table: str, rows: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ class Store:
         return {}
 
     def _recorded_settings(self) -> set[str]:
-        return set(filesystem.child_names(self.spark, f"{self.root}/_settings"))
+        return set(filesystem.names_from_last(self.spark, f"{self.root}/_settings"))
 
 
 class KmerStore(Store):
@@ -129,7 +128,7 @@ class FedStore(Store, ABC):
 
     def update(self, batch: DataFrame, label: str = "") -> None:
         """Apply one batch as one change, unless one with this ``label`` is committed already."""
-        if label and any(commit.label == label for commit in self.commits()):
+        if label and filesystem.has_match(self.spark, f"{self.root}/_commits", f"*.*.{label}.*"):
             return
         with self.change(label) as write:
             self._apply(batch, write)

@@ -1,8 +1,5 @@
 """Compare Spark results with DuckDB's, by schema and by value, in any row order."""
 
-from contextlib import redirect_stdout
-from io import StringIO
-
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -43,9 +40,7 @@ def rows(frame: DataFrame) -> list[tuple]:
 
 def plan(frame: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as output:
-        frame.explain()
-    return output.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _assert_same_column(name: str, actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> None:

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -45,6 +46,19 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """Start a function for each ``name`` that the selected tests of a module take as a parameter.
+
+    A job on a small input mostly waits for its next stage, so several run in the time of one.
+    """
+    items = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield lambda function: {name: pool.submit(function, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def tables() -> made_up.Tables:
     """The rows of a small, made-up collection with many awkward cases."""

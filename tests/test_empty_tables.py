@@ -7,10 +7,11 @@ from tests import made_up
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return made_up.write(tmp_path_factory.mktemp("empty"))
+def results(spark, tmp_path_factory, side_by_side):
+    data_dir, jobs = made_up.write(tmp_path_factory.mktemp("empty")), table_jobs()
+    return side_by_side(lambda name: jobs[name](spark, data_dir).collect())
 
 
-@pytest.mark.parametrize("job", table_jobs().values(), ids=table_jobs())
-def test_no_rows_in_no_rows_out(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", table_jobs())
+def test_no_rows_in_no_rows_out(results, name):
+    assert results[name].result() == []

@@ -6,8 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from merloom.cli import table_jobs
-from merloom.session import BROADCAST_BYTES
-from tests.comparison import assert_matches_sql, plan, run_sql
+from tests.comparison import assert_same_table, plan, run_sql
 
 JOBS = table_jobs()
 STATEMENTS = {
@@ -18,21 +17,23 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_rows(spark, data_dir, configure, name):
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    result = JOBS[name](spark, data_dir)
-    assert run_sql(STATEMENTS[name], data_dir).num_rows > 0
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan(result)
+@pytest.fixture(scope="module")
+def results(spark, data_dir, side_by_side):
+    """The rows and the plan of each job, in a time zone that is not a whole hour from UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+
+    def run(name: str):
+        result = JOBS[name](session, data_dir)
+        return result.toArrow(), plan(result)
 
+    return side_by_side(run)
 
-@pytest.mark.parametrize(
-    "name", ["genome_record_counts", "genome_tfidf", "set_tfidf", "private_regions", "record_tfidf"]
-)
-def test_sample_collection_without_broadcasts(spark, sample_data, configure, name):
-    configure(BROADCAST_BYTES, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    data_dir = f"{sample_data}/sf0.001"
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_awkward_rows(results, data_dir, name):
+    table, steps = results[name].result()
+    assert_same_table(table, run_sql(STATEMENTS[name], data_dir))
+    assert table.num_rows > 0
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert slow_step not in steps

@@ -39,7 +39,7 @@ def test_uploads_replace_whole_documents_in_any_order(spark, tmp_path):
     store.update(first.union(batch((7, "b.fa", 9, None))))
     expected = [("a", "tt", 4, 2, 2, 1.0), ("b", "cc", 2, 1, 1, 1.0)]
     assert rows(store.tf()) == expected
-    assert len(store.commits()) == 2
+    assert len(store.live_commits()) == 2
     assert store.rows("tf").where("id_file = 'b'").count() == 1
 
     store.compact()

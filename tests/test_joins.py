@@ -22,12 +22,14 @@ def test_salted_lookup_equals_a_plain_join(skewed, configure, how):
     assert rows(lookup.attach(skewed, how)) == rows(skewed.join(lookup.table, "key", how))
 
 
-def test_only_a_table_measured_as_small_is_broadcast(spark, skewed, configure):
+@pytest.mark.parametrize(
+    ("length", "strategy"),
+    [(10, "BroadcastHashJoin"), (10_000, "ShuffledHashJoin"), (100_000, "SortMergeJoin")],
+)
+def test_the_measured_size_chooses_the_join(spark, skewed, configure, length, strategy):
     configure(BROADCAST_BYTES, 10_000)
-    for length, is_broadcast in ((10, True), (10_000, False)):
-        table = spark.range(5).selectExpr("id AS key", f"repeat('a', {length}) AS text")
-        joined = joins.Lookup(table, ["key"]).attach(skewed)
-        assert ("Broadcast" in plan(joined)) == is_broadcast
+    table = spark.range(5).selectExpr("id AS key", f"repeat('a', {length}) AS text")
+    assert strategy in plan(joins.Lookup(table, ["key"]).attach(skewed))
 
 
 def test_a_heavy_key_is_dealt_out_to_several_tasks(skewed, configure):
