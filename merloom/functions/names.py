@@ -28,4 +28,5 @@ def uri_name(uri: Column) -> Column:
 
 def uri_depth(uri: Column) -> Column:
     """The number of names in the path of a file URI."""
-    return F.regexp_count(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit("/"))
+    slashes = F.octet_length(uri) - F.octet_length(F.replace(uri, F.lit("/")))
+    return F.when(uri.contains("://"), slashes - 2).otherwise(slashes)

@@ -1,33 +1,23 @@
 """Which documents hold which k-mers, and how often: the table behind nearly every job.
 
-A sequence has about as many k-mers as letters, and long k-mers are nearly all different. A row for
-each would have to be hashed, shuffled and joined on its own, once to count it and again to count
-its holders. Instead, a task adds up a chunk of k-mers and sends them on as one row per hash bin.
-Spark shuffles those rows, and each bin then yields counts and holders together.
-
-The number of bins follows from the measured size of the input, so a bin always fits in memory. The
-bins of k-mers that too many documents hold are split by document, and finished by Spark's own
-aggregation and join.
+One shuffle brings the holders of each k-mer together, and gives counts and document frequencies at
+once. K-mers with more holders than one task should take are counted per holder instead, and
+finished by an ordinary aggregation and join.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from enum import Enum
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merloom.kernels import windows
-from merloom.kernels.bins import PARCEL_SCHEMA, Entries, Route
+from merloom.operators.binning import KmerBins
 from merloom.operators.joins import Lookup, with_group_values
 from merloom.operators.kmers import Lengths, check_lengths, check_packable
 from merloom.operators.segments import dna_kmers_in_segment, kmers_in_segment
 from merloom.scratch import stage
-from merloom.session import batch_bytes, task_count
 
 FINGERPRINT = ("fingerprint_a", "fingerprint_b")
 
@@ -43,15 +33,9 @@ _OF_KMER = {
     "fingerprint_b": "bit_xor(xxhash64(kmer_count, doc))",
 }
 
-# A bin is crowded at this multiple of its planned size. A sample with about this many entries per
-# bin finds such bins, and if there are more of them than are worth listing, all are taken as such.
-_CROWDED_FACTOR = 4
-_SAMPLE_PER_BIN = 256
+# Beyond this many crowded bins, all k-mers are treated as crowded ones.
 _MAX_CROWDED_BINS = 1_000_000
 
-_MIN_PARCEL_ENTRIES = 32
-_MIN_TASK_ENTRIES = 100_000
-
 
 class KmerKind(Enum):
     """Which substrings count as k-mers."""
@@ -70,7 +54,8 @@ class KmerIndex:
     """The k-mers of ``segments``, for the documents that their ``keys`` identify.
 
     ``k`` is one length or several. ``member`` is an optional bigint that tells the parts of a
-    document apart, such as the files of a set; where it is null, a segment belongs to no member.
+    document apart, such as the files of a set. A segment belongs to no member where that is null,
+    and to no document where a key is.
 
     ``documents`` has a row for each of the ``n_docs`` documents with a k-mer: the keys,
     ``kmers_doc`` and ``doc_members``. ``n_members`` is the sum of the latter.
@@ -85,35 +70,36 @@ class KmerIndex:
         *,
         member: Column | None = None,
     ):
+        lengths, is_text = check_lengths(k), kind is KmerKind.TEXT
+        if not is_text:
+            check_packable(lengths[-1])
         self.keys = list(keys)
-        self._lengths = check_lengths(k)
         self._length_column = ["k"] if isinstance(k, Sequence) else []
-        self._ids = ["doc"] if member is None else ["doc", "member"]
-        self._kind = kind
-        shortest, longest = self._lengths[0], self._lengths[-1]
-        if kind is KmerKind.TEXT:
-            n_kmers, n_words = kmers_in_segment(shortest), windows.text_words(longest)
-        else:
-            check_packable(longest)
-            n_kmers, n_words = dna_kmers_in_segment(shortest), 1
+        self._has_members = member is not None
+        # A lone bigint key is its own document number, which spares two joins.
+        self._is_numbered = [segments.schema[key].dataType.typeName() for key in keys] == ["long"]
 
+        n_kmers = kmers_in_segment(lengths[0]) if is_text else dna_kmers_in_segment(lengths[0])
         member = F.lit(member).cast("bigint").alias("member")
         staged = stage(segments.select(*keys, member, "text", "starts", n_kmers.alias("n_kmers")))
-        self._segments = staged.where(F.col("n_kmers") > 0)
-        # A lone bigint key is its own number, which spares two joins.
-        self._is_numbered = [staged.schema[key].dataType.typeName() for key in keys] == ["long"]
-        self._documents = self._number_documents()
+        staged = staged.where(F.col("n_kmers") > 0).dropna(subset=self.keys)
+        self._documents = self._number_documents(staged)
         self.documents = self._documents.table.select(*keys, *_OF_DOCUMENT)
         self.n_docs = self._documents.n_rows
         self.n_members = self._documents.sums["doc_members"]
 
-        spark, total = segments.sparkSession, self._documents.sums["kmers_doc"]
-        self._capacity = max(1, batch_bytes(spark) // (8 * (n_words + len(self._ids) + 1)))
-        self._n_tasks = min(task_count(spark), 1 + total * len(self._lengths) // _MIN_TASK_ENTRIES)
-        n_bins = self._n_tasks * (1 + total // (self._capacity * self._n_tasks))
-        max_fan_out = max(self._capacity // _MIN_PARCEL_ENTRIES, math.isqrt(n_bins))
-        self._fan_out = min(n_bins, max_fan_out)
-        self._n_bins = self._fan_out * math.ceil(n_bins / self._fan_out)
+        if self._is_numbered:
+            numbered = staged.withColumn("doc", F.col(keys[0]))
+        else:
+            numbered = self._documents.attach(staged, on=keys)
+        self._bins = KmerBins(
+            numbered,
+            ["doc", "member"] if self._has_members else ["doc"],
+            lengths,
+            self._documents.sums["kmers_doc"],
+            text=is_text,
+            canonical=kind is KmerKind.CANONICAL,
+        )
 
     def entries(self, *columns: str) -> DataFrame:
         """One row per document and k-mer it holds: the keys and the named ``columns``.
@@ -154,94 +140,36 @@ class KmerIndex:
         """``doc`` and those of the ``columns`` that come from the bins."""
         wanted = (name for name in columns if name not in ("doc", *_OF_DOCUMENT))
         names = ["doc", *self._length_column, *wanted]
-        if "member" not in self._ids and not _OF_KMER.keys() & names and not once_per_kmer:
-            return self._gather(Route(self._n_bins, with_ids=True), names)
-        if len(self._crowded) > _MAX_CROWDED_BINS:
-            return self._gather_crowded(None, names, once_per_kmer)
-        if len(self._crowded) == 0:
-            return self._gather(Route(self._n_bins, with_ids=False), names, once_per_kmer)
-        route = Route(self._n_bins, with_ids=False, crowded=self._crowded)
-        rest = self._gather(route, names, once_per_kmer)
-        return rest.union(self._gather_crowded(self._crowded, names, once_per_kmer))
-
-    def _number_documents(self) -> Lookup:
-        n_members = F.count_distinct("member") if "member" in self._ids else F.count("member")
-        totals = self._segments.groupBy(*self.keys).agg(
-            F.sum("n_kmers").alias("kmers_doc"),
-            n_members.alias("doc_members"),
-            F.count("*").alias("n_segments"),
-        )
-        number = F.col(self.keys[0]) if self._is_numbered else F.monotonically_increasing_id()
-        sums = [*_OF_DOCUMENT, "n_segments"]
-        return Lookup(totals.withColumn("doc", number), ["doc"], F.col("kmers_doc"), sums)
+        if not (self._has_members or once_per_kmer or _OF_KMER.keys() & names):
+            return self._bins.by_holder(names)
+        if self._crowded is None:
+            return self._crowded_rows(names, once_per_kmer)
+        rows = self._bins.by_kmer(names, without=self._crowded, once_per_kmer=once_per_kmer)
+        return rows.union(self._crowded_rows(names, once_per_kmer)) if len(self._crowded) else rows
 
     @cached_property
-    def _crowded(self) -> np.ndarray:
-        """The bins that common k-mers would overfill. They choose a route, never a result."""
-        if self._documents.sums["n_segments"] <= _CROWDED_FACTOR * self._capacity:
-            return np.array([], int)
-        fraction = min(1.0, _SAMPLE_PER_BIN / self._capacity)
-        sample = self._segments.sample(fraction, seed=0)
-        limit = _CROWDED_FACTOR * batch_bytes(sample.sparkSession) * fraction
-        crowded = (
-            self._scatter(sample, Route(self._n_bins, with_ids=False), self._n_bins)
-            .groupBy("k", "is_packed", "bin")
-            .agg(F.sum(F.octet_length("entries")).alias("size"))
-            .where(F.col("size") > limit)
-        )
-        return crowded.select("bin").limit(_MAX_CROWDED_BINS + 1).toArrow()["bin"].to_numpy()
-
-    def _scatter(self, segments: DataFrame, route: Route, fan_out: int) -> DataFrame:
-        """The parcels of ``segments``. Each task addresses one range of ``fan_out`` bins."""
-        ids, lengths, capacity = self._ids, self._lengths, self._capacity
-        form = {"text": self._kind is KmerKind.TEXT, "canonical": self._kind is KmerKind.CANONICAL}
-
-        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first_bin = TaskContext.get().partitionId() * fan_out % route.n_bins
-            for chunk in windows.chunks(batches, capacity):
-                for k in lengths:
-                    for entries in Entries.from_segments(chunk, ids, k, **form):
-                        yield entries.to_parcels(route, fan_out, first_bin)
-
-        if self._is_numbered:
-            segments = segments.withColumn("doc", F.col(self.keys[0]))
-        else:
-            segments = self._documents.attach(segments, on=self.keys)
-        return segments.select(*ids, "text", "starts").mapInArrow(scatter, PARCEL_SCHEMA)
-
-    def _gather(self, route: Route, names: Sequence[str], once_per_kmer: bool = False) -> DataFrame:
-        """The named columns, worked out bin by bin."""
-        ids, text = self._ids, self._kind is KmerKind.TEXT
-
-        def relay(parcels: pa.Table) -> pa.Table:
-            return pa.table(Entries.from_parcels(parcels, ids).to_parcels(route, route.n_bins))
-
-        def finish(parcels: pa.Table) -> pa.Table:
-            entries = Entries.from_parcels(parcels, ids)
-            return entries.to_table(names, text=text, once_per_kmer=once_per_kmer)
-
-        parcels = self._scatter(self._segments, route, self._fan_out)
-        if self._fan_out < route.n_bins:
-            # With millions of bins, parcels sent in one hop would hold a single k-mer each.
-            parcels = self._by_bin(parcels).applyInArrow(relay, PARCEL_SCHEMA)
-        types = {"k": "int", "kmers": "string" if text else "bigint"}
-        schema = ", ".join(f"{name} {types.get(name, 'bigint')}" for name in names)
-        return self._by_bin(parcels).applyInArrow(finish, schema)
-
-    def _gather_crowded(
-        self, crowded: np.ndarray | None, names: Sequence[str], once_per_kmer: bool
-    ) -> DataFrame:
-        """The k-mers of crowded bins, spread by their holders and then aggregated by Spark."""
-        kmer, route = [*self._length_column, "kmers"], Route(self._n_bins, True, crowded)
-        if "member" in self._ids:
-            sums = (F.sum(name).alias(name) for name in _OF_ENTRY)
-            rows = self._gather(route, ["doc", *kmer, *_OF_ENTRY]).groupBy("doc", *kmer).agg(*sums)
-        else:
-            rows = self._gather(route, ["doc", *kmer, "kmer_count"])
+    def _crowded(self) -> np.ndarray | None:
+        return self._bins.crowded(self._documents.sums["n_segments"], _MAX_CROWDED_BINS)
+
+    def _crowded_rows(self, names: Sequence[str], once_per_kmer: bool) -> DataFrame:
+        kmer = [*self._length_column, "kmers"]
+        counts = _OF_ENTRY if self._has_members else ["kmer_count"]
+        rows = self._bins.by_holder(["doc", *kmer, *counts], only=self._crowded)
+        if self._has_members:
+            rows = rows.groupBy("doc", *kmer).agg(*(F.sum(name).alias(name) for name in counts))
         needed = [*names, "first_doc"] if once_per_kmer else names
         if facts := {name: F.expr(_OF_KMER[name]) for name in needed if name in _OF_KMER}:
             rows = with_group_values(stage(rows), kmer, **facts)
         return (rows.where("doc = first_doc") if once_per_kmer else rows).select(*names)
 
-    def _by_bin(self, parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(self._n_tasks, "bin").groupBy("bin", "k", "is_packed")
+    def _number_documents(self, segments: DataFrame) -> Lookup:
+        n_members = F.count_distinct("member") if self._has_members else F.count("member")
+        totals = segments.groupBy(*self.keys).agg(
+            F.sum("n_kmers").alias("kmers_doc"),
+            n_members.alias("doc_members"),
+            F.count("*").alias("n_segments"),
+        )
+        # Generated numbers could differ in a retried task, but the lookup stores them first.
+        number = F.col(self.keys[0]) if self._is_numbered else F.monotonically_increasing_id()
+        summed = [*_OF_DOCUMENT, "n_segments"]
+        return Lookup(totals.withColumn("doc", number), ["doc"], F.col("kmers_doc"), summed)

@@ -73,6 +73,12 @@ def sample_index(spark: SparkSession, data_dir: str, k: int) -> KmerIndex:
     return KmerIndex(sample_segments(spark, data_dir, k), SAMPLE, k, KmerKind.CANONICAL)
 
 
+def family_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proteins that have a family and any residues."""
+    proteins = read_table(spark, data_dir, "protein_records")
+    return proteins.where(F.col("family_name").isNotNull() & (F.col("residues") != ""))
+
+
 def peptide_segments(proteins: DataFrame, k: int) -> DataFrame:
     """Segments of the lower-cased residues between stops, with protein and ``family_name``."""
     between_stops = F.explode(F.split(F.lower("residues"), f"[{STOP}]"))

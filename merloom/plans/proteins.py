@@ -1,27 +1,20 @@
 """Jobs over protein records. Residues are lower-cased, and no peptide reads across a stop."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom.functions.weights import ranking_score
 from merloom.operators.index import KmerIndex
-from merloom.operators.joins import Lookup, group_lookup
 from merloom.operators.kmers import count_kmers, text_kmers, without_separator
 from merloom.operators.ordered import top_per_group
 from merloom.operators.segments import sequence_segments
 from merloom.operators.tfidf import tf_idf, with_tf, with_tf_idf
-from merloom.plans.corpus import PROTEIN, STOP, peptide_segments
+from merloom.plans.corpus import PROTEIN, family_members, peptide_segments
 from merloom.scratch import stage
-from merloom.session import task_count
 from merloom.sources.tables import read_table
 
 _FAMILY = ("family_name",)
 
-# Peptides longer than their SHA-256 digest are shuffled as that digest.
-_DIGEST_LENGTH = 64
-
 
 def protein_kmer_positions(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """List every k-mer occurrence with its position from 1, as the seeds for peptide lookups."""
@@ -33,7 +26,7 @@ def protein_family_top_kmers(
     spark: SparkSession, data_dir: str, *, k: int = 4, limit: int = 50
 ) -> DataFrame:
     """List the peptides that best mark each family, taking a family's proteins as one document."""
-    segments = peptide_segments(_family_members(spark, data_dir), k)
+    segments = peptide_segments(family_members(spark, data_dir), k)
     scores = tf_idf(KmerIndex(segments, _FAMILY, k, member=F.col("protein_id")), "n_members")
     best = top_per_group(scores, _FAMILY, [ranking_score().desc(), "kmers"], limit)
     n_proteins = F.col("n_members").alias("n_proteins")
@@ -57,114 +50,7 @@ def hashed_protein_tfidf(
     )
 
 
-def conserved_peptides(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    min_length: int = 5,
-    min_proteins: int = 3,
-    min_percent: int = 10,
-) -> DataFrame:
-    """Find the peptides, of any length, that a family conserves and that no longer one contains.
-
-    A peptide is conserved if ``min_proteins`` and ``min_percent`` of the family's proteins hold it.
-    Peptides grow to the right from the conserved k-mers, over a range of lengths that doubles with
-    each pass, and only where they were still conserved at the end of the last range.
-    """
-    members = _family_members(spark, data_dir)
-    needed = F.greatest(F.lit(min_proteins), F.ceil(F.count("*") * min_percent / 100))
-    families = group_lookup(members, _FAMILY, family_size=F.count("*"), needed=needed)
-    kmers = _occurrences(members, min_length)
-    n_proteins = F.count_distinct("protein_id").alias("n_proteins")
-    support = kmers.groupBy(*_FAMILY, "kmers").agg(n_proteins)
-    seeds = Lookup(families.attach(support).where(_is_conserved("n_proteins")), [*_FAMILY, "kmers"])
-    starts = seeds.attach(kmers, "left_semi")
-
-    found, shortest = [], min_length
-    while not found or not starts.isEmpty():
-        peptides = _peptides(stage(_stretches(members, starts, 2 * shortest)), shortest)
-        verdicts = (
-            families.attach(_support_in_context(peptides))
-            .where(_is_conserved("n_proteins"))
-            .withColumn("is_maximal", ~_is_conserved("best_extension"))
-            .withColumn("grows", (F.col("length") == 2 * shortest - 1) & ~F.col("is_inner"))
-            .where(F.col("is_maximal") | F.col("grows"))
-        )
-        kept = stage(Lookup(verdicts, [*_FAMILY, "length", "key"]).attach(peptides))
-        found.append(kept.where("is_maximal"))
-        starts, shortest = kept.where(F.col("grows") & ~F.col("is_maximal")), 2 * shortest
-    maximal = reduce(DataFrame.unionByName, found)
-    return maximal.select(*_FAMILY, "peptide", "n_proteins", "family_size").distinct()
-
-
 def _occurrences(proteins: DataFrame, k: int) -> DataFrame:
     """Each occurrence of ``k`` residues without a stop, with its position in the whole protein."""
-    segments = sequence_segments(proteins, [*PROTEIN, *_FAMILY], F.lower("residues"), k)
+    segments = sequence_segments(proteins, PROTEIN, F.lower("residues"), k)
     return without_separator(text_kmers(segments, k))
-
-
-def _family_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    proteins = read_table(spark, data_dir, "protein_records")
-    return proteins.where(F.col("family_name").isNotNull() & (F.col("residues") != ""))
-
-
-def _is_conserved(n_proteins: str) -> Column:
-    return F.col(n_proteins) >= F.col("needed")
-
-
-def _stretches(proteins: DataFrame, starts: DataFrame, length: int) -> DataFrame:
-    """At each ``start_pos``, the residue ``before`` it and up to ``length`` more, up to a stop."""
-    wanted = starts.groupBy(*PROTEIN).agg(F.collect_list("start_pos").alias("starts"))
-    padded = F.concat(F.lit(STOP), F.lower("residues")).alias("padded")
-    return (
-        proteins.join(wanted.hint("merge"), "protein_id")
-        .select(*_FAMILY, *PROTEIN, padded, "starts")
-        .withColumn("start_pos", F.explode("starts"))
-        .withColumn("cut", F.substring("padded", F.col("start_pos").cast("int"), F.lit(length + 1)))
-        .select(
-            *_FAMILY,
-            *PROTEIN,
-            "start_pos",
-            F.substring("cut", 1, 1).alias("before"),
-            F.substring_index(F.substring("cut", 2, length), STOP, 1).alias("stretch"),
-        )
-    )
-
-
-def _peptides(stretches: DataFrame, shortest: int) -> DataFrame:
-    """Each stretch's starts from ``shortest`` to under twice that, with the residue ``after``."""
-    length, peptide = F.col("length"), F.col("peptide")
-    key = F.when(length <= _DIGEST_LENGTH, peptide).otherwise(F.sha2(peptide, 256))
-    return (
-        stretches.repartition(task_count(stretches.sparkSession), *PROTEIN, "start_pos")
-        .withColumn("length", F.explode(F.sequence(F.lit(shortest), F.lit(2 * shortest - 1))))
-        .where(length <= F.length("stretch"))
-        .withColumn("peptide", F.left("stretch", length))
-        .withColumn("after", F.substring("stretch", length + 1, F.lit(1)))
-        .withColumn("key", key)
-        .drop("stretch")
-    )
-
-
-def _support_in_context(peptides: DataFrame) -> DataFrame:
-    """Count the proteins that hold each peptide, and those that hold its best extension by one.
-
-    ``is_inner`` marks a peptide that always follows the same residue. Whatever grows from it can
-    be extended to the left as well, so it is never maximal.
-    """
-    contexts = F.create_map(
-        F.lit("alone"), F.lit("."), F.lit("left"), F.col("before"), F.lit("right"), F.col("after")
-    )
-    keys, side, places = [*_FAMILY, "length", "key"], F.col("side"), F.col("places")
-    return (
-        peptides.select(*keys, *PROTEIN, F.explode(contexts).alias("side", "residue"))
-        .where(~F.col("residue").isin("", STOP))
-        .groupBy(*keys, "side", "residue")
-        .agg(F.count_distinct("protein_id").alias("proteins"), F.count("*").alias("places"))
-        .groupBy(*keys)
-        .agg(
-            F.max("proteins").alias("n_proteins"),
-            F.max(F.when(side != "alone", F.col("proteins")).otherwise(0)).alias("best_extension"),
-            F.max(F.when(side == "left", places)).eqNullSafe(F.max(places)).alias("is_inner"),
-        )
-    )

@@ -39,15 +39,15 @@ class FastaFolder:
     ):
         self.spark = spark
         self._path = path
-        self._is_single_file = filesystem.is_file(spark, path)
-        self._extensions = [""] if self._is_single_file else extensions
+        self._extensions = [""] if filesystem.is_file(spark, path) else extensions
         listed = self._list().withColumn("id_file", names.document_id(F.col("file_path")))
         if manifest is None:
             dated, order = self._with_times_of_empty_files(listed), ["modified_at", "file_path"]
         else:
             order = ["modified_at", "upload_id", "file_path"]
             dated = listed.drop("modified_at").join(manifest.select(*order), "file_path", "left")
-        self.files = mark_current(stage(dated), "id_file", order).select(
+        self._versions = mark_current(stage(dated), "id_file", order)
+        self.files = self._versions.select(
             "file_path", "id_file", "size_bytes", "n_same_id", "is_current"
         )
 
@@ -71,9 +71,11 @@ class FastaFolder:
         piece_no = F.when(is_last, _LAST_PIECE).otherwise(F.floor(start / length))
         row_in_task = low_bits(F.monotonically_increasing_id(), _ROW_BITS)
         line_no = F.shiftleft(piece_no, _ROW_BITS) + row_in_task
-        scanned = self._scan("text", line_no.alias("line_no"), F.col("value").alias("line_text"))
-        current = self.files.where("is_current").select("file_path", "id_file", "size_bytes")
-        documents = Lookup(current, ["file_path"], load=F.col("size_bytes"))
+        scanned = self._directly_inside(self._load("text")).select(
+            "uri", line_no.alias("line_no"), F.col("value").alias("line_text")
+        )
+        current = self._versions.where("is_current").select("uri", "id_file", "size_bytes")
+        documents = Lookup(current, ["uri"], load=F.col("size_bytes"))
         return documents.attach(scanned).select("id_file", "line_no", "line_text")
 
     def _load(self, file_format: str) -> DataFrame:
@@ -85,26 +87,30 @@ class FastaFolder:
             pathGlobFilter=filesystem.suffix_glob(self._extensions),
         )
 
-    def _select(self, rows: DataFrame, uri: Column, *columns: Column) -> DataFrame:
-        """Keep the rows of selected files, with their ``file_path`` and the given columns."""
-        name = names.uri_name(uri)
-        is_direct = names.uri_depth(uri) <= filesystem.depth(self.spark, self._path) + 1
-        selected = rows.where(is_direct & names.is_sequence_file(name, self._extensions))
-        return selected.select(name.alias("file_path"), *columns)
+    def _directly_inside(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``uri``. The filter on it keeps Spark from opening files in subfolders."""
+        located = rows.withColumn("uri", F.col("_metadata.file_path"))
+        return located.where(self._is_direct())
 
-    def _scan(self, file_format: str, *columns: Column) -> DataFrame:
-        return self._select(self._load(file_format), F.col("_metadata.file_path"), *columns)
+    def _is_direct(self) -> Column:
+        return names.uri_depth(F.col("uri")) <= filesystem.depth(self.spark, self._path) + 1
 
     def _list(self) -> DataFrame:
         """List the files without opening them. A scan skips empty files, but its index has them."""
-        uris = pa.array(self._load("binaryFile").inputFiles(), pa.string())
-        every_file = self._select(self.spark.createDataFrame(pa.table({"uri": uris})), F.col("uri"))
-        not_empty = self._scan(
-            "binaryFile",
+        scan, name = self._load("binaryFile"), names.uri_name(F.col("uri")).alias("file_path")
+        uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+        every_file = self.spark.createDataFrame(uris).where(self._is_direct()).select(name)
+        not_empty = self._directly_inside(scan).select(
+            name,
+            "uri",
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         )
-        return every_file.join(not_empty, "file_path", "left").fillna({"size_bytes": 0})
+        return (
+            every_file.where(names.is_sequence_file(F.col("file_path"), self._extensions))
+            .join(not_empty, "file_path", "left")
+            .fillna({"size_bytes": 0})
+        )
 
     def _with_times_of_empty_files(self, listed: DataFrame) -> DataFrame:
         """Ask the file system for the times a scan misses: an emptied file is a version too."""
