@@ -1,8 +1,8 @@
 """Add up the k-mers of one chunk before a shuffle, and those of one bin after it.
 
-Entries are the columns of an integer matrix. Its rows are the words of the k-mer, the ids (the
-document and, if there is one, the member) and the count. A parcel is one shuffled row: the entries
-that one chunk has for one bin.
+Entries are the columns of an integer matrix. Its rows are the words of the k-mer, the ids and the
+count. The ids are ``doc``, any other numbers that describe the document, and last, if there is one,
+``member``. A parcel is one shuffled row: the entries that one chunk has for one bin.
 """
 
 from collections.abc import Iterator, Sequence
@@ -38,6 +38,7 @@ class Entries:
 
     k: int
     is_packed: bool
+    ids: Sequence[str]
     matrix: np.ndarray
 
     @classmethod
@@ -52,7 +53,7 @@ class Entries:
             if len(rows):
                 words = [found.packed(canonical)] if is_packed else found.others()
                 owned = (owner[rows] for owner in owners)
-                yield cls(k, is_packed, np.stack([*words, *owned, np.ones_like(rows)]))
+                yield cls(k, is_packed, ids, np.stack([*words, *owned, np.ones_like(rows)]))
 
     @classmethod
     def from_parcels(cls, parcels: pa.Table, ids: Sequence[str]) -> "Entries":
@@ -60,7 +61,7 @@ class Entries:
         k, is_packed = parcels["k"][0].as_py(), parcels["is_packed"][0].as_py()
         content = b"".join(parcels["entries"].to_numpy())
         width = _n_words(k, is_packed) + len(ids) + 1
-        return cls(k, is_packed, np.frombuffer(content, np.int64).reshape(-1, width).T.copy())
+        return cls(k, is_packed, ids, np.frombuffer(content, np.int64).reshape(-1, width).T.copy())
 
     def to_parcels(self, route: Route, fan_out: int, first_bin: int = 0) -> pa.RecordBatch:
         """Add up equal entries and deal them out to ``fan_out`` bins from ``first_bin`` on."""
@@ -85,11 +86,14 @@ class Entries:
     def to_table(self, names: Sequence[str], *, text: bool, once_per_kmer: bool) -> pa.Table:
         """The named columns of ``KmerIndex.entries``, for every holder of a k-mer or the first."""
         matrix, n_words = _tally(self.matrix), _n_words(self.k, self.is_packed)
-        if len(matrix) > n_words + 2:
+        stored = [*self.ids, "kmer_count"]
+        if "member" in self.ids:
             *keys, member, count = matrix
             is_member = member != _NO_MEMBER
             matrix = _add_runs(np.stack([*keys, count, is_member, is_member * count]), len(keys))
-        words, (doc, count, *of_members) = matrix[:n_words], matrix[n_words:]
+            stored = [*self.ids[:-1], "kmer_count", "n_members", "member_count"]
+        words, own = matrix[:n_words], dict(zip(stored, matrix[n_words:], strict=True))
+        doc, count = own["doc"], own["kmer_count"]
         firsts, sizes = _runs(words)
         rows = firsts if once_per_kmer else slice(None)
 
@@ -97,22 +101,19 @@ class Entries:
             reduced = operation.reduceat(values, firsts)
             return reduced if once_per_kmer else np.repeat(reduced, sizes)
 
-        columns = {
+        derived = {
             "k": lambda: np.full_like(doc[rows], self.k, np.int32),
             "kmers": lambda: self._spell(words[:, rows]) if text else words[0, rows],
-            "doc": lambda: doc[rows],
-            "kmer_count": lambda: count[rows],
-            "n_members": lambda: of_members[0][rows],
-            "member_count": lambda: of_members[1][rows],
             "count_shared": lambda: across_holders(np.add, np.ones_like(doc)),
             "total_count": lambda: across_holders(np.add, count),
-            "total_members": lambda: across_holders(np.add, of_members[0]),
+            "total_members": lambda: across_holders(np.add, own["n_members"]),
             "first_doc": lambda: across_holders(np.minimum, doc),
             "last_doc": lambda: across_holders(np.maximum, doc),
             "fingerprint_a": lambda: across_holders(np.bitwise_xor, _digest([doc, count])),
             "fingerprint_b": lambda: across_holders(np.bitwise_xor, _digest([count, doc])),
         }
-        return pa.table({name: columns[name]() for name in names})
+        columns = [own[name][rows] if name in own else derived[name]() for name in names]
+        return pa.table(columns, list(names))
 
     def _spell(self, words: np.ndarray) -> pa.Array:
         if self.is_packed:

@@ -8,6 +8,7 @@ finished on its own. The number of bins follows from the size of the input, so a
 
 import math
 from collections.abc import Iterator, Sequence
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ _MIN_TASK_ENTRIES = 100_000
 class KmerBins:
     """The k-mers of the given ``lengths`` in ``segments``, of which there are ``total`` per length.
 
-    ``segments`` has the bigint columns ``ids``: ``doc`` and possibly ``member``.
+    ``segments`` has the bigint columns ``ids``, as described in ``merloom.kernels.bins``.
     """
 
     def __init__(
@@ -90,13 +91,14 @@ class KmerBins:
         return found["bin"].to_numpy() if len(found) <= limit else None
 
     def _scatter(self, segments: DataFrame, route: Route, fan_out: int) -> DataFrame:
-        """The parcels of ``segments``. Each task addresses one range of ``fan_out`` bins."""
+        """The parcels of ``segments``. Each chunk addresses one range of ``fan_out`` bins."""
         ids, lengths, capacity = self._ids, self._lengths, self._capacity
         form = {"text": self._text, "canonical": self._canonical}
 
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first_bin = TaskContext.get().partitionId() * fan_out % route.n_bins
+            ranges = Random(TaskContext.get().partitionId())
             for chunk in windows.chunks(batches, capacity):
+                first_bin = ranges.randrange(0, route.n_bins, fan_out)
                 for k in lengths:
                     for entries in Entries.from_segments(chunk, ids, k, **form):
                         yield entries.to_parcels(route, fan_out, first_bin)
@@ -114,10 +116,14 @@ class KmerBins:
             entries = Entries.from_parcels(parcels, ids)
             return entries.to_table(columns, text=text, once_per_kmer=once_per_kmer)
 
-        parcels = self._scatter(self._segments, route, self._fan_out)
-        if self._fan_out < route.n_bins:
-            # With millions of bins, parcels sent in one hop would hold a single k-mer each.
-            parcels = self._by_bin(parcels).applyInArrow(relay, PARCEL_SCHEMA)
+        if self._fan_out == route.n_bins:
+            parcels = self._scatter(self._segments, route, self._fan_out)
+        else:
+            # With millions of bins, parcels sent in one hop would hold a single k-mer each. Their
+            # first stop depends on their chunk, so a retried task must see its rows in one order.
+            in_order = self._segments.sortWithinPartitions(self._segments.columns)
+            halfway = self._scatter(in_order, route, self._fan_out)
+            parcels = self._by_bin(halfway).applyInArrow(relay, PARCEL_SCHEMA)
         types = {"k": "int", "kmers": "string" if text else "bigint"}
         schema = ", ".join(f"{name} {types.get(name, 'bigint')}" for name in columns)
         return self._by_bin(parcels).applyInArrow(finish, schema)

@@ -110,7 +110,7 @@ def ancestors(tree: DataFrame, node: str, parent: str) -> DataFrame:
 def _stars(edges: DataFrame, n_blocks: int) -> DataFrame:
     """Link each ``node`` to the smallest other, its ``centre``, that one block connects it with."""
 
-    def contract(block: pd.DataFrame) -> pd.DataFrame:
+    def to_stars(block: pd.DataFrame) -> pd.DataFrame:
         nodes, ends = np.unique(block[["a", "b"]].to_numpy(), return_inverse=True)
         centre = np.arange(len(nodes))
         while np.ptp(centre[ends], axis=1).any():
@@ -120,7 +120,7 @@ def _stars(edges: DataFrame, n_blocks: int) -> DataFrame:
         return pd.DataFrame({"node": nodes, "centre": nodes[centre]})[nodes != nodes[centre]]
 
     blocks = edges.withColumn("block", F.pmod(F.xxhash64("a", "b"), F.lit(n_blocks)))
-    return blocks.groupBy("block").applyInPandas(contract, "node bigint, centre bigint")
+    return blocks.groupBy("block").applyInPandas(to_stars, "node bigint, centre bigint")
 
 
 def _follow_to_roots(hooks: DataFrame) -> Lookup:

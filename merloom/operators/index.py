@@ -7,9 +7,8 @@ finished by an ordinary aggregation and join.
 
 from collections.abc import Sequence
 from enum import Enum
-from functools import cached_property
+from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,37 +69,27 @@ class KmerIndex:
         *,
         member: Column | None = None,
     ):
-        lengths, is_text = check_lengths(k), kind is KmerKind.TEXT
-        if not is_text:
-            check_packable(lengths[-1])
         self.keys = list(keys)
+        self._kind = kind
+        self._lengths = check_lengths(k)
         self._length_column = ["k"] if isinstance(k, Sequence) else []
-        self._has_members = member is not None
+        self._member_column = [] if member is None else ["member"]
         # A lone bigint key is its own document number, which spares two joins.
         self._is_numbered = [segments.schema[key].dataType.typeName() for key in keys] == ["long"]
 
-        n_kmers = kmers_in_segment(lengths[0]) if is_text else dna_kmers_in_segment(lengths[0])
+        if kind is KmerKind.TEXT:
+            n_kmers = kmers_in_segment(self._lengths[0])
+        else:
+            check_packable(self._lengths[-1])
+            n_kmers = dna_kmers_in_segment(self._lengths[0])
         member = F.lit(member).cast("bigint").alias("member")
         staged = stage(segments.select(*keys, member, "text", "starts", n_kmers.alias("n_kmers")))
-        staged = staged.where(F.col("n_kmers") > 0).dropna(subset=self.keys)
-        self._documents = self._number_documents(staged)
+        self._segments = staged.where(F.col("n_kmers") > 0).dropna(subset=self.keys)
+        self._documents = self._number_documents()
         self.documents = self._documents.table.select(*keys, *_OF_DOCUMENT)
         self.n_docs = self._documents.n_rows
         self.n_members = self._documents.sums["doc_members"]
 
-        if self._is_numbered:
-            numbered = staged.withColumn("doc", F.col(keys[0]))
-        else:
-            numbered = self._documents.attach(staged, on=keys)
-        self._bins = KmerBins(
-            numbered,
-            ["doc", "member"] if self._has_members else ["doc"],
-            lengths,
-            self._documents.sums["kmers_doc"],
-            text=is_text,
-            canonical=kind is KmerKind.CANONICAL,
-        )
-
     def entries(self, *columns: str) -> DataFrame:
         """One row per document and k-mer it holds: the keys and the named ``columns``.
 
@@ -121,11 +110,13 @@ class KmerIndex:
         ``kmers_doc``, ``doc_members``
             all occurrences in the document, and all its members that have any.
         """
-        rows = self._rows(columns, once_per_kmer=False)
-        if self._is_numbered and not set(columns) & set(_OF_DOCUMENT):
-            rows = rows.withColumn(self.keys[0], F.col("doc"))
+        totals = [name for name in columns if name in _OF_DOCUMENT]
+        # Totals too many to broadcast travel with the k-mers, so that those are shuffled just once.
+        if self._is_numbered and not (totals and self._documents.is_small):
+            rows = self._rows(columns).withColumn(self.keys[0], F.col("doc"))
         else:
-            rows = self._documents.attach(rows)
+            others = [name for name in columns if name not in totals]
+            rows = self._documents.attach(self._rows(others))
         return rows.select(*self.keys, *self._length_column, *columns)
 
     def counts(self) -> DataFrame:
@@ -136,35 +127,51 @@ class KmerIndex:
         """One row per k-mer, with the named columns of ``entries`` that its holders all share."""
         return self._rows(columns, once_per_kmer=True).select(*self._length_column, *columns)
 
-    def _rows(self, columns: Sequence[str], once_per_kmer: bool) -> DataFrame:
-        """``doc`` and those of the ``columns`` that come from the bins."""
-        wanted = (name for name in columns if name not in ("doc", *_OF_DOCUMENT))
-        names = ["doc", *self._length_column, *wanted]
-        if not (self._has_members or once_per_kmer or _OF_KMER.keys() & names):
-            return self._bins.by_holder(names)
-        if self._crowded is None:
-            return self._crowded_rows(names, once_per_kmer)
-        rows = self._bins.by_kmer(names, without=self._crowded, once_per_kmer=once_per_kmer)
-        return rows.union(self._crowded_rows(names, once_per_kmer)) if len(self._crowded) else rows
-
-    @cached_property
-    def _crowded(self) -> np.ndarray | None:
-        return self._bins.crowded(self._documents.sums["n_segments"], _MAX_CROWDED_BINS)
-
-    def _crowded_rows(self, names: Sequence[str], once_per_kmer: bool) -> DataFrame:
-        kmer = [*self._length_column, "kmers"]
-        counts = _OF_ENTRY if self._has_members else ["kmer_count"]
-        rows = self._bins.by_holder(["doc", *kmer, *counts], only=self._crowded)
-        if self._has_members:
-            rows = rows.groupBy("doc", *kmer).agg(*(F.sum(name).alias(name) for name in counts))
+    def _rows(self, columns: Sequence[str], *, once_per_kmer: bool = False) -> DataFrame:
+        """``doc`` and the named ``columns``."""
+        names = list(dict.fromkeys(["doc", *self._length_column, *columns]))
+        document = [name for name in names if name in ("doc", *_OF_DOCUMENT)]
+        bins = self._bins(document)
+        if not (self._member_column or once_per_kmer or _OF_KMER.keys() & names):
+            return bins.by_holder(names)
+        crowded = bins.crowded(self._documents.sums["n_segments"], _MAX_CROWDED_BINS)
+        parts = []
+        if crowded is not None:
+            parts.append(bins.by_kmer(names, without=crowded, once_per_kmer=once_per_kmer))
+        if crowded is None or len(crowded):
+            entry = [*document, *self._length_column, "kmers"]
+            counts = _OF_ENTRY if self._member_column else ["kmer_count"]
+            rows = bins.by_holder([*entry, *counts], only=crowded)
+            if self._member_column:
+                rows = rows.groupBy(*entry).agg(*(F.sum(name).alias(name) for name in counts))
+            parts.append(self._across_holders(rows, names, once_per_kmer))
+        return reduce(DataFrame.union, parts)
+
+    def _bins(self, document: Sequence[str]) -> KmerBins:
+        """The k-mers, each with the named columns of its document."""
+        if self._is_numbered and document == ["doc"]:
+            segments = self._segments.withColumn("doc", F.col(self.keys[0]))
+        else:
+            segments = self._documents.attach(self._segments, on=self.keys)
+        return KmerBins(
+            segments,
+            [*document, *self._member_column],
+            self._lengths,
+            self._documents.sums["kmers_doc"],
+            text=self._kind is KmerKind.TEXT,
+            canonical=self._kind is KmerKind.CANONICAL,
+        )
+
+    def _across_holders(self, rows: DataFrame, names: list[str], once_per_kmer: bool) -> DataFrame:
+        """Complete the entries of crowded k-mers with what depends on all their holders."""
         needed = [*names, "first_doc"] if once_per_kmer else names
         if facts := {name: F.expr(_OF_KMER[name]) for name in needed if name in _OF_KMER}:
-            rows = with_group_values(stage(rows), kmer, **facts)
+            rows = with_group_values(stage(rows), [*self._length_column, "kmers"], **facts)
         return (rows.where("doc = first_doc") if once_per_kmer else rows).select(*names)
 
-    def _number_documents(self, segments: DataFrame) -> Lookup:
-        n_members = F.count_distinct("member") if self._has_members else F.count("member")
-        totals = segments.groupBy(*self.keys).agg(
+    def _number_documents(self) -> Lookup:
+        n_members = F.count_distinct("member") if self._member_column else F.count("member")
+        totals = self._segments.groupBy(*self.keys).agg(
             F.sum("n_kmers").alias("kmers_doc"),
             n_members.alias("doc_members"),
             F.count("*").alias("n_segments"),

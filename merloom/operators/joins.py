@@ -54,6 +54,7 @@ class Lookup:
             each or 0 for each in measures
         )
         self.sums = dict(zip(summed, totals, strict=True))
+        self.is_small = self._size <= broadcast_bytes(table.sparkSession)
         self._fair_load = math.ceil(total_load / task_count(table.sparkSession))
 
     def attach(

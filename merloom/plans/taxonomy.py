@@ -61,16 +61,17 @@ def kmer_common_taxon(
     with scratch.scope(spark):
         paths = number_rows(_paths_from_root(taxa), ["path"], "place")
         places = file_labels(spark, data_dir, "taxon_id").join(paths, "taxon_id")
-        lines = Lookup(places.select(*FILE, "place"), FILE).attach(genome_lines(spark, data_dir))
+        lines = genome_lines(spark, data_dir).join(places.select(*FILE, "place"), "file_id")
         segments = line_segments(lines, [*FILE, "place"], k)
         spans = (
             KmerIndex(segments, ["place"], k, KmerKind.CANONICAL, member=F.col("file_id"))
             .vocabulary("kmers", "total_members", "first_doc", "last_doc")
             .toDF("kmers", "n_files", "first", "last")
         )
+        by_place = Lookup(paths.select("place", "path"), ["place"])
         for end in ("first", "last"):
-            ends = paths.select(F.col("place").alias(end), F.col("path").alias(f"{end}_path"))
-            spans = Lookup(ends, [end]).attach(spans)
+            located = by_place.attach(spans.withColumn("place", F.col(end)))
+            spans = located.withColumnRenamed("path", f"{end}_path")
         common = F.when(F.col("first") == F.col("last"), F.col("first_path")).otherwise(
             F.array_intersect("first_path", "last_path")
         )
