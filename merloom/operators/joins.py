@@ -10,7 +10,15 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from merloom.scratch import stage
 from merloom.session import broadcast_bytes, shuffle_partitions, task_count
@@ -64,11 +72,17 @@ class Lookup:
 
         ``on`` names another key of the table to use in place of its own.
         """
-        spark, keys = rows.sparkSession, list(on or self._on)
         size = self._key_size if how in ("left_semi", "left_anti") and not on else self._size
-        if size <= broadcast_bytes(spark):
-            return rows.join(F.broadcast(self.table), keys, how)
-        fits_tasks = size <= broadcast_bytes(spark) * shuffle_partitions(spark)
+        if size <= broadcast_bytes(rows.sparkSession):
+            return rows.join(F.broadcast(self.table), list(on or self._on), how)
+        return self.attach_by_shuffle(rows, how, on)
+
+    def attach_by_shuffle(
+        self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Like ``attach``, for a table that holds a fixed share of the keys of ``rows``."""
+        spark, keys = rows.sparkSession, list(on or self._on)
+        fits_tasks = self._size <= broadcast_bytes(spark) * shuffle_partitions(spark)
         strategy = "shuffle_hash" if fits_tasks else "merge"
         if self._max_load <= self._fair_load:
             return rows.join(self.table.hint(strategy), keys, how)
@@ -146,14 +160,20 @@ def each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.coalesce(F.col(count), F.lit(1)) - 1))
 
 
-def _row_bytes(fields: Iterable[StructField]) -> str:
-    """SQL for the size in memory of a row of scalars, texts and arrays of numbers."""
-    terms = ["8L"]
-    for field in fields:
-        if isinstance(field.dataType, StringType | BinaryType):
-            terms.append(f"16 + coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"24 + 8L * coalesce(array_size(`{field.name}`), 0)")
-        else:
-            terms.append("8")
-    return " + ".join(terms)
+def _row_bytes(fields: Iterable[StructField], parent: str = "") -> str:
+    """SQL for the size in memory of a row of scalars, texts, arrays and structs."""
+    sizes = (_value_bytes(f"{parent}`{field.name}`", field.dataType) for field in fields)
+    return " + ".join(["8L", *sizes])
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return f"8 + {_row_bytes(kind, f'{value}.')}"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"24 + 8L * coalesce(array_size({value}), 0)"
+    if isinstance(kind, ArrayType):
+        item = _value_bytes("_item", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (_total, _item) -> _total + {item}), 8)"
+    return "8"

@@ -8,7 +8,7 @@ in the running application are ever removed.
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,27 +46,36 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to a scratch table now. Return a scan of it, in their session or ``spark``."""
     spark = spark or rows.sparkSession
-    path = f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, spark, _current_folder(spark))
 
 
 @contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
+def scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables staged inside the block when it ends, not when the application does.
 
-    For work that writes its result elsewhere, such as one batch of a long-running stream.
+    The block gets a function that stages a result so that it outlasts the block.
     """
+    outer = _current_folder(spark)
     folder = f"{_application_folder(spark)}/{uuid.uuid4().hex}"
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield lambda rows: _write(rows, spark, outer)
     finally:
         _scope_folder.reset(token)
         file_system, path = filesystem.resolve(spark, folder)
         file_system.delete(path, True)
 
 
+def _write(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)

@@ -42,8 +42,12 @@ def build_session(
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """Return the greatest measured size at which a table is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+    """Return the greatest measured size at which a table is broadcast.
+
+    Building a broadcast takes several times that size, so a small heap lowers the default.
+    """
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return int(spark.conf.get(BROADCAST_BYTES, str(min(64 * 2**20, heap // 32))))
 
 
 def batch_bytes(spark: SparkSession) -> int:

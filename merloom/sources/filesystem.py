@@ -56,3 +56,17 @@ def suffix_glob(suffixes: Iterable[str]) -> str:
     if isinstance(suffixes, str) or not escaped:
         raise ValueError(f"expected a list of one or more suffixes, got {suffixes!r}")
     return "*{" + ",".join(escaped) + "}"
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """Return ``path`` as a full URI, which means the same on every executor."""
+    return resolve(spark, path)[1].toUri().toASCIIString()
+
+
+def create_empty_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` and return its URI. Fail if it already holds anything."""
+    file_system, folder = resolve(spark, path)
+    file_system.mkdirs(folder)
+    if len(file_system.listStatus(folder)):
+        raise FileExistsError(f"{path} is not empty")
+    return uri_of(spark, path)
