@@ -1,0 +1,31 @@
+"""Binary files that tasks read by byte range, or write so that a retry leaves one whole copy."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open ``uri`` for reads at any offset."""
+    file_system, path = _resolve(uri)
+    return file_system.open_input_file(path)
+
+
+@contextmanager
+def create_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name, and give it the name ``uri`` once it is complete."""
+    file_system, path = _resolve(uri)
+    unfinished = posixpath.join(posixpath.dirname(path), f"_unfinished-{uuid.uuid4().hex}")
+    with file_system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as stream:
+        yield stream
+    file_system.move(unfinished, path)
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop and Arrow name the S3 scheme differently."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
