@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from merloom import plans
 from merloom.functions.names import FASTA_EXTENSIONS
-from merloom.plans.folders import count_fasta_kmers, save_fasta_tf, score_fasta
+from merloom.plans.folders import count_fasta_kmers, save_fasta_tf, score_fasta, score_fasta_range
 from merloom.plans.saved import score_saved_tf
 from merloom.session import build_session
 from merloom.sources.outputs import save_table
@@ -90,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     tf = add("tf", save_fasta_tf, "save the term frequencies of FASTA files, one dataset each")
     tfidf = add("tfidf", score_saved_tf, "turn saved term frequencies into a sorted TF-IDF table")
     run = add("run", score_fasta, "tf and then tfidf")
+    sweep = add("range", score_fasta_range, "tf and tfidf for every k of a range")
     job = add("job", _run_job, "run a job over the Parquet input tables")
     add("jobs", _list_jobs, "list the jobs over the input tables")
 
@@ -105,14 +106,17 @@ def _parser() -> argparse.ArgumentParser:
         help="a keyword argument of the job, such as k=12",
     )
     for each in (count, tf, run):
-        each.add_argument("path", help="a folder of FASTA files, or one file")
         each.add_argument("-k", type=_length, required=True, help="the length of a k-mer")
+    sweep.add_argument("--min-k", type=_length, required=True, help="the lowest length")
+    sweep.add_argument("--max-k", type=_length, required=True, help="the highest length")
+    for each in (count, tf, run, sweep):
+        each.add_argument("path", help="a folder of FASTA files, or one file")
         each.add_argument(
             "--extensions", nargs="+", default=FASTA_EXTENSIONS, help="default: .fa .fasta"
         )
-    for each in (tf, tfidf, run):
+    for each in (tf, tfidf, run, sweep):
         each.add_argument("tf_dir", help="the folder of the term-frequency datasets")
-    for each in (count, tfidf, run, job):
+    for each in (count, tfidf, run, sweep, job):
         each.add_argument("output_dir", help="the folder for results and reports")
     for each in (tf, run):
         each.add_argument("--bases-only", action="store_true", help="delete all but a, c, g and t")

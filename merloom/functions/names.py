@@ -15,18 +15,18 @@ def document_id(file_name: Column) -> Column:
     return F.substring_index(file_name, ".", 1)
 
 
+def ends_with_any(path: Column, suffixes: Sequence[str]) -> Column:
+    """True for a path that ends in one of ``suffixes``."""
+    return reduce(or_, (path.endswith(suffix) for suffix in suffixes), F.lit(False))
+
+
 def is_sequence_file(path: Column, extensions: Sequence[str] = FASTA_EXTENSIONS) -> Column:
     """True for a relative path with a wanted extension that is not hidden or in a subfolder."""
-    wanted = reduce(or_, (path.endswith(extension) for extension in extensions), F.lit(False))
+    wanted = ends_with_any(path, extensions)
     return wanted & ~path.contains("/") & ~path.startswith(".") & ~path.startswith("_")
 
 
-def uri_name(uri: Column) -> Column:
-    """The decoded last name of a file URI. A plus sign stays one, unlike in a web form."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-
-
-def uri_depth(uri: Column) -> Column:
-    """The number of names in the path of a file URI."""
-    slashes = F.octet_length(uri) - F.octet_length(F.replace(uri, F.lit("/")))
-    return F.when(uri.contains("://"), slashes - 2).otherwise(slashes)
+def scanned_folder() -> Column:
+    """The name of the folder that a scanned row lies in. A plus sign in its URI stays one."""
+    encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -6,6 +6,7 @@ finished by an ordinary aggregation and join.
 """
 
 from collections.abc import Sequence
+from copy import copy
 from enum import Enum
 from functools import reduce
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from merloom.operators.binning import KmerBins
 from merloom.operators.joins import Lookup, with_group_values
-from merloom.operators.kmers import Lengths, check_lengths, check_packable
+from merloom.operators.kmers import Lengths, check_lengths, check_packable, count_kmers, text_kmers
 from merloom.operators.segments import dna_kmers_in_segment, kmers_in_segment
 from merloom.scratch import stage
 
@@ -32,6 +33,10 @@ _OF_KMER = {
     "fingerprint_b": "bit_xor(xxhash64(kmer_count, doc))",
 }
 
+# Up to this length there are so few k-mers that a large corpus crowds them all, and that Spark's
+# own partial aggregation leaves little to shuffle.
+SHORT_K = 8
+
 # Beyond this many crowded bins, all k-mers are treated as crowded ones.
 _MAX_CROWDED_BINS = 1_000_000
 
@@ -77,18 +82,18 @@ class KmerIndex:
         # A lone bigint key is its own document number, which spares two joins.
         self._is_numbered = [segments.schema[key].dataType.typeName() for key in keys] == ["long"]
 
-        if kind is KmerKind.TEXT:
-            n_kmers = kmers_in_segment(self._lengths[0])
-        else:
-            check_packable(self._lengths[-1])
-            n_kmers = dna_kmers_in_segment(self._lengths[0])
         member = F.lit(member).cast("bigint").alias("member")
-        staged = stage(segments.select(*keys, member, "text", "starts", n_kmers.alias("n_kmers")))
-        self._segments = staged.where(F.col("n_kmers") > 0).dropna(subset=self.keys)
-        self._documents = self._number_documents()
-        self.documents = self._documents.table.select(*keys, *_OF_DOCUMENT)
-        self.n_docs = self._documents.n_rows
-        self.n_members = self._documents.sums["doc_members"]
+        self._take(stage(segments.select(*keys, member, "text", "starts", self._n_kmers())))
+
+    def at_length(self, k: int) -> "KmerIndex":
+        """The index of the same staged segments for a greater ``k``, for which they must be cut."""
+        if k < self._lengths[0]:
+            raise ValueError(f"k must be at least {self._lengths[0]}, got {k}")
+        other = copy(self)
+        other._lengths, other._length_column = [k], []
+        if k > self._lengths[0]:
+            other._take(self._segments.withColumn("n_kmers", other._n_kmers()))
+        return other
 
     def entries(self, *columns: str) -> DataFrame:
         """One row per document and k-mer it holds: the keys and the named ``columns``.
@@ -127,6 +132,19 @@ class KmerIndex:
         """One row per k-mer, with the named columns of ``entries`` that its holders all share."""
         return self._rows(columns, once_per_kmer=True).select(*self._length_column, *columns)
 
+    def _n_kmers(self) -> Column:
+        if self._kind is KmerKind.TEXT:
+            return kmers_in_segment(self._lengths[0]).alias("n_kmers")
+        check_packable(self._lengths[-1])
+        return dna_kmers_in_segment(self._lengths[0]).alias("n_kmers")
+
+    def _take(self, segments: DataFrame) -> None:
+        self._segments = segments.where(F.col("n_kmers") > 0).dropna(subset=self.keys)
+        self._documents = self._number_documents()
+        self.documents = self._documents.table.select(*self.keys, *_OF_DOCUMENT)
+        self.n_docs = self._documents.n_rows
+        self.n_members = self._documents.sums["doc_members"]
+
     def _rows(self, columns: Sequence[str], *, once_per_kmer: bool = False) -> DataFrame:
         """``doc`` and the named ``columns``."""
         names = list(dict.fromkeys(["doc", *self._length_column, *columns]))
@@ -134,7 +152,9 @@ class KmerIndex:
         bins = self._bins(document)
         if not (self._member_column or once_per_kmer or _OF_KMER.keys() & names):
             return bins.by_holder(names)
-        crowded = bins.crowded(self._documents.sums["n_segments"], _MAX_CROWDED_BINS)
+        crowded = None
+        if self._lengths[-1] > SHORT_K:
+            crowded = bins.crowded(self._documents.sums["n_segments"], _MAX_CROWDED_BINS)
         parts = []
         if crowded is not None:
             parts.append(bins.by_kmer(names, without=crowded, once_per_kmer=once_per_kmer))
@@ -180,3 +200,10 @@ class KmerIndex:
         number = F.col(self.keys[0]) if self._is_numbered else F.monotonically_increasing_id()
         summed = [*_OF_DOCUMENT, "n_segments"]
         return Lookup(totals.withColumn("doc", number), ["doc"], F.col("kmers_doc"), summed)
+
+
+def text_counts(segments: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """The ``counts`` of an index of text k-mers. For short ones nothing is staged."""
+    if k <= SHORT_K:
+        return count_kmers(text_kmers(segments, k), keys)
+    return KmerIndex(segments, keys, k).counts()

@@ -55,16 +55,19 @@ def with_idf(frequencies: DataFrame, n_docs: int, *, smooth: bool = False) -> Da
     return frequencies.withColumns({"n_docs": size, "idf": idf})
 
 
-def with_tf_idf(tf: DataFrame, keys: Sequence[str], *, smooth: bool = False) -> DataFrame:
-    """Add ``IDF_COLUMNS`` and ``tf_idf`` to stored term frequencies.
+def with_tf_idf(
+    tf: DataFrame, n_docs: int, frequencies: DataFrame | None = None, *, smooth: bool = False
+) -> DataFrame:
+    """Add ``IDF_COLUMNS`` and ``tf_idf`` to the stored term frequencies of ``n_docs`` documents.
 
-    Every row counts towards ``count_shared``, so repeated rows can make ``idf`` negative.
+    Unless their document ``frequencies`` are given, they are counted. Every row counts towards
+    ``count_shared``, so repeated rows can make ``idf`` negative.
     """
     holders = F.col("count_shared")
+    frequencies = document_frequencies(tf) if frequencies is None else frequencies
     # Most long k-mers have a single holder, so only the others are looked up.
-    shared = Lookup(document_frequencies(tf).where(holders > 1), ["kmers"], load=holders)
-    counted = shared.attach(tf, "left").fillna({"count_shared": 1})
-    return _weigh(counted, corpus_size(tf, keys), smooth)
+    shared = Lookup(frequencies.where(holders > 1), ["kmers"], load=holders)
+    return _weigh(shared.attach(tf, "left").fillna({"count_shared": 1}), n_docs, smooth)
 
 
 def _with_share(counts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom.operators.index import KmerIndex, KmerKind
+from merloom.operators.joins import Lookup
 from merloom.operators.kmers import Lengths, check_lengths
 from merloom.operators.lines import clean_lines
 from merloom.operators.segments import line_segments, sequence_segments
@@ -26,14 +27,25 @@ def file_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     return files.where(F.col(label).isNotNull()).select("file_id", label)
 
 
+def labelled_lines(spark: SparkSession, data_dir: str, labels: DataFrame) -> DataFrame:
+    """The ``genome_lines`` of the files that have a row in ``labels``, with its columns.
+
+    If those are too many to broadcast, the lines of a large file are joined by several tasks.
+    """
+    lookup = Lookup(labels, FILE)
+    if not lookup.is_small:
+        sizes = read_table(spark, data_dir, "genome_lines").groupBy(*FILE).count()
+        lookup = Lookup(lookup.table.join(sizes, "file_id"), FILE, load=F.col("count"))
+    return lookup.attach(genome_lines(spark, data_dir)).drop("count")
+
+
 def genome_segments(
     spark: SparkSession, data_dir: str, k: int, label: str | None = None
 ) -> DataFrame:
     """Line-wise segments of all genome files, or of those with a ``label``, which is added."""
-    lines = genome_lines(spark, data_dir)
     if label is None:
-        return line_segments(lines, FILE, k)
-    labelled = lines.join(file_labels(spark, data_dir, label), "file_id")
+        return line_segments(genome_lines(spark, data_dir), FILE, k)
+    labelled = labelled_lines(spark, data_dir, file_labels(spark, data_dir, label))
     return line_segments(labelled, [*FILE, label], k)
 
 

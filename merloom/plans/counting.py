@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merloom.operators.index import KmerIndex
+from merloom.operators.index import KmerIndex, text_counts
 from merloom.operators.kmers import without_separator
 from merloom.operators.lines import HeaderMode, bridges, clean_lines, with_record_no
 from merloom.operators.segments import (
@@ -19,7 +19,7 @@ from merloom.sources.tables import read_table
 def genome_record_counts(spark: SparkSession, data_dir: str, *, k: int = 6) -> DataFrame:
     """Count each file's k-mers across line breaks, but never across a header or a ``*``."""
     lines = clean_lines(read_table(spark, data_dir, "genome_lines"), HeaderMode.SEPARATE)
-    return without_separator(KmerIndex(line_segments(lines, FILE, k), FILE, k).counts())
+    return without_separator(text_counts(line_segments(lines, FILE, k), FILE, k))
 
 
 def kmer_counts_by_origin(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:

@@ -6,18 +6,20 @@ version of a document counts, as described at ``FastaFolder``.
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merloom import scratch
 from merloom.functions.names import FASTA_EXTENSIONS
-from merloom.operators.index import KmerIndex
-from merloom.operators.kmers import without_separator
+from merloom.operators.index import KmerIndex, text_counts
+from merloom.operators.kmers import check_lengths, without_separator
 from merloom.operators.lines import HeaderMode, check_k, clean_lines, kmer_totals, renumber_lines
 from merloom.operators.segments import line_segments
-from merloom.operators.tfidf import term_frequencies
+from merloom.operators.tfidf import term_frequencies, with_tf_idf
 from merloom.plans.saved import score_saved_tf
-from merloom.sources.datasets import replace_tf
+from merloom.sources.datasets import SHARED_IDS, replace_tf, write_tf_table, write_tfidf
 from merloom.sources.fasta import FastaFolder
 from merloom.sources.outputs import report, save_table
 
@@ -45,7 +47,7 @@ def count_fasta_kmers(
         lines = scratch.stage(lines)
         sizes = kmer_totals(lines, folder.documents(), k)
         report(sizes, report_dir, "document_sizes", logging.INFO)
-    return without_separator(KmerIndex(line_segments(lines, _DOCUMENT, k), _DOCUMENT, k).counts())
+    return without_separator(text_counts(line_segments(lines, _DOCUMENT, k), _DOCUMENT, k))
 
 
 def save_fasta_tf(
@@ -62,16 +64,14 @@ def save_fasta_tf(
 
     Headers are dropped, so k-mers run across records. The datasets of other documents stay, which
     lets several runs build one corpus. Files that share a document id are listed in the report
-    ``shared_ids``.
+    ``_shared_ids``.
     """
     check_k(k)
     with scratch.scope(spark):
         folder = FastaFolder(spark, path, extensions, manifest)
-        report(folder.name_clashes(), tf_dir, "shared_ids")
+        report(folder.name_clashes(), tf_dir, SHARED_IDS)
         segments = line_segments(clean_lines(folder.lines(), bases_only=bases_only), _DOCUMENT, k)
-        index = KmerIndex(segments, _DOCUMENT, k)
-        without_kmers = folder.documents().join(index.documents, "id_file", "left_anti")
-        replace_tf(term_frequencies(index), tf_dir, without_kmers)
+        replace_tf(term_frequencies(KmerIndex(segments, _DOCUMENT, k)), tf_dir, folder.documents())
 
 
 def score_fasta(
@@ -93,6 +93,36 @@ def score_fasta(
     return score_saved_tf(spark, tf_dir, output_dir, smooth=smooth)
 
 
+def score_fasta_range(
+    spark: SparkSession,
+    path: str,
+    min_k: int,
+    max_k: int,
+    tf_dir: str,
+    output_dir: str,
+    *,
+    extensions: Sequence[str] = FASTA_EXTENSIONS,
+    manifest: DataFrame | None = None,
+) -> DataFrame:
+    """The whole run for every k from ``min_k`` to ``max_k``, reading and cutting the files once.
+
+    Overwrites the term frequencies ``<tf_dir>/k=<k>`` and the table ``<output_dir>/k=<k>/tf_idf``.
+    Returns all these tables, with the column ``k``.
+    """
+    lengths, tables = check_lengths(range(min_k, max_k + 1)), []
+    with scratch.scope(spark):
+        folder = FastaFolder(spark, path, extensions, manifest)
+        report(folder.name_clashes(), tf_dir, SHARED_IDS)
+        segments = line_segments(clean_lines(folder.lines()), _DOCUMENT, max_k)
+        shortest = KmerIndex(segments, _DOCUMENT, min_k)
+        for k in lengths:
+            index = shortest.at_length(k)
+            tf = write_tf_table(term_frequencies(index), f"{tf_dir}/k={k}")
+            saved = write_tfidf(with_tf_idf(tf, index.n_docs), f"{output_dir}/k={k}")
+            tables.append(saved.select(F.lit(k).alias("k"), "*"))
+    return reduce(DataFrame.union, tables)
+
+
 def save_fasta_lines(
     spark: SparkSession,
     path: str,

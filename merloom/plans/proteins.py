@@ -8,7 +8,7 @@ from merloom.operators.index import KmerIndex
 from merloom.operators.kmers import count_kmers, text_kmers, without_separator
 from merloom.operators.ordered import top_per_group
 from merloom.operators.segments import sequence_segments
-from merloom.operators.tfidf import tf_idf, with_tf, with_tf_idf
+from merloom.operators.tfidf import corpus_size, tf_idf, with_tf, with_tf_idf
 from merloom.plans.corpus import PROTEIN, family_members, peptide_segments
 from merloom.scratch import stage
 from merloom.sources.tables import read_table
@@ -40,7 +40,7 @@ def hashed_protein_tfidf(
     bucket = F.pmod(F.xxhash64("kmers"), F.lit(n_buckets)).cast("int")
     occurrences = _occurrences(read_table(spark, data_dir, "protein_records"), k)
     counts = stage(count_kmers(occurrences.withColumn("kmers", bucket), PROTEIN))
-    return with_tf_idf(with_tf(counts, PROTEIN), PROTEIN).select(
+    return with_tf_idf(with_tf(counts, PROTEIN), corpus_size(counts, PROTEIN)).select(
         *PROTEIN,
         F.col("kmers").alias("bucket_no"),
         F.col("kmer_count").alias("bucket_count"),

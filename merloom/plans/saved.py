@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom import scratch
+from merloom.operators.index import KmerIndex
 from merloom.operators.joins import with_group_values
+from merloom.operators.lines import check_k
+from merloom.operators.segments import file_segments
 from merloom.operators.tfidf import (
     TF_COLUMNS,
     corpus_size,
     document_frequencies,
+    term_frequencies,
     with_idf,
     with_tf,
     with_tf_idf,
 )
-from merloom.session import task_count
-from merloom.sources.datasets import read_tf, write_tf, write_tfidf
+from merloom.operators.versions import UPLOAD_ORDER, document_uploads, latest
+from merloom.sources.datasets import read_tf, replace_tf, write_tf, write_tfidf
 from merloom.sources.outputs import report, save_table
 from merloom.sources.tables import read_table
 
@@ -37,11 +41,29 @@ def score_saved_tf(
     the IDF, so such pairs are listed in the report ``repeated_kmers``.
     """
     with scratch.scope(spark):
-        # The many small datasets are opened once; the passes below read a few large files.
-        tf = scratch.stage(read_tf(spark, tf_dir, suffixes).coalesce(task_count(spark)))
-        copies = tf.groupBy("id_file", "kmers").agg(F.count("*").alias("n_rows"))
-        report(copies.where(F.col("n_rows") > 1), output_dir, "repeated_kmers")
-        return write_tfidf(with_tf_idf(tf, ["id_file"], smooth=smooth), output_dir)
+        tf, is_summed = read_tf(spark, tf_dir, suffixes), F.grouping_id("id_file", "kmers")
+        # One aggregation counts the rows of each k-mer, of each document and of each pair of them.
+        groups = tf.groupingSets([["kmers"], ["id_file"], ["id_file", "kmers"]], "id_file", "kmers")
+        counted = groups.agg(F.count("*").alias("n_rows"), is_summed.alias("summed"))
+        counts = scratch.stage(counted.where((F.col("n_rows") > 1) | (F.col("summed") == 1)))
+        pairs, documents, kmers = (counts.where(F.col("summed") == bits) for bits in range(3))
+        report(pairs.drop("summed"), output_dir, "repeated_kmers")
+        frequencies = kmers.select("kmers", F.col("n_rows").alias("count_shared"))
+        scores = with_tf_idf(tf, documents.count(), frequencies, smooth=smooth)
+        return write_tfidf(scores, output_dir)
+
+
+def save_upload_tf(uploads: DataFrame, k: int, tf_dir: str) -> None:
+    """Save the latest version of each document in ``uploads`` as its own folder under ``tf_dir``.
+
+    A document that is saved again replaces its folder, so it never counts twice.
+    """
+    check_k(k)
+    with scratch.scope(uploads.sparkSession):
+        versions = document_uploads(uploads)
+        current = latest(versions, ["id_file"], UPLOAD_ORDER)
+        index = KmerIndex(file_segments(current, ["id_file"], "file_text", k), ["id_file"], k)
+        replace_tf(term_frequencies(index), tf_dir, versions.select("id_file").distinct())
 
 
 def saved_idf(spark: SparkSession, tf_dir: str, suffixes: Sequence[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from merloom.operators.joins import shuffled
 from merloom.operators.kmers import check_lengths, text_kmers
 from merloom.operators.segments import line_segments
 from merloom.operators.sketches import distinct_sketches
-from merloom.plans.corpus import FILE, file_labels, genome_lines, genome_segments, holder_index
+from merloom.plans.corpus import FILE, file_labels, genome_segments, holder_index, labelled_lines
 from merloom.sources.tables import read_table
 
 
@@ -63,7 +63,7 @@ def vocabulary_growth(spark: SparkSession, data_dir: str, *, k: int = 21) -> Dat
     """Count the k-mers that each month's deposits add, to tell if the collection is saturating."""
     first_day = F.unix_date(times.utc_month(F.col("deposited_at"))).cast("bigint")
     files = read_table(spark, data_dir, "genome_files").select(*FILE, first_day.alias("month"))
-    segments = line_segments(genome_lines(spark, data_dir).join(files, "file_id"), files.columns, k)
+    segments = line_segments(labelled_lines(spark, data_dir, files), files.columns, k)
     kmers = (
         KmerIndex(segments, ["month"], k, KmerKind.CANONICAL)
         .entries("first_doc")

@@ -55,6 +55,11 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(16 * 2**20)))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """Return the size of the ranges in which tasks read a large file."""
+    return min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), 2**23)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that a join or an aggregation starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

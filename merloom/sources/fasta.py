@@ -1,22 +1,26 @@
-"""Read a folder of FASTA text files, or a single one, as a line table."""
+"""Read a folder of FASTA text files, or a single one, as a line table.
 
-from collections.abc import Sequence
+Spark's own text source walks every subfolder, hides empty files and cannot open a name such as
+``chr1:100-200.fa``. So a task lists the one level here, and other tasks read ranges of the files.
+"""
 
+import posixpath
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom.functions import names
-from merloom.functions.bits import low_bits
 from merloom.functions.names import FASTA_EXTENSIONS
-from merloom.operators.joins import Lookup
+from merloom.kernels import files
 from merloom.operators.versions import mark_current
 from merloom.scratch import stage
+from merloom.session import split_bytes, task_count
 from merloom.sources import filesystem
 
-# A line's number is that of its piece of the file, then the bits in which a task counts its rows.
-_ROW_BITS = 33
-_LAST_PIECE = 2**29
+_BATCH_BYTES = 2**22
 
 
 class FastaFolder:
@@ -37,17 +41,22 @@ class FastaFolder:
         extensions: Sequence[str] = FASTA_EXTENSIONS,
         manifest: DataFrame | None = None,
     ):
+        if isinstance(extensions, str) or not extensions:
+            raise ValueError(f"expected a list of one or more extensions, got {extensions!r}")
+        if not filesystem.exists(spark, path):
+            raise FileNotFoundError(path)
         self.spark = spark
-        self._path = path
-        self._extensions = [""] if filesystem.is_file(spark, path) else extensions
-        listed = self._list().withColumn("id_file", names.document_id(F.col("file_path")))
-        if manifest is None:
-            dated, order = self._with_times_of_empty_files(listed), ["modified_at", "file_path"]
-        else:
+        uri, is_file = filesystem.uri_of(spark, path), filesystem.is_file(spark, path)
+        self._folder = posixpath.dirname(uri) if is_file else uri
+
+        name = F.col("file_path")
+        listed = _list(spark, uri, is_file).withColumn("id_file", names.document_id(name))
+        listed = listed if is_file else listed.where(names.is_sequence_file(name, extensions))
+        order = ["modified_at", "file_path"]
+        if manifest is not None:
             order = ["modified_at", "upload_id", "file_path"]
-            dated = listed.drop("modified_at").join(manifest.select(*order), "file_path", "left")
-        self._versions = mark_current(stage(dated), "id_file", order)
-        self.files = self._versions.select(
+            listed = listed.drop("modified_at").join(manifest.select(*order), "file_path", "left")
+        self.files = mark_current(stage(listed), "id_file", order).select(
             "file_path", "id_file", "size_bytes", "n_same_id", "is_current"
         )
 
@@ -65,63 +74,49 @@ class FastaFolder:
         Files are UTF-8 with any style of line end; a byte order mark is skipped. A large file is
         read in pieces by several tasks. ``line_no`` keeps their order but has gaps between pieces.
         """
-        start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
-        # All pieces of a file but the last are equally long.
-        is_last = start + length >= F.col("_metadata.file_size")
-        piece_no = F.when(is_last, _LAST_PIECE).otherwise(F.floor(start / length))
-        row_in_task = low_bits(F.monotonically_increasing_id(), _ROW_BITS)
-        line_no = F.shiftleft(piece_no, _ROW_BITS) + row_in_task
-        scanned = self._directly_inside(self._load("text")).select(
-            "uri", line_no.alias("line_no"), F.col("value").alias("line_text")
-        )
-        current = self._versions.where("is_current").select("uri", "id_file", "size_bytes")
-        documents = Lookup(current, ["uri"], load=F.col("size_bytes"))
-        return documents.attach(scanned).select("id_file", "line_no", "line_text")
-
-    def _load(self, file_format: str) -> DataFrame:
-        # Recursive lookup stops Spark from taking a subfolder such as "run=1" for a partition.
-        return self.spark.read.load(
-            self._path,
-            file_format,
-            recursiveFileLookup=True,
-            pathGlobFilter=filesystem.suffix_glob(self._extensions),
+        uri, step = self._folder, split_bytes(self.spark)
+        is_compressed = names.ends_with_any(F.col("file_path"), files.COMPRESSED_SUFFIXES)
+        last_start = F.when(is_compressed, 0).otherwise(F.col("size_bytes") - 1)
+        pieces = (
+            self.files.where(F.col("is_current") & (F.col("size_bytes") > 0))
+            .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(step))))
+            .withColumn("stop", F.least(F.col("start") + step, "size_bytes"))
+            .repartition(task_count(self.spark), "file_path", "start")
         )
 
-    def _directly_inside(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``uri``. The filter on it keeps Spark from opening files in subfolders."""
-        located = rows.withColumn("uri", F.col("_metadata.file_path"))
-        return located.where(self._is_direct())
-
-    def _is_direct(self) -> Column:
-        return names.uri_depth(F.col("uri")) <= filesystem.depth(self.spark, self._path) + 1
-
-    def _list(self) -> DataFrame:
-        """List the files without opening them. A scan skips empty files, but its index has them."""
-        scan, name = self._load("binaryFile"), names.uri_name(F.col("uri")).alias("file_path")
-        uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-        every_file = self.spark.createDataFrame(uris).where(self._is_direct()).select(name)
-        not_empty = self._directly_inside(scan).select(
-            name,
-            "uri",
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
-        return (
-            every_file.where(names.is_sequence_file(F.col("file_path"), self._extensions))
-            .join(not_empty, "file_path", "left")
-            .fillna({"size_bytes": 0})
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, folder = files.resolve(uri)
+            parts, size = [], 0
+            for piece in (row for batch in batches for row in batch.to_pylist()):
+                path, line_no = f"{folder}/{piece['file_path']}", piece["start"]
+                # A piece has no more lines than bytes, so its numbers stay below the next one's.
+                for texts in files.lines_from(file_system, path, piece["start"], piece["stop"]):
+                    numbers = line_no + np.arange(len(texts))
+                    columns = [pa.repeat(piece["id_file"], len(texts)), numbers, texts]
+                    parts.append(pa.record_batch(columns, ["id_file", "line_no", "line_text"]))
+                    line_no, size = line_no + len(texts), size + texts.nbytes
+                    if size >= _BATCH_BYTES:
+                        yield pa.concat_batches(parts)
+                        parts, size = [], 0
+            if parts:
+                yield pa.concat_batches(parts)
+
+        return pieces.mapInArrow(read, "id_file string, line_no bigint, line_text string")
+
+
+def _list(spark: SparkSession, uri: str, is_file: bool) -> DataFrame:
+    """The name, size and time of each file, from one call that opens none of them."""
+
+    def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = files.resolve(uri)
+        found = [file_system.get_file_info(path)] if is_file else files.files_in(file_system, path)
+        yield pa.record_batch(
+            {
+                "file_path": pa.array([file.base_name for file in found], pa.string()),
+                "size_bytes": pa.array([file.size for file in found], pa.int64()),
+                "modified_at": pa.array([file.mtime_ns for file in found], pa.int64()),
+            }
         )
 
-    def _with_times_of_empty_files(self, listed: DataFrame) -> DataFrame:
-        """Ask the file system for the times a scan misses: an emptied file is a version too."""
-        contested = listed.groupBy("id_file").count().where("count > 1")
-        undated = listed.where("size_bytes = 0").join(contested, "id_file", "left_semi")
-        times = [
-            (name, filesystem.modified_millis(self.spark, f"{self._path}/{name}"))
-            for (name,) in undated.select("file_path").toLocalIterator()
-        ]
-        if not times:
-            return listed
-        empty = self.spark.createDataFrame(times, "file_path string, millis bigint")
-        modified_at = F.coalesce("modified_at", F.timestamp_millis("millis"))
-        return listed.join(empty, "file_path", "left").withColumn("modified_at", modified_at)
+    schema = "file_path string, size_bytes bigint, modified_at bigint"
+    return spark.range(1, numPartitions=1).mapInArrow(list_files, schema)

@@ -5,6 +5,7 @@ They go through the session's Hadoop file systems, so they accept every path tha
 
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +34,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(marker, False).close()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """Return the number of names between the root of the file system and ``path``."""
-    return resolve(spark, path)[1].depth()
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at ``path``."""
+    file_system, resolved = resolve(spark, path)
+    return file_system.exists(resolved)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -44,12 +46,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """Return the modification time of ``path`` in milliseconds since the epoch."""
-    file_system, resolved = resolve(spark, path)
-    return file_system.getFileStatus(resolved).getModificationTime()
-
-
 def suffix_glob(suffixes: Iterable[str]) -> str:
     """Return the glob for names that end in one of ``suffixes``, each taken literally."""
     escaped = [re.sub(r"([\\*?\[\]{},])", r"\\\1", suffix) for suffix in suffixes]
@@ -70,3 +66,16 @@ def create_empty_folder(spark: SparkSession, path: str) -> str:
     if len(file_system.listStatus(folder)):
         raise FileExistsError(f"{path} is not empty")
     return uri_of(spark, path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Create the folder ``path``, which must not exist yet, and remove it when the block ends."""
+    file_system, folder = resolve(spark, path)
+    if file_system.exists(folder):
+        raise FileExistsError(path)
+    file_system.mkdirs(folder)
+    try:
+        yield
+    finally:
+        file_system.delete(folder, True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "genome_lines": "file_id bigint, line_no bigint, line_text string",
+    "small_genome_lines": "file_id bigint, line_no bigint, line_text string",
     "genome_files": (
         "file_id bigint, file_name string, set_name string, taxon_id bigint, "
         "deposited_at timestamp, withdrawn_at timestamp"

@@ -14,7 +14,7 @@ import pytest
 
 from merloom import cli
 from merloom.plans import folders
-from merloom.sources.datasets import read_tf
+from merloom.sources.datasets import TF_LAYOUT, TF_SCHEMA, read_tf, read_tf_by_folder, replace_tf
 from merloom.sources.fasta import FastaFolder
 from tests import made_up
 from tests.comparison import rows
@@ -77,10 +77,55 @@ def test_a_later_run_replaces_its_own_documents_and_no_others(spark, tmp_path):
         ("aa", 1, "kept", 1, 1.0),
         ("tt", 1, "007", 1, 1.0),
     ]
-    clashes = spark.read.parquet(f"{tmp_path}/tf/_reports/shared_ids")
+    clashes = spark.read.parquet(f"{tmp_path}/tf/_reports/_shared_ids")
     assert rows(clashes) == [("007.1.fa", "007", 2, 2, False), ("007.2.fa", "007", 3, 2, True)]
 
 
+def test_saving_replaces_plain_folders_and_opens_no_others(spark, tmp_path):
+    root = tmp_path / "tf"
+    for folder, name in (("a", "a"), ("b", "b"), ("dataset=c%25", "c%")):
+        earlier = spark.createDataFrame([("nn", 1, name, 1, 1.0)], TF_SCHEMA)
+        earlier.write.parquet(f"{root}/{folder}")
+    other = Path(lay_out(root / "other", {"part-0.parquet": "unreadable"})) / "part-0.parquet"
+    folder = lay_out(tmp_path / "in", {"a.fa": "ac", "b.fa": ">emptied", "c%.fa": "gt"})
+    folders.save_fasta_tf(spark, folder, 2, str(root))
+    assert (other.read_text(), other.stat().st_mtime) == ("unreadable", 1000)
+
+    pq.write_table(pq.read_table(root / "a").slice(0, 0), other)
+    as_any_reader_sees_it = spark.read.parquet(f"{root}/*")
+    assert rows(as_any_reader_sees_it) == [("ac", 1, "a", 1, 1.0), ("gt", 1, "c%", 1, 1.0)]
+    assert pq.read_table(next(root.glob("_replaced/*/a")))["kmers"].to_pylist() == ["nn"]
+
+
+def test_only_names_that_no_folder_can_have_are_escaped(spark, tmp_path):
+    plain, unfit = ["a b+%41", "chr1:100", "k=1", "é"], ["", "..", "../out", "_x", "x" * 256]
+    tf = spark.createDataFrame([("ac", 1, name, 1, 1.0) for name in plain + unfit], TF_SCHEMA)
+    replace_tf(tf.toDF(*TF_LAYOUT.values()), f"{tmp_path}/tf", tf.select("id_file"))
+    stored = dict(rows(read_tf_by_folder(spark, f"{tmp_path}/tf").select("id_file", "dataset_dir")))
+    assert [name for name in plain + unfit if stored[name] == name] == plain
+    assert [path.name for path in tmp_path.iterdir()] == ["tf"]
+    assert rows(read_tf(spark, f"{tmp_path}/tf", ["100"]).select("id_file")) == [("chr1:100",)]
+
+
+def test_each_length_of_a_range_is_what_a_run_of_its_own_gives(spark, tmp_path):
+    folder = lay_out(tmp_path / "in", {"a.fa": TWO_RECORDS, "b.fa": "ac\ng\nta", "c.fa": "cg"})
+    cli.main(["range", folder, f"{tmp_path}/tf", f"{tmp_path}/out", "--min-k", "2", "--max-k", "3"])
+    for k in (2, 3):
+        alone = folders.score_fasta(spark, folder, k, f"{tmp_path}/tf{k}", f"{tmp_path}/out{k}")
+        assert rows(spark.read.parquet(f"{tmp_path}/out/k={k}/tf_idf")) == rows(alone)
+        assert rows(read_tf(spark, f"{tmp_path}/tf/k={k}")) == [row[:5] for row in rows(alone)]
+    with pytest.raises(ValueError, match="empty"):
+        folders.score_fasta_range(spark, folder, 3, 2, f"{tmp_path}/tf", f"{tmp_path}/out")
+
+
+def test_subfolders_are_not_entered_and_any_name_is_read(spark, tmp_path):
+    folder = lay_out(tmp_path, {"chr1:100-200.fa": "acgt"})
+    for name in ("endless", "loop"):
+        (tmp_path / name).symlink_to(tmp_path)
+    for path in (folder, f"{folder}/chr1:100-200.fa"):
+        assert rows(FastaFolder(spark, path).lines()) == [("chr1:100-200", 0, "acgt")]
+
+
 def test_files_are_selected_by_extension_and_the_latest_is_current(spark, tmp_path):
     skipped = ["c.FA", "c.fa.bak", ".c.fa", "_c.fa", "sub/c.fa", "run=1/c.fa", "folder.fa/c.fa"]
     files = {"x.2.fa": "acgt", "x.1.fasta": "", "g 1+%41.v2.fa": "é", **dict.fromkeys(skipped, "a")}

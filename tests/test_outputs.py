@@ -62,10 +62,10 @@ def test_scores_descend_through_all_files_of_the_table(spark, data_dir, tmp_path
 def test_each_document_has_a_dataset_that_can_be_read_alone(spark, data_dir, tmp_path):
     first = rows(weighting.genome_tf_save(spark, data_dir, k=3, output_dir=str(tmp_path)))
     assert rows(weighting.genome_tf_save(spark, data_dir, k=3, output_dir=str(tmp_path))) == first
-    alone = spark.read.parquet(f"{tmp_path}/dataset=0010")
+    alone = spark.read.parquet(f"{tmp_path}/0010")
     assert alone.columns == ["kmers", "count", "id_file", "kmers_doc", "TF"]
     assert alone.count() == sum(row[0] == "0010" for row in first) > 0
-    clashes = spark.read.parquet(f"{tmp_path}/_reports/shared_ids").where("is_current")
+    clashes = spark.read.parquet(f"{tmp_path}/_reports/_shared_ids").where("is_current")
     assert rows(clashes.select("id_file", "file_id")) == [("G1", 3), ("G4", 19)]
 
 
