@@ -1,30 +1,26 @@
 """Order-dependent columns for groups of any size.
 
 A window over a whole document would send a large genome through one task. Here a window covers
-one block of consecutive positions. What a block needs from its neighbours is worked out on one
-row per block, in the same way one level up.
+one block of nearby positions. What a block needs from its neighbours is worked out on one row per
+block, level by level until all 64 bits of a position are used up. So no window has more than 2**13
+rows, however many a group has and however far apart they are numbered.
 
 Positions are integers that are unique within a group and may have gaps. Rows with a null key or
 position belong to no group and are dropped.
 """
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from merloom.functions import arrays
 from merloom.functions.bits import single_bit
-from merloom.operators.joins import Lookup
 from merloom.scratch import stage
-from merloom.session import task_count
 
-# A block holds 2**12 positions, and a block on the next level 2**12 summaries.
-BLOCK_BITS = 12
-
-_SAMPLE_ONE_IN = 32
+# The low bits in which the positions of one block differ, on each level below the whole group.
+BLOCK_BITS = (12, 25, 38, 51)
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], position: str, **values: Column) -> DataFrame:
@@ -32,14 +28,67 @@ def with_next(rows: DataFrame, keys: Sequence[str], position: str, **values: Col
 
     The new columns are null in the last row of a group.
     """
-    return _with_next(rows.withColumns(values), list(keys), position, list(values), _levels(rows))
+
+    def within(rows: DataFrame, *block: str) -> DataFrame:
+        """The last row of a block stays open, and then stands for the first row of its block."""
+        window = Window.partitionBy(*keys, *block).orderBy(position)
+        first = F.first("_own").over(window.rowsBetween(Window.unboundedPreceding, 0))
+        following = F.coalesce("_next", F.lead("_own").over(window))
+        return rows.withColumns({"_own": first, "_next": following})
+
+    own = F.struct(*(value.alias(name) for name, value in values.items()))
+    blocked = _with_block(rows, keys, position).repartition(*keys, "_block")
+    local = within(blocked.withColumns({"_own": own, "_next": F.lit(None)}), "_block")
+    is_open = F.col("_next").isNull()
+    lasts = local.where(is_open)
+    wide = F.col(position).cast("bigint")
+    for block in (*(F.shiftright(wide, bits) for bits in BLOCK_BITS[1:]), F.lit(0)):
+        # A settled row stays in its block, whose last row is still open and has moved on.
+        moved = {"_open": is_open, "_block": F.when(is_open, block).otherwise(F.col("_block"))}
+        lasts = within(lasts.withColumns(moved), "_open", "_block")
+    both = local.where(~is_open).union(lasts.select(*local.columns))
+    following = {name: F.col("_next")[name] for name in values}
+    return both.withColumns(following).drop("_block", "_own", "_next")
 
 
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], position: str, **amounts: Column
 ) -> DataFrame:
-    """Add the sum of each of ``amounts`` over the group's rows up to and including this one."""
-    return _with_running_totals(rows, list(keys), position, amounts, _levels(rows))
+    """Add the sum of each of ``amounts`` over the group's rows up to and including this one.
+
+    What lies before a block is the sum, over all levels, of its ancestors' earlier siblings.
+    """
+
+    def summed(groups: GroupedData) -> DataFrame:
+        return groups.agg(*(F.sum(name).alias(name) for name in carried))
+
+    def running(*block: str, order: str) -> WindowSpec:
+        ordered = Window.partitionBy(*keys, *block).orderBy(order)
+        return ordered.rowsBetween(Window.unboundedPreceding, 0)
+
+    blocked, block = _with_block(rows, keys, position), [*keys, "_block"]
+    carried = {f"_sum_{name}": amount for name, amount in amounts.items()}
+    lineage = [*(F.shiftright("_block", bits - BLOCK_BITS[0]) for bits in BLOCK_BITS), F.lit(0)]
+    steps = (F.struct(up.alias("_parent"), node.alias("_node")) for node, up in pairwise(lineage))
+    ancestors = (
+        summed(blocked.withColumns(carried).groupBy(*block))
+        .select("*", F.posexplode(F.array(*steps)).alias("_level", "_step"))
+        .select(*block, *carried, "_level", "_step.*")
+    )
+    node = [*keys, "_level", "_parent", "_node"]
+    siblings = running("_level", "_parent", order="_node")
+    before = summed(ancestors.groupBy(*node)).withColumns(
+        {name: F.sum(name).over(siblings) - F.coalesce(name, F.lit(0)) for name in carried}
+    )
+    carry = summed(ancestors.drop(*carried).join(before, node).groupBy(*block))
+    own_block = running("_block", order=position)
+    return (
+        blocked.repartition(*block)
+        .withColumns({name: F.sum(amount).over(own_block) for name, amount in amounts.items()})
+        .join(carry, block, "left")
+        .withColumns({name: F.col(name) + F.col(f"_sum_{name}") for name in amounts})
+        .drop("_block", *carried)
+    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -76,6 +125,26 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str], position: str) -> Dat
     return opened.select(*keys, "start", (F.col("stop") - F.col("start")).alias("length"))
 
 
+def chains(rows: DataFrame, keys: Sequence[str], position: str, max_gap: int) -> DataFrame:
+    """``first``, ``last`` and ``n_rows`` of each chain of positions at most ``max_gap`` apart.
+
+    Positions that are certain to chain are added up before the shuffle.
+    """
+    cell = F.expr(f"`{position}` - pmod(`{position}`, {max_gap + 1})").alias("cell")
+    cells = rows.groupBy(*keys, cell).agg(
+        F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("n_rows")
+    )
+    followed = stage(with_next(cells, keys, "cell", following=F.col("first")))
+    closes = F.coalesce(F.col("following") - F.col("last") > max_gap, F.lit(True)).cast("int")
+    return (
+        with_running_totals(followed, keys, "cell", closed=closes)
+        .groupBy(*keys, (F.col("closed") - closes).alias("chain"))
+        .agg(F.min("first"), F.max("last"), F.sum("n_rows"))
+        .drop("chain")
+        .toDF(*keys, "first", "last", "n_rows")
+    )
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
@@ -88,79 +157,9 @@ def top_per_group(
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)
 
 
-def top_of_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
-) -> DataFrame:
-    """As ``top_per_group`` for an ascending ``order``, but sorting only a small part of the rows.
-
-    The best rows of a sample set a bar for each group, which the best of all must clear as well.
-    ``rows`` is read twice.
-    """
-    names = [f"_key{index}" for index in range(len(order))]
-    rows = rows.withColumns(dict(zip(names, order, strict=True)))
-    sample = rows.where(F.pmod(F.xxhash64(*names), F.lit(_SAMPLE_ONE_IN)) == 0)
-    last = top_per_group(sample, keys, names, limit).where(F.col("rank_no") == limit)
-    bars = Lookup(last.select(*keys, *(F.col(name).alias(f"{name}_bar") for name in names)), keys)
-    bar = F.struct(*(F.col(f"{name}_bar").alias(name) for name in names))
-    contenders = bars.attach(rows, "left").where(bar[names[0]].isNull() | (F.struct(*names) <= bar))
-    return top_per_group(contenders.select(*rows.columns), keys, names, limit).drop(*names)
-
-
-def _with_next(
-    rows: DataFrame, keys: list[str], position: str, names: list[str], levels: int
-) -> DataFrame:
-    """Replace the named columns by their values in the next row."""
-    blocked, block_keys = _with_block(rows, keys, position, levels)
-    window = Window.partitionBy(*block_keys).orderBy(position)
-    shifted = {name: F.lead(name).over(window) for name in names}
-    if not levels:
-        return rows.withColumns(shifted)
-    # The last row of a block moves up a level, where it stands for the first row of its block.
-    first = F.first(F.struct(*names)).over(window.rowsBetween(Window.unboundedPreceding, 0))
-    local = blocked.repartition(*block_keys).withColumns({**shifted, "_first": first})
-    is_last = F.col(names[0]).isNull()
-    lasts = local.where(is_last).withColumns({name: F.col("_first")[name] for name in names})
-    across = _with_next(lasts.drop("_first"), keys, block_keys[-1], names, levels - 1)
-    return local.where(~is_last).select(*rows.columns).union(across.select(*rows.columns))
-
-
-def _with_running_totals(
-    rows: DataFrame, keys: list[str], position: str, amounts: dict[str, Column], levels: int
-) -> DataFrame:
-    blocked, block_keys = _with_block(rows, keys, position, levels)
-    window = Window.partitionBy(*block_keys).orderBy(position)
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    if not levels:
-        return rows.withColumns(totals)
-    sums = blocked.groupBy(*block_keys).agg(
-        F.struct(*(F.sum(amount).alias(name) for name, amount in amounts.items())).alias("_sum")
-    )
-    own = {name: F.col("_sum")[name] for name in amounts}
-    before = F.struct(*((F.col(name) - own[name]).alias(name) for name in amounts))
-    carry = _with_running_totals(sums, keys, block_keys[-1], own, levels - 1)
-    return (
-        blocked.repartition(*block_keys)
-        .withColumns(totals)
-        .join(carry.select(*block_keys, before.alias("_carry")), block_keys, "left")
-        .withColumns({name: F.col(name) + F.col("_carry")[name] for name in amounts})
-        .drop("_carry", block_keys[-1])
-    )
-
-
-def _with_block(
-    rows: DataFrame, keys: list[str], position: str, levels: int
-) -> tuple[DataFrame, list[str]]:
-    """Add each row's block, and name the columns that identify it. The top level has one block."""
-    if not levels:
-        return rows, keys
+def _with_block(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     # With nulls ruled out here, the optimiser adds no filter to just one of the readers of a
     # shuffle, which would make it run twice.
     complete = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*keys, position]))
-    block = F.coalesce(F.shiftright(position, BLOCK_BITS), F.lit(0))
-    return complete.withColumn(f"_block{levels}", block), [*keys, f"_block{levels}"]
-
-
-def _levels(rows: DataFrame) -> int:
-    """Enough levels to shrink even a group of all rows to a sixteenth of one task's share."""
-    return math.ceil(math.log2(16 * task_count(rows.sparkSession)) / BLOCK_BITS)
+    block = F.coalesce(F.shiftright(F.col(position).cast("bigint"), BLOCK_BITS[0]), F.lit(0))
+    return complete.withColumn("_block", block)

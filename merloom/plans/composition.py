@@ -31,7 +31,7 @@ def window_composition_scan(
         .withColumn("window_start", F.col("offset") + 1)
     )
     index = KmerIndex(sequence_segments(windows, window, F.col("text"), k), window, k, KmerKind.DNA)
-    tf = term_frequencies(index)
+    tf = stage(term_frequencies(index))
     pooled = group_lookup(tf, [*FILE, "kmers"], pooled=F.sum("kmer_count"))
     files = group_lookup(index.documents, FILE, file_total=F.sum("kmers_doc"))
     # Both profiles add up to 1, so half their absolute difference is the excess of one of them,

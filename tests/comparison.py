@@ -43,6 +43,19 @@ def plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_shuffle_share(frame: DataFrame) -> float:
+    """The most bytes sent to any task of a collected frame, over its largest shuffle."""
+    pending, shuffles = [frame._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "ShuffleQueryStage":
+            shuffles.append(list(step.mapStats().get().bytesByPartitionId()))
+        children = step.children()
+        pending += [children.apply(index) for index in range(children.size())]
+        pending += [step.plan()] if step.nodeName().endswith("QueryStage") else []
+    return max(map(max, shuffles)) / max(map(sum, shuffles))
+
+
 def _assert_same_column(name: str, actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> None:
     if pa.types.is_list(actual.type):
         _assert_same_column(name, pc.list_value_length(actual), pc.list_value_length(expected))

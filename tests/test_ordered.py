@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from merloom.operators import ordered
-from tests.comparison import rows
+from tests.comparison import largest_shuffle_share, rows
 
 WHOLE_GROUP = "OVER (PARTITION BY key ORDER BY position)"
 
@@ -19,14 +19,14 @@ def table(spark):
     return spark.createDataFrame([*content, ("c", 7, 1)], "key string, position bigint, value int")
 
 
-@pytest.mark.parametrize("block_bits", [3, 12])
+@pytest.mark.parametrize("block_bits", [(3, 5, 7, 30), ordered.BLOCK_BITS])
 def test_next_value(table, monkeypatch, block_bits):
     monkeypatch.setattr(ordered, "BLOCK_BITS", block_bits)
     result = ordered.with_next(table, ["key"], "position", following=F.col("value"))
     assert rows(result) == rows(table.withColumn("following", F.expr(f"lead(value) {WHOLE_GROUP}")))
 
 
-@pytest.mark.parametrize("block_bits", [3, 12])
+@pytest.mark.parametrize("block_bits", [(3, 5, 7, 30), ordered.BLOCK_BITS])
 def test_running_totals(table, monkeypatch, block_bits):
     monkeypatch.setattr(ordered, "BLOCK_BITS", block_bits)
     result = ordered.with_running_totals(table, ["key"], "position", total=F.col("value"))
@@ -46,8 +46,14 @@ def test_runs_continue_across_the_words_of_their_bit_masks(spark):
     assert rows(ordered.consecutive_runs(table, ["key"], "position")) == runs
 
 
-def test_a_sampled_bar_never_cuts_off_a_best_row(table):
-    order = [-F.col("value"), F.col("position")]
-    expected = rows(ordered.top_per_group(table, ["key"], order, 3))
-    assert rows(ordered.top_of_large_groups(table, ["key"], order, 3)) == expected
-    assert len(expected) == 7
+@pytest.mark.parametrize("step", [1, 4096, 2**30])
+def test_one_group_spreads_over_tasks_whatever_its_gaps(spark, configure, step):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    n_rows, place = 200_000, F.col("id")
+    table = spark.range(n_rows).withColumns({"key": F.lit(1), "position": place * step})
+    followed = ordered.with_next(table, ["key"], "position", following=place)
+    totals = ordered.with_running_totals(table, ["key"], "position", following=F.lit(1))
+    for result, n_right in ((followed, n_rows - 1), (totals, n_rows)):
+        checked = result.where(F.col("following") == place + 1).groupBy().count()
+        assert checked.collect()[0][0] == n_right
+        assert largest_shuffle_share(checked) < 0.4
