@@ -5,6 +5,7 @@ To count k-mers or their holders, use ``merloom.operators.index``.
 
 from collections.abc import Iterator, Sequence
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +54,13 @@ def text_kmers(segments: DataFrame, k: int) -> DataFrame:
     )
 
 
-def dna_kmers(segments: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+def dna_kmers(
+    segments: DataFrame, keys: Sequence[str], k: int, *, once_per_segment: bool = False
+) -> DataFrame:
     """The k-mers of only a, c, g and t: ``keys``, ``kmers`` and ``start_pos``, from 1.
 
-    A k-mer and its reverse complement are both given as the smaller of the two, packed.
+    A k-mer and its reverse complement are both given as the smaller of the two, packed. With
+    ``once_per_segment``, only its first occurrence in each segment is.
     """
     check_packable(k)
     keys = list(keys)
@@ -66,8 +70,11 @@ def dna_kmers(segments: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
         for chunk in windows.chunks(batches, size):
             found = windows.Windows(chunk, k)
             rows, index = found.row[found.is_packable], found.index[found.is_packable]
-            columns = {key: chunk[key].take(rows) for key in keys}
-            columns["kmers"] = found.packed(canonical=True)
+            kmers = found.packed(canonical=True)
+            if once_per_segment:
+                is_first = ~pd.DataFrame({"row": rows, "kmers": kmers}).duplicated().to_numpy()
+                rows, index, kmers = rows[is_first], index[is_first], kmers[is_first]
+            columns = {key: chunk[key].take(rows) for key in keys} | {"kmers": kmers}
             columns["start_pos"] = chunk["offset"].to_numpy()[rows] + index + 1
             yield pa.record_batch(columns)
 

@@ -81,11 +81,12 @@ class ResumableTfStore(KmerStore):
         """
         complete = self.rows("files")
         run_no = (complete.agg(F.max("saved_in_run")).first()[0] or 0) + 1
-        missing = lines.select(*FILE).distinct().join(complete, "file_id", "left_anti")
+        missing = lines.groupBy(*FILE).count().join(complete, "file_id", "left_anti")
         n_saved = 0
         for step in range(steps):
             with self.change() as write:
-                part = Lookup(missing.where(F.pmod(F.xxhash64(*FILE), F.lit(steps)) == step), FILE)
+                due = missing.where(F.pmod(F.xxhash64(*FILE), F.lit(steps)) == step)
+                part = Lookup(due, FILE, load=F.col("count"))
                 if part.n_rows:
                     write("tf", _genome_tf(part.attach(lines, "left_semi"), self.k))
                     write("files", part.table.withColumn("saved_in_run", F.lit(run_no)))
@@ -124,8 +125,10 @@ class TfidfEditions(KmerStore):
         """
         old_tf, old_idf = self.rows("tf"), self.rows("idf")
         with self.change(replace=True) as write:
-            wanted = Lookup(write("files", files), FILE)
-            new = Lookup(wanted.table.join(self.rows("files"), "file_id", "left_anti"), FILE)
+            sized = write("files", files).join(lines.groupBy(*FILE).count(), "file_id", "left")
+            wanted = Lookup(sized, FILE, load=F.col("count"))
+            unseen = wanted.table.join(self.rows("files"), "file_id", "left_anti")
+            new = Lookup(unseen, FILE, load=F.col("count"))
             counted = _genome_tf(new.attach(lines, "left_semi"), self.k)
             tf = write("tf", wanted.attach(old_tf, "left_semi").unionByName(counted))
 

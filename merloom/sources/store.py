@@ -2,13 +2,14 @@
 
 A change writes each table to a new folder ``<root>/<table>/<commit>`` and then creates the empty
 marker ``<root>/_commits/<commit>``. Only marked folders are read, so a change shows in all tables
-at once or not at all. Nothing is overwritten or deleted. A store has one writer at a time.
+at once or not at all. Nothing is overwritten. A store has one writer at a time, which removes only
+folders that it wrote itself and that a compaction has superseded.
 """
 
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import ClassVar, NamedTuple
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from merloom import scratch
+from merloom.functions import names
+from merloom.operators.joins import Lookup
 from merloom.operators.lines import check_k
 from merloom.sources import filesystem
 from merloom.sources.outputs import empty_table
@@ -50,6 +53,7 @@ class Store:
         self.spark = spark
         self.root = root
         self._settings = [f"{name}={value}" for name, value in settings.items()]
+        self._own_commits: set[Commit] = set()
         if not self._recorded_settings() <= set(self._settings):
             raise ValueError(f"{root} was built with {sorted(self._recorded_settings())}")
 
@@ -62,9 +66,18 @@ class Store:
                 break
         return commits[::-1]
 
-    def rows(self, table: str) -> DataFrame:
-        """All committed rows of a table."""
-        folders = [f"{self.root}/{table}/{commit.name}" for commit in self.live_commits()]
+    def commits_with(self, table: str, keys: Lookup) -> list[Commit]:
+        """The live commits that added a row with one of ``keys`` to a small table."""
+        if not self.live_commits():
+            return []
+        rows = self.rows(table).withColumn("commit", names.scanned_folder())
+        found = keys.attach(rows, "left_semi").select("commit").distinct().collect()
+        return [Commit(*name.split(".")) for (name,) in found]
+
+    def rows(self, table: str, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The committed rows of a table: all, or those that ``commits`` added."""
+        commits = self.live_commits() if commits is None else commits
+        folders = [self._folder(table, commit) for commit in commits]
         if not folders:
             return empty_table(self.spark, self.TABLES[table])
         return self.spark.read.schema(self.TABLES[table]).parquet(*folders)
@@ -84,7 +97,7 @@ class Store:
 
         def write(table: str, rows: DataFrame) -> DataFrame:
             schema = StructType.fromDDL(self.TABLES[table])
-            folder = f"{self.root}/{table}/{commit.name}"
+            folder = self._folder(table, commit)
             rows.to(schema).write.parquet(folder)
             written.add(table)
             return self.spark.read.schema(schema).parquet(folder)
@@ -98,9 +111,18 @@ class Store:
         for setting in set(self._settings) - self._recorded_settings():
             filesystem.create_marker(self.spark, f"{self.root}/_settings/{setting}")
         filesystem.create_marker(self.spark, f"{self.root}/_commits/{commit.name}")
+        self._own_commits.add(commit)
 
     def compact(self) -> None:
-        """Rewrite the tables as one commit, without the rows that later ones have superseded."""
+        """Rewrite the tables as one commit, without the rows that later ones have superseded.
+
+        What the compaction before this one superseded is removed, now that readers have had time.
+        """
+        for commit in self._own_commits - set(self.live_commits()):
+            for table in self.TABLES:
+                file_system, own = filesystem.resolve(self.spark, self._folder(table, commit))
+                file_system.delete(own, True)
+            self._own_commits.remove(commit)
         with self.change(replace=True) as write:
             condensed = self._condensed()
             for table in self.TABLES:
@@ -110,6 +132,9 @@ class Store:
         """For the tables that have one, the shortest equivalent of their rows."""
         return {}
 
+    def _folder(self, table: str, commit: Commit) -> str:
+        return f"{self.root}/{table}/{commit.name}"
+
     def _recorded_settings(self) -> set[str]:
         return set(filesystem.names_from_last(self.spark, f"{self.root}/_settings"))
 

@@ -4,28 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merloom.functions import text
-from merloom.operators.index import KmerIndex
-from merloom.operators.ordered import with_next, with_running_totals
+from merloom.operators.index import text_counts
+from merloom.operators.joins import Lookup
+from merloom.operators.lines import clean_lines
+from merloom.operators.ordered import with_next
 from merloom.operators.segments import neighbourhood, sequence_segments
 from merloom.plans.corpus import FILE
 from merloom.scratch import stage
 from merloom.sources.store import FedStore, KmerStore, Write, net
 
+_REGION = (*FILE, "region")
+_LINE_ENDS = "file_id bigint, region bigint, line_no bigint, head string, tail string"
+
 
 class LineCountStore(KmerStore, FedStore):
-    """Running k-mer counts per file, across line breaks too.
+    """Running k-mer counts per file, always equal to a batch count of the lines that have arrived.
 
-    Two sequence lines become neighbours once every line number between them has arrived. The store
-    remembers no lines, only each unbroken run of line numbers, with the ``head`` of its first
-    sequence line and the ``tail`` of its last. When runs meet, the k-mers between them are counted
-    and the runs merge, so a complete file is a single row.
+    A line that arrives between two others takes back the k-mers across their break. For that the
+    store keeps the ``ends`` of every sequence line, and as ``edges`` those of the first and last
+    line that a batch brought to each region. A batch reads the edges of its files, and the ends of
+    its regions from just the commits that have some.
     """
 
     TABLES = {
         "counts": "file_id bigint, kmers string, kmer_count bigint",
-        "runs": (
-            "file_id bigint, first_no bigint, last_no bigint, head string, tail string, sign bigint"
-        ),
+        "ends": _LINE_ENDS,
+        "edges": _LINE_ENDS,
     }
 
     def counts(self) -> DataFrame:
@@ -33,47 +37,35 @@ class LineCountStore(KmerStore, FedStore):
         return net(self.rows("counts"), "kmer_count")
 
     def _apply(self, batch: DataFrame, write: Write) -> None:
-        sequence = F.when(text.is_sequence(F.col("line_text")), F.lower("line_text"))
-        lines = batch.select(*FILE, F.col("line_no").alias("first_no"), sequence.alias("sequence"))
-        arrived = lines.select(
-            *FILE,
-            "first_no",
-            F.col("first_no").alias("last_no"),
-            text.head(F.col("sequence"), self.k - 1).alias("head"),
-            text.tail(F.col("sequence"), self.k - 1).alias("tail"),
-            F.lit(0).alias("sign"),
-        )
-        touched = self.rows("runs").join(batch.select(*FILE).distinct(), "file_id", "left_semi")
-        stored = net(touched, "sign")
-        runs = stage(_with_missing_lines(arrived.unionByName(stored)))
+        lines = clean_lines(batch).withColumn("region", neighbourhood("line_no"))
+        line = F.col("line_text")
+        cut = {"head": text.head(line, self.k - 1), "tail": text.tail(line, self.k - 1)}
+        arrived = write("ends", lines.withColumns(cut))
+        nearby = stage(self._near(write("edges", _edges(arrived))))
 
-        with_sequence = runs.where(F.col("head").isNotNull())
-        meeting = with_next(with_sequence, [*FILE, "missing"], "first_no", next_head=F.col("head"))
-        texts = lines.union(meeting.select(*FILE, "first_no", F.concat("tail", "next_head")))
-        nearby = texts.dropna().withColumn("region", neighbourhood("first_no"))
-        segments = sequence_segments(nearby, [*FILE, "region"], F.col("sequence"), self.k)
-        write("counts", KmerIndex(segments, FILE, self.k).counts())
+        # The breaks with the new lines count, and those without them are taken back. Most cancel.
+        after = nearby.union(arrived).withColumn("sign", F.lit(1))
+        both = after.union(nearby.withColumn("sign", F.lit(-1)))
+        followed = with_next(both, [*FILE, "sign"], "line_no", following=F.col("head")).dropna()
+        breaks = followed.select(*_REGION, F.concat("tail", "following").alias("line_text"), "sign")
+        texts = net(breaks, "sign").union(lines.select(*_REGION, line, F.lit(1)))
+        segments = sequence_segments(texts, [*_REGION, "sign"], line, self.k)
+        counts = text_counts(segments, [*FILE, "sign"], self.k)
+        write("counts", counts.withColumn("kmer_count", F.col("sign") * F.col("kmer_count")))
 
-        retired = runs.where(F.col("sign") > 0).withColumn("sign", F.lit(-1))
-        write("runs", net(_merge(runs).unionByName(retired).drop("missing"), "sign"))
+    def _near(self, arrived: DataFrame) -> DataFrame:
+        """Stored line ends among which are the neighbours of every line in the same regions."""
+        files = Lookup(arrived.select(*FILE).distinct(), FILE)
+        regions = Lookup(arrived.select(*_REGION).distinct(), _REGION)
+        inside = self.rows("ends", self.commits_with("edges", regions))
+        outside = regions.attach(files.attach(self.rows("edges"), "left_semi"), "left_anti")
+        return regions.attach(inside, "left_semi").unionByName(outside)
 
     def _condensed(self) -> dict[str, DataFrame]:
-        return {"counts": self.counts(), "runs": net(self.rows("runs"), "sign")}
-
-
-def _with_missing_lines(runs: DataFrame) -> DataFrame:
-    """Add how many line numbers are ``missing`` before each run. Runs touch where it is equal."""
-    size = F.col("last_no") - F.col("first_no") + 1
-    counted = with_running_totals(runs, FILE, "first_no", present=size)
-    return counted.withColumn("missing", F.col("last_no") - F.col("present")).drop("present")
+        return {"counts": self.counts(), "edges": _edges(self.rows("edges"))}
 
 
-def _merge(runs: DataFrame) -> DataFrame:
-    place_of_sequence = F.when(F.col("head").isNotNull(), F.col("first_no"))
-    return runs.groupBy(*FILE, "missing").agg(
-        F.min("first_no").alias("first_no"),
-        F.max("last_no").alias("last_no"),
-        F.min_by("head", place_of_sequence).alias("head"),
-        F.max_by("tail", place_of_sequence).alias("tail"),
-        F.lit(1).alias("sign"),
-    )
+def _edges(ends: DataFrame) -> DataFrame:
+    line = F.struct("line_no", "head", "tail")
+    outermost = F.array_distinct(F.array(F.min(line), F.max(line))).alias("lines")
+    return ends.groupBy(*_REGION).agg(outermost).select(*_REGION, F.inline("lines"))

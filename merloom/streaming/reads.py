@@ -1,15 +1,15 @@
 """Follow a sequencer's feed, which may deliver a read more than once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from merloom.functions import times
 from merloom.operators.index import KmerIndex
-from merloom.operators.joins import Lookup
 from merloom.operators.kmers import count_kmers, dna_kmers, spell
 from merloom.operators.probes import ProbePanel
 from merloom.operators.tfidf import with_tf
+from merloom.operators.versions import latest
 from merloom.plans.corpus import SAMPLE, read_segments
 from merloom.scratch import stage
 from merloom.sources.outputs import save_table
@@ -41,48 +41,64 @@ def save_known_kmers(genomes: KmerIndex, known_dir: str) -> None:
 
 
 class NovelKmerStore(KmerStore, FedStore):
-    """The k-mers that ``min_reads`` reads hold and that are not among those in ``known_dir``."""
+    """The k-mers that ``min_reads`` reads hold and that are not among those in ``known_dir``.
 
-    _SIGHTINGS = "n_reads bigint, first_seen timestamp, last_seen timestamp"
-    TABLES = {"sightings": f"kmers bigint, {_SIGHTINGS}", "reported": f"kmers string, {_SIGHTINGS}"}
+    ``follow_novel_kmers`` keeps the tallies, and passes on those that a batch has changed.
+    """
+
+    TABLES = {"reported": "kmers string, n_reads bigint, first_seen timestamp, last_seen timestamp"}
 
     def __init__(self, spark: SparkSession, root: str, k: int, known_dir: str, min_reads: int = 3):
         super().__init__(spark, root, k, min_reads=min_reads)
-        self._min_reads = min_reads
-        self._known = spark.read.schema("kmers bigint").parquet(known_dir)
+        self.known_dir, self.min_reads = known_dir, min_reads
 
     def reported(self) -> DataFrame:
         """Each reported k-mer with its reads so far and their first and last arrival."""
-        return _tally(self.rows("reported"), F.max("n_reads"))
+        return latest(self.rows("reported"), ["kmers"], ["n_reads"])
 
     def _apply(self, batch: DataFrame, write: Write) -> None:
-        keys = ["read_id", "received_at"]
-        held = dna_kmers(read_segments(batch.select(*keys, "bases"), self.k), keys, self.k)
-        seen = held.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("received_at")))
-        # The batch is the lookup, so that the far larger stored tables are scanned, not shuffled.
-        arrived = Lookup(_tally(seen, F.count_distinct("read_id")), ["kmers"])
-        known = Lookup(arrived.attach(self._known, "left_semi"), ["kmers"])
-        novel = write("sightings", known.attach(arrived.table, "left_anti"))
-        earlier = arrived.attach(self.rows("sightings"), "left_semi")
-        totals = _tally(earlier.union(novel), F.sum("n_reads"))
-        write("reported", spell(totals.where(F.col("n_reads") >= self._min_reads), self.k))
+        write("reported", spell(batch, self.k))
 
     def _condensed(self) -> dict[str, DataFrame]:
-        sightings = _tally(self.rows("sightings"), F.sum("n_reads"))
-        return {"sightings": sightings, "reported": self.reported()}
+        return {"reported": self.reported()}
 
 
-def follow_reads(
-    reads: DataFrame, store: SampleProfileStore | NovelKmerStore, interval: str | None = None
-) -> StreamingQuery:
+def follow_reads(reads: DataFrame, store: FedStore, interval: str | None = None) -> StreamingQuery:
     """Pass each read to the store once, however late it or a repeat of it comes."""
     return follow(reads.dropDuplicates(["read_id"]), store, interval)
 
 
+def follow_novel_kmers(
+    reads: DataFrame, store: NovelKmerStore, interval: str | None = None
+) -> StreamingQuery:
+    """Tally the reads of each k-mer in Spark's keyed state, so that a batch costs what it holds.
+
+    The known k-mers enter that state once, with the first batch, as sightings without a read.
+    """
+    bases, keys, time = F.lower("bases"), ["read_id", "received_at"], F.col("received_at")
+    whole = {"text": bases, "starts": F.length(bases), "offset": F.lit(0).cast("bigint")}
+    fresh = reads.where(bases.isNotNull()).dropDuplicates(["read_id"]).withColumns(whole)
+    known = store.spark.readStream.schema("kmers bigint").parquet(store.known_dir)
+    tallies = (
+        dna_kmers(fresh, keys, store.k, once_per_segment=True)
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("kmers")
+        .agg(
+            F.count("read_id").alias("n_reads"),
+            F.min(time).alias("first_seen"),
+            F.max(time).alias("last_seen"),
+            F.bool_or(F.col("read_id").isNull()).alias("is_known"),
+        )
+    )
+    novel = tallies.where(~F.col("is_known") & (F.col("n_reads") >= store.min_reads))
+    return follow(novel, store, interval)
+
+
 class ProbeWatchStore(FedStore):
     """How many reads hit each probe, per UTC hour of sequencing.
 
     Reads without a sequencing time, or received over ``max_delay_hours`` after it, are set aside.
+    Feed it with ``follow_reads``: every other read counts, however late its file lands.
     """
 
     TABLES = {
@@ -123,25 +139,3 @@ class ProbeWatchStore(FedStore):
             "hits": net(self.rows("hits"), "n_reads"),
             "hours": net(self.rows("hours"), "hour_reads"),
         }
-
-
-def follow_run(
-    reads: DataFrame, store: ProbeWatchStore, interval: str | None = None, disorder: str = "1 hour"
-) -> StreamingQuery:
-    """Watch a feed that delivers reads in the order of ``received_at``, give or take ``disorder``.
-
-    Read ids are remembered only that long. A repeat keeps the time of its first arrival, so a
-    later one falls behind the watermark and is dropped as well.
-    """
-    first_arrivals = reads.withWatermark("received_at", disorder).dropDuplicates(
-        ["read_id", "received_at"]
-    )
-    return follow(first_arrivals, store, interval)
-
-
-def _tally(sightings: DataFrame, n_reads: Column) -> DataFrame:
-    return sightings.groupBy("kmers").agg(
-        n_reads.alias("n_reads"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )

@@ -30,6 +30,7 @@ def follow(stream: DataFrame, store: FedStore, interval: str | None = None) -> S
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply)
+        .outputMode("update")
         .option("checkpointLocation", f"{store.root}/_progress")
         .trigger(**trigger)
         .start()

@@ -21,6 +21,7 @@ class UploadIdfStore(UploadTfStore):
     """An ``UploadTfStore`` that keeps document frequencies as well.
 
     A new version adds one for each of its k-mers, and takes back those of the version it replaces.
+    Those are read from just the commits that brought the replaced versions.
     """
 
     TABLES = {
@@ -35,8 +36,10 @@ class UploadIdfStore(UploadTfStore):
         return with_idf(net(self.rows("frequencies"), "count_shared"), n_docs)
 
     def _replace(self, uploads: DataFrame, write: Write) -> DataFrame:
-        outdated = self.versions().join(uploads, "id_file", "left_semi").select("upload_id")
-        removed = Lookup(outdated, ["upload_id"]).attach(self.rows("tf"), "left_semi")
+        replaced = self.versions().join(uploads, "id_file", "left_semi")
+        outdated = Lookup(replaced.select("upload_id"), ["upload_id"])
+        stored = self.rows("tf", self.commits_with("versions", outdated))
+        removed = outdated.attach(stored, "left_semi")
         added = super()._replace(uploads, write)
         signed = added.selectExpr("upload_id", "kmers", "1 AS count_shared").union(
             removed.selectExpr("upload_id", "kmers", "-1")

@@ -47,6 +47,28 @@ def test_replaced_versions_give_back_their_document_frequencies(spark, tmp_path,
     assert rows(store.tf().select("upload_id").distinct()) == [(2,), (4,)]
 
 
+def test_a_batch_reads_only_the_commits_that_it_replaces(spark, tmp_path, deliver):
+    store = uploads.UploadIdfStore(spark, f"{tmp_path}/store", k=2)
+    batches = [(1, "a.fa", day(1), "aa")], [(2, "b.fa", day(1), "cc")], [(3, "b.fa", day(2), "gg")]
+    deliver("fasta_uploads", runner.follow, store, *batches[:2])
+    for file in (tmp_path / "store/tf" / store.live_commits()[0].name).glob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    deliver("fasta_uploads", runner.follow, store, batches[2])
+    assert rows(store.idf().drop("idf")) == [("aa", 1, 2), ("gg", 1, 2)]
+
+
+def test_a_writer_removes_its_own_superseded_commits(spark, tmp_path):
+    batch = spark.createDataFrame([(1, 7, None, day(1), "AA")], SCHEMAS["sample_reads"])
+    reads.SampleProfileStore(spark, str(tmp_path), k=2).update(batch)
+    store = reads.SampleProfileStore(spark, str(tmp_path), k=2)
+    for _ in range(3):
+        store.update(batch)
+        store.compact()
+    numbers = sorted(int(path.name.split(".")[0]) for path in (tmp_path / "counts").iterdir())
+    assert numbers == [0, 4, 5, 6]
+    assert rows(store.profiles()) == [(7, "aa", 4, 4, 1.0)]
+
+
 def test_each_upload_is_scored_once_against_the_frozen_model(spark, tmp_path, deliver):
     held = [("x", "ac"), ("x", "ac"), ("x", "cg"), ("y", "cg"), ("z", "acg")]
     uploads.freeze_idf(spark.createDataFrame(held, ["id_file", "kmers"]), 2, f"{tmp_path}/model")
@@ -56,18 +78,16 @@ def test_each_upload_is_scored_once_against_the_frozen_model(spark, tmp_path, de
     assert rows(store.scores()) == [(1, 4, 2, pytest.approx(math.log(2) / 4)), (3, 0, 0, 0.0)]
 
 
-def test_lines_meet_across_batches_but_not_across_a_gap(spark, tmp_path, deliver, monkeypatch):
+def test_lines_in_any_order_give_the_batch_count(spark, tmp_path, deliver, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AFTER_COMMITS", 1)
     random = Random(12)
     texts = [random.choice(["", ">h", "g", *[made_up.letters(random, 6)] * 3]) for _ in range(60)]
-    arriving = [row for row in made_up.as_lines({1: texts, 2: texts}) if row[:2] != (2, 31)]
+    steps = 1, 300, 2**30
+    arriving = [(step, step * no, text) for step in steps for no, text in enumerate(texts, -9)]
     random.shuffle(arriving)
     store = lines.LineCountStore(spark, f"{tmp_path}/store", k=4)
     deliver("genome_lines", runner.follow, store, *(arriving[start::3] for start in range(3)))
-    stretches = [(1, texts), (2, texts[:30]), (2, texts[31:])]
-    counts = Counter(
-        (key, kmer) for key, run in stretches for kmer in brute_force.line_kmers(run, 4)
-    )
+    counts = Counter((step, kmer) for step in steps for kmer in brute_force.line_kmers(texts, 4))
     assert rows(store.counts()) == sorted((*key, count) for key, count in counts.items())
 
 
@@ -97,7 +117,7 @@ def test_a_kmer_is_reported_once_enough_reads_have_held_it(spark, tmp_path, deli
     store = reads.NovelKmerStore(spark, f"{tmp_path}/store", 3, f"{tmp_path}/known")
     first = [(1, 1, None, day(5), "cccccNtttNacg"), (2, None, None, day(6), "GGGNAAANACG")]
     second = [*first, (3, 2, None, day(2), "cccNaaa")]
-    deliver("sample_reads", reads.follow_reads, store, first, second)
+    deliver("sample_reads", reads.follow_novel_kmers, store, first, second)
     times = map(F.unix_seconds, ["first_seen", "last_seen"])
     seen = store.reported().select("kmers", "n_reads", *times)
     assert rows(seen) == [("ccc", 3, day(2).timestamp(), day(6).timestamp())]
@@ -114,8 +134,9 @@ def test_probe_hits_are_filed_by_the_hour_of_sequencing(spark, tmp_path, deliver
         (5, 1, None, day(2.1), "aac"),
         (6, 1, day(3), day(3), "cccccc"),
     ]
-    deliver("sample_reads", reads.follow_run, store, first, second + first)
+    delayed_file = [(7, 1, day(1), day(1), "aac")]
+    deliver("sample_reads", reads.follow_reads, store, first, second + first, delayed_file)
     hits = store.hourly_hits().withColumn("hour_start", F.unix_seconds("hour_start"))
-    assert rows(hits) == [(day(1).timestamp(), 1, 2, 3), (day(3).timestamp(), 2, 1, 1)]
+    assert rows(hits) == [(day(1).timestamp(), 1, 3, 4), (day(3).timestamp(), 2, 1, 1)]
     reasons = store.rows("set_aside").select("read_id", "reason")
     assert rows(reasons) == [(4, "late"), (5, "no_time")]
