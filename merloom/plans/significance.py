@@ -32,7 +32,7 @@ _RESULT = (
 
 
 def set_tfidf_significance(
-    spark: SparkSession, data_dir: str, *, k: int = 5, trials: int = 99, seed: int = 0
+    spark: SparkSession, data_dir: str, *, k: int = 5, trials: int = 199, seed: int = 0
 ) -> DataFrame:
     """Test which strand-neutral k-mers score higher for a set of genomes than chance allows.
 
@@ -41,8 +41,9 @@ def set_tfidf_significance(
 
     One row per set and k-mer it holds. ``expected_tf_idf`` and ``z_score`` place the real score
     among all deals, and ``p_value`` is the share of deals that score at least as high.
-    ``adjusted_p_value`` corrects for testing all k-mers of the set: it is the share of deals in
-    which any of them reaches that z-score (the single-step method of Westfall and Young).
+    ``adjusted_p_value`` corrects for testing all k-mers of all sets: it is the share of deals in
+    which any of them reaches that z-score (the single-step method of Westfall and Young). No
+    p-value is below 1 / (trials + 1).
     """
     genomes = stage(count_vectors(genome_segments(spark, data_dir, k, "set_name"), FILE, k))
     members = file_labels(spark, data_dir, "set_name").join(genomes, "file_id", "left_semi")
@@ -55,24 +56,34 @@ def set_tfidf_significance(
     corpora = pooled.groupBy("trial").agg(F.count("*"), count_non_zeros()).orderBy("trial")
     idf = [idf_vector(n, np.array(held), smooth=True) for _, n, held in corpora.take(trials + 1)]
 
-    def test_set(pools: pd.DataFrame) -> pd.DataFrame:
+    def standardised(pools: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         counts = np.stack(pools.sort_values("trial")["vector"])
         scores = counts / counts.sum(axis=1, keepdims=True) * idf
         mean = scores.mean(axis=0)
-        z = (scores - mean) / np.maximum(scores.std(axis=0), _NOISE * mean.max())
+        return scores, (scores - mean) / np.maximum(scores.std(axis=0), _NOISE * mean.max())
+
+    def highest(pools: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"trial": range(len(pools)), "z": standardised(pools)[1].max(axis=1)})
+
+    # A set has one row per trial, however many genomes it has.
+    by_set = pooled.groupBy("set_name")
+    peaks = by_set.applyInPandas(highest, "trial int, z double").groupBy("trial").max("z")
+    maxima = np.array([[z] for _, z in peaks.take(trials + 1)])
+
+    def test_set(pools: pd.DataFrame) -> pd.DataFrame:
+        scores, z = standardised(pools)
         tests = {
             "set_name": pools["set_name"][0],
             "kmers": codes,
             "tf_idf": scores[0],
-            "expected_tf_idf": mean,
+            "expected_tf_idf": scores.mean(axis=0),
             "z_score": z[0],
             "p_value": (z >= z[0] - _NOISE).mean(axis=0),
-            "adjusted_p_value": (z.max(axis=1, keepdims=True) >= z[0] - _NOISE).mean(axis=0),
+            "adjusted_p_value": (maxima >= z[0] - _NOISE).mean(axis=0),
         }
-        return pd.DataFrame(tests)[counts[0] > 0]
+        return pd.DataFrame(tests)[scores[0] > 0]
 
-    # A set has one row per trial, however many genomes it has.
-    return spell(pooled.groupBy("set_name").applyInPandas(test_set, _RESULT), k)
+    return spell(by_set.applyInPandas(test_set, _RESULT), k)
 
 
 def deal_genomes(members: DataFrame, trials: int, seed: int) -> DataFrame:

@@ -1,28 +1,22 @@
 """Find the latent sources that sequencing samples are mixed from."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom import scratch
-from merloom.functions import arrays, dna, text
+from merloom.functions import dna, text
 from merloom.operators.joins import group_lookup
 from merloom.operators.kmers import spell
-from merloom.operators.vectors import count_vectors, ml_vector
+from merloom.operators.mixtures import fit_sources, source_shares
+from merloom.operators.vectors import count_vectors
 from merloom.plans.corpus import SAMPLE, sample_segments
 from merloom.session import task_count
 from merloom.sources.outputs import empty_table, save_table
 
 _LABEL_KMERS = 10
 
-# Topics are learnt from mini-batches: this many, of at least this size, that add up to at least
-# this many passes over all samples.
-_STEPS = 12
-_BATCH_SAMPLES = 128
-_PASSES = 3
-
 
 def sample_kmer_topics(
     spark: SparkSession,
@@ -30,45 +24,37 @@ def sample_kmer_topics(
     *,
     k: int = 7,
     n_topics: int = 8,
+    n_passes: int = 12,
     seed: int = 0,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Describe each sample as a mixture of latent sources, by latent Dirichlet allocation.
+    """Describe each sample as a mixture of latent sources, fitted on all samples in every pass.
 
     One row per sample with k-mers and ``topic_no``: the ``share`` of that source in the sample, and
-    its likeliest k-mers as ``top_kmers``. Saves the ``model`` and, as ``topics``, each source's
-    probability for every strand-neutral k-mer.
+    its likeliest k-mers as ``top_kmers``. Saves the model as ``topics``: each source's probability
+    for every strand-neutral k-mer.
     """
     output_dir = scratch.output_folder(spark, output_dir, "sample_kmer_topics")
     counts = count_vectors(sample_segments(spark, data_dir, k), SAMPLE, k)
-    # The assembler makes a vector sparse where that is shorter, and so quicker to fit.
-    compact = VectorAssembler(inputCols=["dense"], outputCol="features")
-    dense = scratch.stage(counts).select(*SAMPLE, ml_vector().alias("dense"))
-    if not (n_samples := dense.count()):
+    samples = scratch.stage(counts.repartition(task_count(spark), F.xxhash64(*SAMPLE)))
+    if samples.isEmpty():
         return empty_table(spark, "sample_id bigint, topic_no int, share double, top_kmers string")
-    # The fit draws its random numbers by partition and row, so both are fixed.
-    spread = compact.transform(dense).drop("dense").repartition(task_count(spark), *SAMPLE)
-    samples = spread.sortWithinPartitions(*SAMPLE)
-    rate = min(1.0, max(_PASSES / _STEPS, _BATCH_SAMPLES / n_samples))
-    lda = LDA(k=n_topics, seed=seed, maxIter=_STEPS, subsamplingRate=rate, learningOffset=1.0)
-    model = lda.fit(samples)
-    model.write().overwrite().save(f"{output_dir}/model")
-
-    codes = dna.canonical_codes(k)
-    ranked = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "term")
-    terms = model.describeTopics(len(codes)).select(F.col("topic").alias("topic_no"), ranked)
-    named = terms.withColumns(
-        {
-            "kmers": arrays.bigints(codes)[F.col("term.termIndices")],
-            "probability": F.col("term.termWeights"),
-        }
-    )
-    topics = save_table(spell(named, k).drop("term"), f"{output_dir}/topics")
+    sources = fit_sources(samples, n_topics, n_passes, seed)
+
+    likeliest = np.argsort(-sources, axis=1, kind="stable")
+    topic_no, place = np.indices(sources.shape, np.int32).reshape(2, -1)
+    terms = {
+        "topic_no": topic_no,
+        "place": place,
+        "kmers": np.take(dna.canonical_codes(k), likeliest.ravel()),
+        "probability": sources[topic_no, likeliest.ravel()],
+    }
+    topics = save_table(spell(spark.createDataFrame(pa.table(terms)), k), f"{output_dir}/topics")
     labels = group_lookup(
         topics.where(F.col("place") < _LABEL_KMERS),
         ["topic_no"],
         top_kmers=text.join_in_order("place", "kmers", " "),
     )
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
-    mixtures = model.transform(samples).select(*SAMPLE, shares)
+    fitted = samples.select(*SAMPLE, source_shares(sources).alias("shares"))
+    mixtures = fitted.select(*SAMPLE, F.posexplode_outer("shares").alias("topic_no", "share"))
     return labels.attach(mixtures).select(*mixtures.columns, "top_kmers")

@@ -1,6 +1,7 @@
 """Neighbours, components, bins, the tree and the permutation test, against brute force."""
 
 from collections import Counter, defaultdict
+from functools import cache, partial
 from itertools import accumulate
 from random import Random
 
@@ -32,6 +33,23 @@ def test_nearest_genomes(spark, data_dir, tables):
         assert distance == pytest.approx(sorted(others.values())[rank_no - 1], abs=1e-9)
 
 
+@pytest.mark.parametrize("n_ancestors", [3000, 60], ids=["unrelated", "clustered"])
+def test_recall_of_nearest_genomes(spark, tmp_path, n_ancestors):
+    random = Random(3)
+    ancestors = [made_up.letters(random, 2000) for _ in range(n_ancestors)]
+    files = {n: [made_up.mutated(random, ancestors[n % n_ancestors], 60)] for n in range(3000)}
+    smaller = cache(lambda kmer: brute_force.canonical([kmer])[0])
+    counts = brute_force.genome_counts(made_up.as_lines(files), 4, partial(map, smaller))
+    profiles = as_matrix(brute_force.profiles(counts))
+    squares = (profiles * profiles).sum(axis=1)
+    fifth = np.sort(squares[:, np.newaxis] + squares - 2 * profiles @ profiles.T)[:, 5] ** 0.5
+
+    data_dir = made_up.write(tmp_path, genome_lines=made_up.as_lines(files))
+    found = rows(landscape.approx_nearest_genomes(spark, data_dir))
+    assert len(found) == 5 * len(files)
+    assert np.mean([distance <= fifth[key] + 1e-9 for key, *_, distance in found]) >= 0.93
+
+
 @pytest.mark.parametrize("n_components", [8, 100])
 def test_components_are_those_of_a_full_decomposition(spark, data_dir, tables, n_components):
     counts = brute_force.genome_counts(tables["genome_lines"], 5, brute_force.canonical)
@@ -104,6 +122,26 @@ def test_only_a_planted_word_is_significant(spark, tmp_path):
     assert all(row.tf_idf == pytest.approx(shares[row.set_name][row.kmers]) for row in tests)
 
 
+def test_noise_in_many_sets_is_not_significant(spark, tmp_path):
+    random = Random(4)
+    lines = made_up.as_lines({number: [made_up.letters(random, 40)] for number in range(600)})
+    catalogue = [(key, "g.fa", str(key % 200), None, made_up.day(0), None) for key, *_ in lines]
+    data_dir = made_up.write(tmp_path, genome_lines=lines, genome_files=catalogue)
+    tests = significance.set_tfidf_significance(spark, data_dir, k=3, trials=99).collect()
+    assert min(row.p_value for row in tests) == 0.01
+    assert min(row.adjusted_p_value for row in tests) > 0.05
+
+    pooled = defaultdict(Counter)
+    for key, counts in brute_force.genome_counts(lines, 3, brute_force.canonical).items():
+        pooled[str(key % 200)] += counts
+    shares = brute_force.profiles(pooled)
+    holders = Counter(kmer for counts in pooled.values() for kmer in counts)
+    idf = {kmer: np.log(201 / (n_holders + 1)) + 1 for kmer, n_holders in holders.items()}
+    assert max(idf.values()) > 1.01
+    wanted = [shares[row.set_name][row.kmers] * idf[row.kmers] for row in tests]
+    np.testing.assert_allclose([row.tf_idf for row in tests], wanted)
+
+
 def test_each_deal_keeps_the_sizes_of_the_sets(spark):
     members = [(number, "abb"[number % 3]) for number in range(30)]
     table = spark.createDataFrame(members, "file_id bigint, set_name string")
