@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from merloom.functions import arrays
 from merloom.functions.bits import low_bits, single_bit
-from merloom.operators.joins import Lookup
+from merloom.operators.joins import Lookup, shuffled
 from merloom.operators.similarity import Copies, pairs_sharing
 from merloom.scratch import stage
 from merloom.session import OBJECTS_PER_TASK, default_setting
@@ -19,28 +19,43 @@ _SKETCHES_PER_TASK = 8192
 
 
 class BloomFilter:
-    """A set of k-mers that may claim about 0.1% of the others too, but never denies its own.
+    """A set of k-mers that may claim about 0.4% of the others too, but never denies its own.
 
-    The filter is a table of 64-bit words, and all bits of a k-mer lie in one word. It is probed by
-    a join, so it can outgrow any one machine. ``capacity`` is at least the number of k-mers.
+    It takes two bytes for each distinct k-mer, all of whose bits lie in one 64-bit word. The words
+    are stored in blocks and probed by a join, so the filter can outgrow any one machine. It is then
+    joined in several copies, among which the rows of a very common k-mer are dealt out.
+    ``kmers`` is read twice.
     """
 
-    _BITS_PER_KMER = 24
+    _BITS_PER_KMER = 16
     _BITS_SET = 6
-
-    def __init__(self, kmers: DataFrame, capacity: int):
-        self._n_words = max(1, math.ceil(capacity * self._BITS_PER_KMER / 64))
-        words = self._locate(kmers).groupBy("_word").agg(F.bit_or(self._mask()).alias("_bits"))
-        self._words = Lookup(words, ["_word"])
+    _BLOCK_WORDS = 512
+    _COPIES = 16
+
+    def __init__(self, kmers: DataFrame):
+        n_kmers = kmers.agg(F.approx_count_distinct("kmers")).first()[0]
+        n_blocks = max(1, math.ceil(n_kmers * self._BITS_PER_KMER / (64 * self._BLOCK_WORDS)))
+        self._block = F.pmod(F.xxhash64("kmers"), F.lit(n_blocks)).alias("_block")
+        self._word = F.pmod(F.hash("kmers"), F.lit(self._BLOCK_WORDS))
+        bits = F.bit_or(self._mask()).alias("bits")
+        words = kmers.groupBy(self._block, self._word.alias("word")).agg(bits)
+        slots = F.sequence(F.lit(0), F.lit(self._BLOCK_WORDS - 1))
+        block = arrays.fill_slots(F.col("word"), F.col("bits"), slots, F.lit(0).cast("bigint"))
+        self.blocks = Lookup(words.groupBy("_block").agg(block.alias("_words")), ["_block"])
 
     def with_membership(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``, true where the filter claims the row's k-mer."""
-        probed = self._words.attach(self._locate(rows), "left")
-        missing = self._mask().bitwiseAND(F.bitwise_not(F.coalesce("_bits", F.lit(0))))
-        return probed.withColumn(name, missing == 0).drop("_word", "_bits")
-
-    def _locate(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_word", F.pmod(F.xxhash64("kmers"), F.lit(self._n_words)))
+        located = rows.select("*", self._block)
+        if self.blocks.is_small:
+            probed = self.blocks.attach(located, "left")
+        else:
+            each = F.explode(F.sequence(F.lit(0), F.lit(self._COPIES - 1)))
+            copies = shuffled(self.blocks.table.withColumn("_copy", each))
+            dealt = located.withColumn("_copy", F.pmod(F.hash(*rows.columns), F.lit(self._COPIES)))
+            probed = dealt.join(copies, ["_block", "_copy"], "left")
+        bits = F.coalesce(F.col("_words")[self._word], F.lit(0))
+        is_claimed = self._mask().bitwiseAND(F.bitwise_not(bits)) == 0
+        return probed.select(*rows.columns, is_claimed.alias(name))
 
     def _mask(self) -> Column:
         hashed = F.xxhash64(F.lit(1), "kmers")

@@ -1,7 +1,10 @@
 """Grow the k-mers that a protein family shares into the longest peptides that it conserves."""
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate, batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,9 @@ _FAMILY = ("family_name",)
 # Equal sequences of a family are searched once, as one protein with a number of copies.
 _SEQUENCE = (*_FAMILY, *PROTEIN, "copies")
 
-# Peptides longer than their SHA-256 digest are shuffled as that digest.
-_DIGEST_LENGTH = 64
+# Peptides are compared by a polynomial hash modulo this prime, which takes constant time for each.
+_PRIME = 2**127 - 1
+_BASE = 0x9E3779B97F4A7C15F39CC0605CEDC835 % _PRIME
 
 
 def conserved_peptides(
@@ -50,7 +54,7 @@ def conserved_peptides(
 
     found, shortest = [], min_length
     while not found or not starts.isEmpty():
-        peptides = _peptides(stage(_stretches(sequences, starts, 2 * shortest)), shortest)
+        peptides = stage(_peptides(sequences, starts, shortest))
         verdicts = (
             families.attach(_support_in_context(peptides))
             .where(_is_conserved("n_proteins"))
@@ -61,8 +65,16 @@ def conserved_peptides(
         kept = stage(Lookup(verdicts, [*_FAMILY, "length", "key"]).attach(peptides))
         found.append(kept.where("is_maximal"))
         starts, shortest = kept.where(F.col("grows") & ~F.col("is_maximal")), 2 * shortest
-    maximal = reduce(DataFrame.unionByName, found)
-    return maximal.select(*_FAMILY, "peptide", "n_proteins", "family_size").distinct()
+    examples = (
+        reduce(DataFrame.unionByName, found)
+        .groupBy(*_FAMILY, "length", "key", "n_proteins", "family_size")
+        .agg(F.min(F.struct(*PROTEIN, "start_pos")).alias("place"))
+        .select("*", "place.*")
+    )
+    peptide = F.substr("residues", F.col("start_pos").cast("int"), F.col("length").cast("int"))
+    return examples.join(shuffled(sequences), [*_FAMILY, *PROTEIN]).select(
+        *_FAMILY, peptide.alias("peptide"), "n_proteins", "family_size"
+    )
 
 
 def _is_conserved(n_proteins: str) -> Column:
@@ -77,35 +89,43 @@ def _support(occurrences: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _stretches(sequences: DataFrame, starts: DataFrame, length: int) -> DataFrame:
-    """At each ``start_pos``, the residue ``before`` it and up to ``length`` more, up to a stop."""
-    wanted = starts.groupBy(*PROTEIN).agg(F.collect_list("start_pos").alias("starts"))
-    return (
-        sequences.join(shuffled(wanted), "protein_id")
-        .select(*_SEQUENCE, F.concat(F.lit(STOP), "residues").alias("padded"), "starts")
-        .withColumn("start_pos", F.explode("starts"))
-        .withColumn("cut", F.substring("padded", F.col("start_pos").cast("int"), F.lit(length + 1)))
-        .select(
-            *_SEQUENCE,
-            "start_pos",
-            F.substring("cut", 1, 1).alias("before"),
-            F.substring_index(F.substring("cut", 2, length), STOP, 1).alias("stretch"),
-        )
-    )
+def _peptides(sequences: DataFrame, starts: DataFrame, shortest: int) -> DataFrame:
+    """The ``key`` of each peptide at ``starts`` from ``shortest`` to under twice that ``length``.
 
+    Each comes with the residue ``before`` and ``after`` it. But for the longest length, which may
+    grow on, a protein gives each such triple only once, so a repeat costs rows by its length.
+    """
+    longest = 2 * shortest - 1
+    powers = [pow(_BASE, length, _PRIME) for length in range(longest + 1)]
+
+    def in_protein(residues: str, places: list[int]) -> Iterator[tuple]:
+        text, seen = STOP + residues + STOP, set()
+        hashes = [*accumulate(map(ord, text), lambda h, code: (h * _BASE + code) % _PRIME)]
+        for start in places:
+            for length in range(min(text.index(STOP, start) - start, longest), shortest - 1, -1):
+                key = (hashes[start + length - 1] - hashes[start - 1] * powers[length]) % _PRIME
+                triple = key.to_bytes(16), text[start - 1], text[start + length]
+                if triple in seen and length < longest:
+                    break
+                seen.add(triple)
+                yield start, length, *triple
+
+    def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            proteins = zip(batch["residues"].to_pylist(), batch["starts"].to_pylist(), strict=True)
+            rows = ((row, *each) for row, pair in enumerate(proteins) for each in in_protein(*pair))
+            for chunk in batched(rows, 2**16):
+                owners, *columns = map(pa.array, zip(*chunk, strict=True))
+                labels = batch.select(_SEQUENCE).take(owners).columns
+                names = [*_SEQUENCE, "start_pos", "length", "key", "before", "after"]
+                yield pa.record_batch([*labels, *columns], names)
 
-def _peptides(stretches: DataFrame, shortest: int) -> DataFrame:
-    """Each stretch's starts from ``shortest`` to under twice that, with the residue ``after``."""
-    length, peptide = F.col("length"), F.col("peptide")
-    key = F.when(length <= _DIGEST_LENGTH, peptide).otherwise(F.sha2(peptide, 256))
-    return (
-        stretches.repartition(task_count(stretches.sparkSession), *PROTEIN, "start_pos")
-        .withColumn("length", F.explode(F.sequence(F.lit(shortest), F.lit(2 * shortest - 1))))
-        .where(length <= F.length("stretch"))
-        .withColumn("peptide", F.left("stretch", length))
-        .withColumn("after", F.substring("stretch", length + 1, F.lit(1)))
-        .withColumn("key", key)
-        .drop("stretch")
+    wanted = starts.groupBy(*PROTEIN).agg(F.collect_list("start_pos").alias("starts"))
+    spread = sequences.repartition(task_count(sequences.sparkSession), *PROTEIN)
+    return spread.join(shuffled(wanted), "protein_id").mapInArrow(
+        generate,
+        "family_name string, protein_id bigint, copies bigint, start_pos bigint, length bigint, "
+        "key binary, before string, after string",
     )
 
 
@@ -121,7 +141,7 @@ def _support_in_context(peptides: DataFrame) -> DataFrame:
     keys, side, places = [*_FAMILY, "length", "key"], F.col("side"), F.col("places")
     in_context = peptides.select("*", F.explode(contexts).alias("side", "residue"))
     return (
-        _support(in_context.where(~F.col("residue").isin("", STOP)), [*keys, "side", "residue"])
+        _support(in_context.where(F.col("residue") != STOP), [*keys, "side", "residue"])
         .groupBy(*keys)
         .agg(
             F.max("proteins").alias("n_proteins"),

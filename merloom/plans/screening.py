@@ -20,6 +20,7 @@ from merloom.plans.corpus import (
 from merloom.scratch import stage
 
 _READ = ("read_id",)
+_OF_KMER = ("count_shared", "total_count", "total_members")
 _TIE_TOLERANCE = 1e-9
 
 
@@ -34,14 +35,19 @@ def read_taxon_assignment(spark: SparkSession, data_dir: str, *, k: int = 21) ->
     index = _index_with_reads(genomes, "taxon_id", segments, k)
     tf = F.col("kmer_count") / F.col("kmers_doc")
     idf = weights.idf(F.lit(index.n_members), F.col("total_members"))
+    weight = F.struct("taxon_id", (tf * idf).alias("weight"))
+    # With all its taxa in one row, a k-mer that many reads and taxa hold can be dealt out to tasks.
     telling = (
-        index.entries("kmers", "kmer_count", "kmers_doc", "count_shared", "total_members")
+        index.entries("kmers", "kmer_count", "kmers_doc", *_OF_KMER)
         .where(F.col("is_genome") & _is_in_reads() & (F.col("total_members") < index.n_members))
-        .select("kmers", "taxon_id", (tf * idf).alias("weight"))
+        .groupBy("kmers", "total_count")
+        .agg(F.collect_list(weight).alias("weights"), F.sum("kmer_count").alias("in_genomes"))
     )
+    in_reads = F.col("total_count") - F.col("in_genomes")
     best = (
-        Lookup(telling, ["kmers"])
+        Lookup(telling, ["kmers"], load=in_reads * F.size("weights"))
         .attach(KmerIndex(segments, _READ, k, KmerKind.CANONICAL).entries("kmers"))
+        .select(*_READ, F.inline("weights"))
         .groupBy(*_READ, "taxon_id")
         .agg(F.sum("weight").alias("score"))
         .withColumn("top", F.max("score").over(Window.partitionBy(*_READ)))
@@ -60,14 +66,14 @@ def sample_genome_screen(
     index = _index_with_reads(genome_segments(spark, data_dir, k), "file_id", segments, k)
     # The private k-mers that no read holds are only counted, in one row per file.
     private = stage(
-        index.entries("kmers", "count_shared", "total_members")
+        index.entries("kmers", "kmer_count", *_OF_KMER)
         .where(F.col("is_genome") & (F.col("total_members") == 1))
         .groupBy(*FILE, F.when(_is_in_reads(), F.col("kmers")).alias("kmers"))
-        .count()
+        .agg(F.count("*").alias("count"), F.expr("sum(total_count - kmer_count)").alias("in_reads"))
     )
     sizes = private.groupBy(*FILE).agg(F.sum("count").alias("private_kmers"))
     found = (
-        Lookup(private.drop("count").dropna(), ["kmers"])
+        Lookup(private.drop("count").dropna(), ["kmers"], load=F.col("in_reads"))
         .attach(dna_kmers(segments, SAMPLE, k))
         .groupBy(*SAMPLE, *FILE)
         .agg(F.count_distinct("kmers").alias("kmers_found"), F.count("*").alias("occurrences"))
@@ -87,7 +93,7 @@ def approx_read_screen(
     panel = stage(genomes.where(F.col("set_name") == set_name))
     reads = distinct_reads(spark, data_dir)
     tallies = (
-        BloomFilter(dna_kmers(panel, [], k), capacity=panel.agg(F.sum("starts")).first()[0] or 0)
+        BloomFilter(dna_kmers(panel, [], k))
         .with_membership(dna_kmers(read_segments(reads, k), _READ, k), "is_hit")
         .groupBy(*_READ)
         .agg(F.count("*").alias("n_kmers"), F.count_if("is_hit").alias("hits_estimate"))

@@ -1,5 +1,6 @@
 """Jobs that pool genomes by taxon. K-mers are pure DNA of either strand."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +10,14 @@ from merloom import scratch
 from merloom.functions import arrays, weights
 from merloom.operators.graphs import ancestors
 from merloom.operators.index import KmerIndex, KmerKind
-from merloom.operators.joins import Lookup, block_join, group_lookup
+from merloom.operators.joins import BLOCK_ROWS, Lookup, group_lookup, shuffled
 from merloom.operators.kmers import spell
 from merloom.operators.ordered import number_rows
 from merloom.operators.segments import line_segments
 from merloom.operators.tfidf import with_tf
 from merloom.operators.vectors import kmer_profiles
-from merloom.plans.corpus import FILE, file_labels, genome_lines, genome_segments
+from merloom.plans.corpus import FILE, file_labels, genome_segments, labelled_lines
+from merloom.session import task_count
 from merloom.sources.outputs import save_table
 from merloom.sources.tables import read_table
 
@@ -61,7 +63,7 @@ def kmer_common_taxon(
     with scratch.scope(spark):
         paths = number_rows(_paths_from_root(taxa), ["path"], "place")
         places = file_labels(spark, data_dir, "taxon_id").join(paths, "taxon_id")
-        lines = genome_lines(spark, data_dir).join(places.select(*FILE, "place"), "file_id")
+        lines = labelled_lines(spark, data_dir, places.select(*FILE, "place"))
         segments = line_segments(lines, [*FILE, "place"], k)
         spans = (
             KmerIndex(segments, ["place"], k, KmerKind.CANONICAL, member=F.col("file_id"))
@@ -88,10 +90,16 @@ def taxon_distance_matrix(spark: SparkSession, data_dir: str, *, k: int = 6) ->
     pooled first, so the pairs grow with the taxa only; they are computed block by block.
     """
     vectors = kmer_profiles(genome_segments(spark, data_dir, k, "taxon_id"), _TAXON, k)
-    profiles = scratch.stage(vectors.select(*_TAXON, "vector", F.lit(0).alias("matrix")))
-    pairs = block_join(
-        profiles.toDF("taxon_a", "a", "matrix"), profiles.toDF("taxon_b", "b", "matrix"), ["matrix"]
-    ).where(F.col("taxon_a") < F.col("taxon_b"))
+    profiles = scratch.stage(vectors.select(*_TAXON, "vector"))
+    n_taxa = profiles.count()
+    # Enough blocks that every task gets several of their pairs, and that none is large.
+    n_blocks = max(math.isqrt(8 * task_count(spark)), math.ceil(n_taxa / BLOCK_ROWS))
+    block = F.pmod(F.xxhash64(*_TAXON), F.lit(n_blocks)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    left = profiles.select("*", block, other).toDF("taxon_a", "a", "row", "column")
+    right = profiles.select("*", other, block).toDF("taxon_b", "b", "row", "column")
+    left, right = (side.repartition(task_count(spark), "row", "column") for side in (left, right))
+    pairs = left.join(shuffled(right), ["row", "column"]).where(F.col("taxon_a") < F.col("taxon_b"))
 
     def summed(term: Callable[[Column, Column], Column]) -> Column:
         return arrays.total(F.zip_with("a", "b", term))
