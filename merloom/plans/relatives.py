@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from merloom import scratch
 from merloom.functions import weights
-from merloom.operators.index import KmerKind
-from merloom.operators.joins import with_group_values
+from merloom.operators.index import KmerIndex, KmerKind
+from merloom.operators.joins import Lookup, with_group_values
 from merloom.operators.kmers import dna_kmers
-from merloom.operators.similarity import SimilarityJoin, cosine, jaccard, sharing_classes
+from merloom.operators.lines import clean_lines
+from merloom.operators.segments import line_segments
+from merloom.operators.similarity import (
+    SimilarityJoin,
+    containment,
+    cosine,
+    jaccard,
+    sharing_classes,
+)
 from merloom.operators.sketches import minhash_signatures, similar_signatures
-from merloom.plans.corpus import FILE, genome_index, genome_segments
+from merloom.plans.corpus import FILE, file_labels, genome_index, genome_segments
 from merloom.sources.outputs import save_table
 from merloom.sources.tables import read_table
 
@@ -61,6 +69,36 @@ def genome_cosine_pairs(
     )
 
 
+def genome_containment_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 21,
+    threshold: float = 0.5,
+    size_factor: float = 2,
+    min_shared: int = 100,
+) -> DataFrame:
+    """Find the small genomes, such as plasmids, whose k-mers lie mostly in a much larger one.
+
+    The small collection adds the files that the main one lacks, and any file may take either role.
+    The outer file has over ``size_factor`` times the distinct k-mers of the inner one.
+    """
+    measure, main = containment(threshold), read_table(spark, data_dir, "genome_lines")
+    known = Lookup(main.select(*FILE).distinct(), FILE)
+    added = known.attach(read_table(spark, data_dir, "small_genome_lines"), "left_anti")
+    segments = line_segments(clean_lines(main.unionByName(added)), FILE, k)
+    classes = sharing_classes(KmerIndex(segments, FILE, k, KmerKind.CANONICAL))
+    join = SimilarityJoin(scratch.stage(classes), F.lit(1), measure)
+    return (
+        join.pairs_with_larger(size_factor)
+        .where(F.col("shared_kmers") >= min_shared)
+        .join(join.sizes.toDF("a", "kmers_inner"), "a")
+        .join(join.sizes.toDF("b", "kmers_outer"), "b")
+        .select("a", "b", "kmers_inner", "kmers_outer", "shared_kmers", "similarity")
+        .withColumnsRenamed({"a": "inner_id", "b": "outer_id", "similarity": "containment"})
+    )
+
+
 def strain_clusters(
     spark: SparkSession, data_dir: str, *, k: int = 21, threshold: float = 0.5
 ) -> DataFrame:
@@ -80,6 +118,35 @@ def strain_clusters(
     ).select(*FILE, "cluster_id", "cluster_size", "representative_id")
 
 
+def suspect_taxon_labels(
+    spark: SparkSession, data_dir: str, *, k: int = 21, threshold: float = 0.5
+) -> DataFrame:
+    """List the genomes whose submitted taxon is not that of most of their strain cluster.
+
+    A majority is over half of the cluster's labelled files. Unlabelled ones link but do not vote.
+    """
+    labels = file_labels(spark, data_dir, "taxon_id").toDF(*FILE, "submitted_taxon")
+    clusters = _jaccard_join(spark, data_dir, k, threshold).components()
+    members = scratch.stage(clusters.label(labels, "file_id", "cluster_id"))
+    tallies = (
+        members.groupBy("cluster_id", "submitted_taxon")
+        .count()
+        .groupBy("cluster_id")
+        .agg(
+            F.max_by("submitted_taxon", "count").alias("majority_taxon"),
+            F.max("count").alias("n_majority"),
+            F.sum("count").alias("n_labelled"),
+        )
+        .where(2 * F.col("n_majority") > F.col("n_labelled"))
+    )
+    return (
+        Lookup(tallies, ["cluster_id"], load=F.col("n_labelled"))
+        .attach(members)
+        .where(F.col("submitted_taxon") != F.col("majority_taxon"))
+        .select(*FILE, "cluster_id", "submitted_taxon", *tallies.columns[1:])
+    )
+
+
 def approx_related_genomes(
     spark: SparkSession,
     data_dir: str,

@@ -45,3 +45,28 @@ FROM (SELECT file_id, min(other) AS cluster_id FROM reached GROUP BY file_id)
 LEFT JOIN (SELECT file_id, count(DISTINCT kmers) AS size FROM {_GENOME_KMERS} GROUP BY file_id)
     USING (file_id)
 """
+
+SUSPECT_TAXON_LABELS = f"""
+WITH labelled AS MATERIALIZED {sql.labelled(f"({STRAIN_CLUSTERS})", "taxon_id")}
+SELECT file_id, cluster_id, taxon_id AS submitted_taxon, majority_taxon, n_majority, n_labelled
+FROM labelled
+JOIN (SELECT cluster_id, taxon_id AS majority_taxon, count(*) AS n_majority
+    FROM labelled GROUP BY ALL) USING (cluster_id)
+JOIN (SELECT cluster_id, count(*) AS n_labelled FROM labelled GROUP BY ALL) USING (cluster_id)
+WHERE 2 * n_majority > n_labelled AND taxon_id <> majority_taxon
+"""
+
+_ALL_LINES = sql.sequence_lines("""(FROM genome_lines
+    UNION ALL FROM small_genome_lines ANTI JOIN genome_lines USING (file_id))""")
+
+GENOME_CONTAINMENT_PAIRS = f"""
+WITH held AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY file_id) AS size
+    FROM (SELECT DISTINCT file_id, kmers
+        FROM {sql.canonical(sql.line_kmers(_ALL_LINES, "file_id", 21))}))
+SELECT a.file_id AS inner_id, b.file_id AS outer_id, a.size AS kmers_inner, b.size AS kmers_outer,
+    count(*) AS shared_kmers, shared_kmers / kmers_inner AS containment
+FROM held a JOIN held b USING (kmers) WHERE b.size > 2 * a.size
+GROUP BY inner_id, outer_id, kmers_inner, kmers_outer
+HAVING containment >= 0.5 AND shared_kmers >= 100
+"""

@@ -112,11 +112,23 @@ def collection() -> Tables:
             (8, "ab", "short"),
         ],
     }
+    _add_borrowed_sequence(tables, random, species)
     for rows in tables.values():
         random.shuffle(rows)
     return tables
 
 
+def _add_borrowed_sequence(tables: Tables, random: Random, species: list[str]) -> None:
+    """A mislabelled genome, one with foreign stretches, and small pieces of others."""
+    mosaic = species[1][100:200] + letters(random, 300) + species[2][1500:1600]
+    tables["genome_lines"] += as_lines({31: wrapped(species[0]), 32: wrapped(mosaic)})
+    tables["genome_files"] += [(31, "G31.fa", None, 12, day(9), None)]
+    tables["genome_files"] += [(32, "G32.fa", None, 20, day(9), None)]
+    pieces = [species[0][:300], reverse_complement(species[1][500:700]), species[2][:110]]
+    small = {2**33 + number: wrapped(piece) for number, piece in enumerate(pieces + pieces[:1])}
+    tables["small_genome_lines"] = as_lines({**small, 25: wrapped(species[0][:400])})
+
+
 def _genome_lines(random: Random, species: list[str]) -> list[tuple]:
     files = {}
     for number in range(12):
@@ -187,6 +199,7 @@ def _uploads(random: Random, species: list[str], conserved: str) -> list[tuple]:
         ("page.fa", 1, "<html>made-up error page</html>"),
         ("a.fa", 2, fasta(gene[:100])),
         ("emptied.2.fa", 3, ""),
+        ("chr1:100-200.fa", 1, fasta(gene[100:200])),
         ("tie.fa", 4, fasta(gene[:80])),
         ("tie.fa", 4, fasta(letters(random, 80))),
         ("long.fa", 1, fasta(species[1][:60]) + letters(random, SEGMENT_STEP + 3) + "\nacgtacgt"),
