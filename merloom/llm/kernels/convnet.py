@@ -13,9 +13,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 BEFORE_CHARS, VALUE_CHARS, AFTER_CHARS = 32, 64, 12
 # The characters just before a value say more than those further back, so they are pooled apart.
 REGIONS = tuple(pairwise((0, 16, 32, 96, 108)))
-N_CODES, EMBEDDING, KERNEL, FILTERS, HIDDEN = 128, 12, 5, 48, 32
+N_CODES, EMBEDDING, KERNEL, FILTERS, HIDDEN = 128, 16, 5, 64, 32
 BATCH_ROWS = 64
-LEARNING_RATE = 0.01
+LEARNING_RATE = 0.004
+# The slope of a hidden unit below zero, which lets one that has gone quiet recover.
+LEAK = np.float32(0.1)
 
 Weights = dict[str, np.ndarray]
 
@@ -54,7 +56,7 @@ def train(codes: np.ndarray, labels: np.ndarray, n_steps: int, seed: int) -> Wei
 
 
 def initial_weights(random: np.random.Generator) -> Weights:
-    """Random weights. Digits, small letters and capitals each start out alike."""
+    """Random weights. A letter starts out alike in both cases, and so do the kinds of character."""
     shapes = {
         "filters": (EMBEDDING * KERNEL, FILTERS),
         "hidden": (len(REGIONS) * FILTERS, HIDDEN),
@@ -62,9 +64,10 @@ def initial_weights(random: np.random.Generator) -> Weights:
     }
     weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
     weights |= {f"{name}_bias": np.zeros(shape[1]) for name, shape in shapes.items()}
-    weights["embedding"] = random.normal(0, 0.5, (N_CODES, EMBEDDING))
+    caseless = list(bytes(range(N_CODES)).lower())
+    weights["embedding"] = random.normal(size=(N_CODES, EMBEDDING))[caseless]
     for column, is_kind in enumerate((str.isdigit, str.islower, str.isupper)):
-        weights["embedding"][:, column] = [2 * is_kind(chr(code)) for code in range(N_CODES)]
+        weights["embedding"][:, column] = [is_kind(chr(code)) for code in range(N_CODES)]
     return {name: each.astype(np.float32) for name, each in weights.items()}
 
 
@@ -72,7 +75,7 @@ def gradients(weights: Weights, codes: np.ndarray, labels: np.ndarray) -> Weight
     """The gradient of the mean logistic loss."""
     patches, responses, pooled, hidden, output = _forward(weights, codes)
     at_output = ((sigmoid(output) - labels) / len(codes)).astype(output.dtype)[:, None]
-    at_hidden = at_output @ weights["output"].T * (hidden > 0)
+    at_hidden = at_output @ weights["output"].T * np.where(hidden > 0, 1, LEAK)
     at_pooled = at_hidden @ weights["hidden"].T * (pooled > 0)
     at_responses = np.zeros_like(responses)
     for (start, stop), part in zip(REGIONS, np.hsplit(at_pooled, len(REGIONS)), strict=True):
@@ -108,7 +111,8 @@ def _forward(weights: Weights, codes: np.ndarray) -> tuple[np.ndarray, ...]:
     patches = sliding_window_view(embedded, KERNEL, axis=1).reshape(-1, EMBEDDING * KERNEL)
     responses = layer("filters", patches).reshape(*codes.shape, FILTERS)
     pooled = np.hstack([responses[:, start:stop].max(axis=1) for start, stop in REGIONS]).clip(0)
-    hidden = layer("hidden", pooled).clip(0)
+    summed = layer("hidden", pooled)
+    hidden = np.maximum(summed, LEAK * summed)
     return patches, responses, pooled, hidden, layer("output", hidden)[:, 0]
 
 

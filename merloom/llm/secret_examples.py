@@ -31,8 +31,8 @@ KEY_FORMATS = (
 )
 # Names and phrases after which a random value is a secret, and after which it is not.
 SECRET_NAMES = """
-    password passwd pwd pass passphrase secret client_secret secret_key token auth_token access_token
-    api_key apikey access_key private_key key auth credential credentials
+    password passwd pwd pass passphrase secret client_secret secret_key token auth_token
+    access_token api_key apikey access_key private_key key auth credential credentials
 """.split()
 HARMLESS_NAMES = """
     commit revision sha1 sha256 md5 checksum digest etag id uuid request_id trace_id order serial
@@ -57,7 +57,7 @@ class Finding(NamedTuple):
     is_secret: bool
 
 
-def example_findings(n_findings: int = 12_000, seed: int = 0) -> list[Finding]:
+def example_findings(n_findings: int = 24_000, seed: int = 0) -> list[Finding]:
     """Return ``n_findings`` examples, about half of them secrets."""
     draw = _Draw(seed)
     return [draw.finding() for _ in range(n_findings)]
@@ -113,10 +113,11 @@ class _Draw(random.Random):
 
     def look_alike(self) -> str:
         dated = f"{self.word()}-{self.randint(1990, 2030)}-{self.randint(1, 12):02d}_{self.word()}"
-        path = "/".join([self.word(), f"v{self.randrange(9)}", self.word(), str(self.randrange(999))])
+        path = f"{self.word()}/v{self.randrange(9)}/{self.word()}/{self.randrange(999)}"
         numbered = f"{self.identifier()}{self.randrange(300)}{self.word().title()}"
         number = self.text(string.digits, self.randint(8, 20))
-        return self.choice((str(uuid.UUID(int=self.getrandbits(128))), dated, path, numbered, number))
+        unique_id = str(uuid.UUID(int=self.getrandbits(128)))
+        return self.choice((unique_id, dated, path, numbered, number))
 
     def identifier(self) -> str:
         words = [self.word() for _ in range(self.randint(2, 5))]

@@ -31,7 +31,7 @@ class SecretModel:
 
     @classmethod
     def fit(
-        cls, findings: Sequence[Finding], min_recall: float = 0.98, n_steps: int = 700
+        cls, findings: Sequence[Finding], min_recall: float = 0.98, n_steps: int = 800
     ) -> "SecretModel":
         """Train on 70% of either class, calibrate on 15%, and measure on the rest.
 
@@ -49,10 +49,10 @@ class SecretModel:
         scores = _scores(weights, codes, sizes)
         slope, intercept = _calibrate(scores[calibrates], labels[calibrates])
         chances = convnet.sigmoid(slope * scores + intercept)
-        # A new secret falls below the k-th lowest of n known ones with probability k / (n + 1).
+        # The misses allowed among the known secrets lie two standard deviations below the limit.
         of_secrets = np.sort(chances[calibrates & labels])
-        allowed = math.floor((1 - min_recall) * (len(of_secrets) + 1))
-        threshold = min(0.5, float(of_secrets[max(allowed, 1) - 1]))
+        limit = (1 - min_recall) * len(of_secrets)
+        threshold = min(0.5, float(of_secrets[max(int(limit - 2 * math.sqrt(limit)), 0)]))
         reported, truth = chances[measures] >= threshold, labels[measures]
         n_right = (reported & truth).sum()
         rates = float(n_right / truth.sum()), float(n_right / max(reported.sum(), 1))

@@ -21,7 +21,8 @@ from merloom.llm.secret_model import SecretModel, starter_model
 # The base rules: a pattern whose last group is the value, and the least length of that value.
 BASE_RULES = {
     "assign": (
-        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i:password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         8,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 16),

@@ -17,6 +17,7 @@ from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, bag, frame, prose
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+RULES = ("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
 
 
 def noise(length: int, alphabet: str = string.ascii_letters + string.digits) -> str:
@@ -24,10 +25,9 @@ def noise(length: int, alphabet: str = string.ascii_letters + string.digits) ->
 
 
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
-    rules = ("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
     spans = [
         (kind, *match.span())
-        for kind, pattern, group, length in rules
+        for kind, pattern, group, length in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
     ]
