@@ -12,7 +12,7 @@ cost but never the result. Shingles are compared as 64-bit hashes, and whole set
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -41,6 +41,8 @@ SKETCH_SLICES = 64
 SKETCHES_PER_SUM = 1024
 BLOCK_TYPE = "struct<home: bigint, part: bigint>"
 
+Key = tuple[pa.Scalar, ...]
+
 
 def jaccard_components(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 512
@@ -73,8 +75,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
     Where several rows have that id and text, one of them stays. Rows without words all stay.
     """
     linked = jaccard_components(docs, shingle_words, threshold).where(F.col("n_links") > 0)
-    counted = linked.groupBy("doc", "is_first").count()
-    surplus = Lookup(counted.where(~F.col("is_first") | (F.col("count") > 1)), ["doc"], F.col("count"))
+    counted, n_rows = linked.groupBy("doc", "is_first").count(), F.col("count")
+    surplus = Lookup(counted.where(~F.col("is_first") | (n_rows > 1)), ["doc"], load=n_rows)
     kept = surplus.attach(keyed_rows(docs), "left_anti")
     if not surplus.table.where("is_first").isEmpty():
         repeats = surplus.attach(keyed_rows(docs)).where("is_first")
@@ -120,7 +122,7 @@ def _sketch(rows: DataFrame, width: int) -> np.ndarray:
             if counts.any():
                 yield packed(TaskContext.get().partitionId() // SKETCHES_PER_SUM, number, counts)
 
-    def add(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(key: Key, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(unpacked(each.as_py()) for part in parts for each in part["counts"])
         yield packed(0, key[0].as_py(), total)
 
@@ -207,7 +209,8 @@ def _blocks_and_tiles(
 
     block = F.struct("home", F.pmod(F.xxhash64("set_no"), "n_parts").alias("part"))
     placed = homes.attach(members).select("doc", "set_no", "n_copies", block.alias("block"))
-    return placed, scratch.stage(tiles.select("left", "right").where(F.col("left") <= F.col("right")))
+    upper_half = tiles.select("left", "right").where(F.col("left") <= F.col("right"))
+    return placed, scratch.stage(upper_half)
 
 
 def _multiply(
@@ -234,8 +237,8 @@ def _multiply(
     )
 
 
-def _tile_task(bound: Fraction):
-    def multiply(blocks: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+def _tile_task(bound: Fraction) -> Callable[[Key, pa.Table], pa.Table]:
+    def multiply(blocks: Key, tile: pa.Table) -> pa.Table:
         numbers, copies = tile["set_no"].to_numpy(), tile["n_copies"].to_numpy()
         is_left, sets = tile["is_left"].to_numpy(), tile["shingles"].combine_chunks()
         is_diagonal = blocks[0] == blocks[1]

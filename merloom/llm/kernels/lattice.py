@@ -108,7 +108,8 @@ class Lattice:
             rows, depths = np.nonzero(pieces >= 0)
             origins = cells[rows] - 1 - depths
             totals = np.full(pieces.shape, -np.inf)
-            totals[rows, depths] = scores[origins] + self._weigh(last[origins], pieces[rows, depths])
+            weights = self._weigh(last[origins], pieces[rows, depths])
+            totals[rows, depths] = scores[origins] + weights
             longest_best = pieces.shape[1] - 1 - totals[:, ::-1].argmax(axis=1)
             best = np.arange(len(lanes)), longest_best
             scores[cells], lengths[cells] = totals[best], longest_best + 1

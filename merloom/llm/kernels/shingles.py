@@ -72,7 +72,7 @@ def linked_pairs(left: pa.ListArray, right: pa.ListArray, threshold: Fraction) -
 
 
 def smallest_reachable(ends: np.ndarray, n_nodes: int) -> np.ndarray:
-    """The smallest node that each node is connected with by the edges in the columns of ``ends``."""
+    """The smallest node that each node reaches by the edges in the columns of ``ends``."""
     roots = np.arange(n_nodes)
     while (ends := ends[:, roots[ends[0]] != roots[ends[1]]]).size:
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))

@@ -36,7 +36,7 @@ def record_at(read: Reader, offset: int) -> tuple[dict[str, str], int, int] | No
 
 
 class Split:
-    """The bytes of ``file`` from ``start`` to ``stop``. A record belongs to the split it starts in."""
+    """The bytes of ``file`` from ``start`` to ``stop``. A record belongs where it starts."""
 
     def __init__(self, file: pa.NativeFile, is_gzipped: bool, start: int, stop: int):
         self._file, self._is_gzipped, self._start, self._stop = file, is_gzipped, start, stop

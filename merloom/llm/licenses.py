@@ -45,8 +45,8 @@ def license_matches(
         .dropDuplicates(["doc"])
     )
     pieces = F.concat(F.array(text), *(F.split(text, end) for end in PASSAGE_ENDS))
-    passages = suspects.select("doc", F.posexplode(F.array_distinct(pieces)).alias("passage_no", "text"))
-    found = passages.select("doc", "passage_no", _each_bigram("n_own"))
+    passages = F.posexplode(F.array_distinct(pieces)).alias("passage_no", "text")
+    found = suspects.select("doc", passages).select("doc", "passage_no", _each_bigram("n_own"))
 
     own, other = F.col("n_own"), F.col("n_template")
     dice = 2 * F.count("*") / (own + other)
@@ -94,7 +94,7 @@ def _normalised(text: Column) -> Column:
 
 
 def _each_bigram(size: str) -> Column:
-    """One row for each distinct ``bigram`` of ``text``, with their number under the name ``size``."""
+    """One row for each distinct ``bigram`` of ``text``, with their number as ``size``."""
 
     def bigrams(words: Column) -> Column:
         following = F.transform(words, lambda _, place: F.get(words, place + 1))
@@ -126,7 +126,7 @@ def _key_words(known: DataFrame, ratio: float) -> list[str]:
     than the rest. Those with the longest words are chosen, and give their longer word.
     """
     words = F.split("bigram", " ")
-    longer = F.array_max(F.transform(words, lambda word: F.struct(F.length(word), word.alias("word"))))
+    longer = F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w.alias("word"))))
     rank = F.row_number().over(Window.partitionBy("template_no").orderBy(F.desc("longer")))
     ranked = known.withColumn("longer", longer).withColumn("rank", rank)
     chosen = ranked.where(F.col("rank") <= F.col("n_template") * (1 - ratio) + 1)

@@ -34,8 +34,8 @@ class PieceCodec:
     def __init__(self, spark: SparkSession, model_path: str):
         content = read_tokenizer_file(model_path)
         model, kinds = proto.ModelProto.FromString(content), proto.ModelProto.SentencePiece
-        settings = model.trainer_spec
-        if settings.model_type not in (settings.UNIGRAM, settings.BPE) or not settings.byte_fallback:
+        spec = model.trainer_spec
+        if spec.model_type not in (spec.UNIGRAM, spec.BPE) or not spec.byte_fallback:
             raise ValueError(f"{model_path} is no unigram or BPE model with byte fallback")
         if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
             raise ValueError(f"{model_path} has user-defined or unused pieces")
@@ -44,14 +44,15 @@ class PieceCodec:
             for piece in model.pieces
         ]
         self._context = max(map(len, pieces))
-        self._coder = PerWorker(spark, _Coder, content, pieces, settings.model_type == settings.BPE)
+        self._coder = PerWorker(spark, _Coder, content, pieces, spec.model_type == spec.BPE)
 
     def encode(self, docs: DataFrame, chunk_chars: int = 32768) -> DataFrame:
         """Return ``docs`` with the ``ids`` of each ``text`` in place of that column.
 
         A null or empty text has no ids. All other columns pass through, nulls included, but one
         named ``ids`` is replaced. Repeated rows stay repeated and an empty table stays empty.
-        Where scores tie, the longer last piece wins, as in the library.
+        BPE has no ties. Where unigram scores tie, the longer last piece wins as in the library,
+        except at a chunk boundary, where the piece that ends first does.
         """
         if chunk_chars < self._context:
             raise ValueError(f"a chunk must hold the longest piece, of {self._context} characters")
@@ -114,10 +115,10 @@ class PieceCodec:
         )
         first, end = F.col("start") + F.col("entry"), F.col("stop") + F.col("exit")
         own_text = F.col("text").substr((first + 1).cast("int"), (end - first).cast("int"))
-        parts = chunks.join(shuffled(boundaries), key).select(*key, *carried, own_text.alias("text"))
+        parts = chunks.join(shuffled(boundaries), key).withColumn("text", own_text)
         in_order = F.array_sort(F.collect_list(F.struct("chunk_no", "ids")))
         return (
-            self._trace_back(parts, normalise=False)
+            self._trace_back(parts.select(*key, *carried, "text"), normalise=False)
             .groupBy("row_no")
             .agg(
                 *(F.first(name, ignorenulls=True).alias(name) for name in carried),

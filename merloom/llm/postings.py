@@ -93,7 +93,7 @@ class PositionalIndex:
         )
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        """Each ``term`` of each phrase, with its ``offset`` and its ``rank`` by corpus frequency."""
+        """Each ``term`` of each phrase, with its ``offset`` and ``rank`` by corpus frequency."""
         n_terms, words = F.size("words").alias("n_terms"), F.posexplode("words")
         terms = phrases.select("phrase_id", n_terms, words.alias("offset", "word"))
         terms = scratch.stage(terms.withColumn("term", F.xxhash64("word")).drop("word"))

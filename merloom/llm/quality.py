@@ -32,7 +32,7 @@ STOP_WORDS = """
 
 @dataclass(frozen=True)
 class Rule:
-    """Accepts where the SQL ``measure`` is at most ``good``, and rejects where it is above ``bad``."""
+    """Accepts where the SQL ``measure`` is at most ``good``, and rejects it above ``bad``."""
 
     measure: str
     good: float
@@ -117,7 +117,7 @@ def _counts(rows: DataFrame) -> DataFrame:
 
 
 def _repeat_words(words: Column) -> Column:
-    """The number of words in windows that occur twice. Only texts whose hashes repeat are sorted."""
+    """The number of words in windows that occur twice. Hashes rule out most texts first."""
 
     def window(start: Column) -> list[Column]:
         return [words[start + step] for step in range(REPEAT_WINDOW)]

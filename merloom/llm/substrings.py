@@ -100,11 +100,11 @@ def _route(passages: DataFrame, window: int, anchor_words: int, shard_words: int
 
     def stretch(words: Column, run: Column) -> Column:
         n_words = run["stop"] - run["start"] + window - 1
-        text = F.array_join(F.slice(words, (run["start"] + 1).cast("int"), n_words.cast("int")), " ")
+        own_words = F.slice(words, (run["start"] + 1).cast("int"), n_words.cast("int"))
         return F.struct(
             (F.col("offset") + run["start"]).alias("offset"),
             n_words.alias("n_words"),
-            text.alias("text"),
+            F.array_join(own_words, " ").alias("text"),
             run["source"].alias("source"),
             run["is_reference"].alias("is_reference"),
         )
@@ -174,7 +174,8 @@ def _stream(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans_type = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
-    types = {"n_words": pa.int64(), "n_removed": pa.int64(), "spans": spans_type, "text": pa.string()}
+    counts = dict.fromkeys(("n_words", "n_removed"), pa.int64())
+    types = counts | {"spans": spans_type, "text": pa.string()}
     for batch in by_text_bytes(batches):
         results, texts = [], batch["text"].cast(pa.binary()).to_pylist()
         for text, spans in zip(texts, batch["spans"].to_pylist(), strict=True):

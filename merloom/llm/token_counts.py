@@ -45,5 +45,5 @@ def count_tokens(
             for rows in balanced_slices(pc.binary_length(column).to_numpy(), TEXT_BYTES):
                 yield count(column[rows].to_pylist())
 
-    n_bytes = F.octet_length("text").cast("bigint")
-    return texts(docs).select("doc_id", n_bytes.alias("n_bytes"), n_tokens("text").alias("n_tokens"))
+    n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
+    return texts(docs).select("doc_id", n_bytes, n_tokens("text").alias("n_tokens"))

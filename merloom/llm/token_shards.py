@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merloom import scratch
+from merloom.kernels.files import create_file, open_file
 from merloom.llm.corpus import PerWorker, texts
 from merloom.llm.kernels.batches import balanced_slices, by_text_bytes, lists
-from merloom.llm.kernels.files import create_file, open_file
 from merloom.llm.kernels.grammar import Shard, write_shard
 from merloom.llm.kernels.words import WordCache
 from merloom.llm.tokenizer import JsonTokenizer, read_tokenizer_file
@@ -41,9 +41,9 @@ def write_token_shards(
     closes a shard with the document that fills ``shard_tokens``, so a very long one stays whole.
     A retried task writes the same files again.
 
-    A null or empty text is the end id alone. Null ids come first, equal ids go by a hash of the text,
-    and a repeated row is stored each time. Further columns are ignored, and an empty table gives
-    an empty index.
+    A null or empty text is the end id alone. Null ids come first, equal ids go by a hash of the
+    text, and a repeated row is stored each time. Further columns are ignored, and an empty table
+    gives an empty index.
     """
     spark = docs.sparkSession
     cache = PerWorker(spark, _word_cache, read_tokenizer_file(tokenizer_path))

@@ -19,14 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom import scratch
+from merloom.kernels.files import create_file, open_file
 from merloom.llm.kernels.batches import TEXT_BYTES
-from merloom.llm.kernels.files import create_file, open_file
 from merloom.llm.kernels.warc import BLANK_LINE, Split
 from merloom.operators.joins import Lookup
 from merloom.session import task_count
 from merloom.sources import filesystem
 
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 UUID_GROUPS = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
 RECORD_SCHEMA = "path string, offset bigint, fields map<string, string>, payload binary"
 RECORD_COLUMNS = {
@@ -57,9 +59,8 @@ def write_warc(
     spark = pages.sparkSession
     uri = filesystem.create_empty_folder(spark, folder)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select(
-        F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha1(payload).alias("digest")
-    )
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
+    rows = rows.withColumn("digest", F.sha1("payload"))
     with scratch.scope(spark) as keep:
         groups = rows.where(F.length("payload") >= revisit_bytes).groupBy("digest")
         largest = groups.agg(F.max("page_id").alias("original"), F.count("*").alias("n_pages"))
@@ -97,14 +98,14 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 * 2**20) -
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
-    """Describe the ``records`` that ``write_warc`` made, from their payloads where they hold one."""
+    """Describe the ``records`` that ``write_warc`` made, each by its payload if it has one."""
     fields = F.col("fields")
     is_revisit = fields["warc-type"] == "revisit"
     stated_digest = F.substring_index(fields["warc-payload-digest"], ":", -1)
-    size = F.when(is_revisit, fields["payload-length"].cast("bigint")).otherwise(F.length("payload"))
+    stated_size = fields["payload-length"].cast("bigint")
     return records.select(
         fields["page-id"].cast("bigint").alias("page_id"),
-        size.alias("payload_bytes"),
+        F.when(is_revisit, stated_size).otherwise(F.length("payload")).alias("payload_bytes"),
         F.when(is_revisit, stated_digest).otherwise(F.sha1("payload")).alias("payload_digest"),
         fields["warc-type"].alias("record_type"),
         fields["refers-to-page-id"].cast("bigint").alias("refers_to"),
@@ -179,7 +180,8 @@ def _split_entries(files: DataFrame, candidates: DataFrame, split_bytes: int) ->
         doubled = jumps.join(further, ["path", "length", "exit"])
         jumps = doubled.select(*node, F.col("beyond").alias("exit"))
     split = F.col("offset") - F.col("offset") % split_bytes
-    return reached.groupBy("path", "length", split).agg(F.min("offset").alias("offset")).select(node)
+    firsts = reached.groupBy("path", "length", split).agg(F.min("offset").alias("offset"))
+    return firsts.select(node)
 
 
 def _for_each_split(work: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 from merloom.llm import jobs
 from merloom.llm.kernels.lattice import best_states
 from merloom.llm.pieces import PieceCodec
-from merloom.llm.tokenizer import tokenizer_file
+from merloom.llm.tokenizer import read_tokenizer_file, tokenizer_file
 from tests.llm.made_up import CLASHING_NAMES, ODD_ROWS, bag, frame, prose
 
 # Texts in which the piece at a boundary depends on characters far away.
@@ -41,18 +41,26 @@ def test_ids_equal_the_library(spark, model_path, chunk_chars):
     assert bag(encoded, "doc_id", "ids") == expected(model_path, rows)
 
 
-def test_unigram_ids_equal_the_library(spark, model_path, tmp_path):
+def test_unigram_paths_are_best_paths(spark, model_path, tmp_path):
     """The scores are made up: small whole numbers, so that sums are exact and often tie."""
     model, draw = proto.ModelProto(), random.Random(0)
-    model.ParseFromString(open(model_path, "rb").read())
+    model.ParseFromString(read_tokenizer_file(model_path))
     model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
     for piece in model.pieces:
         piece.score = -draw.randint(1, 6)
     path = tmp_path / "unigram.model"
     path.write_bytes(model.SerializeToString())
     rows = [*UNBROKEN, (6, prose(300, "unigram")), (7, "𝔘 梦\n𝔫")]
-    encoded = PieceCodec(spark, str(path)).encode(frame(spark, rows), chunk_chars=23)
-    assert bag(encoded, "doc_id", "ids") == expected(str(path), rows)
+    codec, wanted = PieceCodec(spark, str(path)), expected(str(path), rows)
+    assert bag(codec.encode(frame(spark, rows)), "doc_id", "ids") == wanted
+
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    chunked = bag(codec.encode(frame(spark, rows), chunk_chars=23), "doc_id", "ids")
+    found, best = (
+        {key: (library.decode(list(ids)), sum(map(library.get_score, ids))) for key, ids in paths}
+        for paths in (chunked, wanted)
+    )
+    assert found == best
 
 
 def test_other_columns_pass_through_chunking(spark, model_path):

@@ -46,7 +46,8 @@ def cutting(name: str) -> tuple[JsonTokenizer, WordCache]:
 def test_cuts_never_change_tokens(name, texts):
     tokenizer, words = cutting(name)
     wanted = [library(name)(text) for text in texts]
-    assert tokenizer.breaks and words.encode(pa.array(["sliced off", *texts])[1:]).tolist() == wanted
+    assert tokenizer.breaks
+    assert words.encode(pa.array(["sliced off", *texts])[1:]).tolist() == wanted
     counts = [sum(tokenizer.lengths([*safe_parts(text, tokenizer.boundary, 1)])) for text in texts]
     assert counts == list(map(len, wanted))
 
