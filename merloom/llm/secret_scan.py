@@ -18,7 +18,7 @@ from merloom.llm.kernels.batches import TEXT_BYTES, balanced_slices
 from merloom.llm.kernels.convnet import AFTER_CHARS, BEFORE_CHARS
 from merloom.llm.secret_model import SecretModel, starter_model
 
-# The base rules: a pattern whose last group is the value, and the least length of that value.
+# The base rules: a pattern whose group is the value, and the least length of that value.
 BASE_RULES = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)"""
@@ -38,18 +38,15 @@ LONG_RUN = r"([A-Za-z0-9+/_-]{16,}=*)"
 MIXED = r"[A-Za-z][+/_-]*[0-9]|[0-9][+/_-]*[A-Za-z]|[a-z][A-Z]"
 
 KINDS = [*BASE_RULES, "model"]
-FINDINGS_TYPE = (
-    "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint, chance: double>>"
-)
+FINDINGS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, chance: double>>"
 
 
 class Span(NamedTuple):
-    """A match in code points, end exclusive. Its value runs from ``value_start`` to the end."""
+    """The place of a value in code points, end exclusive, and the rule or model that found it."""
 
     kind: str
     start: int
     end: int
-    value_start: int
     chance: float = 0.0
 
 
@@ -57,13 +54,13 @@ def find_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFrame
     """Return each row's ``doc_id`` and its ``findings``, by start and then in the order of KINDS.
 
     A finding has the fields of ``Span``; ``chance`` is the calibrated probability by ``model``, or
-    by the starter model. A candidate within the value of a base finding is not reported again.
+    by the starter model. A candidate within a base finding is not reported again.
 
     Null and empty texts have no findings. Null ids and repeated rows are scanned like any others,
     further columns are ignored, and an empty table gives no rows.
     """
     model = model or starter_model()
-    numbers = dict.fromkeys(("start", "end", "value_start"), pa.int64())
+    numbers = dict.fromkeys(("start", "end"), pa.int64())
     span_type = pa.struct({"kind": pa.string(), **numbers, "chance": pa.float64()})
 
     @F.arrow_udf(FINDINGS_TYPE)
@@ -76,7 +73,7 @@ def find_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFrame
 
 
 def redacted(text: Column, model: SecretModel | None = None, mask: str = "[REDACTED]") -> Column:
-    """``text`` with ``mask`` for the value of every finding; values that overlap get one mask.
+    """``text`` with ``mask`` for every finding; findings that overlap get one mask.
 
     Null stays null, and a text without findings stays as it is.
     """
@@ -106,7 +103,7 @@ def _scan(column: pa.Array, model: SecretModel) -> dict[int, list[Span]]:
     spans, contexts = [], []
     for row, text in zip(rows.to_pylist(), column.take(rows).to_pylist(), strict=True):
         for span in _candidates(text):
-            start, end = span.value_start, span.end
+            start, end = span.start, span.end
             before = text[max(start - BEFORE_CHARS, 0) : start]
             spans.append((row, span))
             contexts.append((before, text[start:end], text[end : end + AFTER_CHARS]))
@@ -122,19 +119,19 @@ def _candidates(text: str) -> list[Span]:
     for kind, (pattern, min_length) in BASE_RULES.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= min_length:
-                spans.add(Span(kind, *match.span(), match.start(1)))
+                spans.add(Span(kind, *match.span(1)))
                 is_known[match.start(1) : match.end()] = b"\1" * len(match[1])
     for pattern in (NAMED_VALUE, URL_PASSWORD, LONG_RUN):
         for match in re.finditer(pattern, text, re.ASCII):
             start, end = match.span(1)
             if 0 in is_known[start:end] and (pattern != LONG_RUN or re.search(MIXED, match[1])):
-                spans.add(Span("model", start, end, start))
+                spans.add(Span("model", start, end))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     pieces, done = [], 0
-    for start, end in sorted((span.value_start, span.end) for span in spans):
+    for _, start, end, _ in spans:
         if start >= done:
             pieces += [text[done:start], mask]
         done = max(done, end)

@@ -26,7 +26,7 @@ def noise(length: int, alphabet: str = string.ascii_letters + string.digits) ->
 
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, length in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
