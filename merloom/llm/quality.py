@@ -52,6 +52,9 @@ RULES = {
     "odd_words": Rule("1 - n_plain_words / n_words", 0.12, 0.25),
     "few_stop_words": Rule("1 - n_stop_words / n_words", 0.9, 0.96),
     "word_length": Rule("abs(word_chars / n_words - 5.5)", 2.0, 3.0),
+    "few_distinct_words": Rule("1 - log(n_words, n_distinct_words)", 0.2, 0.3),
+    "stutter": Rule("n_stutters / n_words", 0.05, 0.2),
+    "repeated_pairs": Rule("1 - n_distinct_pairs / n_words", 0.3, 0.55),
     "repeated_lines": Rule("n_dup_lines / n_lines", 0.1, 0.3),
     "repeated_windows": Rule("n_repeat_words / n_words", 0.15, 0.3),
 }
@@ -63,7 +66,7 @@ def score_quality(docs: DataFrame, min_quality: float = 0.5) -> DataFrame:
     ``quality`` is the posterior probability that the document is good. ``base_failed`` marks those
     with under 20 words or over 30% of them in repeated windows, and ``kept`` the others whose
     quality reaches ``min_quality``. The texts are read once. Only the number of documents with each
-    pattern of votes is collected, which is at most 3 ** 9 rows for any corpus.
+    pattern of votes is collected, which is at most 3 ** 12 rows for any corpus.
 
     Null and empty texts have no words and fail. Null ids are scored like any others, and a repeated
     row counts and comes back each time. Further columns are ignored; no rows give no rows.
@@ -92,7 +95,7 @@ def drop_low_quality(docs: DataFrame, min_quality: float = 0.5) -> DataFrame:
 
 
 def _counts(rows: DataFrame) -> DataFrame:
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, hashes = map(F.col, ("text", "words", "lines", "hashes"))
 
     def matches(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
@@ -103,21 +106,28 @@ def _counts(rows: DataFrame) -> DataFrame:
         "n_symbols": matches(r"[#*$%&|<>]"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeat_words(words),
+        "n_repeat_words": _repeat_words(words, F.col("pairs")),
         "n_non_letters": matches(r"[^a-z\s\p{L}\p{M}]"),
         "n_mark_runs": matches(r"[!?#*$%&|<>]{2,}"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_plain_words": matches(r"(?<!\S)[(\"']?\p{L}[\p{L}\p{M}'’-]*+[)\"']?[.,;:!?]?(?!\S)"),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))),
+        "n_distinct_words": F.size(F.array_distinct(hashes)),
+        "n_distinct_pairs": F.size(F.array_distinct("pairs")),
+        "n_stutters": F.size(F.filter(hashes, lambda own, at: own == F.get(hashes, at + 1))),
     }
     with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return rows.withColumns({"words": words_of(text), "lines": with_words}).select(
-        "doc", *(count.cast("bigint").alias(name) for name, count in counts.items())
+    pairs = F.transform(hashes, lambda own, at: F.xxhash64(own, F.get(hashes, at + 1)))
+    return (
+        rows.withColumns({"words": words_of(text), "lines": with_words})
+        .withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("pairs", pairs)
+        .select("doc", *(count.cast("bigint").alias(name) for name, count in counts.items()))
     )
 
 
-def _repeat_words(words: Column) -> Column:
-    """The number of words in windows that occur twice. Hashes rule out most texts first."""
+def _repeat_words(words: Column, pairs: Column) -> Column:
+    """The number of words in repeated windows. The hashed ``pairs`` rule out most texts."""
 
     def window(start: Column) -> list[Column]:
         return [words[start + step] for step in range(REPEAT_WINDOW)]
@@ -138,7 +148,8 @@ def _repeat_words(words: Column) -> Column:
 
     n_windows = F.size(words) - REPEAT_WINDOW + 1
     starts = F.sequence(F.lit(0), n_windows - 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+    steps = range(0, REPEAT_WINDOW, 2)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*(pairs[start + n] for n in steps)))
     return (
         F.when(n_windows < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == n_windows, 0)

@@ -47,6 +47,7 @@ def test_a_clean_corpus_stays_though_a_rule_objects(spark):
 
 def test_filter_keeps_whole_rows(spark):
     junk = [(1, prose(90, 1).upper().replace(" ", "!! ")), (9008, prose(90, 2).replace(" ", "## "))]
+    junk += [(2, " ".join(word for word in prose(9, 3).split() for _ in range(6)))]
     docs = frame(spark, ODD_ROWS + junk)
     good = frame(spark, [row for row in ODD_ROWS if len(brute_force.words(row[1])) >= 70])
     assert bag(drop_low_quality(docs).collect()) == bag(good.collect())
@@ -63,4 +64,4 @@ def test_corpus_counts_and_held_out_accuracy(spark, corpus_dir, corpus):
     labels = pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()
     outcomes = Counter((row["quality"], verdicts.get(row["doc_id"])) for row in labels)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
-    assert outcomes[0, True] <= 0.05 * outcomes[0, False]
+    assert outcomes[0, True] <= 0.01 * outcomes[0, False]
