@@ -133,3 +133,17 @@ def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> D
     """Remove the passages that earlier documents have, and give a digest of what is left."""
     rest = remove_repeats(read_corpus_table(spark, data_dir), window)
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+JOBS = (
+    piece_round_trip,
+    page_archive,
+    token_lengths,
+    token_export,
+    quality_report,
+    near_copy_groups,
+    license_report,
+    benchmark_overlap,
+    secret_report,
+    repeated_passages,
+)
