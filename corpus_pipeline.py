@@ -5,6 +5,8 @@ All but the last return the columns they were given, whatever their names and nu
 empty table passes through every stage, and texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from merloom.llm.pieces import PieceCodec
 from merloom.llm.quality import drop_low_quality
 from merloom.llm.secret_scan import redacted
 from merloom.llm.tokenizer import tokenizer_file
+from merloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch.scope(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into clean token ids.")
+    parser.add_argument("data_dir", help="the folder of the tables documents and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
