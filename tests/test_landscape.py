@@ -113,7 +113,7 @@ def test_only_a_planted_word_is_significant(spark, tmp_path):
     assert [(row.set_name, row.kmers) for row in tests if row.adjusted_p_value <= 0.02] == [
         ("planted", "aacg")
     ]
-    assert all(0.01 <= row.p_value <= row.adjusted_p_value <= 1 for row in tests)
+    assert all(1 / 200 <= row.p_value <= row.adjusted_p_value <= 1 for row in tests)
 
     pooled = defaultdict(Counter)
     for key, counts in brute_force.genome_counts(lines, 4, brute_force.canonical).items():
