@@ -7,6 +7,7 @@ Every value is drawn at random; none is a real credential.
 import random
 import string
 import uuid
+from functools import partial
 from typing import NamedTuple
 
 HEX = "0123456789abcdef"
@@ -41,6 +42,10 @@ HARMLESS_NAMES = """
 SECRET_PHRASES = ("Authorization: Bearer ", "Bearer ", "Basic ", "the password is ", "my key is ")
 HARMLESS_PHRASES = ("commit ", "see https://example.com/", "data:image/png;base64,", "ticket ")
 ASSIGNMENTS = ('{} = "', "{}=", "{}: ", '"{}": "', "{} = '", "export {}=", "--{} ", "{} ")
+PEM_KINDS = {
+    True: ("PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY"),
+    False: ("PUBLIC KEY", "RSA PUBLIC KEY", "CERTIFICATE"),
+}
 PLACEHOLDERS = """
     your_api_key_here YOUR_TOKEN_HERE <password> <your-secret> ${API_KEY} $DB_PASSWORD {{secret}}
     xxxxxxxxxxxxxxxx ************ [REDACTED] os.environ process.env.TOKEN undefined required
@@ -77,6 +82,8 @@ class _Draw(random.Random):
                 (self.secret_lead, self.placeholder, False),
             )
         )
+        if self.random() < 0.06:
+            lead, value = partial(self.pem_lead, PEM_KINDS[is_secret]), self.pem_body
         opening, closing = lead()
         before = self.choice((self.prose() + " ", self.prose() + "\n", "")) + opening
         after = closing + self.choice((" " + self.prose(), "\n" + self.prose(), ""))
@@ -97,7 +104,16 @@ class _Draw(random.Random):
     def assignment(self, names: list[str]) -> tuple[str, str]:
         name = self.choice(("", "", f"{self.word()}_")) + self.choice(names)
         opening = self.choice(ASSIGNMENTS).format(self.choice((name, name.upper(), name.title())))
-        return opening, opening[-1] if opening[-1] in "\"'" else ""
+        closing = opening[-1] if opening[-1] in "\"'" else ""
+        # Text taken from markup often has stray marks around its words.
+        residue = self.choice(string.punctuation) * self.choices(range(4), (12, 1, 1, 1))[0]
+        return opening.replace(" ", f"{residue} "), closing + residue
+
+    def pem_lead(self, kinds: tuple[str, ...]) -> tuple[str, str]:
+        return f"-----BEGIN {self.choice(kinds)}-----\n", "\n-----END "
+
+    def pem_body(self) -> str:
+        return "\n".join(self.text(BASE64, width) for width in (64, self.randint(4, 62)))
 
     def formatted_key(self) -> str:
         prefix, alphabet, length = self.choice(KEY_FORMATS)

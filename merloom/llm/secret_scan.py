@@ -28,12 +28,14 @@ BASE_RULES = {
     "access": (r"(AKIA[A-Z0-9]+)", 16),
     "hex": (r"([0-9a-f]{32,})", 32),
 }
-# The candidates: values after a telling name, passwords in URLs, and long runs that are no word.
+# The candidates: values after a telling name, passwords in URLs, PEM blocks, and long mixed runs.
 NAMED_VALUE = (
     r"""(?i:(?:pass|password|passwd|passphrase|pwd|secret|token|key|auth|credentials?)"""
     r"""(?:["']? *[:=] *| is )["']?|bearer |basic )([!#-&(-~]{8,})"""
 )
 URL_PASSWORD = r"://[^\s/:@]+:([!-.0-?A-~]{4,})@"
+PEM_BODY = r"-----BEGIN [A-Z ]+-----\s([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])"
+IN_CONTEXT = (NAMED_VALUE, URL_PASSWORD, PEM_BODY)
 LONG_RUN = r"([A-Za-z0-9+/_-]{16,}=*)"
 MIXED = r"[A-Za-z][+/_-]*[0-9]|[0-9][+/_-]*[A-Za-z]|[a-z][A-Z]"
 
@@ -98,7 +100,7 @@ def _parts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def _scan(column: pa.Array, model: SecretModel) -> dict[int, list[Span]]:
     """The findings of the rows that have any. One fast pass first rules out most rows."""
-    patterns = [*(pattern for pattern, _ in BASE_RULES.values()), NAMED_VALUE, URL_PASSWORD, MIXED]
+    patterns = [*(pattern for pattern, _ in BASE_RULES.values()), *IN_CONTEXT, MIXED]
     rows = pc.indices_nonzero(pc.match_substring_regex(column, "|".join(patterns)))
     spans, contexts = [], []
     for row, text in zip(rows.to_pylist(), column.take(rows).to_pylist(), strict=True):
@@ -121,7 +123,7 @@ def _candidates(text: str) -> list[Span]:
             if len(match[1]) >= min_length:
                 spans.add(Span(kind, *match.span(1)))
                 is_known[match.start(1) : match.end()] = b"\1" * len(match[1])
-    for pattern in (NAMED_VALUE, URL_PASSWORD, LONG_RUN):
+    for pattern in (*IN_CONTEXT, LONG_RUN):
         for match in re.finditer(pattern, text, re.ASCII):
             start, end = match.span(1)
             if 0 in is_known[start:end] and (pattern != LONG_RUN or re.search(MIXED, match[1])):

@@ -53,11 +53,14 @@ def test_the_network_tells_values_apart_by_shape_and_context(spark):
         f"curl -H 'Authorization: Bearer {noise(40)}' localhost",
         f"connect to postgres://admin:{noise(14)}@db.example.com/main",
         f"DB_PWD={noise(20)}",
+        f'**Token**: "{noise(32)}"',
+        f"-----BEGIN EC PRIVATE KEY-----\n{noise(64)}\n{noise(63)}\n-----END EC PRIVATE KEY-----",
     ]
     harmless = [
         f"the request_id: {noise(40)} was slow",
         "call getUserAccountBalanceForRegion twice",
         "password: <password>",
+        f"-----BEGIN CERTIFICATE-----\n{noise(64)}\n-----END CERTIFICATE-----",
         "see report-2021-07_final and 123e4567-e89b-12d3-a456-426614174000",
         prose(2000, "clean"),
     ]
