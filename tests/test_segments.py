@@ -18,7 +18,7 @@ LONGEST = 7
 @pytest.fixture(autouse=True)
 def short_segments_and_blocks(monkeypatch):
     monkeypatch.setattr(segments, "SEGMENT_STEP", 4)
-    monkeypatch.setattr(ordered, "BLOCK_BITS", 4)
+    monkeypatch.setattr(ordered, "BLOCK_BITS", (4, 6, 30))
 
 
 @pytest.fixture(scope="module")
