@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from merloom import plans
+from merloom import plans, scratch
 from merloom.functions.names import FASTA_EXTENSIONS
 from merloom.plans.folders import count_fasta_kmers, save_fasta_tf, score_fasta, score_fasta_range
 from merloom.plans.saved import score_saved_tf
@@ -55,7 +55,8 @@ def _run_job(
     job, keywords = table_jobs()[name], dict(settings)
     if "output_dir" in inspect.signature(job).parameters:
         keywords["output_dir"] = f"{output_dir}/saved"
-    save_table(job(spark, data_dir, **keywords), f"{output_dir}/result")
+    with scratch.scope(spark):
+        save_table(job(spark, data_dir, **keywords), f"{output_dir}/result")
 
 
 def _list_jobs() -> None:
