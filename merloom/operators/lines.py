@@ -67,8 +67,8 @@ def adjacent_pairs(lines: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     ``second_len`` and ``bridge_text``, the part that holds the k-mers spanning the line break.
     """
     first, second = F.col("line_text"), F.col("next_text")
-    paired = with_next(lines, keys, "line_no", next_text=first).where(second.isNotNull())
-    return renumber_lines(paired, keys).select(
+    paired = with_next(renumber_lines(lines, keys), keys, "line_no", next_text=first)
+    return paired.where(second.isNotNull()).select(
         *keys,
         F.col("line_no").alias("pair_no"),
         F.concat(first, second).alias("pair_text"),

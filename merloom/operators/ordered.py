@@ -62,25 +62,35 @@ def with_running_totals(
     def summed(groups: GroupedData) -> DataFrame:
         return groups.agg(*(F.sum(name).alias(name) for name in carried))
 
-    def running(*block: str, order: str) -> WindowSpec:
+    def running(*block: Column | str, order: str) -> WindowSpec:
         ordered = Window.partitionBy(*keys, *block).orderBy(order)
         return ordered.rowsBetween(Window.unboundedPreceding, 0)
 
+    def earlier(nodes: DataFrame, *parent: Column | str, order: str) -> DataFrame:
+        siblings, zero = running(*parent, order=order), F.lit(0)
+        sums = {name: F.sum(name).over(siblings) - F.coalesce(name, zero) for name in carried}
+        return nodes.withColumns(sums)
+
+    def by_ancestor(blocks: DataFrame) -> DataFrame:
+        lineage = [F.shiftright("_block", bits - BLOCK_BITS[0]) for bits in BLOCK_BITS[1:]]
+        steps = (
+            F.struct(F.lit(level).alias("_level"), parent.alias("_parent"), node.alias("_node"))
+            for level, (node, parent) in enumerate(pairwise([*lineage, F.lit(0)]))
+        )
+        return blocks.select("*", F.inline(F.array(*steps)))
+
     blocked, block = _with_block(rows, keys, position), [*keys, "_block"]
     carried = {f"_sum_{name}": amount for name, amount in amounts.items()}
-    lineage = [*(F.shiftright("_block", bits - BLOCK_BITS[0]) for bits in BLOCK_BITS), F.lit(0)]
-    steps = (F.struct(up.alias("_parent"), node.alias("_node")) for node, up in pairwise(lineage))
-    ancestors = (
-        summed(blocked.withColumns(carried).groupBy(*block))
-        .select("*", F.posexplode(F.array(*steps)).alias("_level", "_step"))
-        .select(*block, *carried, "_level", "_step.*")
-    )
+    blocks = summed(blocked.withColumns(carried).groupBy(*block))
+    near = earlier(blocks, F.shiftright("_block", BLOCK_BITS[1] - BLOCK_BITS[0]), order="_block")
     node = [*keys, "_level", "_parent", "_node"]
-    siblings = running("_level", "_parent", order="_node")
-    before = summed(ancestors.groupBy(*node)).withColumns(
-        {name: F.sum(name).over(siblings) - F.coalesce(name, F.lit(0)) for name in carried}
+    far = earlier(summed(by_ancestor(blocks).groupBy(*node)), "_level", "_parent", order="_node")
+    carry = (
+        by_ancestor(near)
+        .join(far.select(*node, F.struct(*carried).alias("_far")), node)
+        .groupBy(*block)
+        .agg(*((F.max(name) + F.sum(F.col("_far")[name])).alias(name) for name in carried))
     )
-    carry = summed(ancestors.drop(*carried).join(before, node).groupBy(*block))
     own_block = running("_block", order=position)
     return (
         blocked.repartition(*block)
