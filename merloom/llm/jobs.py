@@ -36,11 +36,11 @@ def piece_round_trip(
     """Encode each document as SentencePiece ids, and tell whether they decode to its text."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = texts(read_corpus_table(spark, data_dir)).withColumn("digest", F.md5("text"))
-    return codec.encode(docs).select(
+    return codec.encode(docs, decode=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        (F.md5(codec.decode("ids")) == F.col("digest")).alias("round_trip"),
+        (F.md5("text") == F.col("digest")).alias("round_trip"),
     )
 
 

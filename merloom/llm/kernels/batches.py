@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES = 4 * 2**20
+TEXT_BYTES = 2 * 2**20
 
 
 def balanced_slices(sizes: np.ndarray, limit: int) -> list[slice]:
@@ -26,6 +26,7 @@ def by_text_bytes(
     for batch in batches:
         for part in balanced_slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[part]
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

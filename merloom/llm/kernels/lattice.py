@@ -19,7 +19,7 @@ from merloom.llm.kernels.words import GOLDEN_RATIO
 
 BATCH_CHARS = 2**17
 CODE_POINT_BITS = 21
-PAIR_CACHE_BITS = 22
+PAIR_CACHE_BITS = 21
 # How far below the worst piece a unigram model scores an unknown character.
 UNKNOWN_PENALTY = 10.0
 

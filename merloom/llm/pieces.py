@@ -24,6 +24,7 @@ from merloom.llm.kernels.lattice import Lattice, best_states
 from merloom.llm.kernels.words import WordCache
 from merloom.llm.tokenizer import read_tokenizer_file
 from merloom.operators.joins import shuffled
+from merloom.session import task_count
 
 DECODE_IDS = 2**20
 
@@ -46,9 +47,11 @@ class PieceCodec:
         self._context = max(map(len, pieces))
         self._coder = PerWorker(spark, _Coder, content, pieces, spec.model_type == spec.BPE)
 
-    def encode(self, docs: DataFrame, chunk_chars: int = 32768) -> DataFrame:
+    def encode(self, docs: DataFrame, chunk_chars: int = 32768, decode: bool = False) -> DataFrame:
         """Return ``docs`` with the ``ids`` of each ``text`` in place of that column.
 
+        With ``decode``, a last column ``text`` holds what the ids spell, from the same worker.
+
         A null or empty text has no ids. All other columns pass through, nulls included, but one
         named ``ids`` is replaced. Repeated rows stay repeated and an empty table stays empty.
         BPE has no ties. Where unigram scores tie, the longer last piece wins as in the library,
@@ -56,16 +59,16 @@ class PieceCodec:
         """
         if chunk_chars < self._context:
             raise ValueError(f"a chunk must hold the longest piece, of {self._context} characters")
-        names = docs.drop("text", "ids").columns
-        others = docs.withColumn("text", text_or_empty()).drop("ids")
         # Numbered names keep the other columns apart from the ones added below.
-        others = others.select("text", *(others[f"`{name}`"] for name in names))
+        names = docs.drop("text", "ids").columns
         carried = [f"_{number}" for number in range(len(names))]
-        rows = others.toDF("text", *carried)
+        others = (F.col(f"`{name.replace('`', '``')}`") for name in names)
+        rows = docs.select(text_or_empty(), *others).toDF("text", *carried)
         is_giant = F.length("text") > chunk_chars
-        whole = self._trace_back(rows.where(~is_giant), normalise=True)
+        whole = self._trace_back(rows.where(~is_giant), normalise=True, decode=decode)
         chunked = self._encode_in_chunks(rows.where(is_giant), carried, chunk_chars)
-        return whole.unionByName(chunked).toDF(*names, "ids")
+        chunked = chunked.withColumn("text", self.decode("ids")) if decode else chunked
+        return whole.unionByName(chunked).toDF(*names, *whole.drop(*carried).columns)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that an array of ids spells; null for null.
@@ -84,16 +87,18 @@ class PieceCodec:
 
         return spell(ids)
 
-    def _trace_back(self, rows: DataFrame, normalise: bool) -> DataFrame:
+    def _trace_back(self, rows: DataFrame, normalise: bool, decode: bool = False) -> DataFrame:
         coder = self._coder
 
         def trace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in by_text_bytes(batches):
                 texts = coder.get().normalise(batch["text"]) if normalise else batch["text"]
                 ids = coder.get().words.encode(texts)
-                yield batch.append_column("ids", ids).drop_columns("text")
+                result = batch.append_column("ids", ids).drop_columns("text")
+                yield result.append_column("text", coder.get().decode(ids)) if decode else result
 
         result = rows.withColumn("ids", F.lit(None).cast("array<int>")).drop("text")
+        result = result.withColumn("text", F.lit(None).cast("string")) if decode else result
         return rows.mapInArrow(trace, result.schema)
 
     def _encode_in_chunks(self, rows: DataFrame, carried: list[str], chunk_chars: int) -> DataFrame:
@@ -104,7 +109,8 @@ class PieceCodec:
         stop = F.least(start + chunk_chars, F.length("text"))
         key = ["row_no", "chunk_no"]
         chunks = scratch.stage(numbered.mapInArrow(cut, schema))
-        chunks = chunks.withColumns({"start": start, "stop": stop}).repartition(*key)
+        chunks = chunks.withColumns({"start": start, "stop": stop})
+        chunks = chunks.repartition(task_count(rows.sparkSession), *key)
 
         matrices = chunks.mapInArrow(
             partial(_transfer_matrices, self._coder.get),

@@ -29,6 +29,7 @@ SHARD_SCHEMA = (
     "task int, file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, "
     "start bigint, n_tokens bigint, n_bytes bigint"
 )
+ENCODE_BYTES = 4 * 2**20
 DECODE_TOKENS = 2**18
 
 
@@ -53,7 +54,7 @@ def write_token_shards(
         task, start = TaskContext.get().partitionId(), 0
         encoded = (
             pa.record_batch({"doc_id": batch["doc_id"], "ids": cache.get().encode(batch["text"])})
-            for batch in by_text_bytes(batches)
+            for batch in by_text_bytes(batches, ENCODE_BYTES)
         )
         for number, rows in enumerate(_fill_shards(encoded, shard_tokens)):
             name, sizes = f"tokens-{task:07d}-{number:05d}.bin", _sizes(rows)
