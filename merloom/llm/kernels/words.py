@@ -10,6 +10,7 @@ import xxhash
 from merloom.llm.kernels.batches import lists, offsets_of
 
 CACHE_BYTES = 48 * 2**20
+IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,8 +48,8 @@ def fold_windows(values: np.ndarray, width: int, join: Callable) -> np.ndarray:
 class WordCache:
     """Encodes texts word by word, and remembers the ids of up to ``CACHE_BYTES`` of words.
 
-    A word starts at each of the ASCII ``breaks`` that follows anything but white space. The caller
-    vouches that no token spans such a place.
+    A word starts at each of the ASCII ``breaks``: at white space that follows anything else, and
+    at a mark that follows a letter from A to Z. No token may span such a place.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], breaks: bytes):
@@ -80,12 +81,14 @@ class WordCache:
         bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
         data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
-        cuts = np.flatnonzero(data[3:] <= 0x20) + 3
+        cuts = np.flatnonzero(data[3:] <= max(self._breaks, default=0)) + 3
+        found, before = data[cuts], data[cuts - 1]
         # White space beyond ASCII has two bytes from C2 on, or three from E1, E2 or E3 on.
-        after_space = (data[cuts - 1] <= 0x20) | (data[cuts - 2] == 0xC2)
+        after_space = (before <= 0x20) | (data[cuts - 2] == 0xC2)
         after_space |= (data[cuts - 3] >= 0xE1) & (data[cuts - 3] <= 0xE3)
+        is_safe = np.where(found <= 0x20, ~after_space, IS_LETTER[before])
         is_start = np.zeros(len(data) + 1, bool)
-        is_start[cuts[np.isin(data[cuts], list(self._breaks)) & ~after_space]] = True
+        is_start[cuts[np.isin(found, list(self._breaks)) & is_safe]] = True
         is_start[bounds] = True
         starts = np.flatnonzero(is_start).astype(np.int32)
         buffers = pa.py_buffer(starts), pa.py_buffer(data)

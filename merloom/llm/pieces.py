@@ -6,6 +6,7 @@ which fixes the piece at each boundary, and then every chunk is traced back on i
 of one chunk has one state at either end, and is traced back in the task that reads it.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -27,6 +28,7 @@ from merloom.operators.joins import shuffled
 from merloom.session import task_count
 
 DECODE_IDS = 2**20
+WORD_START = r"(?<=[^ ])[ \n]|(?<=[A-Za-z])[,.]"
 
 
 class PieceCodec:
@@ -141,8 +143,8 @@ class _Coder:
         self._library = library = sentencepiece.SentencePieceProcessor(model_proto=content)
         scores = library.get_score(list(range(len(pieces))))
         self.lattice = Lattice(pieces, scores, library.unk_id(), is_bpe)
-        inside = {character for piece in pieces for character in piece.lstrip(" ")}
-        self.words = WordCache(self._encode_words, "".join(set(" \n") - inside).encode())
+        spanned = {found for piece in pieces for found in re.findall(WORD_START, piece)}
+        self.words = WordCache(self._encode_words, "".join(set(" \n,.") - spanned).encode())
         self._byte_ids = np.array(library.piece_to_id([f"<0x{n:02X}>" for n in range(256)]))
         spelled = [piece.encode() for piece in pieces]
         spelled[library.unk_id()] = library.decode([library.unk_id()]).encode()

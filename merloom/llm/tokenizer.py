@@ -20,13 +20,12 @@ from merloom.llm.kernels.batches import balanced_slices, lists, offsets_of
 MAX_FILE_BYTES = 128 * 2**20
 CALL_BYTES = 2**17
 
-# The steps of a tokenizer that never look across the end of a word into the white space after it.
+# The steps of a tokenizer that never look across the end of a word into the space or mark after it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPLITTING_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
 LOCAL_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False},
@@ -55,7 +54,7 @@ def read_tokenizer_file(path: str) -> bytes:
 class JsonTokenizer:
     """A file of the ``tokenizers`` library, used without added tokens, truncation or padding.
 
-    ``breaks`` holds the white space before which a word's tokens are certain to end. It is empty
+    ``breaks`` holds the characters before which a word's tokens are certain to end. It is empty
     for a tokenizer with steps of unknown reach, whose texts are then never cut.
     """
 
@@ -65,7 +64,7 @@ class JsonTokenizer:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.breaks = b" \n" if _ends_tokens_with_words(json.loads(content)) else b""
+        self.breaks = b" \n,." if _ends_tokens_with_words(json.loads(content)) else b""
         self.boundary = re.compile(r"(?<=\S)(?=[ \n])") if self.breaks else None
 
     def lengths(self, texts: list[str]) -> list[int]:
@@ -130,5 +129,5 @@ def _ends_tokens_with_words(description: dict) -> bool:
     return (
         any(is_one_of(step, SPLITTING_STEPS) for step in steps)
         and all(is_one_of(step, SPLITTING_STEPS + LOCAL_STEPS) for step in steps)
-        and not any(token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
+        and not any(token["rstrip"] or re.search(r"[\s,.]", token["content"]) for token in added)
     )
