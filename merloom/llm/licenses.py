@@ -18,7 +18,7 @@ from merloom.llm.license_templates import TEMPLATES
 MAX_TEMPLATE_CHARS = 10_000_000
 SLACK = 1e-9
 
-NOT_WORD = r"[^\p{L}\p{N}]"
+WORD = r"[\p{L}\p{N}]+"
 # A holder's name differs in every copy of a licence. It runs to the end of its sentence or line.
 COPYRIGHT_NOTICE = r"(?:copyright *(?:\(c\)|©)?|\(c\)|©) *\d{4}(?:(?!all rights)[^.\n]){0,200}"
 PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n")
@@ -36,17 +36,14 @@ def license_matches(
         raise ValueError("min_dice must be above 0 and at most 1")
     ratio = min_dice / (2 - min_dice) - SLACK
     known = _template_bigrams(docs.sparkSession, templates)
-    key_words = _key_words(known, ratio)
     text = F.col("text")
-    suspects = (
-        keyed_texts(docs)
-        .withColumn("text", _normalised(text))
-        .where(F.exists(F.split(text, NOT_WORD), lambda word: word.isin(key_words)))
-        .dropDuplicates(["doc"])
-    )
+    is_suspect = _has_any(_key_bigrams(known, ratio))
+    normal = keyed_texts(docs).withColumn("text", _normalised(text))
+    suspects = normal.where(is_suspect).distinct()
     pieces = F.concat(F.array(text), *(F.split(text, end) for end in PASSAGE_ENDS))
     passages = F.posexplode(F.array_distinct(pieces)).alias("passage_no", "text")
-    found = suspects.select("doc", passages).select("doc", "passage_no", _each_bigram("n_own"))
+    found = suspects.select("doc", passages).where(is_suspect)
+    found = found.select("doc", "passage_no", _each_bigram("n_own"))
 
     own, other = F.col("n_own"), F.col("n_template")
     dice = 2 * F.count("*") / (own + other)
@@ -93,6 +90,23 @@ def _normalised(text: Column) -> Column:
     return F.regexp_replace(spelled, COPYRIGHT_NOTICE, " ")
 
 
+def _words() -> Column:
+    return F.regexp_extract_all("text", F.lit(WORD), 0)
+
+
+def _has_any(bigrams: list[str]) -> Column:
+    """True if ``text`` holds one of ``bigrams``."""
+    firsts = sorted({bigram.split(" ")[0] for bigram in bigrams})
+
+    def found(words: Column) -> Column:
+        def opens_one(word: Column, place: Column) -> Column:
+            return word.isin(firsts) & F.concat_ws(" ", word, F.get(words, place + 1)).isin(bigrams)
+
+        return F.size(F.filter(words, opens_one)) > 0
+
+    return let(_words(), found)
+
+
 def _each_bigram(size: str) -> Column:
     """One row for each distinct ``bigram`` of ``text``, with their number as ``size``."""
 
@@ -104,7 +118,7 @@ def _each_bigram(size: str) -> Column:
     def counted(pairs: Column) -> Column:
         return F.transform(pairs, lambda p: F.struct(p.alias("bigram"), F.size(pairs).alias(size)))
 
-    return F.inline(let(let(F.array_remove(F.split("text", NOT_WORD), ""), bigrams), counted))
+    return F.inline(let(let(_words(), bigrams), counted))
 
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -119,15 +133,13 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]])
     return named.select("template_no", "license_id", _each_bigram("n_template"))
 
 
-def _key_words(known: DataFrame, ratio: float) -> list[str]:
-    """Words of which every matching text has one, so that all other texts can be skipped.
+def _key_bigrams(known: DataFrame, ratio: float) -> list[str]:
+    """Bigrams of which every matching text has one, so that all other texts can be skipped.
 
     A match shares at least ``ratio`` of a template's bigrams, and so one out of any choice of more
-    than the rest. Those with the longest words are chosen, and give their longer word.
+    than the rest. The longest are chosen, as the least likely in other text.
     """
-    words = F.split("bigram", " ")
-    longer = F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w.alias("word"))))
-    rank = F.row_number().over(Window.partitionBy("template_no").orderBy(F.desc("longer")))
-    ranked = known.withColumn("longer", longer).withColumn("rank", rank)
+    longest_first = Window.partitionBy("template_no").orderBy(F.length("bigram").desc(), "bigram")
+    ranked = known.withColumn("rank", F.row_number().over(longest_first))
     chosen = ranked.where(F.col("rank") <= F.col("n_template") * (1 - ratio) + 1)
-    return sorted(row.word for row in chosen.select("longer.word").distinct().collect())
+    return sorted(row.bigram for row in chosen.select("bigram").distinct().collect())
