@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from merloom.scratch import stage
+from merloom.scratch import stage_and_measure
 from merloom.session import broadcast_bytes, shuffle_partitions, task_count
 
 # Rows from each side of one key that meet in one task of a many-to-many join.
@@ -52,12 +52,12 @@ class Lookup:
         summed: Sequence[str] = (),
     ):
         self._on = list(on)
-        self._staged = stage(table.withColumn("_load", F.lit(0) if load is None else load))
-        self.table = self._staged.drop("_load")
-        fields = self.table.schema
+        fields = table.drop("_load").schema
         sizes = [_row_bytes(fields), _row_bytes(fields[name] for name in on)]
         sums = (f"sum({each})" for each in [*sizes, "_load", *summed])
-        measures = self._staged.selectExpr("count(*)", "max(_load)", *sums).first()
+        loaded = table.withColumn("_load", F.lit(0) if load is None else load)
+        self._staged, measures = stage_and_measure(loaded, "count(*)", "max(_load)", *sums)
+        self.table = self._staged.drop("_load")
         self.n_rows, self._max_load, self._size, self._key_size, total_load, *totals = (
             each or 0 for each in measures
         )

@@ -7,17 +7,21 @@ in the running application are ever removed.
 
 import logging
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from merloom.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
+_REPORT_SECONDS = 1
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -49,6 +53,22 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return _write(rows, spark, _current_folder(spark))
 
 
+def stage_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """As ``stage``, and also return the values of SQL ``aggregates`` over all rows.
+
+    They are taken while the rows are written. Only if Spark drops that report is the table reread.
+    """
+    named = [F.expr(each).alias(f"measure{number}") for number, each in enumerate(aggregates)]
+    observation = Observation()
+    staged = stage(rows.observe(observation, *named))
+    report, deadline = observation._jo.future(), time.monotonic() + _REPORT_SECONDS
+    while not report.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.002)
+    if report.isCompleted() and report.value().get().get().size():
+        return staged, list(observation.get.values())
+    return staged, list(staged.select(*named).first())
+
+
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables staged inside the block when it ends, not when the application does.

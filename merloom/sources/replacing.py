@@ -36,52 +36,52 @@ def folder_name(name: Column) -> Column:
 
 
 def replace_folders(
-    rows: DataFrame, root: str, name: Column, columns: list[str], emptied: DataFrame | None = None
+    rows: DataFrame, root: str, key: str, columns: list[str], emptied: DataFrame | None = None
 ) -> None:
-    """Make the ``columns`` of the rows with each ``name`` the whole content of ``<root>/<name>``.
+    """Make the ``columns`` of the rows with each ``key`` the whole content of ``<root>/<key>``.
 
-    The folders named by the rows of ``emptied`` are left without any file. A small folder gets one
+    The folders of any other keys in ``emptied`` are left without a file. A small folder gets one
     file, and a large one is written by several tasks.
     """
     spark = rows.sparkSession
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     uri, pending = filesystem.uri_of(spark, root), f"_pending-{run}"
-    named = rows.select(folder_name(name).alias("_folder"), *columns)
     with scratch.scope(spark), filesystem.temporary_folder(spark, f"{root}/{pending}"):
-        written = scratch.stage(_write(named, f"{uri}/{pending}"))
+        written = scratch.stage(_write(rows, key, columns, f"{uri}/{pending}"))
         if emptied is not None:
-            written = written.union(emptied.select(folder_name(name), F.lit(None)))
-        by_folder = written.repartition(task_count(spark), "folder").groupBy("folder")
+            written = written.union(emptied.select(key, F.lit(None)))
+        named = written.withColumn("folder", folder_name(F.col("key")))
+        by_folder = named.repartition(task_count(spark), "folder").groupBy("folder")
         listed = by_folder.agg(F.collect_list("file").alias("files"))
         _swap(listed, uri, pending, f"_replaced/_{run}")
 
 
-def _write(named: DataFrame, uri: str) -> DataFrame:
-    """Write each task's rows of each ``folder`` to a ``file`` of its own, and list those."""
-    schema = to_arrow_schema(named.drop("_folder").schema.toNullable())
+def _write(rows: DataFrame, key: str, columns: list[str], uri: str) -> DataFrame:
+    """Write each task's rows of each ``key`` to a ``file`` of their own, and list those."""
+    schema = to_arrow_schema(rows.select(columns).schema.toNullable())
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
-            coded, content = pc.run_end_encode(batch["_folder"]), batch.drop_columns("_folder")
+            coded, content = pc.run_end_encode(batch[key]), batch.select(columns).cast(schema)
             bounds = pairwise([0, *coded.run_ends.to_pylist()])
-            for folder, (start, stop) in zip(coded.values.to_pylist(), bounds, strict=True):
-                yield folder, content[start:stop].cast(schema)
+            for value, (start, stop) in zip(coded.values.to_pylist(), bounds, strict=True):
+                yield value, content[start:stop]
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = files.resolve(uri)
         attempt, written = uuid.uuid4().hex, []
         file_system.create_dir(f"{path}/{attempt}")
-        for number, (folder, parts) in enumerate(groupby(runs(batches), itemgetter(0))):
+        for number, (value, parts) in enumerate(groupby(runs(batches), itemgetter(0))):
             file = f"{attempt}/part-{attempt}-{number}.parquet"
             with pq.ParquetWriter(f"{path}/{file}", schema, file_system, store_schema=False) as out:
                 for _, part in parts:
                     out.write_batch(part)
-            written.append({"folder": folder, "file": file})
+            written.append({"key": value, "file": file})
         if written:
             yield pa.RecordBatch.from_pylist(written)
 
-    together = named.hint("rebalance", "_folder").sortWithinPartitions(F.xxhash64("_folder"))
-    return together.mapInArrow(write, "folder string, file string")
+    together = rows.hint("rebalance", key).sortWithinPartitions(F.xxhash64(key))
+    return together.mapInArrow(write, "key string, file string")
 
 
 def _swap(folders: DataFrame, uri: str, pending: str, replaced: str) -> None:
