@@ -152,9 +152,9 @@ class KmerIndex:
         bins = self._bins(document)
         if not (self._member_column or once_per_kmer or _OF_KMER.keys() & names):
             return bins.by_holder(names)
-        crowded = None
-        if self._lengths[-1] > SHORT_K:
-            crowded = bins.crowded(self._documents.sums["n_segments"], _MAX_CROWDED_BINS)
+        # Short k-mers all take one route, so that they are generated only once.
+        limit = _MAX_CROWDED_BINS if self._lengths[-1] > SHORT_K else 0
+        crowded = bins.crowded(self._documents.sums["n_segments"], limit)
         parts = []
         if crowded is not None:
             parts.append(bins.by_kmer(names, without=crowded, once_per_kmer=once_per_kmer))
