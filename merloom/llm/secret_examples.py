@@ -1,4 +1,4 @@
-"""Labelled findings to start from, for a team that has not yet reviewed any of its own.
+"""Labelled findings to start from, for a team that has not yet labelled any of its own.
 
 They are built by rule from the public shapes of credentials and of their harmless look-alikes.
 Every value is drawn at random; none is a real credential.

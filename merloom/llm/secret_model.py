@@ -73,7 +73,7 @@ def starter_model() -> SecretModel:
 def fit_secret_model(
     findings: DataFrame, max_findings: int = 50_000, min_recall: float = 0.98
 ) -> SecretModel:
-    """Fit a model to reviewed findings: ``before``, ``value``, ``after`` and ``is_secret``.
+    """Fit a model to labelled findings: ``before``, ``value``, ``after`` and ``is_secret``.
 
     At most ``max_findings`` distinct rows, chosen by hash, are collected for the fit. Rows without
     a label are skipped, and null texts are empty.

@@ -19,6 +19,7 @@ from merloom.llm.kernels.batches import balanced_slices, lists, offsets_of
 
 MAX_FILE_BYTES = 128 * 2**20
 CALL_BYTES = 2**17
+WORD_END = re.compile(r"(?<=\S)(?=[ \n])|(?<=[A-Za-z\u4e00-\u9fa5])(?=[,.，。])")
 
 # The steps of a tokenizer that never look across the end of a word into the space or mark after it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -65,7 +66,7 @@ class JsonTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.breaks = b" \n,." if _ends_tokens_with_words(json.loads(content)) else b""
-        self.boundary = re.compile(r"(?<=\S)(?=[ \n])") if self.breaks else None
+        self.boundary = WORD_END if self.breaks else None
 
     def lengths(self, texts: list[str]) -> list[int]:
         """Return the number of tokens of each text."""
@@ -129,5 +130,5 @@ def _ends_tokens_with_words(description: dict) -> bool:
     return (
         any(is_one_of(step, SPLITTING_STEPS) for step in steps)
         and all(is_one_of(step, SPLITTING_STEPS + LOCAL_STEPS) for step in steps)
-        and not any(token["rstrip"] or re.search(r"[\s,.]", token["content"]) for token in added)
+        and not any(token["rstrip"] or re.search(r"[\s,.，。]", token["content"]) for token in added)
     )

@@ -70,7 +70,7 @@ def write_warc(
         return keep(records.mapInArrow(write, "file string, n_records bigint"))
 
 
-def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 * 2**20) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, split_bytes: int = 4 * 2**20) -> DataFrame:
     """Return the records of the ``.warc`` and ``.warc.gz`` files in ``folder``.
 
     Each has its ``path`` and ``offset``, its ``fields`` by lower-case name, and its ``payload``:
@@ -166,7 +166,7 @@ def _write_file(
 def _split_entries(files: DataFrame, candidates: DataFrame, split_bytes: int) -> DataFrame:
     """The first true ``offset`` of every split that has one.
 
-    Each round follows the jumps from all offsets reached so far, and then doubles the jumps.
+    Each pass follows the jumps from all offsets reached so far, and then doubles the jumps.
     """
     node = ["path", "length", "offset"]
     reached = files.withColumn("offset", F.lit(0).cast("bigint"))

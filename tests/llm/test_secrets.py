@@ -80,7 +80,7 @@ def test_recall_and_calibration_on_new_findings():
         assert error < 0.01 + 1 / np.sqrt(band.sum())
 
 
-def test_fitting_reviewed_findings(spark):
+def test_fitting_own_findings(spark):
     """This team calls the starter examples' secrets harmless, and the model follows it."""
     rows = [(*finding[:3], not finding.is_secret) for finding in example_findings(1500)]
     rows += [(None, None, None, True), ("a", "b", "c", None)]

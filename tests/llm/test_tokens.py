@@ -23,7 +23,7 @@ from merloom.llm.tokenizer import JsonTokenizer, read_tokenizer_file, safe_parts
 from tests.llm.made_up import ODD_ROWS, bag, frame, prose
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-AWKWARD = [*" \n\t\r\x1c\x85  　aA1.'é́Σ梦", "  ", "'s", "<|endoftext|>", "the"]
+AWKWARD = [*" \n\t\r\x1c\x85  　aA1,.。'é́Σ梦", "  ", "'s", "<|endoftext|>", "the"]
 
 
 @cache
