@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from merloom.operators.joins import Lookup
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Tells rows apart even where ids are null or repeated. Structs compare nulls as equal.
 DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, send texts to Python a few megabytes at a time.
+
+    A batch of Spark's usual 64 MB is held several times over, outside the executor's heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, 4 * 2**20)
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text in ``column``: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merloom import scratch
-from merloom.llm.corpus import DOC_KEY_TYPE, keyed_rows, keyed_texts
+from merloom.llm.corpus import DOC_KEY_TYPE, bound_arrow_batches, keyed_rows, keyed_texts
 from merloom.llm.kernels.batches import by_text_bytes
 from merloom.llm.kernels.shingles import (
     SKETCH_SHAPE,
@@ -60,6 +60,7 @@ def jaccard_components(
     """
     if not 0 < threshold <= 1 or min(shingle_words, block_sets) < 1:
         raise ValueError("threshold must be in (0, 1], and the sizes must be positive")
+    bound_arrow_batches(docs.sparkSession)
     bound, rows = Fraction(threshold).limit_denominator(10**6), keyed_texts(docs)
     with scratch.scope(docs.sparkSession) as keep:
         signed = _signed_rows(rows, shingle_words, bound)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as proto
 
 from merloom import scratch
-from merloom.llm.corpus import PerWorker, text_or_empty
+from merloom.llm.corpus import PerWorker, bound_arrow_batches, text_or_empty
 from merloom.llm.kernels.batches import balanced_slices, by_text_bytes, lists, offsets_of
 from merloom.llm.kernels.lattice import Lattice, best_states
 from merloom.llm.kernels.words import WordCache
@@ -46,6 +46,7 @@ class PieceCodec:
             piece.piece.replace("▁", " ") if piece.type == kinds.NORMAL else ""
             for piece in model.pieces
         ]
+        bound_arrow_batches(spark)
         self._context = max(map(len, pieces))
         self._coder = PerWorker(spark, _Coder, content, pieces, spec.model_type == spec.BPE)
 

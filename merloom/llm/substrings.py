@@ -7,7 +7,7 @@ shard's automaton. Text whose anchors no other document has goes nowhere. The au
 while they measure small enough; beyond that each is sent to the tasks that stream against it.
 
 Two later documents may share a window that the earliest lacks. What was streamed and not found
-therefore goes into another round, in which each window is its own anchor. Hashes only route: words
+therefore goes into another pass, in which each window is its own anchor. Hashes only route: words
 are removed by comparing words, so the result is exact.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merloom import scratch
-from merloom.llm.corpus import DOC_KEY_TYPE, keyed_texts, let, words_of
+from merloom.llm.corpus import DOC_KEY_TYPE, bound_arrow_batches, keyed_texts, let, words_of
 from merloom.llm.kernels.automaton import Automaton, anchored_runs, build_automaton
 from merloom.llm.kernels.batches import by_text_bytes, runs
 from merloom.operators.joins import Lookup, group_lookup
@@ -47,6 +47,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_words: int = 2**15)
     """
     if min(window, shard_words) < 1:
         raise ValueError("window and shard_words must be positive")
+    bound_arrow_batches(docs.sparkSession)
     rows = keyed_texts(docs)
     unsettled = rows.where(F.col("doc.doc_id").isNotNull())
     unsettled = unsettled.select("doc", F.lit(0).cast("bigint").alias("offset"), "text")
