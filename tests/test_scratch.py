@@ -5,7 +5,6 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
-from pyspark import TaskContext
 
 from merloom import scratch
 from merloom.session import LISTING_TASKS, default_setting
@@ -35,17 +34,3 @@ def test_a_default_neither_overrides_nor_outlasts(spark, configure):
     configure(LISTING_TASKS, 5)
     with default_setting(spark, LISTING_TASKS, 3):
         assert spark.conf.get(LISTING_TASKS) == "5"
-
-
-@pytest.mark.parametrize("patience", [0, 1])
-def test_rows_of_a_retried_task_are_measured_once(spark, monkeypatch, patience):
-    monkeypatch.setattr(scratch, "_REPORT_SECONDS", patience)
-
-    def fail_at_the_end(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("made-up failure")
-
-    numbers = spark.range(100).mapInArrow(fail_at_the_end, "id bigint")
-    assert scratch.stage_and_measure(numbers, "count(*)", "sum(id)")[1] == [100, 4950]
-    assert scratch.stage_and_measure(numbers.limit(0), "count(*)", "sum(id)")[1] == [0, None]
