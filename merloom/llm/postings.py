@@ -75,8 +75,11 @@ class PositionalIndex:
         terms, match = self._by_rarity(phrases), ["phrase_id", "row_no", "start", "n_terms"]
         words = self._postings.select("term", "row_no", "position")
         start = (F.col("position") - F.col("offset")).alias("start")
-        rarest = Lookup(terms.where(F.col("rank") == 1), ["term"]).attach(words)
-        candidates = rarest.select("phrase_id", "row_no", start, "n_terms")
+        users = F.collect_list(F.struct("phrase_id", "offset", "n_terms")).alias("phrases")
+        rarest = terms.where(F.col("rank") == 1).groupBy("term", "count").agg(users)
+        found = Lookup(rarest, ["term"], load=F.col("count") * F.size("phrases")).attach(words)
+        candidates = found.select("row_no", "position", F.inline("phrases"))
+        candidates = candidates.select("phrase_id", "row_no", start, "n_terms")
 
         second = terms.where(F.col("rank") == F.least(F.lit(2), "n_terms"))
         likely = _intersect(candidates, second, words, slop).select(match).distinct()
@@ -93,15 +96,17 @@ class PositionalIndex:
         )
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        """Each ``term`` of each phrase, with its ``offset`` and ``rank`` by corpus frequency."""
+        """Each ``term`` of each phrase, with ``offset``, corpus ``count`` and ``rank`` by that."""
         n_terms, words = F.size("words").alias("n_terms"), F.posexplode("words")
         terms = phrases.select("phrase_id", n_terms, words.alias("offset", "word"))
         terms = scratch.stage(terms.withColumn("term", F.xxhash64("word")).drop("word"))
         wanted = Lookup(terms.select("term").distinct(), ["term"])
-        counts = wanted.attach(self._postings.select("term"), "left_semi").groupBy("term").count()
+        # Postings are never shuffled by term. If too many are wanted to pick them out, all count.
+        stored = self._postings.select("term")
+        counts = (wanted.attach(stored) if wanted.is_small else stored).groupBy("term").count()
         rarest_first = Window.partitionBy("phrase_id").orderBy("count", "offset")
         ranked = terms.join(counts, "term", "left").withColumn("rank", F.rank().over(rarest_first))
-        return scratch.stage(ranked.drop("count"))
+        return scratch.stage(ranked)
 
 
 def _intersect(candidates: DataFrame, terms: DataFrame, words: DataFrame, slop: int) -> DataFrame:
@@ -112,5 +117,6 @@ def _intersect(candidates: DataFrame, terms: DataFrame, words: DataFrame, slop:
         .withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
         .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     )
-    lists = wanted.attach(words, "left_semi", on=["term"])
+    sizes = terms.select("term", "count").distinct()
+    lists = Lookup(sizes, ["term"], load=F.col("count")).attach(words, "left_semi")
     return places.join(shuffled(lists), ["row_no", "position", "term"], "left_semi")
