@@ -65,11 +65,13 @@ def lines_from(file_system: fs.FileSystem, path: str, start: int, stop: int) ->
 
 def _line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
     """The first start of a line from ``offset`` on, or at least ``limit`` if none is before it."""
-    for place in range(offset - 1, limit, _SEEK_BYTES) if offset else ():
+    if offset == 0:
+        return 0
+    for place in range(offset - 1, limit, _SEEK_BYTES):
         found = _LINE_END.search(file.read_at(_SEEK_BYTES + 1, place))
         if found and found.start() < _SEEK_BYTES:
             return place + found.end()
-    return limit if offset else 0
+    return limit
 
 
 def _lines(stream: pa.NativeFile, encoding: str) -> Iterator[pa.Array]:

@@ -28,11 +28,18 @@ _ESCAPED = "escaped."
 _MAX_NAME_BYTES = 255
 
 
-def folder_name(name: Column) -> Column:
-    """``name`` itself, unless no folder can have it or readers would skip the folder as hidden."""
-    is_unfit = name.rlike(r"^(\z|[._])|[/\x00]") | name.startswith(_ESCAPED)
-    is_unfit |= F.octet_length(name) > _MAX_NAME_BYTES
-    return F.when(is_unfit, F.concat(F.lit(_ESCAPED), F.sha2(name, 256))).otherwise(name)
+def folder_name(key: Column) -> Column:
+    """``key`` itself, unless no folder can have that name or readers would skip it as hidden."""
+    is_unfit = key.rlike(r"^(\z|[._])|[/\x00]") | key.startswith(_ESCAPED)
+    name = F.when(is_unfit, F.concat(F.lit(_ESCAPED), F.url_encode(key))).otherwise(key)
+    shortened = F.concat(F.lit(_ESCAPED), F.sha2(key, 256))
+    return F.when(F.octet_length(name) > _MAX_NAME_BYTES, shortened).otherwise(name)
+
+
+def folder_key(name: Column) -> Column:
+    """The key behind a ``folder_name``, or its digest if it was too long."""
+    escaped = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
+    return F.coalesce(F.when(name.startswith(_ESCAPED), escaped), name)
 
 
 def replace_folders(

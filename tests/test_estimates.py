@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from merloom.operators.sketches import BloomFilter
 from merloom.plans import proteins, ranking, relatives, screening, vocabulary
+from merloom.session import BROADCAST_BYTES
 from tests import brute_force
 from tests.comparison import rows
 
@@ -97,3 +99,15 @@ def test_hashed_features(spark, data_dir, tables, n_buckets):
         for bucket, count in counts[key].items()
     )
     assert all(math.isclose(row[-1], weights[row[0]][row[1]], rel_tol=1e-9) for row in found)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_bloom_filter_is_sized_by_distinct_kmers(spark, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    n_kmers = 40_000
+    summary = BloomFilter(spark.range(10 * n_kmers).select((F.col("id") % n_kmers).alias("kmers")))
+    assert summary.blocks.table.agg(F.sum(8 * F.size("_words"))).first()[0] < 2.5 * n_kmers
+    claimed = summary.with_membership(spark.range(2 * n_kmers).toDF("kmers"), "hit").where("hit")
+    own_or_not = dict(rows(claimed.groupBy(F.col("kmers") < n_kmers).count()))
+    assert own_or_not[True] == n_kmers
+    assert own_or_not[False] < 0.01 * n_kmers

@@ -102,7 +102,8 @@ def test_only_names_that_no_folder_can_have_are_escaped(spark, tmp_path):
     tf = spark.createDataFrame([("ac", 1, name, 1, 1.0) for name in plain + unfit], TF_SCHEMA)
     replace_tf(tf.toDF(*TF_LAYOUT.values()), f"{tmp_path}/tf", tf.select("id_file"))
     stored = dict(rows(read_tf_by_folder(spark, f"{tmp_path}/tf").select("id_file", "dataset_dir")))
-    assert [name for name in plain + unfit if stored[name] == name] == plain
+    assert [name for name in plain + unfit if stored[name] != name] == unfit[-1:]
+    assert stored.keys() & os.listdir(tmp_path / "tf") == set(plain)
     assert [path.name for path in tmp_path.iterdir()] == ["tf"]
     assert rows(read_tf(spark, f"{tmp_path}/tf", ["100"]).select("id_file")) == [("chr1:100",)]
 

@@ -1,13 +1,13 @@
 """Models are accurate on held-out rows, never learn from them, and can be used in a later run."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pytest
 
 from merloom.plans import models, topics
-from tests import made_up
+from tests import brute_force, made_up
 from tests.comparison import rows
 
 
@@ -94,3 +94,14 @@ def test_topics_recover_the_mixture_of_two_sources(spark, tmp_path):
     assert abs(np.corrcoef(shares[:, 0], list(mixtures.values()))[0, 1]) > 0.95
     totals = spark.read.parquet(f"{tmp_path}/saved/topics").groupBy("topic_no").sum("probability")
     assert dict(rows(totals)) == pytest.approx({0: 1, 1: 1})
+
+
+def test_every_sample_of_many_enters_the_topics(spark, tmp_path):
+    """With one source, its probabilities are the pooled counts of all reads."""
+    random = Random(8)
+    reads = [(n, n, None, made_up.day(0), made_up.letters(random, 4)) for n in range(1500)]
+    data_dir, saved = made_up.write(tmp_path, sample_reads=reads), f"{tmp_path}/saved"
+    topics.sample_kmer_topics(spark, data_dir, k=4, n_topics=1, n_passes=1, output_dir=saved)
+    counts = Counter(brute_force.canonical(read[-1] for read in reads))
+    fitted = dict(rows(spark.read.parquet(f"{saved}/topics").select("kmers", "probability")))
+    assert {kmer: round(fitted[kmer] * len(reads)) for kmer in counts} == counts
