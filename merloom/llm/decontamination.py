@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from merloom import scratch
 from merloom.llm.corpus import text_or_empty, without
-from merloom.llm.postings import PositionalIndex, postings_of, terms_of
+from merloom.llm.postings import PositionalIndex, index_words, postings_of
 from merloom.operators.joins import Lookup
 
 
@@ -67,7 +67,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct windows as phrases, each with the ``item_ids`` that hold it."""
     terms = F.col("terms")
     items = benchmark.select(
-        F.col("item_id").cast("string"), terms_of(text_or_empty()).alias("terms")
+        F.col("item_id").cast("string"), index_words(text_or_empty()).alias("terms")
     ).where(F.size(terms) > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size(terms) - window + 1, F.lit(1)))
     windows = F.explode(F.transform(starts, lambda start: F.slice(terms, start, window)))

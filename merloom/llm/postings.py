@@ -14,13 +14,19 @@ from merloom import scratch
 from merloom.llm.corpus import keyed_texts
 from merloom.operators.joins import Lookup, shuffled
 
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def terms_of(text: Column) -> Column:
-    """The runs of digits, letters and characters beyond ASCII, with A-Z in lower case."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(TERM), 0)
+def index_words(text: Column) -> Column:
+    """The runs of digits, letters and characters beyond ASCII."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def term_of(word: Column) -> Column:
+    """The hash of ``word`` with A-Z in lower case, which is far quicker to get for plain ASCII."""
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.length(word) == F.octet_length(word)
+    return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(translated))
 
 
 def postings_of(docs: DataFrame) -> DataFrame:
@@ -28,12 +34,12 @@ def postings_of(docs: DataFrame) -> DataFrame:
 
     One more posting closes each row of ``docs``. It has no term, and holds the row's key ``doc``.
     """
-    closed = F.array_append(terms_of(F.col("text")), F.lit(None).cast("string"))
+    closed = F.array_append(index_words(F.col("text")), F.lit(None).cast("string"))
     numbered = keyed_texts(docs).withColumn("row_no", F.monotonically_increasing_id())
     words = numbered.select("doc", "row_no", F.posexplode(closed).alias("position", "word"))
     is_word = F.col("word").isNotNull()
     return words.select(
-        F.when(is_word, F.xxhash64("word")).alias("term"),
+        F.when(is_word, term_of(F.col("word"))).alias("term"),
         "row_no",
         "position",
         F.when(~is_word, F.col("doc")).alias("doc"),
@@ -99,7 +105,7 @@ class PositionalIndex:
         """Each ``term`` of each phrase, with ``offset``, corpus ``count`` and ``rank`` by that."""
         n_terms, words = F.size("words").alias("n_terms"), F.posexplode("words")
         terms = phrases.select("phrase_id", n_terms, words.alias("offset", "word"))
-        terms = scratch.stage(terms.withColumn("term", F.xxhash64("word")).drop("word"))
+        terms = scratch.stage(terms.withColumn("term", term_of(F.col("word"))).drop("word"))
         wanted = Lookup(terms.select("term").distinct(), ["term"])
         # Postings are never shuffled by term. If too many are wanted to pick them out, all count.
         stored = self._postings.select("term")
