@@ -9,6 +9,10 @@ of t·n to n/t, and shares at least t·n with them. So, in any one order of all
 that it shares lie within its first n - t·n + k, its prefix. A tile is computed only if the prefixes
 on its two sides have k shingles in common. The order puts rare shingles first, which affects the
 cost but never the result. Shingles are compared as 64-bit hashes, and whole sets as 128-bit ones.
+
+Unless links are to be counted, a tile is also useless if both its sides already lie in one
+component. A crowd of near copies is therefore first joined up by one tile per block, and no other
+tile within it is computed, so its cost grows with its size and not with the square of it.
 """
 
 import math
@@ -20,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merloom import scratch
@@ -37,6 +41,7 @@ from merloom.operators.graphs import Components
 from merloom.operators.joins import Lookup, block_join, group_lookup, shuffled
 
 BLOCK_SHINGLES = 2**20
+CROWD_BLOCKS = 8
 SKETCH_SLICES = 64
 SKETCHES_PER_SUM = 1024
 BLOCK_TYPE = "struct<home: bigint, part: bigint>"
@@ -45,13 +50,18 @@ Key = tuple[pa.Scalar, ...]
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 512
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_sets: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard index of at least ``threshold``.
 
     Words lie between ASCII white space, with A-Z in lower case. Return each row's key ``doc``,
-    ``doc_id``, ``n_shingles``, the number ``n_links`` of rows it links with, the smallest id
-    ``component_id`` that its links reach, and whether it ``is_first`` of its component.
+    ``doc_id``, ``n_shingles``, the smallest id ``component_id`` that its links reach, whether it
+    ``is_linked`` at all and ``is_first`` of its component, and with ``count_links`` the number
+    ``n_links`` of rows it links with. The components are the same either way.
 
     A pair exactly at the threshold links. A text of fewer words has one shingle; null and empty
     ones have none and link with nothing. Rows link whatever their ids, so repeated rows link with
@@ -65,9 +75,9 @@ def jaccard_components(
     with scratch.scope(docs.sparkSession) as keep:
         signed = _signed_rows(rows, shingle_words, bound)
         sets = signed.where(F.col("set_no") == F.col("row_no"))
-        members, tiles = _blocks_and_tiles(sets, bound, block_sets)
-        products = scratch.stage(_multiply(rows, members, tiles, shingle_words, bound))
-        return keep(_labelled(signed, sets, products))
+        products = _products(rows, sets, shingle_words, bound, block_sets, count_links)
+        labelled = _labelled(signed, sets, products).withColumn("is_linked", F.col("n_links") > 0)
+        return keep(labelled if count_links else labelled.drop("n_links"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -75,8 +85,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     Where several rows have that id and text, one of them stays. Rows without words all stay.
     """
-    linked = jaccard_components(docs, shingle_words, threshold).where(F.col("n_links") > 0)
-    counted, n_rows = linked.groupBy("doc", "is_first").count(), F.col("count")
+    found = jaccard_components(docs, shingle_words, threshold, count_links=False)
+    counted, n_rows = found.where("is_linked").groupBy("doc", "is_first").count(), F.col("count")
     surplus = Lookup(counted.where(~F.col("is_first") | (n_rows > 1)), ["doc"], load=n_rows)
     kept = surplus.attach(keyed_rows(docs), "left_anti")
     if not surplus.table.where("is_first").isEmpty():
@@ -160,13 +170,26 @@ def _sign(
         )
 
 
-def _blocks_and_tiles(
-    sets: DataFrame, bound: Fraction, block_sets: int
-) -> tuple[DataFrame, DataFrame]:
-    """Return the ``block`` of each set that may link, and the ``left`` and ``right`` of each tile.
+def _products(
+    rows: DataFrame, sets: DataFrame, width: int, bound: Fraction, block_sets: int, all_links: bool
+) -> DataFrame:
+    """Multiply the tiles that may hold a link: all of them, or enough to give the components."""
+    members, held = _homes(sets)
+    placed, pairs = _blocks_and_pairs(members, held, bound, block_sets)
+    crowded = pairs.where(F.least("a.n_parts", "b.n_parts") > CROWD_BLOCKS)
+    if all_links or crowded.isEmpty():
+        return scratch.stage(_multiply(rows, placed, _all_tiles(pairs), width, bound))
+    spanning = scratch.stage(_multiply(rows, placed, _spanning_tiles(crowded), width, bound))
+    members = _with_crowds(members, spanning, block_sets)
+    placed, pairs = _blocks_and_pairs(members, held, bound, block_sets)
+    return spanning.union(scratch.stage(_multiply(rows, placed, _all_tiles(pairs), width, bound)))
+
+
+def _homes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the ``home`` of each set that may link, and the shared shingles of its prefix.
 
     Sets of like size share a home if the same shingle is the most widely held of their prefixes,
-    so near copies need few tiles between them. A large home is dealt out to many blocks.
+    so near copies need few tiles between them.
     """
     postings = sets.select("set_no", F.explode("prefix").alias("shingle"))
     counted = postings.groupBy("shingle").agg(F.count("*").alias("n_holders"))
@@ -178,13 +201,34 @@ def _blocks_and_tiles(
     home = F.xxhash64("anchor", F.floor(2 * F.log2("size"))).alias("home")
     likely = sets.join(shuffled(anchors), "set_no").where(F.col("n_shared") >= F.col("needed"))
     members = scratch.stage(likely.select("doc", "set_no", "n_copies", "size", "needed", home))
+    return members.withColumn("crowd", F.lit(None).cast("bigint")), held
 
+
+def _with_crowds(members: DataFrame, products: DataFrame, block_sets: int) -> DataFrame:
+    """Move the sets of each large component of ``products``, their ``crowd``, to homes apart."""
+    labelled = scratch.stage(_components(products).label(members, "set_no", "root"))
+    sized = group_lookup(labelled, ["root"], n_parts=_block_count(block_sets)).attach(labelled)
+    crowd = F.when(F.col("n_parts") > 1, F.col("root"))
+    moved = sized.withColumns({"crowd": crowd, "home": F.xxhash64("home", crowd)})
+    return scratch.stage(moved.select(members.columns))
+
+
+def _block_count(block_sets: int) -> Column:
+    """The number of blocks that a group of sets fills."""
     fullness = F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_SHINGLES)
+    return F.least(F.ceil(fullness), F.count("*"))
+
+
+def _blocks_and_pairs(
+    members: DataFrame, held: DataFrame, bound: Fraction, block_sets: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return each set's ``block`` in its home, and the homes ``a`` and ``b`` that may link anew."""
     homes = group_lookup(
         members,
         ["home"],
+        crowd=F.min("crowd"),
         n_sets=F.count("*"),
-        n_parts=F.least(F.ceil(fullness), F.count("*")),
+        n_parts=_block_count(block_sets),
         smallest=F.min("size"),
         largest=F.max("size"),
         fewest=F.min("needed"),
@@ -203,15 +247,27 @@ def _blocks_and_tiles(
         .drop("count")
     )
     within = homes.table.where(F.col("n_sets") > 1).select(described, described)
-    tiles = between.union(within)
-    for name, side in (("left", a), ("right", b)):
+    pairs = between.union(within).where(F.coalesce(a.crowd != b.crowd, F.lit(True)))
+    block = F.struct("home", F.pmod(F.xxhash64("set_no"), "n_parts").alias("part"))
+    placed = homes.attach(members).select("doc", "set_no", "n_copies", block.alias("block"))
+    return placed, scratch.stage(pairs)
+
+
+def _all_tiles(pairs: DataFrame) -> DataFrame:
+    """The ``left`` and ``right`` block of every tile between the homes of each pair."""
+    tiles = pairs
+    for name, side in (("left", F.col("a")), ("right", F.col("b"))):
         parts = tiles.withColumn("part", F.explode(F.sequence(F.lit(0), side.n_parts - 1)))
         tiles = parts.withColumn(name, F.struct(side.home.alias("home"), "part"))
+    return scratch.stage(tiles.select("left", "right").where(F.col("left") <= F.col("right")))
 
-    block = F.struct("home", F.pmod(F.xxhash64("set_no"), "n_parts").alias("part"))
-    placed = homes.attach(members).select("doc", "set_no", "n_copies", block.alias("block"))
-    upper_half = tiles.select("left", "right").where(F.col("left") <= F.col("right"))
-    return placed, scratch.stage(upper_half)
+
+def _spanning_tiles(pairs: DataFrame) -> DataFrame:
+    """Tiles that join the blocks of a home as a binary tree, and two homes by their roots."""
+    last = F.when(F.col("a.home") == F.col("b.home"), F.col("a.n_parts") - 1).otherwise(0)
+    parts = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), last)))
+    left = F.struct("a.home", F.shiftright("part", 1).alias("part"))
+    return parts.select(left.alias("left"), F.struct("b.home", "part").alias("right"))
 
 
 def _multiply(
@@ -257,11 +313,14 @@ def _tile_task(bound: Fraction) -> Callable[[Key, pa.Table], pa.Table]:
     return multiply
 
 
+def _components(products: DataFrame) -> Components:
+    return Components(products.select(F.col("set_no").alias("a"), F.col("root").alias("b")))
+
+
 def _labelled(signed: DataFrame, sets: DataFrame, products: DataFrame) -> DataFrame:
-    components = Components(products.select(F.col("set_no").alias("a"), F.col("root").alias("b")))
     linked = products.groupBy("set_no").agg(F.sum("n_links").alias("n_others"))
     linked = linked.join(sets.select("set_no", "n_copies", "first"), "set_no")
-    linked = scratch.stage(components.label(linked, "set_no", "root"))
+    linked = scratch.stage(_components(products).label(linked, "set_no", "root"))
     leaders = group_lookup(linked, ["root"], leader=F.min("first")).attach(linked)
     by_set = Lookup(leaders.select("set_no", "n_others", "leader"), ["set_no"])
     leader = F.coalesce("leader", "first")["doc"]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from merloom.llm import jobs
+from merloom.llm import jaccard, jobs
 from merloom.llm.jaccard import drop_near_copies, jaccard_components
 from merloom.llm.kernels.shingles import linked_pairs
 from merloom.session import BROADCAST_BYTES
@@ -39,6 +39,27 @@ def test_equals_all_pairs(spark, configure, width, percent, block_sets, broadcas
     assert bag(found, *COLUMNS) == bag(brute_force.jaccard_components(rows, width, percent))
 
 
+def test_a_crowd_of_near_copies_needs_few_tiles(spark, monkeypatch):
+    base, other, tail = prose(300, "crowd"), prose(300, "other"), prose(300, "tail").split(" ")
+    texts = [f"{base} copy{n}" for n in range(320)]
+    texts += [edited(other, 1 + n % 12, n) for n in range(60)]
+    # A chain that leads out of the crowd, and texts that resemble it without linking.
+    texts += [" ".join([base, *tail[:size]]) for size in range(50, 300, 50)]
+    texts += [edited(base, 10, n) for n in range(3)]
+    rows, n_tiles, multiply = [*enumerate(texts), *ODD_ROWS], [], jaccard._multiply
+
+    def counting(docs, members, tiles, *settings):
+        n_tiles.append(tiles.count())
+        return multiply(docs, members, tiles, *settings)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    found = jaccard_components(frame(spark, rows), block_sets=4, count_links=False)
+    wanted = [(*row, n_links > 0) for *row, n_links in brute_force.jaccard_components(rows, 5, 80)]
+    assert bag(found, *COLUMNS[:3], "is_linked") == bag(wanted)
+    all_tiles_of_crowd = 80 * 81 // 2
+    assert len(n_tiles) == 2 and sum(n_tiles) < all_tiles_of_crowd / 4
+
+
 def test_sparse_and_dense_columns_add_up():
     draw = np.random.default_rng(0)
     sets = [set(draw.zipf(1.2, 60).tolist()) for _ in range(150)]
