@@ -1,6 +1,6 @@
 """What the corpus operators share: the view of a document, and filters that keep whole rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def spelled_out(characters: Iterable[str]) -> str:
+    """The ASCII ``characters`` one by one, to stand between the brackets of a pattern.
+
+    Java looks such a class up in one table. It tests ranges in turn, which is many times slower.
+    """
+    return "".join(f"\\x{ord(character):02X}" for character in characters)
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merloom import scratch
-from merloom.llm.corpus import keyed_texts
+from merloom.llm.corpus import keyed_texts, spelled_out
 from merloom.operators.joins import Lookup, shuffled
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATORS = [character for character in map(chr, range(128)) if not character.isalnum()]
+WORD = f"[^{spelled_out(SEPARATORS)}]+"
 
 
 def index_words(text: Column) -> Column:

@@ -1,13 +1,14 @@
 """Phrase search in the index finds what sliding a window over every document finds."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from merloom.llm import jobs
 from merloom.llm.decontamination import drop_contaminated, find_contamination
-from merloom.llm.postings import PositionalIndex
+from merloom.llm.postings import PositionalIndex, index_words
 from merloom.session import BROADCAST_BYTES
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, bag, edited, frame, prose
@@ -43,6 +44,13 @@ def test_equals_sliding_windows(spark, configure, broadcast):
     assert bag(found, "doc_id", "n_words", "n_hit", "item_ids") == bag(wanted)
 
 
+def test_only_ascii_marks_and_controls_part_words(spark):
+    text = "x".join(map(chr, [*range(0x180), 0x2003, 0x3000, 0x1F600]))
+    docs = frame(spark, [(1, text)])
+    wanted = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)
+    assert docs.select(index_words(docs["text"])).first()[0] == wanted
+
+
 def test_proximity_search_in_a_saved_index(spark, tmp_path):
     texts = ["the rare red fox", "the rare big red fox", "the rare very big red fox", "the red fox"]
     PositionalIndex.save(frame(spark, list(enumerate(texts))), str(tmp_path / "index"))
