@@ -1,6 +1,9 @@
 """The quality counts are exact, and the learnt verdicts agree with labels they have not seen."""
 
 import random
+import re
+import string
+import unicodedata
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -27,6 +30,19 @@ def test_counts_of_odd_rows(spark):
     assert bag(score_quality(frame(spark, rows)), "doc_id", *COUNTS) == expected(rows)
 
 
+def test_characters_are_classified_in_any_script(spark):
+    def classified(text):
+        kinds = [unicodedata.category(each) for each in text if each not in string.whitespace]
+        n_runs = len(re.findall(r"[!?#*$%&|<>]{2,}", text))
+        return sum(kind[0] not in "LM" for kind in kinds), kinds.count("Lu"), n_runs
+
+    draw, alphabet = random.Random(0), "abz \t\n\x0b\x85\xa0AÉé\u0301字𝐀😀!?#7."
+    rows = [(n, "".join(draw.choices(alphabet, k=10 * n))) for n in range(30)]
+    names = "doc_id", "n_non_letters", "n_capitals", "n_mark_runs"
+    wanted = [(doc_id, *classified(text)) for doc_id, text in rows]
+    assert bag(score_quality(frame(spark, rows)), *names) == bag(wanted)
+
+
 def test_the_fit_recovers_accuracies_without_labels():
     draw, accuracies, patterns = random.Random(0), [0.95, 0.9, 0.85, 0.7, 0.55], Counter()
     for _ in range(20_000):
