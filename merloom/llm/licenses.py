@@ -3,6 +3,10 @@
 A licence may be a whole file, a header or one sentence, so the whole text, its paragraphs, its
 lines and its sentences are each compared with the templates. Two sets of sizes a ≤ b have a
 coefficient of at most 2a / (a + b), which rules out most templates for a passage by size alone.
+
+A licence may also cross the ends of such passages, so each template is compared with spans too:
+every window of its own length, and every run of sentences or lines up to the length that this
+bound allows.
 """
 
 import json
@@ -21,7 +25,8 @@ SLACK = 1e-9
 WORD = r"[\p{L}\p{N}]+"
 # A holder's name differs in every copy of a licence. It runs to the end of its sentence or line.
 COPYRIGHT_NOTICE = r"(?:copyright *(?:\(c\)|©)?|\(c\)|©) *\d{4}(?:(?!all rights)[^.\n]){0,200}"
-PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n")
+SENTENCE_END = r"[.!?]\s|\n"
+PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", SENTENCE_END)
 
 
 def license_matches(
@@ -30,12 +35,14 @@ def license_matches(
     """Return the key ``doc``, ``passage_no``, ``license_id`` and ``dice`` of each passage's match.
 
     ``templates`` pairs licence ids with wordings. A passage gets its closest template if that
-    reaches ``min_dice``; of equally close ones, that with the smallest id.
+    reaches ``min_dice``; of equally close ones, that with the smallest id. The match of a span has
+    a null ``passage_no``, and gives way to a closer one that covers most of it.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     ratio = min_dice / (2 - min_dice) - SLACK
-    known = _template_bigrams(docs.sparkSession, templates)
+    wordings = _wordings(docs.sparkSession, templates)
+    known = wordings.select("template_no", "license_id", _each_bigram("n_template"))
     text = F.col("text")
     is_suspect = _has_any(_key_bigrams(known, ratio))
     normal = keyed_texts(docs).withColumn("text", _normalised(text))
@@ -55,10 +62,15 @@ def license_matches(
         .where(F.col("dice") >= min_dice)
     )
     closest = F.min_by("license_id", F.struct(-F.col("dice"), "license_id"))
-    return scored.groupBy("doc", "passage_no").agg(
+    of_passages = scored.groupBy("doc", "passage_no").agg(
         closest.alias("license_id"), F.max("dice").alias("dice")
     )
 
+    shapes = _span_shapes(wordings, ratio)
+    spans = _scored_spans(suspects, known, shapes).where(F.col("dice") >= min_dice)
+    of_spans = _closest_spans(spans, shapes.agg(F.max("reach")).first()[0])
+    return of_passages.unionByName(of_spans, allowMissingColumns=True)
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
@@ -84,6 +96,75 @@ def scan_licenses(
     return rows.select("doc.doc_id", "license_id", "dice", listed)
 
 
+def _span_shapes(wordings: DataFrame, ratio: float) -> DataFrame:
+    """Each template's ``wanted`` bigrams, of which ``n_needed`` must lie within ``reach``."""
+    wanted = F.col("wanted")
+    return wordings.select("template_no", "license_id", _bigrams().alias("wanted")).withColumns(
+        {
+            "n_needed": F.greatest(F.ceil(F.size(F.array_distinct(wanted)) * ratio), F.lit(1)),
+            "reach": F.floor(F.size(wanted) / max(ratio, SLACK)),
+        }
+    )
+
+
+def _scored_spans(suspects: DataFrame, known: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The ``dice`` of all spans that may match, from bigram ``start`` to before ``stop``."""
+    hits = (
+        suspects.select("doc", F.posexplode(_bigrams()).alias("place", "bigram"))
+        .join(F.broadcast(known), "bigram")
+        .groupBy("doc", "template_no")
+        .agg(
+            F.sort_array(F.collect_list("place")).alias("places"),
+            F.size(F.collect_set("bigram")).alias("n_shared"),
+        )
+        .join(F.broadcast(shapes), "template_no")
+        .where(F.col("n_shared") >= F.col("n_needed"))
+    )
+    laid_out = suspects.select("doc", _bigrams().alias("pairs"), _sentence_starts().alias("opens"))
+    places, pairs, opens, wanted = map(F.col, ("places", "pairs", "opens", "wanted"))
+
+    def starts(place: Column, number: Column) -> Column:
+        """Where a span can start that has its first hit at ``place`` and enough more in reach."""
+        last_needed = F.get(places, (number + F.col("n_needed") - 1).cast("int"))
+        first = F.greatest(F.get(places, number - 1), last_needed - F.col("reach"), F.lit(-1)) + 1
+        return F.when(last_needed.isNotNull() & (first <= place), F.sequence(first, place))
+
+    def spans(start: Column) -> Column:
+        def ends_one(stop: Column) -> Column:
+            return (stop - start == F.size(wanted)) | (opens[start] & opens[stop + 1])
+
+        def scored(stop: Column) -> Column:
+            own = F.slice(pairs, (start + 1).cast("int"), (stop - start).cast("int"))
+            sizes = F.size(F.array_distinct(own)) + F.size(F.array_distinct(wanted))
+            dice = 2 * F.size(F.array_intersect(own, wanted)) / sizes
+            return F.struct(start.alias("start"), stop.alias("stop"), dice.alias("dice"))
+
+        stops = F.sequence(start + 1, F.least(start + F.col("reach"), F.size(pairs)))
+        return F.transform(F.filter(stops, ends_one), scored)
+
+    every_start = F.flatten(F.array_compact(F.transform(places, starts)))
+    every_span = F.inline(F.flatten(F.transform(every_start, spans)))
+    return hits.join(laid_out.hint("merge"), "doc").select("doc", "license_id", every_span)
+
+
+def _closest_spans(spans: DataFrame, reach: int) -> DataFrame:
+    """Drop each span that lies mostly within a closer one; none is longer than ``reach``.
+
+    Otherwise a licence would also be reported as its relatives, such as its other versions.
+    """
+    start, stop = F.col("start"), F.col("stop")
+    rank = F.struct((-F.col("dice")).alias("distance"), "license_id")
+    nearby = Window.partitionBy("doc").orderBy("start").rangeBetween(-reach, reach)
+    rivals = F.collect_list(F.struct(start, stop, rank.alias("rank"))).over(nearby)
+
+    def wins(rival: Column) -> Column:
+        overlap = F.least(stop, rival["stop"]) - F.greatest(start, rival["start"])
+        return (rival["rank"] < rank) & (2 * overlap > stop - start)
+
+    unbeaten = spans.withColumn("rivals", rivals).where(~F.exists("rivals", wins))
+    return unbeaten.select("doc", "license_id", "dice")
+
+
 def _normalised(text: Column) -> Column:
     """Lower case, one spelling of "license", and no copyright holders."""
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
@@ -107,21 +188,37 @@ def _has_any(bigrams: list[str]) -> Column:
     return let(_words(), found)
 
 
-def _each_bigram(size: str) -> Column:
-    """One row for each distinct ``bigram`` of ``text``, with their number as ``size``."""
+def _sentence_starts() -> Column:
+    """For each word of ``text``, whether it opens a sentence or line; then True for the end."""
+
+    def flags(sentence: Column) -> Column:
+        words = F.regexp_extract_all(sentence, F.lit(WORD), 0)
+        return F.transform(words, lambda _, place: place == 0)
+
+    return F.array_append(F.flatten(F.transform(F.split("text", SENTENCE_END), flags)), True)
+
+
+def _bigrams() -> Column:
+    """The bigrams of ``text`` in their order, with repeats."""
 
     def bigrams(words: Column) -> Column:
         following = F.transform(words, lambda _, place: F.get(words, place + 1))
         pairs = F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
-        return F.array_distinct(F.array_compact(pairs))
+        return F.array_compact(pairs)
+
+    return let(_words(), bigrams)
+
+
+def _each_bigram(size: str) -> Column:
+    """One row for each distinct ``bigram`` of ``text``, with their number as ``size``."""
 
     def counted(pairs: Column) -> Column:
         return F.transform(pairs, lambda p: F.struct(p.alias("bigram"), F.size(pairs).alias(size)))
 
-    return F.inline(let(let(_words(), bigrams), counted))
+    return F.inline(let(F.array_distinct(_bigrams()), counted))
 
 
-def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates must have from 1 to {MAX_TEMPLATE_CHARS} characters")
     rows = spark.sql(
@@ -129,8 +226,7 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]])
         {"pairs": json.dumps(list(templates))},
     )
     license_id, text = F.col("pair")[0].alias("license_id"), _normalised(F.col("pair")[1])
-    named = rows.select("template_no", license_id, text.alias("text"))
-    return named.select("template_no", "license_id", _each_bigram("n_template"))
+    return rows.select("template_no", license_id, text.alias("text"))
 
 
 def _key_bigrams(known: DataFrame, ratio: float) -> list[str]:

@@ -2,18 +2,47 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 
 from merloom.llm import jobs
-from merloom.llm.license_templates import APACHE_HEADER, MIT_TEXT, TEMPLATES
+from merloom.llm.license_templates import APACHE_HEADER, GPL_HEADER, MIT_TEXT, TEMPLATES
 from merloom.llm.licenses import scan_licenses
 from tests.llm.made_up import ODD_ROWS, bag, edited, frame, prose
 
 
+def words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def bigrams(text: str) -> set:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+    return set(pairwise(words(text)))
+
+
+SHAPES = [(name, bigrams(text), len(words(text)) - 1) for name, text in TEMPLATES]
+
+
+def span_matches(text, min_dice):
+    pairs, found = list(pairwise(words(text))), []
+    opens = {0, *accumulate(len(words(part)) for part in re.split(r"[.!?]\s|\n", text))}
+    present = set(pairs)
+    for name, wanted, length in SHAPES:
+        n_present = len(wanted & present)
+        if 2 * n_present / (n_present + len(wanted)) < min_dice:
+            continue
+        reach = int(length * (2 - min_dice) / min_dice + 1e-6)
+        for start in range(len(pairs)):
+            for stop in range(start + 1, min(start + reach, len(pairs)) + 1):
+                if stop - start == length or (start in opens and stop + 1 in opens):
+                    own = set(pairs[start:stop])
+                    if (dice := 2 * len(own & wanted) / (len(own) + len(wanted))) >= min_dice:
+                        found.append(((-dice, name), set(range(start, stop))))
+    return [
+        match
+        for match, places in found
+        if not any(rival < match and 2 * len(places & its) > len(places) for rival, its in found)
+    ]
 
 
 def against_every_template(rows, min_dice):
@@ -27,6 +56,7 @@ def against_every_template(rows, min_dice):
             for own in passages
             if own & any_bigram
         ]
+        closest += span_matches(text or "", min_dice)
         matches = sorted(match for match in closest if -match[0] >= min_dice)
         best = (matches[0][1], -matches[0][0]) if matches else (None, None)
         yield doc_id, *best, sorted({name for _, name in matches})
@@ -47,6 +77,29 @@ def test_usual_forms(spark):
     assert [row.license_id for row in found.collect()] == list(texts)
 
 
+def test_licences_of_several_paragraphs_inside_long_documents(spark):
+    mit, gpl2, gpl3 = (
+        text.replace(". ", ".\n\n") for text in (MIT_TEXT, *map(GPL_HEADER.format, (2, 3)))
+    )
+    unbroken = " ".join(words(prose(300, 2)))
+    cases = [
+        (mit, ["MIT"]),
+        (gpl2.replace("\n", "\n * "), ["GPL-2.0"]),
+        (gpl3, ["GPL-3.0"]),
+        (gpl3 + mit, ["GPL-3.0", "MIT"]),
+        (f"{unbroken} {' '.join(words(mit))} {unbroken}", ["MIT"]),
+        (mit.replace("\n\n", f"\n\n{prose(50, 3)}\n\n", 1), ["MIT"]),
+        (
+            mit.replace("\n\n", "\n\nAll rights reserved.\n\n", 1),
+            ["LicenseRef-All-Rights-Reserved", "MIT"],
+        ),
+    ]
+    texts = [f"{prose(300, 0)}\n\n{text}\n\n{prose(300, 1)}" for text, _ in cases]
+    found = scan_licenses(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.license_ids for row in found] == [names for _, names in cases]
+    assert [row.dice for row in found[:5]] == [1.0] * 5
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_equals_comparing_with_every_template(spark, min_dice):
     draw = random.Random(0)
