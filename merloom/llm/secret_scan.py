@@ -29,13 +29,15 @@ BASE_RULES = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 # The candidates: values after a telling name, passwords in URLs, PEM blocks, and long mixed runs.
-NAMED_VALUE = (
-    r"""(?i:(?:pass|password|passwd|passphrase|pwd|secret|token|key|auth|credentials?)"""
-    r"""(?:["']? *[:=] *| is )["']?|bearer |basic )([!#-&(-~]{8,})"""
-)
+NAME = r"(?i:pass|password|passwd|passphrase|pwd|secret|token|key|auth|credentials?)"
+VALUE = r"([!#-&(-~]{8,})"
+MARK = r"[!-/:-@\[-`{-~]"
+NAMED_VALUE = rf"""(?i:{NAME}(?:["']? *[:=] *| is )["']?|bearer |basic ){VALUE}"""
+# As on a command line, or in markup that leaves stray marks after the name and the sign.
+SPACED_VALUE = rf"""{NAME}{MARK}*[ \t]+(?:[:=](?:{MARK}*[ \t]+)?)?["']?{VALUE}"""
 URL_PASSWORD = r"://[^\s/:@]+:([!-.0-?A-~]{4,})@"
 PEM_BODY = r"-----BEGIN [A-Z ]+-----\s([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])"
-IN_CONTEXT = (NAMED_VALUE, URL_PASSWORD, PEM_BODY)
+IN_CONTEXT = (NAMED_VALUE, SPACED_VALUE, URL_PASSWORD, PEM_BODY)
 LONG_RUN = r"([A-Za-z0-9+/_-]{16,}=*)"
 MIXED = r"[A-Za-z][+/_-]*[0-9]|[0-9][+/_-]*[A-Za-z]|[a-z][A-Z]"
 
@@ -124,7 +126,9 @@ def _candidates(text: str) -> list[Span]:
                 spans.add(Span(kind, *match.span(1)))
                 is_known[match.start(1) : match.end()] = b"\1" * len(match[1])
     for pattern in (*IN_CONTEXT, LONG_RUN):
-        for match in re.finditer(pattern, text, re.ASCII):
+        # The word after a name may itself be a name, as in "secret password ...".
+        searched = f"(?={pattern})" if pattern == SPACED_VALUE else pattern
+        for match in re.finditer(searched, text, re.ASCII):
             start, end = match.span(1)
             if 0 in is_known[start:end] and (pattern != LONG_RUN or re.search(MIXED, match[1])):
                 spans.add(Span("model", start, end))

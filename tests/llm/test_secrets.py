@@ -80,6 +80,24 @@ def test_recall_and_calibration_on_new_findings():
         assert error < 0.01 + 1 / np.sqrt(band.sum())
 
 
+def test_a_password_after_a_name_and_a_blank_is_masked(spark):
+    leads = ["login --password ", "password ", "the secret password ", "**Pwd:** ", "token ="]
+    docs = frame(spark, [(n, f"{lead}r7Q&1wf%Bv2 now") for n, lead in enumerate(leads)])
+    masked = [row[0] for row in docs.orderBy("doc_id").select(redacted(F.col("text"))).collect()]
+    assert masked == [f"{lead}[REDACTED] now" for lead in leads]
+
+
+def test_recall_on_whole_texts(spark):
+    secrets = [finding for finding in example_findings(4000, seed=1) if finding.is_secret]
+    docs = frame(spark, [(n, "".join(secret[:3])) for n, secret in enumerate(secrets)])
+    n_covered = 0
+    for row in find_secrets(docs).collect():
+        before, value, *_ = secrets[row.doc_id]
+        start, end = len(before), len(before + value)
+        n_covered += any(found.start <= start and end <= found.end for found in row.findings)
+    assert n_covered >= 0.97 * len(secrets)
+
+
 def test_fitting_own_findings(spark):
     """This team calls the starter examples' secrets harmless, and the model follows it."""
     rows = [(*finding[:3], not finding.is_secret) for finding in example_findings(1500)]
