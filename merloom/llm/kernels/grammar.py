@@ -3,18 +3,21 @@
 Symbols below ``len(alphabet)`` stand for the token ids in ``alphabet``. Each further symbol is a
 rule that stands for two earlier symbols. A file holds, little-endian and in this order:
 
-    header     magic, then as uint64 the bytes per symbol and the length of each table below
+    header     magic, then as uint64 the bits per symbol and the length of each table below
     alphabet   uint32 per terminal: its token id
-    rules      two symbols per rule
+    rules      two symbols per rule, packed
     lengths    uint32 per rule: the number of tokens it expands to
     doc_ids    int64 per document, followed by one byte per document that is 1 for a null id
     offsets    int64 per document and one more: the position of its first token
     marks      int64 per MARK_SYMBOLS symbols: the position of the first token of the first
-    symbols    the compressed sequence
+    symbols    the compressed sequence, packed
+
+Packed symbols take just the bits that the grammar needs, lowest first, and end on a whole byte.
 """
 
 import math
 import struct
+from collections.abc import Buffer, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +25,23 @@ import pyarrow.compute as pc
 
 from merloom.llm.kernels.batches import offsets_of
 
-MAGIC = b"REPAIR01"
+MAGIC = b"REPAIR02"
+# The first version of the header gives the width of a symbol in bytes.
+WIDTH_UNITS = {b"REPAIR01": 8, MAGIC: 1}
 HEADER = "<8s5Q"
 MARK_SYMBOLS = 1024
 
 # A rule and its length take the room of four symbols, so a rarer pair does not pay.
 MIN_PAIR_COUNT = 5
 RULES_PER_PASS = 4096
-# Passes end once one shortens the sequence by less than this share.
-MIN_GAIN = 0.04
+SLOT_BITS = 17
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Return the alphabet, the rules, the expansion length of every symbol, and the sequence.
 
     Each pass turns the most frequent pairs of adjacent symbols into rules. Where two occurrences
-    overlap, the more frequent pair goes first.
+    overlap, the more frequent pair goes first. Passes go on until no pair is worth a rule.
     """
     is_used = np.zeros(int(ids.max()) + 1, bool)
     is_used[ids] = True
@@ -47,8 +51,11 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     rules = np.empty(0, f"<u{2 * kind.itemsize}")
     lengths = np.ones(len(alphabet), np.uint32)
     while len(symbols) > MIN_PAIR_COUNT:
+        if kind.itemsize == 2 and len(lengths) + RULES_PER_PASS > 2**16:
+            kind = np.dtype("<u4")
+            symbols, rules = symbols.astype(kind), rules.view("<u2").astype(kind).view("<u8")
         pairs = np.ndarray(len(symbols) - 1, rules.dtype, symbols, strides=kind.itemsize).copy()
-        chosen = _frequent(pairs)[: min(RULES_PER_PASS, np.iinfo(kind).max + 1 - len(lengths))]
+        chosen = _frequent(pairs)[:RULES_PER_PASS]
         if not len(chosen):
             break
         places, ranks = _occurrences(pairs, chosen)
@@ -60,29 +67,67 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         names = len(alphabet) + order.take(rules.searchsorted(chosen, sorter=order), mode="clip")
         symbols[places] = names.astype(kind)[ranks]
         symbols = np.delete(symbols, places + 1)
-        if len(places) < MIN_GAIN * len(pairs):
-            break
     return alphabet, rules.view(kind), lengths, symbols
 
 
 def _frequent(pairs: np.ndarray) -> np.ndarray:
     """The pairs that are worth a rule, the most frequent first."""
-    distinct, counts = np.unique(pairs, return_counts=True)
-    pays = counts >= MIN_PAIR_COUNT
-    return distinct[pays][np.argsort(-counts[pays], kind="stable")]
+    ordered = np.sort(pairs)
+    later = ordered[MIN_PAIR_COUNT - 1 :]
+    distinct, counts = np.unique(later[later == ordered[: len(later)]], return_counts=True)
+    return distinct[np.argsort(-counts, kind="stable")]
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``chosen`` pairs of which no two overlap, and which pair lies at each."""
-    ranks = np.full(len(pairs) + 2, len(chosen), np.int16)
-    found = pc.index_in(pairs, pa.array(chosen))
-    ranks[1:-1] = found.fill_null(len(chosen)).to_numpy()
-    # In a run of one symbol all pairs tie, and every second one wins.
-    order = 2 * ranks
-    order[::2] += 1
-    wins = (order[1:-1] < order[:-2]) & (order[1:-1] < order[2:]) & (ranks[1:-1] < len(chosen))
-    places = np.flatnonzero(wins)
-    return places, ranks[1:][places]
+    # Late passes replace few pairs, so a table of hash slots first rules out most places.
+    is_taken = np.zeros(2**SLOT_BITS, bool)
+    is_taken[_slots(chosen)] = True
+    likely = np.flatnonzero(is_taken.take(_slots(pairs)))
+    found = pc.index_in(pairs[likely], pa.array(chosen))
+    places, ranks = pc.filter(likely, found.is_valid()).to_numpy(), found.drop_null().to_numpy()
+    # In a run of one symbol all pairs tie, and each yields to the one before it.
+    overlaps, rises = np.diff(places) == 1, np.diff(ranks) >= 0
+    wins = _every_second(overlaps & rises) & _every_second((overlaps & ~rises)[::-1])[::-1]
+    return places[wins], ranks[wins]
+
+
+def _every_second(yields: np.ndarray) -> np.ndarray:
+    """Which items win if item ``i + 1`` gives way to a winning item ``i`` where ``yields[i]``."""
+    numbers = np.arange(len(yields) + 1, dtype=np.uint32)
+    leaders = np.maximum.accumulate(numbers * np.append(True, ~yields))
+    return (numbers - leaders) & 1 == 0
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """A multiplicative hash of each pair, of ``SLOT_BITS`` bits."""
+    width = 8 * pairs.itemsize
+    slots = pairs * (0x9E3779B97F4A7C15 >> (64 - width))
+    slots >>= width - SLOT_BITS
+    return slots.view(f"i{pairs.itemsize}")
+
+
+def _pack(symbols: np.ndarray, bits: int) -> np.ndarray:
+    """The bytes that hold ``symbols`` at ``bits`` each, which is 8 or more."""
+    n_bytes = math.ceil(len(symbols) * bits / 8)
+    packed = np.zeros(n_bytes + 8, np.uint8)
+    for lane, words, shift in _lanes(packed, len(symbols), bits):
+        words |= symbols[lane::8].astype(np.uint64) << shift
+    return packed[:n_bytes]
+
+
+def _unpack(content: bytes, bits: int) -> np.ndarray:
+    symbols = np.empty(8 * len(content) // bits, np.uint32)
+    for lane, words, shift in _lanes(content + bytes(8), len(symbols), bits):
+        symbols[lane::8] = (words >> shift) & (2**bits - 1)
+    return symbols
+
+
+def _lanes(packed: Buffer, count: int, bits: int) -> Iterator[tuple[int, np.ndarray, int]]:
+    """Eight symbols fill ``bits`` bytes, so every eighth lies at one shift within its word."""
+    for lane in range(min(count, 8)):
+        offset, shift = divmod(lane * bits, 8)
+        yield lane, np.ndarray(len(range(lane, count, 8)), "<u8", packed, offset, bits), shift
 
 
 def write_shard(file: pa.NativeFile, doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> None:
@@ -90,16 +135,17 @@ def write_shard(file: pa.NativeFile, doc_ids: pa.Array, sizes: np.ndarray, ids:
     alphabet, rules, lengths, symbols = compress(ids)
     block_starts = np.arange(0, len(symbols), MARK_SYMBOLS)
     counts = len(alphabet), len(rules) // 2, len(doc_ids), len(symbols)
-    file.write(struct.pack(HEADER, MAGIC, symbols.itemsize, *counts))
+    bits = max((len(lengths) - 1).bit_length(), 8)
+    file.write(struct.pack(HEADER, MAGIC, bits, *counts))
     for table in (
         alphabet.astype("<u4"),
-        rules,
+        _pack(rules, bits),
         lengths[len(alphabet) :].astype("<u4"),
         doc_ids.fill_null(0).to_numpy().astype("<i8"),
         doc_ids.is_null().to_numpy(zero_copy_only=False),
         offsets_of(sizes).astype("<i8"),
         offsets_of(np.add.reduceat(lengths[symbols], block_starts))[:-1].astype("<i8"),
-        symbols,
+        _pack(symbols, bits),
     ):
         file.write(table.tobytes())
 
@@ -113,27 +159,28 @@ class Shard:
 
         header = struct.unpack(HEADER, file.read(struct.calcsize(HEADER)))
         magic, width, n_terminals, n_rules, n_docs, n_symbols = header
-        if magic != MAGIC:
+        if magic not in WIDTH_UNITS:
             raise ValueError("not a token shard")
-        self._kind = np.dtype(f"<u{width}")
+        self._bits = bits = width * WIDTH_UNITS[magic]
         self._alphabet = table("<u4", n_terminals)
-        self._left, self._right = table(self._kind, 2 * n_rules).reshape(-1, 2).T.copy()
+        rules = _unpack(file.read(math.ceil(2 * n_rules * bits / 8)), bits)
+        self._left, self._right = rules.reshape(-1, 2).T.copy()
         self._lengths = np.concatenate([np.ones(n_terminals, np.int64), table("<u4", n_rules)])
         self.doc_ids = pa.array(table("<i8", n_docs), mask=table("?", n_docs))
         self.offsets = table("<i8", n_docs + 1)
         self._marks = table("<i8", math.ceil(n_symbols / MARK_SYMBOLS))
         self._file, self._symbols_at = file, file.tell()
-        if file.size() != self._symbols_at + n_symbols * width:
+        if file.size() != self._symbols_at + math.ceil(n_symbols * bits / 8):
             raise ValueError("the token shard is incomplete")
 
     def tokens(self, start: int, stop: int) -> np.ndarray:
         """Return the ids from ``start`` to ``stop``, reading only the blocks that hold them."""
         first, end = self._marks.searchsorted(start, "right") - 1, self._marks.searchsorted(stop)
-        block_bytes = MARK_SYMBOLS * self._kind.itemsize
+        block_bytes = MARK_SYMBOLS * self._bits // 8
         self._file.seek(self._symbols_at + first * block_bytes)
-        symbols = np.frombuffer(self._file.read((end - first) * block_bytes), self._kind)
+        symbols = _unpack(self._file.read((end - first) * block_bytes), self._bits)
         places = offsets_of(self._lengths.take(symbols))
-        terminals = np.empty(places[-1], self._kind)
+        terminals = np.empty(places[-1], symbols.dtype)
         places = places[:-1]
         while len(symbols):
             terminals[places] = symbols

@@ -1,8 +1,11 @@
 """Token counts and token shards agree with the tokenizer on whole texts."""
 
 import json
+import struct
 import zlib
+from collections import Counter
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +18,7 @@ from hypothesis import strategies as st
 
 from merloom.llm import jobs
 from merloom.llm.kernels.batches import balanced_slices
-from merloom.llm.kernels.grammar import Shard, write_shard
+from merloom.llm.kernels.grammar import HEADER, MIN_PAIR_COUNT, Shard, compress, write_shard
 from merloom.llm.kernels.words import WordCache
 from merloom.llm.token_counts import count_tokens
 from merloom.llm.token_shards import read_token_shards, write_token_shards
@@ -94,6 +97,27 @@ def test_any_range_of_a_shard_can_be_read(ids):
         assert np.array_equal(shard.tokens(start, stop), ids[start:stop])
 
 
+@pytest.mark.parametrize(
+    "ids",
+    [np.append(np.arange(20_000), np.tile(np.arange(40), 8)), np.tile(np.arange(60_000), 6)],
+    ids=["small_gains", "outgrows_16_bits"],
+)
+def test_no_pair_worth_a_rule_is_left(ids):
+    *_, symbols = compress(ids)
+    assert len(symbols) <= MIN_PAIR_COUNT or (
+        max(Counter(pairwise(symbols.tolist())).values()) < MIN_PAIR_COUNT
+    )
+    file = pa.BufferOutputStream()
+    write_shard(file, pa.array([1]), np.array([len(ids)]), ids)
+    assert np.array_equal(Shard(pa.BufferReader(file.getvalue())).tokens(0, len(ids)), ids)
+
+
+def test_shards_with_whole_bytes_per_symbol_are_still_read():
+    header = struct.pack(HEADER, b"REPAIR01", 2, 2, 1, 1, 2)
+    tables = struct.pack("<2I 2H I q? 2q q 2H", 7, 9, 0, 1, 2, 1, False, 0, 3, 0, 2, 0)
+    assert Shard(pa.BufferReader(header + tables)).tokens(0, 3).tolist() == [7, 9, 7]
+
+
 def test_rules_shrink_repeated_ids():
     ids, file = np.tile(library(WORDS)(prose(500, "repeated")), 200), pa.BufferOutputStream()
     write_shard(file, pa.array([1]), np.array([len(ids)]), ids)
