@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from merloom.operators.joins import Lookup
 from merloom.scratch import stage
+from merloom.session import task_count
 
 BLOCK_EDGES = 1_000_000
 
@@ -32,11 +33,8 @@ class Components:
         onto its smallest neighbour, and the hooks are followed to their ends.
         """
         while n_edges := (edges := self._between_components(edges)).count():
-            n_blocks = math.ceil(n_edges / BLOCK_EDGES)
+            n_blocks = max(math.ceil(n_edges / BLOCK_EDGES), task_count(edges.sparkSession))
             stars = _stars(edges, n_blocks)
-            if n_blocks == 1:
-                self._merge(Lookup(stars.toDF("_old", "_new"), ["_old"]))
-                return
             self._merge(_follow_to_roots(stars.groupBy("node").agg(F.min("centre"))))
 
     def label(self, rows: DataFrame, node: str, name: str) -> DataFrame:
@@ -119,7 +117,8 @@ def _stars(edges: DataFrame, n_blocks: int) -> DataFrame:
                 centre = centre[centre]
         return pd.DataFrame({"node": nodes, "centre": nodes[centre]})[nodes != nodes[centre]]
 
-    blocks = edges.withColumn("block", F.pmod(F.xxhash64("a", "b"), F.lit(n_blocks)))
+    block = F.pmod(F.xxhash64("a", "b"), F.lit(n_blocks)).cast("int")
+    blocks = edges.withColumn("block", block).repartitionById(n_blocks, "block")
     return blocks.groupBy("block").applyInPandas(to_stars, "node bigint, centre bigint")
 
 

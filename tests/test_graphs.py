@@ -4,8 +4,10 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from merloom.operators import graphs
+from merloom.session import task_count
 from tests import brute_force
 from tests.comparison import rows
 
@@ -21,6 +23,21 @@ def test_components_of_long_paths_and_stars_added_in_two_steps(spark, monkeypatc
     assert dict(rows(labelled)) == brute_force.components(nodes, edges)
 
 
+def test_even_few_edges_are_shared_among_all_tasks(spark, monkeypatch):
+    n_busy, stars = [], graphs._stars
+
+    def watched(edges, n_blocks):
+        found = stars(edges, n_blocks)
+        n_busy.append(found.select(F.spark_partition_id()).distinct().count())
+        return found
+
+    monkeypatch.setattr(graphs, "_stars", watched)
+    components = graphs.Components(spark.range(500).selectExpr("id AS a", "id % 5 AS b"))
+    labelled = components.label(spark.range(500), "id", "component")
+    assert rows(labelled) == [(node, node % 5) for node in range(500)]
+    assert n_busy[0] == task_count(spark)
+
+
 def test_chains_are_ranked_and_rings_opened_at_their_smallest_node(spark):
     chains = [[5], [30, 12, 44, 7, 19, 3, 61, 28, 9]]
     rings = [[6], [70, 71], [80, 85, 82, 84], [90, 95, 93, 91, 94]]
