@@ -15,7 +15,7 @@ from merloom.llm.jaccard import jaccard_components
 from merloom.llm.licenses import scan_licenses
 from merloom.llm.pieces import PieceCodec
 from merloom.llm.quality import score_quality
-from merloom.llm.secret_scan import BASE_RULES, find_secrets
+from merloom.llm.secret_scan import BASE_RULES, KINDS, find_secrets
 from merloom.llm.substrings import remove_repeats
 from merloom.llm.token_counts import count_tokens
 from merloom.llm.token_shards import read_token_shards, write_token_shards
@@ -112,14 +112,21 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> D
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's secrets by base rule, and list all its spans as kind:start:end."""
+    """Count each document's secrets by base rule, and list all its spans as kind:start:end.
+
+    A span is the whole match of its rule, so that of an assignment includes the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def placed(finding: Column) -> Column:
+        kind, start, end = finding["kind"], finding["match_start"], finding["end"]
+        span = F.concat_ws(":", kind, start, end).alias("span")
+        return F.struct(start, F.array_position(F.lit(KINDS), kind), end, span)
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, placed))["span"], ",")
 
     return find_secrets(read_corpus_table(spark, data_dir)).select(
         "doc_id",

@@ -24,9 +24,9 @@ def noise(length: int, alphabet: str = string.ascii_letters + string.digits) ->
     return "".join(random.Random(length).choices(alphabet, k=length))
 
 
-def base_spans(text: str | None) -> list[tuple[str, int, int]]:
+def base_spans(text: str | None, *, whole: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, length in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -138,8 +138,17 @@ def test_corpus(spark, corpus_dir, corpus):
     report = {row.doc_id: row for row in jobs.secret_report(spark, corpus_dir).collect()}
     assert len(report) == len(corpus)
     for doc_id, text in corpus:
-        spans, row = [":".join(map(str, span)) for span in base_spans(text)], report[doc_id]
+        spans = [":".join(map(str, span)) for span in base_spans(text, whole=True)]
+        row = report[doc_id]
         counts = [",".join(spans).count(kind) for kind in ("assign", "access", "hex")]
         assert list(row[1:5]) == [*counts, brute_force.sha256(",".join(spans))]
         assert set(spans) <= set(row.spans.split(","))
         assert not row.spans or re.search("[0-9A-Za-z]{32}|AKIA", text)
+
+
+def test_the_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    docs = frame(spark, [(1, f'𝔘 token = "{"ab12" * 8}"')])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = jobs.secret_report(spark, str(tmp_path)).collect()
+    spans = "assign:2:43,hex:11:43"
+    assert tuple(row) == (1, 1, 0, 1, brute_force.sha256(spans), spans)
