@@ -2,7 +2,8 @@
 
 Entries are the columns of an integer matrix. Its rows are the words of the k-mer, the ids and the
 count. The ids are ``doc``, any other numbers that describe the document, and last, if there is one,
-``member``. A parcel is one shuffled row: the entries that one chunk has for one bin.
+``member``. A parcel is one shuffled row: the entries that one chunk has for one bin, and the
+``size`` in bytes that they take once unpacked.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 from merloom.kernels import windows
+from merloom.kernels.stretches import Stretches
 
-PARCEL_SCHEMA = "k int, is_packed boolean, bin int, entries binary"
+PARCEL_SCHEMA = "k int, is_packed boolean, bin int, size bigint, entries binary"
 
 _NO_MEMBER = np.iinfo(np.int64).min
 # The multipliers of the SplitMix64 mixing function.
@@ -34,26 +36,38 @@ class Route:
 
 @dataclass(frozen=True)
 class Entries:
-    """Counted k-mers of one length and one form."""
+    """Counted k-mers of one length and one form. With ``stretches``, a word holds several."""
 
     k: int
     is_packed: bool
     ids: Sequence[str]
     matrix: np.ndarray
+    stretches: Stretches | None = None
 
     @classmethod
     def from_segments(
-        cls, segments: pa.RecordBatch, ids: Sequence[str], k: int, *, text: bool, canonical: bool
+        cls,
+        segments: pa.RecordBatch,
+        ids: Sequence[str],
+        k: int,
+        *,
+        text: bool,
+        canonical: bool,
+        stretches: Stretches | None = None,
     ) -> Iterator["Entries"]:
         """An entry for each occurrence of pure DNA, and with ``text`` for all others too."""
         found = windows.Windows(segments, k)
         owners = [segments[name].fill_null(_NO_MEMBER).to_numpy() for name in ids]
         for is_packed in (True, False) if text else (True,):
             rows = found.row[found.is_packable == is_packed]
-            if len(rows):
+            if not len(rows):
+                continue
+            if is_packed and stretches:
+                rows, *words = stretches.pack(found)
+            else:
                 words = [found.packed(canonical)] if is_packed else found.others()
-                owned = (owner[rows] for owner in owners)
-                yield cls(k, is_packed, ids, np.stack([*words, *owned, np.ones_like(rows)]))
+            matrix = np.stack([*words, *(owner[rows] for owner in owners), np.ones_like(rows)])
+            yield cls(k, is_packed, ids, matrix, stretches if is_packed else None)
 
     @classmethod
     def from_parcels(cls, parcels: pa.Table, ids: Sequence[str]) -> "Entries":
@@ -67,10 +81,12 @@ class Entries:
         """Add up equal entries and deal them out to ``fan_out`` bins from ``first_bin`` on."""
         matrix, n_words = self.matrix, _n_words(self.k, self.is_packed)
         if route.crowded is not None:
-            is_crowded = np.isin(_digest(matrix[:n_words]) % route.n_bins, route.crowded)
+            is_crowded = np.isin(_digest(self._address(matrix)) % route.n_bins, route.crowded)
             matrix = matrix[:, is_crowded == route.with_ids]
         matrix = _tally(matrix)
-        bins = _digest(matrix[: -1 if route.with_ids else n_words]) % fan_out
+        ids = matrix[n_words:-1] if route.with_ids else []
+        bins = _digest([*self._address(matrix), *ids]) % fan_out
+        n_kmers = self.stretches.sizes(matrix[0]) if self.stretches else np.ones_like(bins)
         order = _sort_order(bins[np.newaxis])
         firsts, sizes = _runs(bins[order][np.newaxis])
         content = np.column_stack([row[order] for row in matrix]).data
@@ -79,13 +95,15 @@ class Entries:
                 "k": np.full(len(firsts), self.k, np.int32),
                 "is_packed": np.full(len(firsts), self.is_packed),
                 "bin": (first_bin + bins[order[firsts]]).astype(np.int32),
+                "size": np.add.reduceat(n_kmers[order], firsts) * len(matrix) * 8,
                 "entries": windows.split_bytes(content, sizes * len(matrix) * 8, pa.binary()),
             }
         )
 
     def to_table(self, names: Sequence[str], *, text: bool, once_per_kmer: bool) -> pa.Table:
         """The named columns of ``KmerIndex.entries``, for every holder of a k-mer or the first."""
-        matrix, n_words = _tally(self.matrix), _n_words(self.k, self.is_packed)
+        matrix = self.stretches.unpack(self.matrix) if self.stretches else self.matrix
+        matrix, n_words = _tally(matrix), _n_words(self.k, self.is_packed)
         stored = [*self.ids, "kmer_count"]
         if "member" in self.ids:
             *keys, member, count = matrix
@@ -115,6 +133,12 @@ class Entries:
         columns = [own[name][rows] if name in own else derived[name]() for name in names]
         return pa.table(columns, list(names))
 
+    def _address(self, matrix: np.ndarray) -> Sequence[np.ndarray]:
+        """Numbers that are equal for all entries that hold the same k-mer."""
+        if self.stretches:
+            return [self.stretches.minimizers(matrix[0])]
+        return matrix[: _n_words(self.k, self.is_packed)]
+
     def _spell(self, words: np.ndarray) -> pa.Array:
         if self.is_packed:
             return windows.spell_packed(words[0], self.k)

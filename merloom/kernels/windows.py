@@ -30,34 +30,35 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 class Windows:
     """The k-mer occurrences of a chunk of segments.
 
-    Each has the ``row`` of its segment, its ``index`` in that segment and ``is_packable``.
+    Each has the ``row`` of its segment, its ``index`` in that segment and ``is_packable``. It
+    starts ``at`` a place in the ``digits`` of the joined segments, which are -1 for other letters.
     """
 
     def __init__(self, segments: pa.RecordBatch, k: int):
         lengths = pc.utf8_length(segments["text"]).to_numpy()
         counts = np.minimum(segments["starts"].to_numpy(), lengths - k + 1).clip(0)
         self.row = np.repeat(np.arange(len(counts)), counts)
-        self.index = np.arange(len(self.row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.index = places(counts)
 
         joined = "".join(segments["text"].to_numpy(zero_copy_only=False)).ljust(k)
         self._k = k
-        self._at = self.index + np.repeat(np.cumsum(lengths) - lengths, counts)
+        self.at = self.index + np.repeat(np.cumsum(lengths) - lengths, counts)
         self._points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        self._digits = _DIGITS.take(self._points, mode="clip")
-        faults = np.cumsum(np.concatenate([[False], self._digits < 0]), dtype=np.int32)
-        self.is_packable = (faults[k:] == faults[:-k])[self._at] & (k <= WORD_BASES)
+        self.digits = _DIGITS.take(self._points, mode="clip")
+        faults = np.cumsum(np.concatenate([[False], self.digits < 0]), dtype=np.int32)
+        self.is_packable = (faults[k:] == faults[:-k])[self.at] & (k <= WORD_BASES)
 
     def packed(self, canonical: bool) -> np.ndarray:
         """The packable k-mers; if ``canonical``, the smaller of each and its reverse complement."""
-        digits = self._digits.view(np.uint8) & 3
-        codes = _pack_all(digits, self._k)
+        digits = self.digits.view(np.uint8) & 3
+        codes = pack_all(digits, self._k)
         if canonical:
-            codes = np.minimum(codes, _pack_all(3 - digits[::-1], self._k)[::-1])
-        return codes[self._at[self.is_packable]].astype(np.int64)
+            codes = np.minimum(codes, pack_all(3 - digits[::-1], self._k)[::-1])
+        return codes[self.at[self.is_packable]].astype(np.int64)
 
     def others(self) -> np.ndarray:
         """The k-mers that are not packable, as one row of the result per word."""
-        at = self._at[~self.is_packable]
+        at = self.at[~self.is_packable]
         words = np.zeros((text_words(self._k), len(at)), np.int64)
         for place in range(self._k):
             points = self._points[at + place].astype(np.int64)
@@ -65,6 +66,20 @@ class Windows:
         return words
 
 
+def places(sizes: np.ndarray) -> np.ndarray:
+    """The numbers below each of ``sizes``, end to end."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def strand_neutral(codes: np.ndarray, k: int) -> np.ndarray:
+    """The smaller of each packed k-mer and its reverse complement."""
+    bits, other = 8 * codes.itemsize, ~codes.view(f"u{codes.itemsize}")
+    for width in (2, 4):
+        every_second = (2**bits - 1) // (2**width + 1)
+        other = (other & every_second) << width | other >> width & every_second
+    return np.minimum(codes, (other.byteswap() >> (bits - 2 * k)).view(codes.dtype))
+
+
 def text_words(k: int) -> int:
     """The number of words in a k-mer that is not packed."""
     return (k + 1) // 2
@@ -93,11 +108,11 @@ def split_bytes(content: Buffer, lengths: np.ndarray, value_type: pa.DataType) -
     return pa.Array.from_buffers(value_type, len(lengths), buffers)
 
 
-def _pack_all(digits: np.ndarray, k: int) -> np.ndarray:
+def pack_all(digits: np.ndarray, k: int) -> np.ndarray:
     """The number that each ``k`` consecutive digits spell, built from those half as long."""
     if k == 1:
         return digits
     half = k // 2
-    halves = _pack_all(digits, half).astype(np.min_scalar_type(4**k - 1), copy=False)
+    halves = pack_all(digits, half).astype(np.min_scalar_type(4**k - 1), copy=False)
     codes = halves[:-half] << (2 * half) | halves[half:]
     return codes[:-1] << 2 | digits[k - 1 :] if k % 2 else codes

@@ -8,6 +8,7 @@ finished on its own. The number of bins follows from the size of the input, so a
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -16,8 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from merloom.functions.dna import WORD_BASES
 from merloom.kernels import windows
 from merloom.kernels.bins import PARCEL_SCHEMA, Entries, Route
+from merloom.kernels.stretches import Stretches
 from merloom.session import batch_bytes, task_count
 
 # A bin is crowded at this multiple of its planned size. A sample with about this many entries per
@@ -27,12 +30,19 @@ _SAMPLE_PER_BIN = 256
 
 _MIN_PARCEL_ENTRIES = 32
 _MIN_TASK_ENTRIES = 100_000
+# A task sorts the parcels of all its bins, and would spill if it had many more.
+_MAX_TASK_BINS = 16
+
+# Minimizers differ widely in how many k-mers they have, so a bin needs many to even that out.
+_MINIMIZERS_PER_BIN = 256
+_MINIMIZER_LENGTHS = range(8, 17)
 
 
 class KmerBins:
     """The k-mers of the given ``lengths`` in ``segments``, of which there are ``total`` per length.
 
     ``segments`` has the bigint columns ``ids``, as described in ``merloom.kernels.bins``.
+    At most ``n_impure`` of the k-mers of a length are other text than pure DNA.
     """
 
     def __init__(
@@ -44,19 +54,26 @@ class KmerBins:
         *,
         text: bool,
         canonical: bool,
+        n_impure: int,
     ):
         self._segments = segments.select(*ids, "text", "starts")
         self._ids, self._lengths, self._text, self._canonical = ids, lengths, text, canonical
 
         spark = segments.sparkSession
-        entry_words = (windows.text_words(max(lengths)) if text else 1) + len(ids) + 1
+        wide_share = 1 if max(lengths) > WORD_BASES else n_impure / max(total, 1)
+        entry_words = 1 + wide_share * (windows.text_words(max(lengths)) - 1) + len(ids) + 1
         self._bin_bytes = batch_bytes(spark)
-        self._capacity = max(1, self._bin_bytes // (8 * entry_words))
-        self._n_tasks = min(task_count(spark), 1 + total * len(lengths) // _MIN_TASK_ENTRIES)
+        self._capacity = max(1, int(self._bin_bytes / (8 * entry_words)))
+        n_entries = total * len(lengths)
+        wanted_tasks = max(task_count(spark), n_entries // (self._capacity * _MAX_TASK_BINS))
+        self._n_tasks = min(wanted_tasks, 1 + n_entries // _MIN_TASK_ENTRIES)
         # Every task gets the same number of bins.
         n_bins = self._n_tasks * (1 + total // (self._capacity * self._n_tasks))
         self._fan_out = min(n_bins, max(self._capacity // _MIN_PARCEL_ENTRIES, math.isqrt(n_bins)))
         self._n_bins = self._fan_out * math.ceil(n_bins / self._fan_out)
+        needed = self._n_bins * _MINIMIZERS_PER_BIN
+        m = next((m for m in _MINIMIZER_LENGTHS if 4**m >= needed), _MINIMIZER_LENGTHS[-1])
+        self._stretches = {k: Stretches(k, m, canonical) for k in lengths if m < k < WORD_BASES}
 
     def by_kmer(
         self, columns: Sequence[str], without: np.ndarray, *, once_per_kmer: bool
@@ -74,15 +91,16 @@ class KmerBins:
 
         They are estimated from a sample, and choose how k-mers are grouped, never the result.
         """
-        # One k-mer makes at most one entry per segment.
-        if n_segments <= _CROWDED_FACTOR * self._capacity:
+        # One k-mer, or one stretch of them, makes at most one entry per segment.
+        per_entry = max((each.max_kmers for each in self._stretches.values()), default=1)
+        if n_segments * per_entry <= _CROWDED_FACTOR * self._capacity:
             return np.array([], int)
         fraction = min(1.0, _SAMPLE_PER_BIN / self._capacity)
         sample = self._segments.sample(fraction, seed=0)
         found = (
             self._scatter(sample, Route(self._n_bins, with_ids=False), self._n_bins)
             .groupBy("bin", "k", "is_packed")
-            .agg(F.sum(F.octet_length("entries")).alias("size"))
+            .agg(F.sum("size").alias("size"))
             .where(F.col("size") > _CROWDED_FACTOR * self._bin_bytes * fraction)
             .select("bin")
             .limit(limit + 1)
@@ -94,27 +112,31 @@ class KmerBins:
         """The parcels of ``segments``. Each chunk addresses one range of ``fan_out`` bins."""
         ids, lengths, capacity = self._ids, self._lengths, self._capacity
         form = {"text": self._text, "canonical": self._canonical}
+        forms = {k: form | {"stretches": self._stretches.get(k)} for k in lengths}
 
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ranges = Random(TaskContext.get().partitionId())
             for chunk in windows.chunks(batches, capacity):
                 first_bin = ranges.randrange(0, route.n_bins, fan_out)
                 for k in lengths:
-                    for entries in Entries.from_segments(chunk, ids, k, **form):
+                    for entries in Entries.from_segments(chunk, ids, k, **forms[k]):
                         yield entries.to_parcels(route, fan_out, first_bin)
 
         return segments.mapInArrow(scatter, PARCEL_SCHEMA)
 
     def _gather(self, route: Route, columns: Sequence[str], once_per_kmer: bool) -> DataFrame:
         """The named ``columns``, worked out bin by bin."""
-        ids, text = self._ids, self._text
+        ids, text, stretches = self._ids, self._text, self._stretches
+
+        def opened(parcels: pa.Table) -> Entries:
+            found = Entries.from_parcels(parcels, ids)
+            return replace(found, stretches=stretches.get(found.k)) if found.is_packed else found
 
         def relay(parcels: pa.Table) -> pa.Table:
-            return pa.table(Entries.from_parcels(parcels, ids).to_parcels(route, route.n_bins))
+            return pa.table(opened(parcels).to_parcels(route, route.n_bins))
 
         def finish(parcels: pa.Table) -> pa.Table:
-            entries = Entries.from_parcels(parcels, ids)
-            return entries.to_table(columns, text=text, once_per_kmer=once_per_kmer)
+            return opened(parcels).to_table(columns, text=text, once_per_kmer=once_per_kmer)
 
         if self._fan_out == route.n_bins:
             parcels = self._scatter(self._segments, route, self._fan_out)

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from merloom.functions import dna
 from merloom.operators.binning import KmerBins
 from merloom.operators.joins import Lookup, with_group_values
 from merloom.operators.kmers import Lengths, check_lengths, check_packable, count_kmers, text_kmers
@@ -83,7 +84,9 @@ class KmerIndex:
         self._is_numbered = [segments.schema[key].dataType.typeName() for key in keys] == ["long"]
 
         member = F.lit(member).cast("bigint").alias("member")
-        self._take(stage(segments.select(*keys, member, "text", "starts", self._n_kmers())))
+        is_impure = ~dna.is_pure(F.col("text")) if kind is KmerKind.TEXT else F.lit(False)
+        measures = self._n_kmers(), is_impure.alias("is_impure")
+        self._take(stage(segments.select(*keys, member, "text", "starts", *measures)))
 
     def at_length(self, k: int) -> "KmerIndex":
         """The index of the same staged segments for a greater ``k``, for which they must be cut."""
@@ -181,14 +184,19 @@ class KmerIndex:
             self.n_occurrences,
             text=self._kind is KmerKind.TEXT,
             canonical=self._kind is KmerKind.CANONICAL,
+            n_impure=self._documents.sums["n_impure"],
         )
 
     def _across_holders(self, rows: DataFrame, names: list[str], once_per_kmer: bool) -> DataFrame:
         """Complete the entries of crowded k-mers with what depends on all their holders."""
-        needed = [*names, "first_doc"] if once_per_kmer else names
-        if facts := {name: F.expr(_OF_KMER[name]) for name in needed if name in _OF_KMER}:
-            rows = with_group_values(stage(rows), [*self._length_column, "kmers"], **facts)
-        return (rows.where("doc = first_doc") if once_per_kmer else rows).select(*names)
+        kmer = [*self._length_column, "kmers"]
+        facts = {name: F.expr(_OF_KMER[name]) for name in names if name in _OF_KMER}
+        if once_per_kmer:
+            named = (fact.alias(name) for name, fact in facts.items())
+            rows = rows.groupBy(*kmer).agg(F.min("doc").alias("doc"), *named)
+        elif facts:
+            rows = with_group_values(stage(rows), kmer, **facts)
+        return rows.select(*names)
 
     def _number_documents(self) -> Lookup:
         n_members = F.count_distinct("member") if self._member_column else F.count("member")
@@ -196,10 +204,11 @@ class KmerIndex:
             F.sum("n_kmers").alias("kmers_doc"),
             n_members.alias("doc_members"),
             F.count("*").alias("n_segments"),
+            F.sum(F.when(F.col("is_impure"), F.col("n_kmers"))).alias("n_impure"),
         )
         # Generated numbers could differ in a retried task, but the lookup stores them first.
         number = F.col(self.keys[0]) if self._is_numbered else F.monotonically_increasing_id()
-        summed = [*_OF_DOCUMENT, "n_segments"]
+        summed = [*_OF_DOCUMENT, "n_segments", "n_impure"]
         return Lookup(totals.withColumn("doc", number), ["doc"], F.col("kmers_doc"), summed)
 
 

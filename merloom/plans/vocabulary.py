@@ -1,10 +1,12 @@
 """Jobs that measure the size of the k-mer vocabulary and how widely it is shared."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from merloom import scratch
 from merloom.functions import times, weights
 from merloom.operators.index import KmerIndex, KmerKind
 from merloom.operators.joins import shuffled
@@ -12,6 +14,7 @@ from merloom.operators.kmers import check_lengths, text_kmers
 from merloom.operators.segments import line_segments
 from merloom.operators.sketches import distinct_sketches
 from merloom.plans.corpus import FILE, file_labels, genome_segments, holder_index, labelled_lines
+from merloom.session import shuffles_released
 from merloom.sources.tables import read_table
 
 
@@ -20,22 +23,22 @@ def k_selection_sweep(
 ) -> DataFrame:
     """Compare vocabulary size and sharing at several k, to choose one before a full run."""
     lengths = check_lengths(lengths)
-    segments = genome_segments(spark, data_dir, lengths[-1])
-    corpora = (
-        segments.groupBy(*FILE)
-        .agg(F.max(F.length("text")).alias("longest"))
-        .withColumn("k", F.explode(F.lit(lengths)))
-        .groupBy("k")
-        .agg(F.count_if(F.col("longest") >= F.col("k")).alias("n_docs"))
-    )
-    holders, n_kmers = F.col("count_shared"), F.col("n_kmers")
+    holders, n_kmers, histograms = F.col("count_shared"), F.col("n_kmers"), []
+    with scratch.scope(spark) as keep, shuffles_released(spark):
+        shortest = KmerIndex(genome_segments(spark, data_dir, lengths[-1]), FILE, lengths[0])
+        # One length at a time, so that the disk never holds the k-mers of two.
+        for k in lengths:
+            index = shortest.at_length(k)
+            histogram = (
+                index.vocabulary("count_shared", "total_count")
+                .groupBy(holders)
+                .agg(F.count("*").alias("n_kmers"), F.sum("total_count").alias("occurrences"))
+                .withColumns({"k": F.lit(k), "n_docs": F.lit(index.n_docs).cast("bigint")})
+            )
+            histograms.append(keep(histogram))
     idf_sum = F.sum(n_kmers * weights.idf(F.col("n_docs"), holders))
     return (
-        KmerIndex(segments, FILE, lengths)
-        .vocabulary("count_shared", "total_count")
-        .groupBy("k", holders)
-        .agg(F.count("*").alias("n_kmers"), F.sum("total_count").alias("occurrences"))
-        .join(shuffled(corpora), "k")
+        reduce(DataFrame.union, histograms)
         .groupBy("k", "n_docs")
         .agg(
             F.sum("occurrences").alias("total_kmers"),

@@ -156,3 +156,22 @@ def test_documents_may_have_text_keys(spark, configure, broadcast_bytes):
 def test_impossible_lengths_are_rejected(spark, k):
     with pytest.raises(ValueError):
         build(spark, texts(1), k, KmerKind.DNA)
+
+
+@pytest.mark.parametrize("kind", [KmerKind.TEXT, KmerKind.CANONICAL])
+def test_long_kmers_travel_several_to_a_word_also_when_crowded(spark, configure, monkeypatch, kind):
+    configure(BATCH_BYTES, 8192)
+    random, unchecked = Random(2), Entries.from_segments.__func__
+    common = made_up.letters(random, 40)
+    content = [(number % 90, number, made_up.letters(random, 30) + common) for number in range(200)]
+
+    def checked(cls, segments, ids, k, **form):
+        for entries in unchecked(cls, segments, ids, k, **form):
+            if entries.matrix.shape[1] > 25 * len(segments):
+                raise MemoryError("over one word for two k-mers")
+            yield entries
+
+    monkeypatch.setattr(Entries, "from_segments", classmethod(checked))
+    entries = build(spark, content, 21, kind).entries("kmers", *COLUMNS)
+    expected = expected_entries(content, 21, kind)
+    assert rows(entries if kind is KmerKind.TEXT else spell(entries, 21)) == expected

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from merloom.kernels import windows
 from merloom.kernels.bins import Entries, Route
+from merloom.kernels.stretches import Stretches
 from tests import brute_force
 
 ODD_TEXT = st.text(st.sampled_from("acgtn* \0é€🧬"), max_size=4)
@@ -55,3 +56,16 @@ def test_chunks_keep_every_segment_and_stay_near_their_size(segments, size):
     chunks = list(windows.chunks([batch], size))
     assert pa.Table.from_batches(chunks) == pa.table(batch)
     assert all(sum(chunk["starts"].to_pylist()[1:]) <= size for chunk in chunks)
+
+
+@repeatable
+@given(SEGMENTS, st.integers(9, 30), st.integers(8, 16), st.booleans())
+def test_stretches_hold_every_kmer_and_give_equal_ones_one_minimizer(segments, k, m, canonical):
+    other_strand = [text[::-1].translate(str.maketrans("acgt", "tgca")) for _, text in segments]
+    found = windows.Windows(as_batch([*segments, *enumerate(other_strand), (0, "a" * 70)]), k)
+    stretches = Stretches(k, min(m, k - 1), canonical)
+    rows, words = stretches.pack(found)
+    kmers, rows, least = stretches.unpack(np.stack([words, rows, stretches.minimizers(words)]))
+    expected = zip(found.row[found.is_packable], found.packed(canonical), strict=True)
+    assert sorted(zip(rows, kmers, strict=True)) == sorted(expected)
+    assert len(set(zip(kmers, least, strict=True))) == len(set(kmers))
