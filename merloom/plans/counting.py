@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merloom.functions import text
 from merloom.operators.index import KmerIndex, text_counts
+from merloom.operators.joins import Lookup
 from merloom.operators.kmers import without_separator
-from merloom.operators.lines import HeaderMode, bridges, clean_lines, with_record_no
+from merloom.operators.lines import HeaderMode, bridges, check_k, clean_lines, with_record_no
 from merloom.operators.segments import (
     line_segments,
     neighbourhood,
     sequence_segments,
     unwrapped_segments,
 )
-from merloom.plans.corpus import FILE, genome_index, genome_lines, genome_segments
+from merloom.plans.corpus import FILE, genome_index, genome_lines
+from merloom.session import shuffles_released
 from merloom.sources.tables import read_table
 
 
@@ -51,12 +54,17 @@ def line_wrap_differences(spark: SparkSession, data_dir: str, *, k: int = 21) ->
 
     Line-wise counting misses k-mers that span three lines and invents some across headers.
     """
-    records = clean_lines(with_record_no(read_table(spark, data_dir, "genome_lines"), FILE))
-    by_record = unwrapped_segments(records, [*FILE, "record_no"], k).withColumn("whole", F.lit(1))
-    both = genome_segments(spark, data_dir, k).unionByName(by_record, allowMissingColumns=True)
+    check_k(k)
+    with shuffles_released(spark):
+        lines = _unevenly_wrapped(read_table(spark, data_dir, "genome_lines"), k)
+        records = clean_lines(with_record_no(lines, FILE))
+        by_record = unwrapped_segments(records, [*FILE, "record_no"], k)
+        both = line_segments(clean_lines(lines), FILE, k).unionByName(
+            by_record.withColumn("whole", F.lit(1)), allowMissingColumns=True
+        )
+        index = KmerIndex(both, FILE, k, member=F.col("whole"))
     return (
-        KmerIndex(both, FILE, k, member=F.col("whole"))
-        .entries("kmers", "kmer_count", "member_count")
+        index.entries("kmers", "kmer_count", "member_count")
         .select(
             *FILE,
             "kmers",
@@ -65,3 +73,16 @@ def line_wrap_differences(spark: SparkSession, data_dir: str, *, k: int = 21) ->
         )
         .where(F.col("line_count") != F.col("record_count"))
     )
+
+
+def _unevenly_wrapped(raw_lines: DataFrame, k: int) -> DataFrame:
+    """All lines of the files in which the two counts can differ.
+
+    That takes a header after a sequence line, or a line before the last that a k-mer can jump.
+    """
+    line, number = F.col("line_text"), F.col("line_no")
+    kept, header = F.when(text.is_sequence(line), number), F.when(text.is_header(line), number)
+    short = F.when(F.length(line) < k - 1, kept)
+    can_differ = (F.max(header) >= F.min(kept)) | (F.min(short) < F.max(kept))
+    files = raw_lines.groupBy(*FILE).agg(can_differ.alias("can_differ"), F.count("*").alias("n"))
+    return Lookup(files.where("can_differ"), FILE, load=F.col("n")).attach(raw_lines, "left_semi")
