@@ -1,7 +1,11 @@
 """A permutation test of the k-mer scores of genome sets."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +13,10 @@ from merloom.functions import dna
 from merloom.operators.joins import shuffled
 from merloom.operators.kmers import spell
 from merloom.operators.ordered import number_rows
-from merloom.operators.vectors import (
-    count_non_zeros,
-    count_vectors,
-    idf_vector,
-    ml_vector,
-    sum_counts,
-)
+from merloom.operators.vectors import count_vectors, idf_vector
 from merloom.plans.corpus import FILE, file_labels, genome_segments
-from merloom.scratch import stage
-from merloom.session import OBJECTS_PER_TASK, default_setting, task_count
+from merloom.scratch import scope, stage
+from merloom.session import shuffles_released, task_count
 
 _SLOTS_PER_TASK = 2**23
 
@@ -45,28 +43,39 @@ def set_tfidf_significance(
     which any of them reaches that z-score (the single-step method of Westfall and Young). No
     p-value is below 1 / (trials + 1).
     """
-    genomes = stage(count_vectors(genome_segments(spark, data_dir, k, "set_name"), FILE, k))
-    members = file_labels(spark, data_dir, "set_name").join(genomes, "file_id", "left_semi")
-    deals = shuffled(deal_genomes(members, trials, seed))
-    dealt = genomes.repartition(task_count(spark), *FILE).join(deals, "file_id")
-    codes = dna.canonical_codes(k)
-    with default_setting(spark, OBJECTS_PER_TASK, _SLOTS_PER_TASK // len(codes)):
-        total = sum_counts(ml_vector()).alias("vector")
-        pooled = stage(dealt.groupBy("trial", "set_name").agg(total))
-    corpora = pooled.groupBy("trial").agg(F.count("*"), count_non_zeros()).orderBy("trial")
-    idf = [idf_vector(n, np.array(held), smooth=True) for _, n, held in corpora.take(trials + 1)]
+    with scope(spark) as keep, shuffles_released(spark):
+        genomes = stage(count_vectors(genome_segments(spark, data_dir, k, "set_name"), FILE, k))
+        codes = dna.canonical_codes(k)
+        shape = trials + 1, len(codes)
+        members = file_labels(spark, data_dir, "set_name").join(genomes, "file_id", "left_semi")
+        sets = keep(number_rows(members.select("set_name").distinct(), ["set_name"], "set_no"))
+        n_sets = sets.count()
+        area = min(_SLOTS_PER_TASK // max(n_sets, 1), math.prod(shape) // task_count(spark))
+        side = max(1, math.isqrt(area))
+        deals = deal_genomes(members.join(sets, "set_name").drop("set_name"), trials, seed)
+        pooled = keep(_pool_by_tile(genomes, deals, n_sets, shape, side))
+
+    def assembled(tiles: pd.DataFrame) -> np.ndarray:
+        table = np.zeros(shape)
+        for trial, slot, counts in zip(tiles["trial"], tiles["slot"], tiles["counts"], strict=True):
+            tile = table[trial : trial + side, slot : slot + side]
+            tile[:] = np.frombuffer(counts, f"u{len(counts) // tile.size}").reshape(tile.shape)
+        return table
+
+    holders = assembled(pooled.where(F.col("set_no").isNull()).toArrow().to_pandas())
+    idf = idf_vector(n_sets, holders, smooth=True)
 
     def standardised(pools: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.stack(pools.sort_values("trial")["vector"])
+        counts = assembled(pools)
         scores = counts / counts.sum(axis=1, keepdims=True) * idf
         mean = scores.mean(axis=0)
         return scores, (scores - mean) / np.maximum(scores.std(axis=0), _NOISE * mean.max())
 
     def highest(pools: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"trial": range(len(pools)), "z": standardised(pools)[1].max(axis=1)})
+        return pd.DataFrame({"trial": range(trials + 1), "z": standardised(pools)[1].max(axis=1)})
 
-    # A set has one row per trial, however many genomes it has.
-    by_set = pooled.groupBy("set_name")
+    # A set has one row per tile, however many genomes it has.
+    by_set = pooled.join(sets, "set_no").groupBy("set_no")
     peaks = by_set.applyInPandas(highest, "trial int, z double").groupBy("trial").max("z")
     maxima = np.array([[z] for _, z in peaks.take(trials + 1)])
 
@@ -87,7 +96,7 @@ def set_tfidf_significance(
 
 
 def deal_genomes(members: DataFrame, trials: int, seed: int) -> DataFrame:
-    """The ``set_name`` of each ``file_id`` in each ``trial``. Trial 0 is the real assignment."""
+    """The set of each ``file_id`` in each ``trial``. Trial 0 is the real assignment."""
     seats = number_rows(members, FILE, "seat")
     trial = F.col("trial")
     lot = F.when(trial == 0, F.col("seat")).otherwise(F.xxhash64(F.lit(seed), trial, *FILE))
@@ -96,3 +105,62 @@ def deal_genomes(members: DataFrame, trials: int, seed: int) -> DataFrame:
     seat = F.try_mod("place", F.lit(seats.count())).alias("seat")
     seated = number_rows(lots, lots.columns, "place").select(trial, *FILE, seat)
     return seated.join(seats.drop(*FILE), "seat").drop("seat")
+
+
+def _pool_by_tile(
+    genomes: DataFrame, deals: DataFrame, n_sets: int, shape: tuple[int, int], side: int
+) -> DataFrame:
+    """Each set's table of counts by trial and k-mer, in square tiles of the given ``side``.
+
+    A task adds up one tile for all sets, so a genome's counts are sent once for ``side`` trials and
+    no partial sums are shuffled. A row has ``set_no``, the first ``trial`` and ``slot`` of its
+    tile, and the ``counts`` in the narrowest type that holds them. The rows without a set count the
+    sets that hold each k-mer.
+    """
+    n_trials, n_slots = shape
+    across = math.ceil(n_slots / side)
+    n_tiles = math.ceil(n_trials / side) * across
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = None
+        for batch in filter(len, batches):
+            hands, counts = (
+                batch[name].flatten().to_numpy().reshape(len(batch), -1).T.astype(np.int64, "C")
+                for name in ("hand", "counts")
+            )
+            if sums is None:
+                sums = np.zeros((len(hands), len(counts), n_sets), np.int64)
+                corner = {name: pa.repeat(batch[name][0], n_sets + 1) for name in ("trial", "slot")}
+            for trial, slot in np.ndindex(sums.shape[:2]):
+                np.add.at(sums[trial, slot], hands[trial], counts[slot])
+        if sums is not None:
+            tiles = [*np.moveaxis(sums, 2, 0), np.count_nonzero(sums, axis=2)]
+            packed = [tile.astype(np.min_scalar_type(tile.max())).tobytes() for tile in tiles]
+            yield pa.record_batch({"set_no": [*range(n_sets), None], **corner, "counts": packed})
+
+    # A file that is listed several times has as many seats in each trial.
+    seats = F.sort_array(F.collect_list(F.struct("trial", "set_no")))["set_no"]
+    hand = F.filter("seats", lambda _, place: place % F.col("listings") == F.col("listing"))
+    hands = (
+        deals.repartition(task_count(deals.sparkSession), *FILE)
+        .groupBy(*FILE)
+        .agg(seats.alias("seats"), F.count_if(F.col("trial") == 0).alias("listings"))
+        .withColumn("listing", F.explode(F.sequence(F.lit(0), F.col("listings") - 1)))
+        .select(*FILE, hand.cast("array<int>").alias("hand"))
+    )
+    tile = F.col("tile")
+    trial, slot = F.floor(tile / across).cast("int") * side, tile % across * side
+    return (
+        genomes.select(*FILE, F.col("vector").cast("array<bigint>"))
+        .join(shuffled(hands), "file_id")
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+        .select(
+            tile,
+            trial.alias("trial"),
+            slot.alias("slot"),
+            F.slice("hand", trial + 1, side).alias("hand"),
+            F.slice("vector", slot + 1, side).alias("counts"),
+        )
+        .repartitionById(n_tiles, "tile")
+        .mapInArrow(add_up, "set_no bigint, trial int, slot int, counts binary")
+    )
