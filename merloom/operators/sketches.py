@@ -11,7 +11,7 @@ from merloom.functions.bits import low_bits, single_bit
 from merloom.operators.joins import Lookup, shuffled
 from merloom.operators.similarity import Copies, pairs_sharing
 from merloom.scratch import stage
-from merloom.session import OBJECTS_PER_TASK, default_setting
+from merloom.session import OBJECTS_PER_TASK, broadcast_bytes, default_setting
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%, and 128 MiB hold this many sketches.
 _REGISTER_BITS = 14
@@ -63,6 +63,16 @@ class BloomFilter:
         return reduce(lambda mask, bit: mask.bitwiseOR(bit), map(single_bit, bits))
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most ``rows`` whose k-mer is not in the stored table ``wanted``, ahead of an exact step.
+
+    Nothing is shuffled for it: if a filter of ``wanted`` is too large to broadcast, all rows stay.
+    """
+    if 3 * wanted.count() > broadcast_bytes(rows.sparkSession):
+        return rows
+    return BloomFilter(wanted).with_membership(rows, "_claimed").where("_claimed").drop("_claimed")
+
+
 def frequent_kmers(occurrences: DataFrame, share: float) -> DataFrame:
     """The k-mers with at least ``share`` of all occurrences: ``kmer_count`` and ``total_kmers``.
 

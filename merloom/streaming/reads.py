@@ -1,17 +1,20 @@
 """Follow a sequencer's feed, which may deliver a read more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from merloom.functions import times
 from merloom.operators.index import KmerIndex
+from merloom.operators.joins import shuffled
 from merloom.operators.kmers import count_kmers, dna_kmers, spell
 from merloom.operators.probes import ProbePanel
+from merloom.operators.sketches import narrowed_to
 from merloom.operators.tfidf import with_tf
 from merloom.operators.versions import latest
 from merloom.plans.corpus import SAMPLE, read_segments
 from merloom.scratch import stage
+from merloom.session import shuffles_released, task_count, tasks_for_rows
 from merloom.sources.outputs import save_table
 from merloom.sources.store import FedStore, KmerStore, Write, net
 from merloom.streaming.runner import follow
@@ -43,10 +46,14 @@ def save_known_kmers(genomes: KmerIndex, known_dir: str) -> None:
 class NovelKmerStore(KmerStore, FedStore):
     """The k-mers that ``min_reads`` reads hold and that are not among those in ``known_dir``.
 
-    ``follow_novel_kmers`` keeps the tallies, and passes on those that a batch has changed.
+    Each batch appends its own ``tallies``. Only the k-mers that it holds and that have enough reads
+    in all are looked up among the known ones. Feed it with ``follow_novel_kmers``.
     """
 
-    TABLES = {"reported": "kmers string, n_reads bigint, first_seen timestamp, last_seen timestamp"}
+    TABLES = {
+        "tallies": "kmers bigint, n_reads bigint, first_seen timestamp, last_seen timestamp",
+        "reported": "kmers string, n_reads bigint, first_seen timestamp, last_seen timestamp",
+    }
 
     def __init__(self, spark: SparkSession, root: str, k: int, known_dir: str, min_reads: int = 3):
         super().__init__(spark, root, k, min_reads=min_reads)
@@ -57,10 +64,32 @@ class NovelKmerStore(KmerStore, FedStore):
         return latest(self.rows("reported"), ["kmers"], ["n_reads"])
 
     def _apply(self, batch: DataFrame, write: Write) -> None:
-        write("reported", spell(batch, self.k))
+        bases, time = F.lower("bases"), F.col("received_at")
+        whole = {"text": bases, "starts": F.length(bases), "offset": F.lit(0).cast("bigint")}
+        reads = batch.where(bases.isNotNull()).repartition(task_count(self.spark), "read_id")
+        sightings = (
+            dna_kmers(reads.withColumns(whole), ["received_at"], self.k, once_per_segment=True)
+            .withColumns({"n_reads": F.lit(1), "first_seen": time, "last_seen": time})
+            .drop("received_at", "start_pos")
+        )
+        with shuffles_released(self.spark):
+            n_bases = batch.agg(F.sum(F.length("bases"))).first()[0] or 0
+            totals = added = write("tallies", _add_tallies(sightings, n_bases))
+            if self.live_commits():
+                earlier = self.rows("tallies")
+                both = narrowed_to(earlier, added).unionByName(
+                    added.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+                )
+                n_rows, is_new = earlier.count() + added.count(), F.max("is_new").alias("is_new")
+                totals = _add_tallies(both, n_rows, is_new).where("is_new")
+            frequent = stage(totals.where(F.col("n_reads") >= self.min_reads))
+            known = self.spark.read.schema("kmers bigint").parquet(self.known_dir)
+            novel = frequent.join(shuffled(narrowed_to(known, frequent)), "kmers", "left_anti")
+            write("reported", spell(novel, self.k))
 
     def _condensed(self) -> dict[str, DataFrame]:
-        return {"reported": self.reported()}
+        tallies = self.rows("tallies")
+        return {"tallies": _add_tallies(tallies, tallies.count()), "reported": self.reported()}
 
 
 def follow_reads(reads: DataFrame, store: FedStore, interval: str | None = None) -> StreamingQuery:
@@ -71,27 +100,8 @@ def follow_reads(reads: DataFrame, store: FedStore, interval: str | None = None)
 def follow_novel_kmers(
     reads: DataFrame, store: NovelKmerStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Tally the reads of each k-mer in Spark's keyed state, so that a batch costs what it holds.
-
-    The known k-mers enter that state once, with the first batch, as sightings without a read.
-    """
-    bases, keys, time = F.lower("bases"), ["read_id", "received_at"], F.col("received_at")
-    whole = {"text": bases, "starts": F.length(bases), "offset": F.lit(0).cast("bigint")}
-    fresh = reads.where(bases.isNotNull()).dropDuplicates(["read_id"]).withColumns(whole)
-    known = store.spark.readStream.schema("kmers bigint").parquet(store.known_dir)
-    tallies = (
-        dna_kmers(fresh, keys, store.k, once_per_segment=True)
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("kmers")
-        .agg(
-            F.count("read_id").alias("n_reads"),
-            F.min(time).alias("first_seen"),
-            F.max(time).alias("last_seen"),
-            F.bool_or(F.col("read_id").isNull()).alias("is_known"),
-        )
-    )
-    novel = tallies.where(~F.col("is_known") & (F.col("n_reads") >= store.min_reads))
-    return follow(novel, store, interval)
+    """Tally each read's k-mers once. The stream's state holds the read ids, and no k-mers."""
+    return follow_reads(reads.where(F.col("bases").isNotNull()), store, interval)
 
 
 class ProbeWatchStore(FedStore):
@@ -139,3 +149,17 @@ class ProbeWatchStore(FedStore):
             "hits": net(self.rows("hits"), "n_reads"),
             "hours": net(self.rows("hours"), "hour_reads"),
         }
+
+
+def _add_tallies(tallies: DataFrame, max_rows: int, *others: Column) -> DataFrame:
+    """One tally per k-mer. Nearly all differ, so they are added up only after the shuffle."""
+    return (
+        tallies.repartition(tasks_for_rows(tallies.sparkSession, max_rows), "kmers")
+        .groupBy("kmers")
+        .agg(
+            F.sum("n_reads").alias("n_reads"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            *others,
+        )
+    )

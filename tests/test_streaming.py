@@ -140,3 +140,20 @@ def test_probe_hits_are_filed_by_the_hour_of_sequencing(spark, tmp_path, deliver
     assert rows(hits) == [(day(1).timestamp(), 1, 3, 4), (day(3).timestamp(), 2, 1, 1)]
     reasons = store.rows("set_aside").select("read_id", "reason")
     assert rows(reasons) == [(4, "late"), (5, "no_time")]
+
+
+def test_the_state_of_the_novel_kmer_stream_holds_only_read_ids(spark, tmp_path, deliver):
+    genomes = made_up.write(tmp_path / "tables", genome_lines=[(1, 1, "AAACGTAGAT")])
+    reads.save_known_kmers(genome_index(spark, genomes, 3, KmerKind.CANONICAL), f"{tmp_path}/known")
+    store, runs = reads.NovelKmerStore(spark, f"{tmp_path}/store", 3, f"{tmp_path}/known"), []
+
+    def follow(*arguments):
+        runs.append(reads.follow_novel_kmers(*arguments))
+        return runs[-1]
+
+    arriving = [(number, 1, None, day(number), "cccNaaac") for number in range(4)]
+    deliver("sample_reads", follow, store, arriving[:2])
+    store.compact()
+    deliver("sample_reads", follow, store, arriving[1:])
+    assert rows(store.reported().select("kmers", "n_reads")) == [("ccc", 4)]
+    assert [state.numRowsTotal for state in runs[-1].lastProgress.stateOperators] == [4]
