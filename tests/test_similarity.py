@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from merloom.operators import geometry, joins, similarity
 from merloom.operators.index import KmerKind
+from merloom.operators.vectors import packed_unit_vectors
 from merloom.plans import relatives, relatives_sql, search, search_sql
 from merloom.plans.corpus import genome_index
 from merloom.scratch import stage
@@ -88,3 +89,23 @@ def test_searching_nearby_cells_finds_nearly_all_true_neighbours(spark, monkeypa
     assert all(abs(length - distances[doc, other]) < 1e-9 for doc, other, length, _ in found)
     assert np.mean([length <= fifth[doc] + 1e-9 for doc, _, length, _ in found if doc % 3]) > 0.95
     assert rows(geometry.nearest_neighbours(stage(vectors.repartition(3)), 5)) == found
+
+
+def test_packed_vectors_are_sent_once_for_all_cells_of_a_shelf(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    counts, weights = random.poisson(5, (400, 64)).astype(float), random.uniform(1, 2, 64)
+    counts[::7] *= 1000
+    table = spark.createDataFrame(enumerate(counts.tolist()), "doc bigint, vector array<double>")
+    packed, unpack = packed_unit_vectors(table, weights)
+    place, sent = geometry.into_blocks, []
+    monkeypatch.setattr(
+        geometry, "into_blocks", lambda *each: sent.append(each[0].count()) or place(*each)
+    )
+    found = rows(geometry.nearest_neighbours(packed, 1, unpack=unpack))
+    assert sent == [400, 400]
+
+    units = counts * weights / np.linalg.norm(counts * weights, axis=1, keepdims=True)
+    distances = np.array([np.linalg.norm(units - unit, axis=1) for unit in units])
+    assert [doc for doc, *_ in found] == list(range(400))
+    assert all(abs(length - distances[doc, other]) < 1e-9 for doc, other, length, _ in found)
+    assert np.mean([other == distances[doc].argsort()[1] for doc, other, *_ in found]) > 0.95
