@@ -1,19 +1,28 @@
 """Mend isolated base errors in reads, so that they do not pass for rare k-mers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from merloom import scratch
 from merloom.functions import dna
-from merloom.operators.joins import Lookup, shuffled
-from merloom.operators.kmers import count_kmers, dna_kmers
+from merloom.kernels import windows
+from merloom.kernels.substitutions import solid_substitutions
+from merloom.operators.index import KmerIndex, KmerKind
+from merloom.operators.joins import Lookup, each_of, one_of, shuffled
+from merloom.operators.kmers import dna_kmers
 from merloom.plans.corpus import SAMPLE, distinct_reads, read_segments
-from merloom.session import task_count
+from merloom.session import shuffles_released, task_count, tasks_for_rows
 from merloom.sources.outputs import save_table
 
 _READ = ("read_id", *SAMPLE)
 _VARIANT = (*_READ, "position", "base")
 
+# A task takes about this many bases of a sample at once, with up to as many solid k-mers.
+_BLOCK_SIZE = 4_000_000
+_CHUNK_BASES = 100_000
+
 
 def read_error_correction(
     spark: SparkSession,
@@ -30,16 +39,14 @@ def read_error_correction(
     judged alone, on the read as it came. Reads without a sample are only lower-cased.
     """
     output_dir = scratch.output_folder(spark, output_dir, "read_error_correction")
-    with scratch.scope(spark):
+    with scratch.scope(spark), shuffles_released(spark):
         reads = scratch.stage(distinct_reads(spark, data_dir).withColumn("bases", F.lower("bases")))
         assigned = reads.where(F.col("sample_id").isNotNull() & (F.length("bases") >= k))
-        windows, count = dna_kmers(read_segments(assigned, k), _READ, k), F.col("kmer_count")
-        frequent = count_kmers(windows, SAMPLE).where(count >= min_count)
-        solid = Lookup(frequent, [*SAMPLE, "kmers"], load=count)
-
-        variants = _variants(assigned, solid.attach(windows, "left_semi"), k)
+        index = KmerIndex(read_segments(assigned, k), SAMPLE, k, KmerKind.CANONICAL)
+        count = F.col("kmer_count")
+        solid = Lookup(index.counts().where(count >= min_count), [*SAMPLE, "kmers"], load=count)
         fixes = (
-            _all_solid(variants, solid, k)
+            _substitutions(assigned, solid, k)
             .groupBy("read_id", "position")
             .agg(F.min("base").alias("base"), F.count("*").alias("n_bases"))
             .where(F.col("n_bases") == 1)
@@ -55,6 +62,52 @@ def read_error_correction(
         return save_table(result, f"{output_dir}/reads")
 
 
+def _substitutions(reads: DataFrame, solid: Lookup, k: int) -> DataFrame:
+    """Each ``base`` that makes all k-mers over an uncovered ``position`` of a ``read_id`` solid.
+
+    A read has about three variants per base, so they are tried where they arise: a sample's solid
+    k-mers go to each block of its reads. Only if those are too many are the variants shuffled.
+    """
+
+    def try_block(block: pa.Table, kmers: pa.Table) -> pa.Table:
+        wanted, letters = np.sort(kmers["kmers"].to_numpy()), pa.array(list(bases))
+        found = []
+        for chunk in filter(len, windows.chunks(block.to_batches(), _CHUNK_BASES)):
+            rows, positions, digits = solid_substitutions(chunk, wanted, k)
+            columns = [chunk["read_id"].take(rows), positions, letters.take(digits)]
+            found.append(pa.record_batch(columns, schema=result))
+        return pa.Table.from_batches(found, result)
+
+    bases = dna.BASES
+    result = pa.schema({"read_id": pa.int64(), "position": pa.int32(), "base": pa.string()})
+    sizes = (
+        reads.groupBy(*SAMPLE)
+        .agg(F.sum(F.length("bases")).alias("n_bases"))
+        .join(solid.table.groupBy(*SAMPLE).count(), "sample_id")
+        .withColumn("blocks", F.ceil(F.col("n_bases") / _BLOCK_SIZE))
+        .withColumn("too_many", (F.col("count") > _BLOCK_SIZE).cast("int"))
+    )
+    samples = Lookup(sizes, SAMPLE, load=F.col("n_bases"), summed=["n_bases", "too_many"])
+    n_tasks = tasks_for_rows(reads.sparkSession, samples.sums["n_bases"])
+
+    def in_blocks(rows: DataFrame, block: Column) -> GroupedData:
+        placed = samples.attach(rows).where("too_many = 0").withColumn("block", block)
+        spread = placed.select(*rows.columns, "block").repartition(n_tasks, *SAMPLE, "block")
+        return spread.groupBy(*SAMPLE, "block")
+
+    texts = reads.select(*_READ, F.col("bases").alias("text"), F.length("bases").alias("starts"))
+    found = (
+        in_blocks(texts, one_of(texts, "blocks"))
+        .cogroup(in_blocks(solid.table.select(*SAMPLE, "kmers"), each_of("blocks")))
+        .applyInArrow(try_block, "read_id bigint, position int, base string")
+    )
+    if not samples.sums["too_many"]:
+        return found
+    rest = samples.attach(reads).where("too_many = 1").select(*reads.columns)
+    covering = solid.attach(dna_kmers(read_segments(rest, k), _READ, k), "left_semi")
+    return found.union(_all_solid(_variants(rest, covering, k), solid, k).select(*found.columns))
+
+
 def _variants(reads: DataFrame, solid_windows: DataFrame, k: int) -> DataFrame:
     """For each uncovered ``position`` and other ``base``, the ``variant`` of the text around it."""
     starts = solid_windows.groupBy("read_id").agg(F.collect_list("start_pos").alias("starts"))
