@@ -109,3 +109,15 @@ def test_packed_vectors_are_sent_once_for_all_cells_of_a_shelf(spark, monkeypatc
     assert [doc for doc, *_ in found] == list(range(400))
     assert all(abs(length - distances[doc, other]) < 1e-9 for doc, other, length, _ in found)
     assert np.mean([other == distances[doc].argsort()[1] for doc, other, *_ in found]) > 0.95
+
+
+def test_kmers_with_the_same_holders_are_merged_before_they_become_rows(spark, crowded_dir):
+    index = genome_index(spark, crowded_dir, 21, KmerKind.CANONICAL)
+    merged = index.entries("kmers", "count_shared", "n_alike")
+    single = index.entries("kmers", "count_shared").withColumn("n_alike", F.lit(1))
+    assert 5 * merged.count() < single.count()
+    totals = [
+        rows(table.groupBy("file_id", "count_shared").agg(F.min("kmers"), F.sum("n_alike")))
+        for table in (merged, single)
+    ]
+    assert totals[0] == totals[1]
