@@ -121,3 +121,22 @@ def test_kmers_with_the_same_holders_are_merged_before_they_become_rows(spark, c
         for table in (merged, single)
     ]
     assert totals[0] == totals[1]
+
+
+@pytest.mark.parametrize("name", ["genome_jaccard_pairs", "genome_cosine_pairs"])
+def test_pairs_that_share_little_are_not_scored_in_full(spark, tmp_path, monkeypatch, name):
+    random = Random(5)
+    genes = {pair: made_up.letters(random, 30) for pair in combinations(range(12), 2)}
+    genes[0, 1] = made_up.letters(random, 500)
+    files = {no: ["n".join(genes[pair] for pair in genes if no in pair)] for no in range(12)}
+    data_dir = made_up.write(tmp_path, genome_lines=made_up.as_lines(files))
+    verify, scored = similarity.SimilarityJoin._verify, []
+
+    def watched(join, candidates):
+        scored.extend(rows(candidates))
+        return verify(join, candidates)
+
+    monkeypatch.setattr(similarity.SimilarityJoin, "_verify", watched)
+    result = getattr(relatives, name)(spark, data_dir)
+    assert_matches_sql(result, getattr(relatives_sql, name.upper()), data_dir)
+    assert scored == [(0, 1)]
