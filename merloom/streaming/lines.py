@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merloom.functions import text
-from merloom.operators.index import text_counts
+from merloom.operators.index import KmerIndex
 from merloom.operators.joins import Lookup
 from merloom.operators.lines import clean_lines
 from merloom.operators.ordered import with_next
 from merloom.operators.segments import neighbourhood, sequence_segments
 from merloom.plans.corpus import FILE
 from merloom.scratch import stage
+from merloom.session import tasks_for_rows
 from merloom.sources.store import FedStore, KmerStore, Write, net
 
 _REGION = (*FILE, "region")
@@ -33,8 +34,10 @@ class LineCountStore(KmerStore, FedStore):
     }
 
     def counts(self) -> DataFrame:
-        """The counts so far."""
-        return net(self.rows("counts"), "kmer_count")
+        """The counts so far. Each task adds up a bounded number of the stored changes."""
+        changes = self.rows("counts")
+        n_tasks = tasks_for_rows(self.spark, changes.count())
+        return net(changes.repartition(n_tasks, *FILE, "kmers"), "kmer_count")
 
     def _apply(self, batch: DataFrame, write: Write) -> None:
         lines = clean_lines(batch).withColumn("region", neighbourhood("line_no"))
@@ -50,7 +53,7 @@ class LineCountStore(KmerStore, FedStore):
         breaks = followed.select(*_REGION, F.concat("tail", "following").alias("line_text"), "sign")
         texts = net(breaks, "sign").union(lines.select(*_REGION, line, F.lit(1)))
         segments = sequence_segments(texts, [*_REGION, "sign"], line, self.k)
-        counts = text_counts(segments, [*FILE, "sign"], self.k)
+        counts = KmerIndex(segments, [*FILE, "sign"], self.k).counts()
         write("counts", counts.withColumn("kmer_count", F.col("sign") * F.col("kmer_count")))
 
     def _near(self, arrived: DataFrame) -> DataFrame:

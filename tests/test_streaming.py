@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from merloom import session
 from merloom.operators.index import KmerKind
 from merloom.plans.corpus import genome_index
 from merloom.sources.store import FedStore
@@ -157,3 +158,13 @@ def test_the_state_of_the_novel_kmer_stream_holds_only_read_ids(spark, tmp_path,
     deliver("sample_reads", follow, store, arriving[1:])
     assert rows(store.reported().select("kmers", "n_reads")) == [("ccc", 4)]
     assert [state.numRowsTotal for state in runs[-1].lastProgress.stateOperators] == [4]
+
+
+def test_line_counts_are_added_up_in_tasks_of_bounded_size(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 40)
+    text = made_up.letters(Random(3), 3000)
+    store = lines.LineCountStore(spark, f"{tmp_path}/store", k=5)
+    deliver("genome_lines", runner.follow, store, [(1, 1, text)])
+    counts = store.counts().withColumn("task", F.spark_partition_id()).collect()
+    assert {row.kmers: row.kmer_count for row in counts} == Counter(brute_force.windows(text, 5))
+    assert max(Counter(row.task for row in counts).values()) <= 80
