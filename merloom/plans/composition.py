@@ -1,20 +1,27 @@
 """Jobs that look at the short words and known probes within each genome."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merloom.functions.bits import low_bits
+from merloom.kernels.windows import Windows
 from merloom.operators.index import KmerIndex, KmerKind
-from merloom.operators.joins import group_lookup
+from merloom.operators.joins import Lookup
 from merloom.operators.kmers import spell
 from merloom.operators.lines import HeaderMode, clean_lines
 from merloom.operators.probes import ProbePanel
-from merloom.operators.segments import sequence_segments, tiles, unwrapped_segments
-from merloom.operators.tfidf import term_frequencies
+from merloom.operators.segments import tiles, unwrapped_segments
 from merloom.plans.corpus import FILE, genome_index, genome_lines
 from merloom.scratch import stage
+from merloom.session import shuffles_released, task_count
 from merloom.sources.tables import read_table
 
+# The windows within 2**20 characters of a file are compared with its profile together.
+_REGION_BITS = 20
+_BASES_PER_TASK = 50_000_000
+
 
 def window_composition_scan(
     spark: SparkSession, data_dir: str, *, k: int = 4, width: int = 1000
@@ -24,25 +31,43 @@ def window_composition_scan(
     A high ``distance`` (total variation, from 0 to 1) hints at foreign DNA. Files with fewer than
     two windows that hold k-mers are left out.
     """
-    window = [*FILE, "window_start"]
-    windows = (
-        tiles(genome_lines(spark, data_dir), FILE, width)
-        .where(F.length("text") == width)
-        .withColumn("window_start", F.col("offset") + 1)
-    )
-    index = KmerIndex(sequence_segments(windows, window, F.col("text"), k), window, k, KmerKind.DNA)
-    tf = stage(term_frequencies(index))
-    pooled = group_lookup(tf, [*FILE, "kmers"], pooled=F.sum("kmer_count"))
-    files = group_lookup(index.documents, FILE, file_total=F.sum("kmers_doc"))
-    # Both profiles add up to 1, so half their absolute difference is the excess of one of them,
-    # and the k-mers that a window lacks need no rows.
-    excess = F.greatest(F.col("tf") - F.col("pooled") / F.col("file_total"), F.lit(0.0))
+
+    def compare(region: pa.Table, pooled: pa.Table) -> pa.Table:
+        pooled, found = pooled.sort_by("kmers"), Windows(region.combine_chunks().to_batches()[0], k)
+        kmers, in_file = pooled["kmers"].to_numpy(), pooled["kmer_count"].to_numpy()
+        holders, file_total = found.row[found.is_packable], in_file.sum()
+        totals = np.bincount(holders, minlength=len(region))
+        cells = holders * len(kmers) + kmers.searchsorted(found.packed(canonical=False))
+        cells, counts = np.unique(cells, return_counts=True)
+        rows, slots = np.divmod(cells, len(kmers))
+        # Both profiles add up to 1, so half their absolute difference is the excess of one of
+        # them, and the k-mers that a window lacks play no part.
+        excess = (counts / totals[rows] - in_file[slots] / file_total).clip(0)
+        columns = {
+            "file_id": region["file_id"],
+            "start_pos": region["offset"].to_numpy() + 1,
+            "n_kmers": totals,
+            "distance": np.bincount(rows, excess, len(region)).astype(float),
+        }
+        return pa.table(columns).filter((totals > 0) & (totals < file_total))
+
+    with shuffles_released(spark):
+        windows = stage(
+            tiles(genome_lines(spark, data_dir), FILE, width)
+            .where(F.length("text") == width)
+            .withColumns({"starts": F.lit(width), "region": F.shiftright("offset", _REGION_BITS)})
+        )
+        index = KmerIndex(windows, FILE, k, KmerKind.DNA)
+    # A window's counts are many times the size of its text, so they never leave their task: the
+    # file's counts go to each of its regions instead.
+    region = [*FILE, "region"]
+    pooled = Lookup(windows.select(*region).distinct(), FILE).attach(index.counts())
+    n_tasks = max(task_count(spark), index.n_occurrences // _BASES_PER_TASK)
+    texts, counts = (side.repartition(n_tasks, *region) for side in (windows, stage(pooled)))
     return (
-        files.attach(pooled.attach(tf))
-        .where(F.col("kmers_doc") < F.col("file_total"))
-        .groupBy(*window)
-        .agg(F.max("kmers_doc").alias("n_kmers"), F.sum(excess).alias("distance"))
-        .withColumnRenamed("window_start", "start_pos")
+        texts.groupBy(*region)
+        .cogroup(counts.groupBy(*region))
+        .applyInArrow(compare, "file_id bigint, start_pos bigint, n_kmers bigint, distance double")
     )
 
 
