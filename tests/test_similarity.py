@@ -140,3 +140,21 @@ def test_pairs_that_share_little_are_not_scored_in_full(spark, tmp_path, monkeyp
     result = getattr(relatives, name)(spark, data_dir)
     assert_matches_sql(result, getattr(relatives_sql, name.upper()), data_dir)
     assert scored == [(0, 1)]
+
+
+def test_only_the_classes_of_candidates_are_moved_for_scoring(spark, tmp_path, monkeypatch):
+    random = Random(6)
+    common, gene = made_up.letters(random, 100), made_up.letters(random, 900)
+    files = {no: [f"{common}n{made_up.letters(random, 200)}n{gene * (no < 2)}"] for no in range(20)}
+    data_dir = made_up.write(tmp_path, genome_lines=made_up.as_lines(files))
+    join, moved = similarity.block_join, set()
+
+    def watched(left, right, on):
+        if on == ["a"]:
+            moved.update(rows(right.select("a")))
+        return join(left, right, on)
+
+    monkeypatch.setattr(similarity, "block_join", watched)
+    result = relatives.genome_jaccard_pairs(spark, data_dir)
+    assert_matches_sql(result, relatives_sql.GENOME_JACCARD_PAIRS, data_dir)
+    assert moved == {(0,)}
