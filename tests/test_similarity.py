@@ -158,3 +158,29 @@ def test_only_the_classes_of_candidates_are_moved_for_scoring(spark, tmp_path, m
     result = relatives.genome_jaccard_pairs(spark, data_dir)
     assert_matches_sql(result, relatives_sql.GENOME_JACCARD_PAIRS, data_dir)
     assert moved == {(0,)}
+
+
+@pytest.fixture
+def scored(monkeypatch) -> list[tuple]:
+    """The pairs that are scored on all their k-mers during a test."""
+    verify, pairs = similarity.SimilarityJoin._verify, []
+
+    def watched(join, candidates):
+        pairs.extend(rows(candidates))
+        return verify(join, candidates)
+
+    monkeypatch.setattr(similarity.SimilarityJoin, "_verify", watched)
+    return pairs
+
+
+@pytest.mark.parametrize("few_holders", [1, 32], ids=["crowd", "direct"])
+def test_clusters_do_not_score_chance_matches(spark, tmp_path, monkeypatch, scored, few_holders):
+    monkeypatch.setattr(similarity, "_FEW_HOLDERS", few_holders)
+    random = Random(5)
+    genes = {pair: made_up.letters(random, 30) for pair in combinations(range(12), 2)}
+    genes[0, 1, 2] = made_up.letters(random, 500)
+    files = {no: ["n".join(genes[each] for each in genes if no in each)] for no in range(12)}
+    labels = [(no, "file", None, min(no, 1), made_up.day(0), None) for no in files]
+    data_dir = made_up.write(tmp_path, genome_lines=made_up.as_lines(files), genome_files=labels)
+    assert rows(relatives.suspect_taxon_labels(spark, data_dir)) == [(0, 0, 0, 1, 2, 3)]
+    assert scored == [(0, 1), (0, 2), (1, 2)]
