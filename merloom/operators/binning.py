@@ -41,6 +41,12 @@ Summary = Callable[[pa.Table], Iterator[pa.RecordBatch]]
 """Turns the entries of one bin, sorted by k-mer and then by their ids, into other rows."""
 
 
+def minimizer_length(n_bins: int) -> int:
+    """The least length of minimizers that fill ``n_bins`` evenly."""
+    needed = n_bins * _MINIMIZERS_PER_BIN
+    return next((m for m in _MINIMIZER_LENGTHS if 4**m >= needed), _MINIMIZER_LENGTHS[-1])
+
+
 class KmerBins:
     """The k-mers of the given ``lengths`` in ``segments``, of which there are ``total`` per length.
 
@@ -74,8 +80,7 @@ class KmerBins:
         n_bins = self._n_tasks * (1 + total // (self._capacity * self._n_tasks))
         self._fan_out = min(n_bins, max(self._capacity // _MIN_PARCEL_ENTRIES, math.isqrt(n_bins)))
         self._n_bins = self._fan_out * math.ceil(n_bins / self._fan_out)
-        needed = self._n_bins * _MINIMIZERS_PER_BIN
-        m = next((m for m in _MINIMIZER_LENGTHS if 4**m >= needed), _MINIMIZER_LENGTHS[-1])
+        m = minimizer_length(self._n_bins)
         self._stretches = {k: Stretches(k, m, canonical) for k in lengths if m < k < WORD_BASES}
 
     def by_kmer(

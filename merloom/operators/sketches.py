@@ -1,22 +1,41 @@
-"""Compact summaries of k-mer sets. All are built by plain aggregations, in any row order."""
+"""Compact summaries of k-mer sets. All are built by grouping, in any row order."""
 
 import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merloom.functions import arrays
 from merloom.functions.bits import low_bits, single_bit
-from merloom.operators.joins import Lookup, shuffled
+from merloom.kernels import bloom, windows
+from merloom.kernels.bins import digest
+from merloom.kernels.stretches import Stretches
+from merloom.operators.binning import minimizer_length
+from merloom.operators.joins import Lookup, into_blocks, shuffled
+from merloom.operators.kmers import check_packable
 from merloom.operators.similarity import Copies, pairs_sharing
 from merloom.scratch import stage
-from merloom.session import OBJECTS_PER_TASK, broadcast_bytes, default_setting
+from merloom.session import (
+    OBJECTS_PER_TASK,
+    batch_bytes,
+    broadcast_bytes,
+    default_setting,
+    tasks_for_rows,
+)
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%, and 128 MiB hold this many sketches.
 _REGISTER_BITS = 14
 _SKETCHES_PER_TASK = 8192
 
+# A k-mer, its row and its hash, while a task works on a shard.
+_KMER_BYTES = 24
+_MIN_SHARDS_PER_TASK = 4
+_BATCHES_PER_BLOCK = 4
+
 
 class BloomFilter:
     """A set of k-mers that may claim about 0.4% of the others too, but never denies its own.
@@ -27,8 +46,8 @@ class BloomFilter:
     ``kmers`` is read twice.
     """
 
-    _BITS_PER_KMER = 16
-    _BITS_SET = 6
+    _BITS_PER_KMER = bloom.BITS_PER_KMER
+    _BITS_SET = bloom.BITS_SET
     _BLOCK_WORDS = 512
     _COPIES = 16
 
@@ -63,6 +82,67 @@ class BloomFilter:
         return reduce(lambda mask, bit: mask.bitwiseOR(bit), map(single_bit, bits))
 
 
+class SequenceBloomFilter:
+    """As ``BloomFilter``, for the canonical k-mers of staged ``segments``, without a row for each.
+
+    The filter is stored in ``shards`` by minimizer, each sized by its own distinct k-mers.
+    Neighbouring k-mers mostly share their shard, and travel to it together in one word.
+    """
+
+    def __init__(self, segments: DataFrame, k: int):
+        check_packable(k)
+        spark, n_kmers = segments.sparkSession, segments.agg(F.sum("starts")).first()[0] or 0
+        n_tasks = tasks_for_rows(spark, n_kmers)
+        self._capacity = max(1, batch_bytes(spark) // _KMER_BYTES)
+        self._n_shards = max(_MIN_SHARDS_PER_TASK * n_tasks, n_kmers // self._capacity)
+        self._form = form = Stretches(k, min(k, minimizer_length(self._n_shards)), canonical=True)
+
+        def fill(held: pa.Table) -> pa.Table:
+            (kmers,) = form.unpack(held["word"].unique().to_numpy()[np.newaxis])
+            return pa.table({"shard": held["shard"][:1], "bits": [bloom.filled(kmers)]})
+
+        held = self._stretches(segments, []).repartitionById(n_tasks, "shard")
+        self.shards = stage(held.groupBy("shard").applyInArrow(fill, "shard int, bits binary"))
+
+    def hits(self, segments: DataFrame, key: str) -> DataFrame:
+        """Per bigint ``key`` of staged ``segments``, the claimed occurrences as ``hits``, if any.
+
+        A shard that very many k-mers seek is probed by several tasks.
+        """
+        form = self._form
+
+        def probe(sought: pa.Table, shard: pa.Table) -> pa.Table:
+            hits = np.zeros(len(sought), np.int64)
+            if len(sought) and len(shard):
+                kmers, rows = form.unpack(np.stack([sought["word"], np.arange(len(sought))]))
+                claimed = rows[bloom.claims(shard["bits"][0].as_py(), kmers)]
+                hits = np.bincount(claimed, minlength=len(sought))
+            return pa.table({key: sought[key], "hits": hits}).filter(hits > 0)
+
+        size = math.ceil(_BATCHES_PER_BLOCK * self._capacity / form.max_kmers)
+        sought = self._stretches(segments, [key])
+        sought, shards, block = into_blocks(sought, self.shards, ["shard"], size)
+        blocks = sought.groupBy(*block).cogroup(shards.groupBy(*block))
+        found = blocks.applyInArrow(probe, f"{key} bigint, hits bigint")
+        return found.groupBy(key).agg(F.sum("hits").alias("hits"))
+
+    def _stretches(self, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``keys``, ``shard`` and ``word`` of each stretch; without keys, once per chunk."""
+        form, capacity, n_shards = self._form, self._capacity, self._n_shards
+
+        def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in windows.chunks(batches, capacity):
+                rows, words = form.pack(windows.Windows(chunk, form.k))
+                if not keys:
+                    words = pa.array(words).unique().to_numpy()
+                shards = (digest([form.minimizers(words)]) % n_shards).astype(np.int32)
+                columns = {key: chunk[key].take(rows) for key in keys}
+                yield pa.record_batch(columns | {"shard": shards, "word": words})
+
+        schema = ", ".join([*(f"{key} bigint" for key in keys), "shard int", "word bigint"])
+        return segments.select(*keys, "text", "starts").mapInArrow(generate, schema)
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop most ``rows`` whose k-mer is not in the stored table ``wanted``, ahead of an exact step.
 

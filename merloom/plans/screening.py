@@ -7,8 +7,8 @@ from merloom.functions import weights
 from merloom.operators.index import KmerIndex, KmerKind
 from merloom.operators.joins import Lookup, shuffled
 from merloom.operators.kmers import dna_kmers
-from merloom.operators.segments import SEGMENT_COLUMNS
-from merloom.operators.sketches import BloomFilter
+from merloom.operators.segments import SEGMENT_COLUMNS, dna_kmers_in_segment
+from merloom.operators.sketches import SequenceBloomFilter
 from merloom.plans.corpus import (
     FILE,
     SAMPLE,
@@ -92,16 +92,14 @@ def approx_read_screen(
     genomes = genome_segments(spark, data_dir, k, "set_name")
     panel = stage(genomes.where(F.col("set_name") == set_name))
     reads = distinct_reads(spark, data_dir)
-    tallies = (
-        BloomFilter(dna_kmers(panel, [], k))
-        .with_membership(dna_kmers(read_segments(reads, k), _READ, k), "is_hit")
-        .groupBy(*_READ)
-        .agg(F.count("*").alias("n_kmers"), F.count_if("is_hit").alias("hits_estimate"))
-    )
+    segments = stage(read_segments(reads, k))
+    sizes = segments.groupBy(*_READ).agg(F.sum(dna_kmers_in_segment(k)).alias("n_kmers"))
+    claimed = SequenceBloomFilter(panel, k).hits(segments, "read_id").toDF(*_READ, "hits_estimate")
     hits = F.col("hits_estimate")
     return (
         reads.select(*_READ)
-        .join(shuffled(tallies), "read_id", "left")
+        .join(shuffled(sizes), "read_id", "left")
+        .join(shuffled(claimed), "read_id", "left")
         .fillna(0)
         .withColumn("is_flagged", (hits > 0) & (2 * hits >= F.col("n_kmers")))
     )
