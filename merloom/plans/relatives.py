@@ -90,7 +90,7 @@ def genome_containment_pairs(
     classes = sharing_classes(KmerIndex(segments, FILE, k, KmerKind.CANONICAL))
     join = SimilarityJoin(scratch.stage(classes), F.lit(1), measure)
     return (
-        join.pairs_with_larger(size_factor)
+        join.pairs_with_larger(size_factor, min_size=min_shared)
         .where(F.col("shared_kmers") >= min_shared)
         .join(join.sizes.toDF("a", "kmers_inner"), "a")
         .join(join.sizes.toDF("b", "kmers_outer"), "b")

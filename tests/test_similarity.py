@@ -184,3 +184,15 @@ def test_clusters_do_not_score_chance_matches(spark, tmp_path, monkeypatch, scor
     data_dir = made_up.write(tmp_path, genome_lines=made_up.as_lines(files), genome_files=labels)
     assert rows(relatives.suspect_taxon_labels(spark, data_dir)) == [(0, 0, 0, 1, 2, 3)]
     assert scored == [(0, 1), (0, 2), (1, 2)]
+
+
+def test_containment_does_not_score_chance_matches(spark, tmp_path, scored):
+    random = Random(9)
+    plasmid = made_up.letters(random, 400)
+    parts = [plasmid[:250], *(plasmid[start : start + 22] for start in range(250, 370, 20))]
+    files = {no: [f"{made_up.letters(random, 900)}n{part}"] for no, part in enumerate(parts, 1)}
+    files |= {0: [plasmid], 99: [plasmid[:30]]}
+    data_dir = made_up.write(tmp_path, genome_lines=made_up.as_lines(files))
+    result = relatives.genome_containment_pairs(spark, data_dir)
+    assert_matches_sql(result, relatives_sql.GENOME_CONTAINMENT_PAIRS, data_dir)
+    assert scored == [(0, 1)]
