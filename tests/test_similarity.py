@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from merloom import session
 from merloom.operators import geometry, joins, similarity
 from merloom.operators.index import KmerKind
 from merloom.operators.vectors import packed_unit_vectors
@@ -196,3 +197,13 @@ def test_containment_does_not_score_chance_matches(spark, tmp_path, scored):
     result = relatives.genome_containment_pairs(spark, data_dir)
     assert_matches_sql(result, relatives_sql.GENOME_CONTAINMENT_PAIRS, data_dir)
     assert scored == [(0, 1)]
+
+
+def test_classes_are_formed_in_more_tasks_as_the_index_grows(spark, crowded_dir, monkeypatch):
+    index = genome_index(spark, crowded_dir, 21, KmerKind.CANONICAL)
+    expected = rows(similarity.sharing_classes(index))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 60)
+    classes = stage(similarity.sharing_classes(index).withColumn("task", F.spark_partition_id()))
+    assert rows(classes.drop("task")) == expected
+    assert classes.select("task").distinct().count() > 20
+    assert classes.where("count_shared > 32").select("doc", "task").distinct().count() == 60
