@@ -1,11 +1,15 @@
 """Compare the holders of the k-mers of one bin, whose entries are sorted by k-mer, then by id."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from merloom.kernels.bins import POSITION, runs, sort_order
+from merloom.kernels.windows import places
+
+_MATCHES_AT_ONCE = 2**19
 
 
 def private_runs(entries: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -19,6 +23,40 @@ def private_runs(entries: pa.Table) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"doc": doc[firsts], POSITION: position[firsts], "length": sizes})
 
 
+def read_scores(n_taxa: int, entries: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Per read and taxon, the summed TF-IDF that the read's k-mers have in the taxon.
+
+    A ``doc`` is a taxon with its ``kmers_doc``, or a read if that is 0.
+    """
+    firsts, sizes = _kmers(entries)
+    doc, total, count = (entries[name].to_numpy() for name in ("doc", "kmers_doc", "kmer_count"))
+    is_taxon = total > 0
+    holders = np.add.reduceat(is_taxon, firsts, dtype=np.int64)
+    first_holder = np.cumsum(holders) - holders
+    taxa, reads = doc[is_taxon], doc[~is_taxon]
+    weights = count[is_taxon] / total[is_taxon] * np.log(n_taxa / np.repeat(holders, holders))
+
+    order = sort_order(reads[np.newaxis])
+    reads, kmer = reads[order], np.repeat(np.arange(len(firsts)), sizes - holders)[order]
+    n_matches = np.where(holders < n_taxa, holders, 0)[kmer]
+    cuts = np.flatnonzero(np.diff(np.cumsum(n_matches) // _MATCHES_AT_ONCE)) + 1
+    for start, stop in pairwise([0, *cuts, len(reads)]):
+        each = n_matches[start:stop]
+        match = np.repeat(first_holder[kmer[start:stop]], each) + places(each)
+        keys = {"read_id": np.repeat(reads[start:stop], each), "taxon_id": taxa[match]}
+        yield _summed(keys, {"score": weights[match]})
+
+
+def _summed(keys: dict[str, np.ndarray], amounts: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each combination of ``keys``, with the sums of its ``amounts``."""
+    matrix = np.stack(list(keys.values()))
+    order = sort_order(matrix)
+    firsts, _ = runs(matrix.take(order, axis=1))
+    distinct = {name: values[order[firsts]] for name, values in keys.items()}
+    sums = {name: np.add.reduceat(values[order], firsts) for name, values in amounts.items()}
+    return pa.record_batch(distinct | sums)
+
+
 def _kmers(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The first entry of each k-mer, and the number of its entries."""
     return runs(entries["kmers"].to_numpy()[np.newaxis])

@@ -1,10 +1,13 @@
 """Jobs that match sequencer reads against the genome collection, on either strand."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merloom.functions import weights
-from merloom.operators.index import KmerIndex, KmerKind
+from merloom.kernels import holders
+from merloom.operators.index import KmerIndex, KmerKind, compare_holders
 from merloom.operators.joins import Lookup, shuffled
 from merloom.operators.kmers import dna_kmers
 from merloom.operators.segments import SEGMENT_COLUMNS, dna_kmers_in_segment
@@ -28,28 +31,25 @@ def read_taxon_assignment(spark: SparkSession, data_dir: str, *, k: int = 21) ->
     """Assign each read to the taxon in which its distinct k-mers have the greatest summed TF-IDF.
 
     Ties go to the smallest id. A read without a positive score gets no taxon and the score 0.
+    Reads and taxa meet in the bins of their k-mers, each of which gives a part of the scores.
     """
     reads = distinct_reads(spark, data_dir)
-    segments = read_segments(reads, k)
-    genomes = genome_segments(spark, data_dir, k, "taxon_id")
-    index = _index_with_reads(genomes, "taxon_id", segments, k)
-    tf = F.col("kmer_count") / F.col("kmers_doc")
-    idf = weights.idf(F.lit(index.n_members), F.col("total_members"))
-    weight = F.struct("taxon_id", (tf * idf).alias("weight"))
-    # With all its taxa in one row, a k-mer that many reads and taxa hold can be dealt out to tasks.
-    telling = (
-        index.entries("kmers", "kmer_count", "kmers_doc", *_OF_KMER)
-        .where(F.col("is_genome") & _is_in_reads() & (F.col("total_members") < index.n_members))
-        .groupBy("kmers", "total_count")
-        .agg(F.collect_list(weight).alias("weights"), F.sum("kmer_count").alias("in_genomes"))
+    genomes = stage(genome_segments(spark, data_dir, k, "taxon_id"))
+    sizes = genomes.groupBy("taxon_id").agg(F.sum(dna_kmers_in_segment(k)).alias("kmers_doc"))
+    taxa = Lookup(sizes.where(F.col("kmers_doc") > 0), ["taxon_id"], load=F.col("kmers_doc"))
+    of_taxa = taxa.attach(genomes).selectExpr("taxon_id AS doc", "kmers_doc", "text", "starts")
+    of_reads = stage(read_segments(reads, k)).selectExpr("read_id", "0L", "text", "starts")
+    parts = compare_holders(
+        of_taxa.union(of_reads),
+        ["doc", "kmers_doc"],
+        k,
+        "read_id bigint, taxon_id bigint, score double",
+        in_bin=partial(holders.read_scores, taxa.n_rows),
+        if_crowded=partial(_read_scores, taxa.n_rows),
     )
-    in_reads = F.col("total_count") - F.col("in_genomes")
     best = (
-        Lookup(telling, ["kmers"], load=in_reads * F.size("weights"))
-        .attach(KmerIndex(segments, _READ, k, KmerKind.CANONICAL).entries("kmers"))
-        .select(*_READ, F.inline("weights"))
-        .groupBy(*_READ, "taxon_id")
-        .agg(F.sum("weight").alias("score"))
+        parts.groupBy(*_READ, "taxon_id")
+        .agg(F.sum("score").alias("score"))
         .withColumn("top", F.max("score").over(Window.partitionBy(*_READ)))
         .where(F.col("score") >= F.col("top") * (1 - _TIE_TOLERANCE))
         .groupBy(*_READ)
@@ -105,6 +105,30 @@ def approx_read_screen(
     )
 
 
+def _read_scores(n_taxa: int, entries: DataFrame) -> DataFrame:
+    """As ``holders.read_scores``, by a join.
+
+    With all its taxa in one row, a k-mer that many reads and taxa hold can be dealt out to tasks.
+    """
+    is_taxon, n_holders = F.col("kmers_doc") > 0, F.size("taxa")
+    holder = F.struct("doc", F.try_divide("kmer_count", "kmers_doc").alias("tf"))
+    telling = (
+        entries.groupBy("kmers")
+        .agg(
+            F.collect_list(F.when(is_taxon, holder)).alias("taxa"),
+            F.count_if(~is_taxon).alias("n_reads"),
+        )
+        .where((F.col("n_reads") > 0) & (n_holders > 0) & (n_holders < n_taxa))
+    )
+    idf = weights.idf(F.lit(n_taxa), n_holders).alias("idf")
+    return (
+        Lookup(telling, ["kmers"], load=F.col("n_reads") * n_holders)
+        .attach(entries.where(~is_taxon).selectExpr("doc AS read_id", "kmers"))
+        .select(*_READ, idf, F.inline("taxa"))
+        .selectExpr(*_READ, "doc AS taxon_id", "tf * idf AS score")
+    )
+
+
 def _index_with_reads(genomes: DataFrame, key: str, reads: DataFrame, k: int) -> KmerIndex:
     """Index genomes by ``key``, and all reads as one more document, the only one without a member.
 

@@ -5,10 +5,10 @@ from random import Random
 import pytest
 
 from merloom.operators import sketches
-from merloom.plans import screening
+from merloom.plans import screening, screening_sql
 from merloom.session import BATCH_BYTES, BROADCAST_BYTES
 from tests import brute_force, made_up
-from tests.comparison import rows
+from tests.comparison import assert_matches_sql, plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +51,13 @@ def test_the_filter_is_probed_by_stretches(spark, sequences, folder, configure,
     assert all(hits[no] <= estimate <= n_kmers for no, n_kmers, estimate, _ in found)
     assert sum(row[2] for row in found) - sum(hits) < 0.01 * (total - sum(hits))
     assert 3 * sent[0] < total
+
+
+@pytest.mark.parametrize("name", ["read_taxon_assignment"])
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_only_crowded_kmers_are_joined(spark, folder, configure, name, is_crowded):
+    configure(BROADCAST_BYTES, 0)
+    configure(BATCH_BYTES, 4096 if is_crowded else 2**24)
+    result = getattr(screening, name)(spark, folder)
+    assert ("hashpartitioning(kmers" in plan(result)) == is_crowded
+    assert_matches_sql(result, getattr(screening_sql, name.upper()), folder)
