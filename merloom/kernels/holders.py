@@ -47,6 +47,21 @@ def read_scores(n_taxa: int, entries: pa.Table) -> Iterator[pa.RecordBatch]:
         yield _summed(keys, {"score": weights[match]})
 
 
+def private_hits(entries: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Per document and genome, how many k-mers private to that genome it holds, and how often.
+
+    A ``doc`` is a genome where ``is_genome`` is 1, and a sample where it is 0.
+    """
+    firsts, sizes = _kmers(entries)
+    doc, is_genome = entries["doc"].to_numpy(), entries["is_genome"].to_numpy()
+    count = entries["kmer_count"].to_numpy()
+    is_private = np.add.reduceat(is_genome, firsts) == 1
+    owner = np.repeat(np.add.reduceat(doc * is_genome, firsts)[is_private], sizes[is_private])
+    kept = np.flatnonzero(np.repeat(is_private, sizes))
+    keys = {"doc": doc[kept], "is_genome": is_genome[kept], "file_id": owner}
+    yield _summed(keys, {"kmers_found": np.ones_like(kept), "occurrences": count[kept]})
+
+
 def _summed(keys: dict[str, np.ndarray], amounts: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row for each combination of ``keys``, with the sums of its ``amounts``."""
     matrix = np.stack(list(keys.values()))

@@ -2,15 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merloom.functions import weights
 from merloom.kernels import holders
-from merloom.operators.index import KmerIndex, KmerKind, compare_holders
-from merloom.operators.joins import Lookup, shuffled
-from merloom.operators.kmers import dna_kmers
-from merloom.operators.segments import SEGMENT_COLUMNS, dna_kmers_in_segment
+from merloom.operators.index import compare_holders
+from merloom.operators.joins import Lookup, shuffled, with_group_values
+from merloom.operators.segments import dna_kmers_in_segment
 from merloom.operators.sketches import SequenceBloomFilter
 from merloom.plans.corpus import (
     FILE,
@@ -23,7 +22,6 @@ from merloom.plans.corpus import (
 from merloom.scratch import stage
 
 _READ = ("read_id",)
-_OF_KMER = ("count_shared", "total_count", "total_members")
 _TIE_TOLERANCE = 1e-9
 
 
@@ -62,22 +60,24 @@ def sample_genome_screen(
     spark: SparkSession, data_dir: str, *, k: int = 21, min_kmers: int = 10
 ) -> DataFrame:
     """Detect the genomes in each sample, from the k-mers that only one genome holds."""
-    segments = sample_segments(spark, data_dir, k)
-    index = _index_with_reads(genome_segments(spark, data_dir, k), "file_id", segments, k)
-    # The private k-mers that no read holds are only counted, in one row per file.
-    private = stage(
-        index.entries("kmers", "kmer_count", *_OF_KMER)
-        .where(F.col("is_genome") & (F.col("total_members") == 1))
-        .groupBy(*FILE, F.when(_is_in_reads(), F.col("kmers")).alias("kmers"))
-        .agg(F.count("*").alias("count"), F.expr("sum(total_count - kmer_count)").alias("in_reads"))
+    of_genomes = genome_segments(spark, data_dir, k).selectExpr(
+        "file_id AS doc", "1L AS is_genome", "text", "starts"
     )
-    sizes = private.groupBy(*FILE).agg(F.sum("count").alias("private_kmers"))
-    found = (
-        Lookup(private.drop("count").dropna(), ["kmers"], load=F.col("in_reads"))
-        .attach(dna_kmers(segments, SAMPLE, k))
-        .groupBy(*SAMPLE, *FILE)
-        .agg(F.count_distinct("kmers").alias("kmers_found"), F.count("*").alias("occurrences"))
-        .where(F.col("kmers_found") >= min_kmers)
+    of_samples = sample_segments(spark, data_dir, k).selectExpr(*SAMPLE, "0L", "text", "starts")
+    parts = compare_holders(
+        stage(of_genomes.union(of_samples)),
+        ["doc", "is_genome"],
+        k,
+        "doc bigint, is_genome bigint, file_id bigint, kmers_found bigint, occurrences bigint",
+        in_bin=holders.private_hits,
+        if_crowded=_private_hits,
+    )
+    amounts, is_genome = ("kmers_found", "occurrences"), F.col("is_genome") == 1
+    sums = (F.sum(name).alias(name) for name in amounts)
+    hits = stage(parts.groupBy("doc", "is_genome", *FILE).agg(*sums))
+    sizes = hits.where(is_genome).select(*FILE, F.col("kmers_found").alias("private_kmers"))
+    found = hits.where(~is_genome & (F.col("kmers_found") >= min_kmers)).select(
+        F.col("doc").alias("sample_id"), *FILE, *amounts
     )
     return found.join(shuffled(sizes), "file_id").select(*found.columns, "private_kmers")
 
@@ -129,17 +129,10 @@ def _read_scores(n_taxa: int, entries: DataFrame) -> DataFrame:
     )
 
 
-def _index_with_reads(genomes: DataFrame, key: str, reads: DataFrame, k: int) -> KmerIndex:
-    """Index genomes by ``key``, and all reads as one more document, the only one without a member.
-
-    So ``total_members`` counts a k-mer's holders among the genomes alone.
-    """
-    both = genomes.select(F.lit(True).alias("is_genome"), key, *SEGMENT_COLUMNS).union(
-        reads.select(F.lit(False), F.lit(0), *SEGMENT_COLUMNS)
+def _private_hits(entries: DataFrame) -> DataFrame:
+    """As ``holders.private_hits``, by a join."""
+    owner = F.when(F.sum("is_genome") == 1, F.max_by("doc", "is_genome"))
+    owned = with_group_values(entries, ["kmers"], file_id=owner).dropna()
+    return owned.selectExpr(
+        "doc", "is_genome", *FILE, "1L AS kmers_found", "kmer_count AS occurrences"
     )
-    member = F.when(F.col("is_genome"), 0)
-    return KmerIndex(both, ["is_genome", key], k, KmerKind.CANONICAL, member=member)
-
-
-def _is_in_reads() -> Column:
-    return F.col("count_shared") > F.col("total_members")

@@ -61,3 +61,18 @@ def test_only_crowded_kmers_are_joined(spark, folder, configure, name, is_crowde
     result = getattr(screening, name)(spark, folder)
     assert ("hashpartitioning(kmers" in plan(result)) == is_crowded
     assert_matches_sql(result, getattr(screening_sql, name.upper()), folder)
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_samples_meet_genomes_in_their_bins(spark, folder, configure, monkeypatch, is_crowded):
+    configure(BATCH_BYTES, 4096 if is_crowded else 2**24)
+    attach, joined = screening.Lookup.attach, set()
+
+    def watched(lookup, table, *how, **keys):
+        joined.update(table.columns)
+        return attach(lookup, table, *how, **keys)
+
+    monkeypatch.setattr(screening.Lookup, "attach", watched)
+    result = screening.sample_genome_screen(spark, folder)
+    assert_matches_sql(result, screening_sql.SAMPLE_GENOME_SCREEN, folder)
+    assert ("kmers" in joined) == is_crowded
