@@ -132,6 +132,7 @@ class Entries:
         derived = {
             "k": lambda: np.full_like(doc[rows], self.k, np.int32),
             "kmers": lambda: self._spell(words[:, rows]) if text else words[0, rows],
+            "spelling": lambda: self._spell(words[:, rows]),
             "count_shared": lambda: across_holders(np.add, np.ones_like(doc)),
             "total_count": lambda: across_holders(np.add, count),
             "total_members": lambda: across_holders(np.add, own["n_members"]),
@@ -149,11 +150,12 @@ class Entries:
         """The entries with one k-mer each, sorted and added up."""
         if not self.stretches:
             return _tally(self.matrix)
-        packed = self.matrix
+        # Sorting by the ids is cheaper while several k-mers still share an entry.
+        packed = self.matrix.take(sort_order(self.matrix[1:-1]), axis=1)
         matrix = self.stretches.unpack(packed)
         if POSITION in self.ids:
             matrix[1 + self.ids.index(POSITION)] -= windows.places(self.stretches.sizes(packed[0]))
-        return _tally(matrix)
+        return _add_runs(matrix.take(sort_order(matrix[:1]), axis=1), len(matrix) - 1)
 
     def _address(self, matrix: np.ndarray) -> Sequence[np.ndarray]:
         """Numbers that are equal for all entries that hold the same k-mer."""

@@ -163,7 +163,7 @@ class KmerBins:
         def finish(parcels: pa.Table) -> pa.Table:
             return opened(parcels).to_table(columns, text=text, once_per_kmer=once_per_kmer)
 
-        types = {"k": "int", "kmers": "string" if text else "bigint"}
+        types = {"k": "int", "kmers": "string" if text else "bigint", "spelling": "string"}
         schema = ", ".join(f"{name} {types.get(name, 'bigint')}" for name in columns)
         return self._deliver(route).applyInArrow(finish, schema)
 

@@ -109,8 +109,8 @@ class KmerIndex:
 
         With several lengths there is a column ``k`` too, and totals are those of the shortest.
 
-        ``kmers``
-            the k-mer;
+        ``kmers``, ``spelling``
+            the k-mer, and its text even if it is packed;
         ``kmer_count``, ``member_count``, ``total_count``
             its occurrences in the document, in its members only, and in all documents;
         ``n_members``, ``total_members``
@@ -208,8 +208,16 @@ class KmerIndex:
             rows = rows.groupBy(*kmer).agg(F.min("doc").alias("doc"), *named)
         elif facts:
             rows = with_group_values(stage(rows), kmer, **facts)
+        if "spelling" in names:
+            rows = rows.withColumn("spelling", self._spelling())
         return rows.withColumn("n_alike", F.lit(1).cast("bigint")).select(*names)
 
+    def _spelling(self) -> Column:
+        if self._kind is KmerKind.TEXT:
+            return F.col("kmers")
+        padded = dna.unpack(F.col("kmers"), self._lengths[-1])
+        return F.right(padded, F.col("k")) if self._length_column else padded
+
     def _number_documents(self) -> Lookup:
         n_members = F.count_distinct("member") if self._member_column else F.count("member")
         totals = self._segments.groupBy(*self.keys).agg(

@@ -67,7 +67,7 @@ def kmer_common_taxon(
         segments = line_segments(lines, [*FILE, "place"], k)
         spans = (
             KmerIndex(segments, ["place"], k, KmerKind.CANONICAL, member=F.col("file_id"))
-            .vocabulary("kmers", "total_members", "first_doc", "last_doc")
+            .vocabulary("spelling", "total_members", "first_doc", "last_doc")
             .toDF("kmers", "n_files", "first", "last")
         )
         by_place = Lookup(paths.select("place", "path"), ["place"])
@@ -79,7 +79,7 @@ def kmer_common_taxon(
         )
         lowest = spans.withColumn("taxon_id", F.try_element_at(common, F.lit(-1)))
         ranked = Lookup(taxa.select(*_TAXON, "taxon_rank"), _TAXON).attach(lowest, "left")
-        table = spell(ranked, k).select("kmers", "n_files", *_TAXON, "taxon_rank")
+        table = ranked.select("kmers", "n_files", *_TAXON, "taxon_rank")
         return save_table(table, f"{output_dir}/common_taxon")
 
 

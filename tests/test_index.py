@@ -175,3 +175,16 @@ def test_long_kmers_travel_several_to_a_word_also_when_crowded(spark, configure,
     entries = build(spark, content, 21, kind).entries("kmers", *COLUMNS)
     expected = expected_entries(content, 21, kind)
     assert rows(entries if kind is KmerKind.TEXT else spell(entries, 21)) == expected
+
+
+@pytest.mark.parametrize("k", [21, [9, 21]])
+def test_packed_kmers_are_spelt_by_either_route(spark, configure, k):
+    configure(BATCH_BYTES, 4096)
+    content = [(doc, part, f"{text}ccatgcatgacctgactagcatcga") for doc, part, text in texts(150)]
+    found = build(spark, content, k, KmerKind.CANONICAL).vocabulary("spelling", "total_members")
+    expected = {
+        (entry[1], entry[6])
+        for length in ([k] if isinstance(k, int) else k)
+        for entry in expected_entries(content, length, KmerKind.CANONICAL)
+    }
+    assert rows(found.drop("k")) == sorted(expected)
