@@ -31,13 +31,15 @@ class Route:
     """Sends an entry to one of ``n_bins`` by its k-mer, or ``with_ids`` by its ids as well.
 
     The k-mers of the ``crowded`` bins take only the second route, and all others only the first.
-    Of every ``one_in`` bins, just one is delivered.
+    Of every ``one_in`` bins, just one is delivered. With ``part_kmers``, the second route cuts a
+    document only into parts of about that size, by its id ``kmers_doc``.
     """
 
     n_bins: int
     with_ids: bool
     crowded: np.ndarray | None = None
     one_in: int = 1
+    part_kmers: int | None = None
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,10 @@ class Entries:
             matrix = matrix[:, is_crowded == route.with_ids]
         matrix = _tally(matrix)
         ids = matrix[n_words:-1] if route.with_ids else []
-        bins = digest([*self._address(matrix), *ids]) % fan_out
+        address = self._address(matrix)
+        if route.part_kmers:
+            address = [digest(address) % (1 + ids[self.ids.index("kmers_doc")] // route.part_kmers)]
+        bins = digest([*address, *ids]) % fan_out
         n_kmers = self.stretches.sizes(matrix[0]) if self.stretches else np.ones_like(bins)
         order = sort_order(bins[np.newaxis])
         firsts, sizes = runs(bins[order][np.newaxis])

@@ -32,6 +32,7 @@ _MIN_PARCEL_ENTRIES = 32
 _MIN_TASK_ENTRIES = 100_000
 # A task sorts the parcels of all its bins, and would spill if it had many more.
 _MAX_TASK_BINS = 16
+_MIN_PARTS_PER_BIN = 8
 
 # Minimizers differ widely in how many k-mers they have, so a bin needs many to even that out.
 _MINIMIZERS_PER_BIN = 256
@@ -109,6 +110,12 @@ class KmerBins:
         """Spread the holders of a k-mer over the bins: for all k-mers, or ``only`` crowded ones."""
         return self._gather(Route(self._n_bins, with_ids=True, crowded=only), columns, False)
 
+    def by_document(self, columns: Sequence[str]) -> DataFrame:
+        """As ``by_holder``, but a document is spread over no more bins than its size calls for."""
+        part_kmers = math.ceil(self._capacity / _MIN_PARTS_PER_BIN)
+        route = Route(self._n_bins, with_ids=True, part_kmers=part_kmers)
+        return self._gather(route, columns, False)
+
     def crowded(self, n_segments: int, limit: int) -> np.ndarray | None:
         """The bins that common k-mers would overfill, or None if there are more than ``limit``.
 

@@ -85,7 +85,7 @@ class KmerIndex:
         self._length_column = ["k"] if isinstance(k, Sequence) else []
         self._member_column = [] if member is None else ["member"]
         self._group_column = [] if group is None else ["group_no"]
-        self._one_in = 1
+        self._one_in, self._is_clustered = 1, False
         # A lone bigint key is its own document number, which spares two joins.
         self._is_numbered = [segments.schema[key].dataType.typeName() for key in keys] == ["long"]
 
@@ -114,6 +114,15 @@ class KmerIndex:
         other._one_in = one_in
         return other
 
+    def clustered(self) -> "KmerIndex":
+        """An index that gives counts with ``kmers_doc`` for a few documents at a time.
+
+        Stored in that order, a row takes the same few bytes however many documents there are.
+        """
+        other = copy(self)
+        other._is_clustered = True
+        return other
+
     def entries(self, *columns: str) -> DataFrame:
         """One row per document and k-mer it holds: the keys and the named ``columns``.
 
@@ -141,7 +150,7 @@ class KmerIndex:
         """
         totals = [name for name in columns if name in _OF_DOCUMENT]
         # Totals too many to broadcast travel with the k-mers, so that those are shuffled just once.
-        if self._is_numbered and not (totals and self._documents.is_small):
+        if self._is_numbered and (self._is_clustered or not (totals and self._documents.is_small)):
             rows = self._rows(columns).withColumn(self.keys[0], F.col("doc"))
         else:
             others = [name for name in columns if name not in totals]
@@ -177,7 +186,8 @@ class KmerIndex:
         document += self._group_column
         bins = self._bins(document)
         if not (self._member_column or once_per_kmer or {*_OF_KMER, "n_alike"} & {*names}):
-            return bins.by_holder(names)
+            is_clustered = self._is_clustered and "kmers_doc" in names
+            return bins.by_document(names) if is_clustered else bins.by_holder(names)
         # Short k-mers all take one route, so that they are generated only once.
         limit = _MAX_CROWDED_BINS if self._lengths[-1] > SHORT_K else 0
         crowded = bins.crowded(self._documents.sums["n_segments"], limit)

@@ -116,6 +116,11 @@ class TfidfEditions(KmerStore):
         "idf": f"kmers string, {_IDF}",
         "tf_idf": f"{_GENOME_TF}, {_IDF}, tf_idf double, old_idf double",
     }
+    # The values of a few documents recur k-mer after k-mer. Zstandard finds those repeats, which
+    # the bit-packed codes of a dictionary would hide.
+    PARQUET_OPTIONS = {"compression": "zstd"} | {
+        f"parquet.enable.dictionary#{name}": "false" for name in ("file_id", "kmers_doc", "tf")
+    }
 
     def publish(self, lines: DataFrame, files: DataFrame) -> DataFrame:
         """Publish and return the edition that holds exactly ``files``.
@@ -172,4 +177,5 @@ def tfidf_refresh(
 
 
 def _genome_tf(raw_lines: DataFrame, k: int) -> DataFrame:
-    return term_frequencies(KmerIndex(line_segments(clean_lines(raw_lines), FILE, k), FILE, k))
+    index = KmerIndex(line_segments(clean_lines(raw_lines), FILE, k), FILE, k)
+    return term_frequencies(index.clustered())

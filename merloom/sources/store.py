@@ -48,6 +48,7 @@ class Store:
     """
 
     TABLES: ClassVar[dict[str, str]]
+    PARQUET_OPTIONS: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, root: str, **settings: int):
         self.spark = spark
@@ -98,7 +99,7 @@ class Store:
         def write(table: str, rows: DataFrame) -> DataFrame:
             schema = StructType.fromDDL(self.TABLES[table])
             folder = self._folder(table, commit)
-            rows.to(schema).write.parquet(folder)
+            rows.to(schema).write.options(**self.PARQUET_OPTIONS).parquet(folder)
             written.add(table)
             return self.spark.read.schema(schema).parquet(folder)
 
