@@ -34,7 +34,8 @@ MARK_SYMBOLS = 1024
 # A rule and its length take the room of four symbols, so a rarer pair does not pay.
 MIN_PAIR_COUNT = 5
 RULES_PER_PASS = 4096
-SLOT_BITS = 17
+SLOT_BITS = 20
+RARE, FREQUENT, CHOSEN = range(3)
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -46,50 +47,93 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     is_used = np.zeros(int(ids.max()) + 1, bool)
     is_used[ids] = True
     alphabet = np.flatnonzero(is_used)
-    kind = np.dtype("<u2" if len(alphabet) + RULES_PER_PASS <= 2**16 else "<u4")
-    symbols = (np.cumsum(is_used) - 1).astype(kind)[ids]
-    rules = np.empty(0, f"<u{2 * kind.itemsize}")
-    lengths = np.ones(len(alphabet), np.uint32)
+    symbols = (np.cumsum(is_used) - 1).astype(np.uint32)[ids]
+    rules, lengths = np.empty(0, "<u4"), np.ones(len(alphabet), np.uint32)
     while len(symbols) > MIN_PAIR_COUNT:
+        n_before = len(symbols)
+        rules, lengths, symbols = _sweep(rules, lengths, symbols)
+        if len(symbols) == n_before:
+            break
+    return alphabet, rules, lengths, symbols
+
+
+def _sweep(
+    rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Make passes over ever fewer pairs, and return the three arrays as they are then.
+
+    Joining a symbol to its other neighbour does not make a rare pair more frequent, so rare pairs
+    are set aside. The few that a rule applied in several passes adds up are left to the next sweep.
+    Each pair in play knows the place of its ``left`` and its ``right`` symbol.
+    """
+    n_terminals = len(lengths) - len(rules) // 2
+    kind = np.dtype("<u2" if len(lengths) + RULES_PER_PASS <= 2**16 else "<u4")
+    rules = rules.astype(kind).view(f"<u{2 * kind.itemsize}")
+    pairs = np.ndarray(len(symbols) - 1, rules.dtype, symbols.astype(kind), 0, kind.itemsize).copy()
+    left = np.arange(len(pairs), dtype=np.uint32)
+    right, remains = left + 1, np.ones(len(symbols), bool)
+    while len(frequent := _frequent(pairs)):
         if kind.itemsize == 2 and len(lengths) + RULES_PER_PASS > 2**16:
             kind = np.dtype("<u4")
-            symbols, rules = symbols.astype(kind), rules.view("<u2").astype(kind).view("<u8")
-        pairs = np.ndarray(len(symbols) - 1, rules.dtype, symbols, strides=kind.itemsize).copy()
-        chosen = _frequent(pairs)[:RULES_PER_PASS]
-        if not len(chosen):
-            break
-        places, ranks = _occurrences(pairs, chosen)
-        new = np.setdiff1d(chosen[np.bincount(ranks, minlength=len(chosen)) > 0], rules)
+            pairs, rules, frequent = (
+                each.view("<u2").astype(kind).view("<u8") for each in (pairs, rules, frequent)
+            )
+        chosen = frequent[:RULES_PER_PASS]
+        states = _states(pairs, frequent, chosen)
+        at, ranks = _occurrences(pairs, np.flatnonzero(states == CHOSEN), chosen, left, right)
+
+        is_new = np.bincount(ranks, minlength=len(chosen)) > 0
+        known = pc.index_in(rules, pa.array(chosen))
+        known_ranks, names = known.drop_null().to_numpy(), np.zeros(len(chosen), kind)
+        is_new[known_ranks] = False
+        new = chosen[is_new]
+        names[known_ranks] = n_terminals + np.flatnonzero(known.is_valid())
+        names[is_new] = len(lengths) + np.arange(len(new))
         rules = np.concatenate([rules, new])
         sides = lengths[new.view(kind)]
         lengths = np.concatenate([lengths, sides[::2] + sides[1::2]])
-        order = np.argsort(rules)
-        names = len(alphabet) + order.take(rules.searchsorted(chosen, sorter=order), mode="clip")
-        symbols[places] = names.astype(kind)[ranks]
-        symbols = np.delete(symbols, places + 1)
-    return alphabet, rules.view(kind), lengths, symbols
+
+        names, starts, ends = names.take(ranks), left.take(at), right.take(at)
+        symbols[starts], remains[ends] = names, False
+        before = np.flatnonzero(right.take(at - 1, mode="clip") == starts)
+        after = np.flatnonzero(left.take(at + 1, mode="clip") == ends)
+        following = at[after] + 1
+        pairs.view(kind)[2 * at[before] - 1] = names[before]
+        pairs.view(kind)[2 * following], left[following] = names[after], starts[after]
+        states[at] = RARE
+        in_play = np.flatnonzero(states != RARE)
+        pairs, left, right = pairs.take(in_play), left.take(in_play), right.take(in_play)
+    return rules.view(kind), lengths, symbols.take(np.flatnonzero(remains))
 
 
 def _frequent(pairs: np.ndarray) -> np.ndarray:
     """The pairs that are worth a rule, the most frequent first."""
     ordered = np.sort(pairs)
     later = ordered[MIN_PAIR_COUNT - 1 :]
-    distinct, counts = np.unique(later[later == ordered[: len(later)]], return_counts=True)
-    return distinct[np.argsort(-counts, kind="stable")]
+    # A frequent pair gives one run of matches, and any two runs lie apart.
+    edges = np.flatnonzero(np.diff(later == ordered[: len(later)], prepend=False, append=False))
+    return later[edges[::2]][np.argsort(edges[::2] - edges[1::2], kind="stable")]
+
+
+def _states(pairs: np.ndarray, frequent: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Whether each pair is rare, frequent or chosen, by a table of slots that may only overrate."""
+    table = np.full(2**SLOT_BITS, RARE, np.uint8)
+    table[_slots(frequent)] = FREQUENT
+    table[_slots(chosen)] = CHOSEN
+    return table.take(_slots(pairs))
 
 
-def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``chosen`` pairs of which no two overlap, and which pair lies at each."""
-    # Late passes replace few pairs, so a table of hash slots first rules out most places.
-    is_taken = np.zeros(2**SLOT_BITS, bool)
-    is_taken[_slots(chosen)] = True
-    likely = np.flatnonzero(is_taken.take(_slots(pairs)))
-    found = pc.index_in(pairs[likely], pa.array(chosen))
+def _occurrences(
+    pairs: np.ndarray, likely: np.ndarray, chosen: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of the ``likely`` pairs, ``chosen`` ones of which no two overlap, and the rank of each."""
+    found = pc.index_in(pairs.take(likely), pa.array(chosen))
     places, ranks = pc.filter(likely, found.is_valid()).to_numpy(), found.drop_null().to_numpy()
     # In a run of one symbol all pairs tie, and each yields to the one before it.
-    overlaps, rises = np.diff(places) == 1, np.diff(ranks) >= 0
+    overlaps, rises = right.take(places[:-1]) == left.take(places[1:]), np.diff(ranks) >= 0
     wins = _every_second(overlaps & rises) & _every_second((overlaps & ~rises)[::-1])[::-1]
-    return places[wins], ranks[wins]
+    winners = np.flatnonzero(wins)
+    return places.take(winners), ranks.take(winners)
 
 
 def _every_second(yields: np.ndarray) -> np.ndarray:

@@ -20,14 +20,21 @@ from merloom.llm.kernels.batches import balanced_slices, lists, offsets_of
 MAX_FILE_BYTES = 128 * 2**20
 CALL_BYTES = 2**17
 WORD_END = re.compile(r"(?<=\S)(?=[ \n])|(?<=[A-Za-z\u4e00-\u9fa5])(?=[,.，。])")
+# Beyond ASCII, only letters that neither NFC nor lower-casing changes.
+PLAIN_WORD = r"\A[ \n]?[A-Za-zß-öø-ÿа-џ\x{4e00}-\x{9fa5}]+\z"
+# The character that a ByteLevel step puts for each byte of such a word.
+BYTE_CHARACTERS = np.array([*range(128), *range(290, 323), *range(161, 173), 323, *range(174, 256)])
 
 # The steps of a tokenizer that never look across the end of a word into the space or mark after it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-SPLITTING_STEPS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+SPACE_DROPPING_STEPS = (
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
 )
+SPLITTING_STEPS = (
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    *SPACE_DROPPING_STEPS,
+)
 LOCAL_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -56,7 +63,8 @@ class JsonTokenizer:
     """A file of the ``tokenizers`` library, used without added tokens, truncation or padding.
 
     ``breaks`` holds the characters before which a word's tokens are certain to end. It is empty
-    for a tokenizer with steps of unknown reach, whose texts are then never cut.
+    for a tokenizer with steps of unknown reach, whose texts are then never cut. A plain word goes
+    straight to the library's model if the steps before it only trim, lower-case and recode it.
     """
 
     def __init__(self, content: bytes):
@@ -65,8 +73,13 @@ class JsonTokenizer:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.breaks = b" \n,." if _ends_tokens_with_words(json.loads(content)) else b""
+        description = json.loads(content)
+        self.breaks = b" \n,." if _ends_tokens_with_words(description) else b""
         self.boundary = WORD_END if self.breaks else None
+        self._lowers = "Lowercase" in _kinds(description, "normalizer")
+        self._n_recodings = _kinds(description, "pre_tokenizer").count("ByteLevel")
+        is_direct = self.breaks and _only_trims_plain_words(description)
+        self._model = self._tokenizer.model if is_direct else None
 
     def lengths(self, texts: list[str]) -> list[int]:
         """Return the number of tokens of each text."""
@@ -76,12 +89,32 @@ class JsonTokenizer:
         """Return the token ids of each text."""
         parts = [pa.array([], pa.list_(pa.int32()))]
         for part in balanced_slices(pc.binary_length(texts).to_numpy(), CALL_BYTES):
-            strings = texts[part].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._encode(strings)
-            ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.int32)
-            parts.append(lists(ids, offsets_of(list(map(len, encodings)))))
+            is_plain = np.zeros(len(texts[part]), bool)
+            if self._model is not None:
+                is_plain = np.asarray(pc.match_substring_regex(texts[part], PLAIN_WORD))
+            plain, others = texts[part].filter(is_plain), texts[part].filter(~is_plain)
+            both = pa.concat_arrays([self._word_ids(plain), self._text_ids(others)])
+            numbers = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain))
+            parts.append(both.take(numbers - 1))
         return pa.concat_arrays(parts)
 
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        words = pc.ascii_lower(words) if self._lowers else words
+        joined = " ".join(pc.ascii_ltrim_whitespace(words).to_numpy(zero_copy_only=False))
+        for _ in range(self._n_recodings):
+            characters = BYTE_CHARACTERS.take(np.frombuffer(joined.encode(), np.uint8))
+            joined = characters.astype("<u2").tobytes().decode("utf-16-le")
+        ids, offsets = [], [0]
+        for word in joined.split():
+            ids += [token.id for token in self._model.tokenize(word)]
+            offsets.append(len(ids))
+        return lists(np.array(ids, np.int32), np.array(offsets))
+
+    def _text_ids(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._encode(texts.to_numpy(zero_copy_only=False).tolist())
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.int32)
+        return lists(ids, offsets_of(list(map(len, encodings))))
+
     def _encode(self, texts: list[str]) -> list:
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
@@ -118,17 +151,33 @@ def safe_parts(text: str, boundary: re.Pattern | None, size: int) -> Iterator[st
     yield text[start:]
 
 
-def _ends_tokens_with_words(description: dict) -> bool:
-    def is_one_of(step: dict, known: tuple[dict, ...]) -> bool:
-        return any(all(step.get(key) == value for key, value in each.items()) for each in known)
+def _kinds(description: dict, name: str) -> list[str]:
+    return [step.get("type") for step in _steps(description, name)]
+
 
-    steps = []
-    for name, sequence in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
-        if step := description.get(name):
-            steps += step.get(sequence, [step])
+def _steps(description: dict, name: str) -> list[dict]:
+    step = description.get(name)
+    return step.get("normalizers", step.get("pretokenizers", [step])) if step else []
+
+
+def _is_one_of(step: dict, known: tuple[dict, ...]) -> bool:
+    return any(all(step.get(key) == value for key, value in each.items()) for each in known)
+
+
+def _only_trims_plain_words(description: dict) -> bool:
+    """Whether white space goes first, accents stay whole, and no added token is mere letters."""
+    first = _steps(description, "pre_tokenizer")[:1]
+    added = (token["content"] for token in description.get("added_tokens", []))
+    drops_space = any(_is_one_of(step, SPACE_DROPPING_STEPS) for step in first)
+    decomposes = "NFD" in _kinds(description, "normalizer")
+    return drops_space and not decomposes and not any(map(str.isalpha, added))
+
+
+def _ends_tokens_with_words(description: dict) -> bool:
+    steps = _steps(description, "normalizer") + _steps(description, "pre_tokenizer")
     added = description.get("added_tokens", [])
     return (
-        any(is_one_of(step, SPLITTING_STEPS) for step in steps)
-        and all(is_one_of(step, SPLITTING_STEPS + LOCAL_STEPS) for step in steps)
+        any(_is_one_of(step, SPLITTING_STEPS) for step in steps)
+        and all(_is_one_of(step, SPLITTING_STEPS + LOCAL_STEPS) for step in steps)
         and not any(token["rstrip"] or re.search(r"[\s,.，。]", token["content"]) for token in added)
     )

@@ -18,6 +18,7 @@ from hypothesis import strategies as st
 
 from merloom.llm import jobs
 from merloom.llm.kernels.batches import balanced_slices
+from merloom.llm.kernels import grammar
 from merloom.llm.kernels.grammar import HEADER, MIN_PAIR_COUNT, Shard, compress, write_shard
 from merloom.llm.kernels.words import WordCache
 from merloom.llm.token_counts import count_tokens
@@ -112,6 +113,16 @@ def test_no_pair_worth_a_rule_is_left(ids):
     assert np.array_equal(Shard(pa.BufferReader(file.getvalue())).tokens(0, len(ids)), ids)
 
 
+def test_rare_pairs_are_not_counted_in_every_pass(monkeypatch):
+    ids = np.append(np.arange(50_000), np.tile(np.arange(500), 8))
+    count, sizes = grammar._frequent, []
+    monkeypatch.setattr(grammar, "_frequent", lambda each: sizes.append(len(each)) or count(each))
+    *_, symbols = compress(ids)
+    assert max(Counter(pairwise(symbols.tolist())).values()) < MIN_PAIR_COUNT
+    assert len(sizes) > 8
+    assert sum(sizes) < 4 * len(ids)
+
+
 def test_shards_with_whole_bytes_per_symbol_are_still_read():
     header = struct.pack(HEADER, b"REPAIR01", 2, 2, 1, 1, 2)
     tables = struct.pack("<2I 2H I q? 2q q 2H", 7, 9, 0, 1, 2, 1, False, 0, 3, 0, 2, 0)
